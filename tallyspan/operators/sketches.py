@@ -1,34 +1,29 @@
-"""Approximate counts from mergeable sketches, which shuffle summaries instead of distinct values."""
+"""Approximate counts from mergeable sketches, which shuffle summaries and not distinct values."""
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.operators.words import occurrences
 
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
 _REGISTER_BITS = 14
-# The sketches of all tasks are merged in this many groups before the final merge.
-_MERGE_GROUPS = 256
-
-
-def with_overall_scope(rows: DataFrame, column: str, scope: str) -> DataFrame:
-    """Each row twice: with the given ``scope``, and with scope ``all`` and a null ``column``."""
-    scoped = rows.withColumn("scope", F.explode(F.lit([scope, "all"])))
-    return scoped.withColumn(column, F.when(F.col("scope") != "all", F.col(column)))
+# The frequent-word sketches of all tasks are merged in this many groups, side by side.
+_MERGE_GROUPS = 1024
 
 
 def approx_vocabulary(documents: DataFrame, part: str) -> DataFrame:
-    """Exact ``n_occurrences`` and estimated ``n_words``, per value of ``part`` and over ``all``."""
+    """Exact ``n_occurrences`` and estimated ``n_words`` per value of ``part``, and overall.
+
+    ``scope`` is the name of ``part``, or ``all`` in the one row for the whole table.
+    """
     per_part = occurrences(documents, part).groupBy(part)
-    sketches = per_part.agg(F.count("*").alias("n"), _distinct_sketch("word").alias("sketch"))
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return (
-        with_overall_scope(sketches, part, scope=part)
-        .groupBy("scope", part)
-        .agg(F.sum("n").alias("n_occurrences"), F.least(estimate, F.sum("n")).alias("n_words"))
-    )
+    parts = per_part.agg(F.count("*").alias("n"), _distinct_sketch("word").alias("sketch"))
+    whole = parts.selectExpr("'all' scope", "ifnull(sum(n), 0) n", "hll_union_agg(sketch) sketch")
+    both = parts.withColumn("scope", F.lit(part)).unionByName(whole, allowMissingColumns=True)
+    n_words = F.least(F.hll_sketch_estimate("sketch"), "n").alias("n_words")
+    return both.select("scope", part, F.col("n").alias("n_occurrences"), n_words)
 
 
 def approx_distinct_ids_per_class(records: DataFrame) -> DataFrame:
@@ -47,18 +42,23 @@ def approx_frequent_words(documents: DataFrame, share: float) -> DataFrame:
     """
     if not 1e-4 <= share <= 1:
         raise ValueError(f"share must be between 0.0001 and 1, got {share}")
-    # A sketch that tracks m items miscounts by under 3 / m of the total.
-    tracked, reported = math.ceil(30 / share), math.ceil(1.25 / share)
-    partials = (
+    # A sketch that tracks m items miscounts by under 3 / m of the occurrences it has seen.
+    tracked = math.ceil(30 / share)
+    sketch = f"approx_top_k(word, {tracked}, {tracked})"
+    # The null word carries the exact number of all occurrences through the same single pass.
+    everything = "array(struct(string(null) as item, count(*) as count))"
+    merged = (
         occurrences(documents, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) sketch"), F.count("*").alias("n"))
-    )
-    merged = partials.selectExpr(f"approx_top_k_combine(sketch, {tracked}) sketch", "sum(n) total")
-    frequent = merged.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {reported})) as (word, n)", "total"
+        .agg(F.expr(f"concat({everything}, {sketch}) as items"))
+        .selectExpr("inline(items) as (word, n)")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
     )
-    return frequent.where(F.col("n") >= 0.9 * share * F.col("total"))
+    leaders = merged.orderBy(F.desc("n")).limit(math.ceil(1.25 / share) + 1)
+    total = F.max(F.when(F.isnull("word"), F.col("n"))).over(Window.partitionBy())
+    frequent = F.isnotnull("word") & (F.col("n") >= 0.9 * share * F.col("total"))
+    return leaders.withColumn("total", total).where(frequent)
 
 
 def _distinct_sketch(column: str) -> Column:

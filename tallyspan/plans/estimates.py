@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspan.operators import estimates, silhouette, sketches
-from tallyspan.plans.inputs import documents, features, probes, records
+from tallyspan.plans.inputs import documents, features, labelled_features, probes, records
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +23,9 @@ def approx_distinct_ids_per_class(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_mean_pairwise_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean distance within each class and among all points."""
-    scoped = sketches.with_overall_scope(features(spark, data_dir, "label"), "label", "class")
-    grouped = scoped.where("scope = 'all' or label is not null")
-    return estimates.approx_mean_distance(grouped, ["scope", "label"])
+    classes = estimates.approx_mean_distance(labelled_features(spark, data_dir), ["label"])
+    whole = estimates.approx_mean_distance(features(spark, data_dir))
+    return classes.selectExpr("'class' as scope", "*").union(whole.selectExpr("'all'", "null", "*"))
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
