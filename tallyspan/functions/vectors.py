@@ -52,9 +52,19 @@ def mean_pair_distance(vecs: Column) -> Column:
 
 def mean_vector(column: str, dim: int) -> Column:
     """Aggregate: the coordinate-wise mean of a vector column."""
-    return F.expr(f"array({', '.join(f'avg(`{column}`[{axis}])' for axis in range(dim))})")
+    return _per_axis("avg", column, dim)
+
+
+def sum_vector(column: str, dim: int) -> Column:
+    """Aggregate: the coordinate-wise sum of a vector column."""
+    return _per_axis("sum", column, dim)
 
 
 def array_sum(values: Column) -> Column:
     """The sum of an array of doubles, from left to right."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _per_axis(aggregate: str, column: str, dim: int) -> Column:
+    axes = ", ".join(f"{aggregate}(`{column}`[{axis}])" for axis in range(dim))
+    return F.expr(f"array({axes})")

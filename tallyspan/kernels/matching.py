@@ -1,33 +1,32 @@
-"""Greedy matching of farthest pairs in one block, and bounds that rule points out of it."""
+"""Greedy matching of farthest pairs within a block, or between two."""
 
 import numpy as np
 
 from tallyspan.kernels.block import Block, largest
-from tallyspan.kernels.distances import MARGIN, estimates, partners, squared
-from tallyspan.kernels.traversal import spread_out
+from tallyspan.kernels.distances import MARGIN, TINY_DISTANCE, partners, squared
 
-_CELLS = 32
+Pair = tuple[int, int, float]
 
 
-def greedy_pairs(a: Block, b: Block, count: int) -> list[tuple[int, int, float]]:
+def greedy_pairs(a: Block, b: Block, count: int) -> list[Pair]:
     """Up to ``count`` disjoint pairs ``(place in a, place in b, d2)``, the farthest first.
 
     ``b`` may be ``a`` itself. Ties go to the lowest smaller id, then the lowest larger one. A
-    point's partner is only looked for while an upper bound says that the point could win.
+    point's mate is only looked for while an upper bound says that the point could win.
     """
     middle = b.vecs.mean(axis=0)
-    radius_a, radius_b = np.sqrt(squared(a.vecs, middle)), np.sqrt(squared(b.vecs, middle))
-    bound, mate = np.full(len(a), np.inf), np.zeros(len(a), np.int64)
-    known, free_b = np.zeros(len(a), bool), np.ones(len(b), bool)
+    radius = np.sqrt(squared(a.vecs, middle))
+    # Within one block, it is enough to find each pair from its outer end.
+    opposite = radius if b is a else np.sqrt(squared(b.vecs, middle).max())
+    bound = np.fmin(np.square(radius + opposite + TINY_DISTANCE) * MARGIN, np.inf)
+    mate, known, free = np.zeros(len(a), np.int64), np.zeros(len(a), bool), np.ones(len(b), bool)
     pairs = []
-    while len(pairs) < count and free_b.any():
-        others = np.flatnonzero(free_b)
-        ceiling = np.square(radius_a + radius_b[others].max()) * MARGIN + 1e-290
-        bound, batch = np.fmin(bound, ceiling), 128
+    while len(pairs) < count and free.any():
+        others, batch = np.flatnonzero(free), 32
         while len(todo := np.flatnonzero(~known & (bound >= bound[known].max(initial=0)))):
             todo = todo[largest(bound[todo], batch)]
             found, d2 = partners(a.vecs[todo], b.vecs[others], farthest=True)
-            mate[todo], known[todo], batch = others[found], True, 2 * batch
+            mate[todo], known[todo], batch = others[found], True, 4 * batch
             bound[todo] = np.where(a.ids[todo] == b.ids[mate[todo]], -1, d2)
         if bound.max() < 0:
             break
@@ -36,8 +35,8 @@ def greedy_pairs(a: Block, b: Block, count: int) -> list[tuple[int, int, float]]
         winner = np.lexsort(ends[::-1])[0]
         pairs.append((tied[winner], mate[tied[winner]], bound.max()))
         for taken in ends[:, winner]:
-            bound[a.ids == taken], free_b[b.ids == taken] = -1, False
-        known &= free_b[mate]
+            bound[a.ids == taken], free[b.ids == taken] = -1, False
+        known &= free[mate]
     return pairs
 
 
@@ -45,6 +44,7 @@ def match(block: Block, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` points that greedy matching takes, and the partner distance of the paired ones."""
     if len(block) <= k:
         return block.rows, np.empty(0)
+    block = without_spare_copies(block, k)
     pairs = greedy_pairs(block, block, k // 2)
     places = [place for i, j, _ in pairs for place in sorted((i, j))]
     if k % 2:
@@ -52,66 +52,28 @@ def match(block: Block, k: int) -> tuple[np.ndarray, np.ndarray]:
     return block.rows[places], np.sqrt([d2 for _, _, d2 in pairs]).repeat(2)
 
 
-def contenders(a: Block, b: Block | None, k: int) -> np.ndarray:
-    """The points that matching a larger set can take through a pair from ``a`` and ``b``.
+def contenders(k: int, block: Block, other: Block | None = None) -> np.ndarray:
+    """The points that matching a larger set can take through a pair in a block, or between two.
 
     At most ``k - 2`` points are gone when a pair is taken. So that pair is no worse than the last
-    of ``k - 1`` disjoint pairs, and each end is among the other's ``k - 1`` farthest partners. The
-    ``k + 1`` lowest ids stay too, for an odd ``k``. Rows of ``b`` are numbered after those of ``a``.
+    of ``k - 1`` disjoint pairs, and each end is among the other's ``k`` farthest partners. The
+    ``k + 1`` lowest ids stay too, for an odd ``k``. Rows of ``other`` follow those of ``block``.
     """
-    offset, b = (len(a.structs), b) if b else (0, a)
+    a = without_spare_copies(block, k)
+    b, offset = (without_spare_copies(other, k), len(block.structs)) if other else (a, 0)
     pairs = greedy_pairs(a, b, k - 1)
-    floor = _floor(pairs, k)
     ends_a, ends_b = a[[i for i, _, _ in pairs]], b[[j for _, j, _ in pairs]]
-    keep_a = [a.rows[: k + 1], ends_a.rows, *_far_partners(ends_b, a, k, floor)]
-    keep_b = [ends_b.rows, *_far_partners(ends_a, b, k, floor)]
+    keep_a = [block.rows[: k + 1], ends_a.rows, *far_partners(ends_b, a, k, floor_of(pairs, k))]
+    keep_b = [ends_b.rows, *far_partners(ends_a, b, k, floor_of(pairs, k))]
     return np.union1d(np.concatenate(keep_a), np.concatenate(keep_b) + offset)
 
 
-def landmarks(block: Block, k: int, budget: int) -> np.ndarray:
-    """Points that outline a block: well-spread ones, the outermost ones and the lowest ids."""
-    spread = block[spread_out(block, min(_CELLS, 2 + budget))]
-    outermost = largest(squared(block.vecs, spread.vecs.mean(axis=0)), 2 * k + budget // 8)
-    return np.unique(np.concatenate([spread.rows, block.rows[outermost], block.rows[: k + 1]]))
-
-
-def cells_and_floor(marks: Block, k: int) -> tuple[np.ndarray, float]:
-    """Centers for cells, and a squared distance that every pair of the matching reaches."""
-    return marks.rows[spread_out(marks, _CELLS)], _floor(greedy_pairs(marks, marks, k - 1), k)
-
-
-def extents(block: Block, marks: Block, cells: Block) -> np.ndarray:
-    """How far the unmarked points reach from each cell's center and, last, from the middle."""
-    reach = np.full(len(cells) + 1, -np.inf)
-    rest = block.vecs[~np.isin(block.ids, marks.ids)]
-    if len(rest):
-        cell, d2 = partners(rest, cells.vecs)
-        np.maximum.at(reach, cell, np.sqrt(d2))
-        reach[-1] = np.sqrt(squared(rest, cells.vecs.mean(axis=0)).max())
-    return reach
-
-
-def survivors(
-    block: Block, marks: Block, cells: Block, reach: list[float], floor: float, k: int
-) -> np.ndarray:
-    """The landmarks, their farthest partners, and points that might reach ``floor`` otherwise."""
-    needed = np.sqrt(min(floor, 1e300)) / MARGIN - 1e-140
-    middle = cells.vecs.mean(axis=0)
-    radius, mark_radius = np.sqrt(squared(block.vecs, middle)), np.sqrt(squared(marks.vecs, middle))
-    keep = [block.rows[np.isin(block.ids, marks.ids)]]
-    outer = block[~(radius + reach[-1] < needed)]
-    for rows, d2 in estimates(outer.vecs, cells.vecs):
-        keep.append(outer.rows[rows][~(np.sqrt(d2) + reach[:-1] < needed).all(axis=1)])
-    far_marks = marks[~(mark_radius + radius.max() < needed)]
-    keep += _far_partners(far_marks, block[~(radius + mark_radius.max() < needed)], k, floor)
-    return np.unique(np.concatenate(keep))
-
-
-def _floor(pairs: list[tuple[int, int, float]], k: int) -> float:
+def floor_of(pairs: list[Pair], k: int) -> float:
+    """A squared distance that every pair of a matching of ``k`` points reaches, given ``pairs``."""
     return min([d2 for _, _, d2 in pairs], default=np.inf) if len(pairs) == k - 1 else 0.0
 
 
-def _far_partners(points: Block, among: Block, count: int, floor: float) -> list[np.ndarray]:
+def far_partners(points: Block, among: Block, count: int, floor: float) -> list[np.ndarray]:
     """For each of ``points``, the rows of its ``count`` farthest partners that reach ``floor``."""
     if not points or not among:
         return []
@@ -121,3 +83,13 @@ def _far_partners(points: Block, among: Block, count: int, floor: float) -> list
         far = np.flatnonzero(d2 >= max(floor, d2[largest(d2, count)].min()))
         found.append(among.rows[far[np.argsort(-d2[far], kind="stable")[:count]]])
     return found
+
+
+def without_spare_copies(block: Block, k: int) -> Block:
+    """Equal vectors are taken in id order, so only the first ``k`` copies of each can matter."""
+    if len(block) <= max(k, 64):
+        return block
+    whole_vectors = np.ascontiguousarray(block.vecs).view(f"V{block.vecs[0].nbytes}").ravel()
+    order = np.argsort(whole_vectors, kind="stable")
+    spare = order[k:][whole_vectors[order[k:]] == whole_vectors[order[:-k]]]
+    return block[np.delete(np.arange(len(block)), spare)]

@@ -1,13 +1,18 @@
 """Lloyd's k-means from given starting centers, which keep their ids."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspan.functions.vectors import mean_vector
-from tallyspan.operators.nearest import nearest_center
+from tallyspan.functions.vectors import mean_vector, sum_vector
+from tallyspan.kernels.block import Block, block_udf
+from tallyspan.kernels.distances import partners
+from tallyspan.operators.nearest import nearest_center, small_block
+from tallyspan.operators.packing import packed
 from tallyspan.operators.points import dimension
 from tallyspan.settings import require_at_least
-from tallyspan.workspace import checkpoint
+from tallyspan.workspace import checkpoint, persisted
 
 
 def fit(points: DataFrame, centers: DataFrame, iterations: int) -> DataFrame:
@@ -16,17 +21,13 @@ def fit(points: DataFrame, centers: DataFrame, iterations: int) -> DataFrame:
     Ties go to the lowest id, and a center without points stays where it is.
     """
     require_at_least(0, iterations=iterations)
-    centers, dim = centers.select("id", "vec"), dimension(centers)
-    points = points.select("id", "vec").persist()
-    try:
-        for _ in range(iterations):
-            members = nearest_center(points, centers).groupBy(F.col("center_id").alias("id"))
-            means = members.agg(mean_vector("vec", dim).alias("mean"))
-            moved = centers.join(means, "id", "left").selectExpr("id", "ifnull(mean, vec) as vec")
-            centers = checkpoint(moved)
-    finally:
-        points.unpersist()
-    return centers
+    points, centers = points.select("id", "vec"), centers.select("id", "vec")
+    if (few := small_block(centers)) is None:
+        return _fit_many(points, centers, iterations)
+    if not few:
+        return centers
+    moved = pa.table({"id": few.ids, "vec": list(_fit_few(points, few.vecs, iterations))})
+    return points.sparkSession.createDataFrame(moved)
 
 
 def evaluate(points: DataFrame, centers: DataFrame) -> DataFrame:
@@ -34,3 +35,37 @@ def evaluate(points: DataFrame, centers: DataFrame) -> DataFrame:
     members = nearest_center(points, centers).groupBy(F.col("center_id").alias("id"))
     totals = members.agg(F.count("*").alias("n_points"), F.sum("d2").alias("cost"))
     return centers.join(totals, "id", "left").fillna(0, ["n_points", "cost"])
+
+
+def _fit_few(points: DataFrame, centers: np.ndarray, iterations: int) -> np.ndarray:
+    """Centers that passed the size check go to the blocks, and only per-block sums come back."""
+
+    def sums(block: Block):
+        places, _ = partners(block.vecs, centers)
+        used, places, counts = np.unique(places, return_inverse=True, return_counts=True)
+        totals = np.column_stack([np.bincount(places, column) for column in block.vecs.T])
+        return list(zip(used, counts, totals))
+
+    totals = [F.sum("n"), sum_vector("total", centers.shape[1])]
+    with packed(points) as blocks:
+        for _ in range(iterations):
+            udf = block_udf(sums, "array<struct<place: bigint, n: bigint, total: array<double>>>")
+            clusters = blocks.table.select(F.inline(udf("points"))).groupBy("place").agg(*totals)
+            moved = centers.copy()
+            for place, n, total in clusters.collect():
+                moved[place] = np.divide(total, n)
+            if np.array_equal(moved, centers):
+                break
+            centers = moved
+    return centers
+
+
+def _fit_many(points: DataFrame, centers: DataFrame, iterations: int) -> DataFrame:
+    """Centers that are too many to broadcast stay a table throughout."""
+    mean = mean_vector("vec", dimension(centers)).alias("mean")
+    with persisted(points):
+        for _ in range(iterations):
+            means = nearest_center(points, centers).groupBy(F.col("center_id").alias("id")).agg(mean)
+            moved = centers.join(means, "id", "left").selectExpr("id", "ifnull(mean, vec) as vec")
+            centers = checkpoint(moved)
+    return centers

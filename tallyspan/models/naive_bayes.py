@@ -1,25 +1,37 @@
 """Multinomial naive Bayes over words, with add-one smoothing.
 
-The model is a table, so neither the vocabulary nor the labels have to fit on one machine. With c
-occurrences of a word among a label's T, and V words in all, the word's log-probability is
-log(1 + c) - log(T + V). Its rows are of three kinds:
-
-* ``word`` and ``label``: ``weight`` is log(1 + c), wherever c is not 0;
-* ``label`` alone: ``weight`` is the log of its document count, and ``per_word`` is log(T + V);
-* ``word`` alone: ``weight`` is 1, which counts a document's known words.
-
+With c occurrences of a word among a label's T, and V words in all, the word's log-probability is
+log(1 + c) - log(T + V). The model is two tables, so neither the vocabulary nor the labels have to
+fit on one machine. Labels are grouped in pages, and one join and one sum score a whole page.
 Logarithms are stored as whole millionths, so their sums do not depend on the order of rows.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspan.operators.joins import join_lookup
-from tallyspan.operators.partitioning import use_all_cores
-from tallyspan.operators.ranking import top_rows
-from tallyspan.operators.words import term_counts, word_count
+from tallyspan.functions.vectors import sum_vector
+from tallyspan.operators.joins import fits_broadcast, join_lookup
+from tallyspan.operators.ranking import top_rows, with_position
+from tallyspan.operators.words import occurrences, word_count
 from tallyspan.workspace import checkpoint
 
+_PAGE = 32
+# A frequent word has at least this share of all occurrences, so there are at most 50,000.
+_FREQUENT_SHARE = 2e-5
+
+
+class Model(NamedTuple):
+    """``labels`` has each label's ``page``, ``slot``, ``log_prior`` and ``log_total``, log(T + V).
+
+    ``words`` has the ``weights``, log(1 + c) by slot, of each ``word`` and ``page``. Every word has
+    a row for page 0, and for any other page with a count.
+    """
+
+    labels: DataFrame
+    words: DataFrame
+
 
 def with_agreed_label(documents: DataFrame, classes: DataFrame) -> DataFrame:
     """Add ``label`` to the documents that ``classes`` gives exactly one distinct non-null label."""
@@ -27,36 +39,62 @@ def with_agreed_label(documents: DataFrame, classes: DataFrame) -> DataFrame:
     return documents.join(classes.groupBy("doc_id").agg(agreed.alias("label")), "doc_id", "left")
 
 
-def fit(documents: DataFrame) -> DataFrame:
+def fit(documents: DataFrame) -> Model:
     """The model of the documents that have a ``text`` and a ``label``."""
     documents = documents.where("label is not null and text is not null")
     counts = checkpoint(word_count(documents, ["label"]))
-    vocabulary = counts.select("word").distinct()
+    n_words, n_all = counts.selectExpr("count(distinct word)", "ifnull(sum(n), 0)").first()
+
     totals = counts.groupBy("label").agg(F.sum("n").alias("total"))
-    smoothed = F.coalesce("total", F.lit(0)) + vocabulary.groupBy().count().scalar()
-    labels = documents.groupBy("label").count().join(totals, "label", "left")
-    labels = labels.select("label", _log("count").alias("weight"), _log(smoothed).alias("per_word"))
-    return (
-        counts.select("word", "label", _log(F.col("n") + 1).alias("weight"))
-        .unionByName(labels, allowMissingColumns=True)
-        .unionByName(vocabulary.withColumn("weight", F.lit(1)), allowMissingColumns=True)
+    sizes = documents.groupBy("label").count().join(totals, "label", "left").fillna(0, "total")
+    labels = with_position(sizes, ["label"]).select(
+        "label",
+        F.expr(f"(pos - 1) div {_PAGE} as page"),
+        F.expr(f"int((pos - 1) % {_PAGE}) as slot"),
+        _log(F.col("count")).alias("log_prior"),
+        _log(F.col("total") + max(n_words, 1)).alias("log_total"),
+    )
+
+    placed = join_lookup(counts, labels.select("label", "page", "slot"), ["label"], "word")
+    entries = placed.withColumn("weight", _log(F.col("n") + 1)).withColumnRenamed("page", "own")
+    slots = ", ".join(f"max(if(own = page and slot = {i}, weight, 0))" for i in range(_PAGE))
+    pages = (
+        entries.selectExpr("*", "explode(array_distinct(array(0L, own))) as page")
+        .groupBy("word", "page")
+        .agg(F.expr(f"array({slots}) as weights"), F.sum("n").alias("n"))
     )
+    frequent = F.max("n").over(Window.partitionBy("word")) >= _FREQUENT_SHARE * n_all
+    return Model(labels, pages.withColumn("frequent", frequent).drop("n"))
 
 
-def predict(documents: DataFrame, model: DataFrame) -> DataFrame:
+def predict(documents: DataFrame, model: Model) -> DataFrame:
     """Add ``predicted``, the likeliest label (ties: smallest); null if the model is empty."""
-    terms = term_counts(use_all_cores(documents.select("doc_id", "text")))
-    terms = terms.union(documents.selectExpr("doc_id", "string(null)", "1L"))
+    # A label can win by its prior alone, so every document gets a row for every page.
+    last_page = model.labels.agg(F.max("page")).first()[0] or 0
+    every_page = documents.selectExpr("doc_id", f"explode(sequence(0L, {last_page})) as page")
     sums = (
-        join_lookup(terms, model, ["word"], spread_by="doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.expr("sum(n * weight) as total"), F.max("per_word").alias("per_word"))
+        _with_weights(occurrences(documents, "doc_id"), model.words)
+        .unionByName(every_page, allowMissingColumns=True)
+        .groupBy("doc_id", "page")
+        .agg(F.count("word").alias("n"), sum_vector("weights", _PAGE).alias("evidence"))
+        .withColumn("n_known", F.max("n").over(Window.partitionBy("doc_id")))
     )
-    known = F.max(F.when(F.isnull("label"), F.col("total"))).over(Window.partitionBy("doc_id"))
-    scores = sums.withColumn("score", F.col("total") - F.col("per_word") * F.ifnull(known, F.lit(0)))
-    best = top_rows(scores.where("label is not null"), 1, [F.desc("score"), "label"], ["doc_id"])
+    score = "log_prior + ifnull(evidence[slot], 0) - n_known * log_total as score"
+    scores = join_lookup(sums, model.labels, ["page"], "doc_id").selectExpr("doc_id", "label", score)
+    best = top_rows(scores, 1, [F.desc("score"), "label"], ["doc_id"])
     return documents.join(best.selectExpr("doc_id", "label as predicted"), "doc_id", "left")
 
 
-def _log(value: Column | str) -> Column:
-    return F.rint(1e6 * F.log(F.greatest(value, F.lit(1)))).cast("long")
+def _with_weights(words: DataFrame, weights: DataFrame) -> DataFrame:
+    """Join words to their weights. If those are large, only the rare words are shuffled."""
+    if fits_broadcast(weights):
+        return words.join(F.broadcast(weights), "word")
+    frequent = weights.where("frequent")
+    rare = join_lookup(words, frequent.select("word"), ["word"], "doc_id", "left_anti")
+    return join_lookup(words, frequent, ["word"], "doc_id").unionByName(
+        join_lookup(checkpoint(rare), weights.where("not frequent"), ["word"], "doc_id")
+    )
+
+
+def _log(value: Column) -> Column:
+    return F.rint(1e6 * F.log(value)).cast("int")

@@ -1,20 +1,17 @@
-"""Points packed into blocks of bounded size: the unit of work of the point-set operators.
+"""Blocks of points: the bounded unit of work of the point-set operators.
 
 A group that fits into one block is solved by one kernel call. A larger group is split over many
-blocks, and so over many tasks, however much of the table it holds.
+blocks, and so over many tasks, however much of the table it holds. ``packing`` makes the blocks.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from tallyspan.functions.randomness import random_bucket
-from tallyspan.operators.joins import join_lookup, shuffle_partitions
+from tallyspan.operators.joins import join_for_work, join_lookup
 from tallyspan.settings import limits, require_at_least
 from tallyspan.workspace import checkpoint
 
@@ -22,7 +19,6 @@ from tallyspan.workspace import checkpoint
 ROWS = "array<int>"
 CHOICE = "struct<rows: array<int>, distances: array<double>>"
 
-_POINT_OVERHEAD_BYTES = 48
 _LAYOUT = ("group", "n_blocks", "block", "points")
 
 
@@ -30,9 +26,9 @@ _LAYOUT = ("group", "n_blocks", "block", "points")
 class Blocks:
     """A table with one row per block.
 
-    ``group`` is a struct of the ``by`` columns, ``n_blocks`` counts that group's blocks, ``block``
-    tells them apart, and ``points`` is an array of structs with all other input columns.
-    ``widest`` is the largest ``n_blocks``.
+    ``group`` is a struct of the ``by`` columns, and ``points`` an array of structs with all other
+    input columns. ``block`` tells a group's blocks apart, ``n_blocks`` is at least their number,
+    and ``widest`` is the largest ``n_blocks``.
     """
 
     table: DataFrame
@@ -50,6 +46,14 @@ class Blocks:
         """Give every block its group's row of ``per_group``. Groups without a row drop out."""
         return replace(self, table=join_lookup(self.table, per_group, ["group"], "block"))
 
+    def detach(self, result: DataFrame) -> DataFrame:
+        """Make ``result`` independent of the cache that ``packed`` releases."""
+        return checkpoint(result) if self.is_split else result
+
+    def no_points(self) -> Column:
+        """A null of the type of ``points``."""
+        return F.lit(None).cast(self.table.schema["points"].dataType)
+
     def count_column(self, k: int | str) -> Column:
         """How many points to choose: one number for all groups, or one of the ``by`` columns."""
         if isinstance(k, str):
@@ -58,83 +62,84 @@ class Blocks:
         return F.lit(k)
 
     def budget(self) -> Column:
-        """How many points a block may keep in ``reduce`` for the merged block to be normal size."""
+        """How many points a block may keep in ``reduce``, for merged blocks of ordinary size."""
         size = limits(self.table.sparkSession)
-        return F.expr(f"{size.block_rows} div least(n_blocks, {size.fan_in})")
+        share = f"{size.block_rows} div least(n_blocks, {size.fan_in})"
+        return F.expr(f"least({share}, size(points) div 4)")
 
     def reduce(self, keep: Column) -> DataFrame:
         """One block per group: thin each block to the rows in ``keep``, merge a few, and repeat."""
         fan_in = limits(self.table.sparkSession).fan_in
         attached = [F.first(name).alias(name) for name in self.table.columns if name not in _LAYOUT]
-        merged = F.flatten(F.collect_list("points")).alias("points")
+        thinned, merged = take("points", keep), F.flatten(F.collect_list("points")).alias("points")
         fewer = F.ceil(F.col("n_blocks") / fan_in)
         parent = [fewer.alias("n_blocks"), random_bucket(fewer, "block", "n_blocks").alias("block")]
         table, widest = self.table, self.widest
         while widest > 1:
-            thinned = table.withColumn("points", take(F.col("points"), keep))
-            table = thinned.groupBy("group", *parent).agg(merged, *attached)
+            table = table.withColumn("points", thinned)
+            table = table.groupBy("group", *parent).agg(merged, *attached)
             widest = -(-widest // fan_in)
         return table
 
-    def converge(
-        self, solve: Callable[[Column], Column], rivals: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Each group's choice of points, found by guessing and checking.
+    def converge(self, solve: Column, rivals: Column) -> DataFrame:
+        """Each group's choice of points, as ``choose`` gives it, found by guessing and checking.
 
-        ``rivals(guess)`` keeps a block's points that could overturn the guess, and ``solve(guess)``
-        chooses among the rivals of all blocks. A group is done when it chooses its guess again.
-        Each pass reads the unfinished groups once and shuffles only their rivals.
+        Both expressions read a ``guess`` column, which is null at first. ``rivals`` names a block's
+        points that could overturn the guess, and ``solve`` chooses among the rivals of all blocks.
+        A group is done when it chooses its guess again. Each pass reads the unfinished groups once
+        and shuffles only their rivals.
         """
-        nothing, guess = F.lit(None).cast(self.table.schema["points"].dataType), F.col("guess")
+        unguessed = replace(self, table=self.table.withColumn("guess", self.no_points()))
         if not self.is_split:
-            return choose(self.table, solve(nothing))
-        split = self.where("n_blocks > 1")
-        pools = split.reduce(rivals(nothing)).withColumn("done", F.lit(False))
-        if self.by:
-            whole = self.table.where("n_blocks = 1").withColumn("done", F.lit(True))
-            pools = pools.unionByName(whole)
-        state = checkpoint(choose(pools, solve(nothing), "done"))
+            return choose(unguessed.table, solve)
+        pools = unguessed.where("n_blocks > 1").reduce(rivals).withColumn("done", F.lit(False))
+        whole = unguessed.table.where("n_blocks = 1").withColumn("done", F.lit(True))
+        state = checkpoint(choose(pools.unionByName(whole), solve, "done"))
         finished = state.where("done")
         while not (guesses := state.where("not done")).isEmpty():
-            guessed = split.attach(guesses.select("group", F.col("points").alias("guess")))
-            choices = choose(guessed.reduce(rivals(guess)), solve(guess), "guess")
-            state = choices.withColumn("done", F.col("points.id") == F.col("guess.id"))
+            pools = self.attach(guesses.selectExpr("group", "points as guess")).reduce(rivals)
+            state = choose(pools, solve, "guess").withColumn("done", F.expr("points.id = guess.id"))
             state = checkpoint(state.drop("guess"))
             finished = finished.unionByName(state.where("done"))
         return finished.drop("done")
 
-    def tiles(self) -> DataFrame:
+    def tiles(self) -> "Blocks":
         """A row for each block (``points``, null ``others``) and for each two blocks of a group.
 
-        It needs the numbering that ``pack`` gives. ``n_blocks`` and ``block`` then count tiles.
+        It needs blocks from ``pack``. In the result, ``n_blocks`` and ``block`` count tiles.
         """
-        no_others = F.lit(None).cast(self.table.schema["points"].dataType)
         if not self.is_split:
-            return self.table.withColumn("others", no_others)
-        left, right = tile_sides(self.table, self.widest)
-        others = F.when(F.col("low") < F.col("high"), F.col("points")).alias("others")
-        n = F.col("n_blocks")
-        return left.join(right.select(*TILE, others), list(TILE)).select(
+            return replace(self, table=self.table.withColumn("others", self.no_points()))
+        tiles = join_tiles(self.table, "points", self.by, self.widest).selectExpr(
             "group",
-            F.shiftright(n * (n + 1), 1).alias("n_blocks"),
-            (F.col("low") * n + F.col("high")).alias("block"),
+            "n_blocks * (n_blocks + 1) div 2 as n_blocks",
+            "low * n_blocks + high as block",
             "points",
-            "others",
+            "if(low < high, other, null) as others",
         )
+        return Blocks(tiles, self.by, self.widest * (self.widest + 1) // 2)
 
-    def detach(self, result: DataFrame) -> DataFrame:
-        """Make ``result`` independent of the cache that ``packed`` releases."""
-        return checkpoint(result) if self.is_split else result
 
+def join_tiles(table: DataFrame, column: str, by: Sequence[str], widest: int) -> DataFrame:
+    """Join each row of block ``low`` to its group's rows in every block ``high >= low``.
 
-def take(points: Column, rows: Column) -> Column:
-    """The elements of ``points`` at the places that a kernel named."""
+    Their ``column`` is added as ``other``. Each such tile is a join key of its own with bounded
+    work, so a large group spreads over the whole cluster.
+    """
+    left = table.selectExpr("*", "block low", "explode(sequence(block, int(n_blocks - 1))) high")
+    right = table.selectExpr("*", "explode(sequence(0, block)) low", "block high")
+    key = ["group", "low", "high"] if by else ["low", "high"]
+    return join_for_work(left, right.select(*key, F.col(column).alias("other")), key, widest**2 // 2)
+
+
+def take(points: str, rows: Column | str) -> Column:
+    """The elements of the column ``points`` at the places that a kernel named."""
     return F.transform(rows, lambda row: F.get(points, row))
 
 
 def choose(table: DataFrame, choice: Column, *kept: str) -> DataFrame:
     """Apply a kernel's ``CHOICE``: ``group``, the chosen ``points`` in order, and ``distances``."""
-    chosen = take(F.col("points"), F.col("choice.rows")).alias("points")
+    chosen = take("points", "choice.rows").alias("points")
     return table.withColumn("choice", choice).select("group", chosen, "choice.distances", *kept)
 
 
@@ -144,129 +149,15 @@ def unpack(table: DataFrame, by: Sequence[str], *extra: Column | str) -> DataFra
     ``extra`` may use the block's other columns and ``pick``, the point's place in it from 1.
     """
     listed = table.select("*", F.posexplode_outer("points").alias("place", "point"))
-    numbered = listed.where("place is not null").withColumn("pick", F.col("place") + 1)
+    numbered = listed.where("place is not null").selectExpr("*", "place + 1 as pick")
     return numbered.select(*group_columns(by), "point.*", *extra)
 
 
-def group_columns(by: Sequence[str]) -> list[Column]:
-    return [F.col("group")[name].alias(name) for name in by]
-
-
-def number_blocks(
-    points: DataFrame, by: Sequence[str], rows: int | None = None, at_most: int | None = None
-) -> tuple[DataFrame, int]:
-    """Deal each group at random into blocks numbered from 0, as few as its size allows.
-
-    Returns rows of ``group``, ``n_blocks``, ``block`` and ``point``, and the largest ``n_blocks``.
-    ``rows`` overrides the session's block size. ``at_most`` is a known bound on the size of a
-    group, which may save the pass that measures them.
-    """
-    size = limits(points.sparkSession)
-    rows = rows or size.block_rows
-    point = F.struct(*[name for name in points.columns if name not in by])
-    table = points.select(_group(by), point.alias("point"))
-    total_bytes = f"sum(8L * size(point.vec) + {_POINT_OVERHEAD_BYTES})"
-    needed = F.expr(f"ceil(greatest(1, count(*) / {rows}, {total_bytes} / {size.block_bytes}))")
-
-    if at_most is not None and at_most <= rows:
-        widest = 1
-    elif not by:
-        widest = table.agg(needed).collect()[0][0]
-    else:
-        oversized = checkpoint(table.groupBy("group").agg(needed.alias("n")).where("n > 1"))
-        widest = oversized.agg(F.max("n")).collect()[0][0] or 1
-
-    if by and widest > 1:
-        table = join_lookup(table, oversized, ["group"], "point.id", "left")
-        n_blocks = F.coalesce("n", F.lit(1))
-    else:
-        n_blocks = F.lit(widest).cast("long")
-    block = random_bucket(n_blocks, "point.id", n_blocks)
-    return table.select("group", n_blocks.alias("n_blocks"), block.alias("block"), "point"), widest
-
-
-def pack(
-    points: DataFrame, by: Sequence[str] = (), rows: int | None = None, at_most: int | None = None
-) -> Blocks:
-    """Shuffle points into the blocks of ``number_blocks``. Each is a random sample of its group."""
-    numbered, widest = number_blocks(points, by, rows, at_most)
-    table = numbered.groupBy(*_LAYOUT[:3]).agg(F.collect_list("point").alias("points"))
-    return Blocks(table, tuple(by), widest)
-
-
-@contextmanager
-def packed(
-    points: DataFrame, by: Sequence[str] = (), at_most: int | None = None
-) -> Iterator[Blocks]:
-    """Blocks for several passes, cached while the context lasts if any group is split.
-
-    Ungrouped points are packed where they lie, without a shuffle.
-    """
-    if by or at_most is not None:
-        with cached(pack(points, by, at_most=at_most)) as blocks:
-            yield blocks
-        return
-    table = _pack_in_place(points).persist()
-    try:
-        count = table.count()
-        counted = table.withColumn("n_blocks", F.lit(count).cast("long"))
-        yield Blocks(counted if count > 1 else checkpoint(counted), (), count)
-    finally:
-        table.unpersist()
-
-
-@contextmanager
-def cached(blocks: Blocks) -> Iterator[Blocks]:
-    """Cache ``blocks`` while the context lasts, unless one pass will do."""
-    if blocks.is_split:
-        blocks.table.persist()
-    try:
-        yield blocks
-    finally:
-        blocks.table.unpersist()
-
-
-TILE = ("group", "low", "high")
-
-
-def tile_sides(table: DataFrame, widest: int) -> tuple[DataFrame, DataFrame]:
-    """Two copies of numbered rows that meet in an equi-join on ``TILE``.
-
-    A tile is two blocks of a group, ``low <= high``. It is a key of its own with bounded work, so a
-    large group spreads over the whole cluster.
-    """
-    # Tiles cost far more to compute than to move, so their partitions must not be merged by size.
-    tasks = max(shuffle_partitions(table.sparkSession), min(widest * widest // 32, 100_000))
-    left = table.selectExpr("*", "block low", "explode(sequence(block, int(n_blocks - 1))) high")
-    right = table.selectExpr("*", "explode(sequence(0, block)) low", "block high")
-    return left.repartition(tasks, *TILE), right.repartition(tasks, *TILE).hint("merge")
-
-
-def _group(by: Sequence[str]) -> Column:
+def group_key(by: Sequence[str]) -> Column:
+    """The ``group`` column of a table that has the ``by`` columns."""
     return F.struct(*by or [F.lit(0)]).alias("group")
 
 
-def _pack_in_place(points: DataFrame) -> DataFrame:
-    size = limits(points.sparkSession)
-    max_rows, max_bytes = size.block_rows, size.block_bytes
-
-    def as_block(table: pa.Table) -> pa.RecordBatch:
-        structs = table.to_struct_array().combine_chunks()
-        return pa.record_batch({"points": pa.ListArray.from_arrays([0, len(structs)], structs)})
-
-    def cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            table = pa.Table.from_batches([*pending, batch])
-            rows = max(1, min(max_rows, max_bytes * len(table) // max(1, table.nbytes)))
-            while len(table) >= rows:
-                yield as_block(table[:rows])
-                table = table[rows:]
-            pending = table.to_batches() if len(table) else []
-        if pending:
-            yield as_block(pa.Table.from_batches(pending))
-
-    # The sort makes a retried task rebuild the very blocks that it lost.
-    schema = StructType().add("points", ArrayType(points.schema.toNullable()))
-    table = points.sortWithinPartitions("id").mapInArrow(cut_into_blocks, schema)
-    return table.select(_group(()), F.monotonically_increasing_id().alias("block"), "points")
+def group_columns(by: Sequence[str]) -> list[Column]:
+    """The ``by`` columns of a table that has the ``group`` column."""
+    return [F.col("group")[name].alias(name) for name in by]

@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.functions.randomness import DEFAULT_SEED
 from tallyspan.functions.vectors import pair_distances
-from tallyspan.operators.blocks import group_columns, packed
-from tallyspan.operators.joins import join_lookup
+from tallyspan.kernels.block import Block, block_udf
+from tallyspan.kernels.distances import partners
+from tallyspan.operators.blocks import Blocks, group_columns, group_key
 from tallyspan.operators.matching import farthest_pair, farthest_pair_of_blocks
-from tallyspan.operators.nearest import cross_distances
+from tallyspan.operators.nearest import farthest_target
+from tallyspan.operators.packing import packed
 from tallyspan.operators.points import require_more_than
 from tallyspan.operators.sampling import sample_exact, without
 from tallyspan.operators.traversal import k_center, traverse_blocks
@@ -44,9 +47,9 @@ def diameter_sampled(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Dat
     require_more_than(points, k)
     points = points.select("id", "vec")
     sample = checkpoint(sample_exact(points, k, seed=seed))
-    pairs = cross_distances(without(points, sample), sample).select("d2", "probe_id", "id")
-    farthest = pairs.orderBy(F.desc("d2"), "probe_id", "id").limit(1)
-    return farthest.selectExpr("sqrt(d2) as diameter", "probe_id as sample_id", "id as other_id")
+    reach = farthest_target(without(points, sample), sample).drop("vec")
+    farthest = reach.orderBy(F.desc("d2"), "far_id", "id").limit(1)
+    return farthest.selectExpr("sqrt(d2) as diameter", "far_id as sample_id", "id as other_id")
 
 
 def diameter_k_center(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -64,22 +67,10 @@ def diameter_sweep(points: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEE
     Smaller samples and traversals are prefixes of the largest, so each is computed only once.
     """
     require_at_least(1, k=min(ks))
-    points = points.select("id", "vec")
-    each_k = F.explode(F.lit(sorted(set(ks)))).alias("k")
-
-    draws = checkpoint(sample_exact(points, max(ks), seed=seed))
-    marked = join_lookup(points, draws.select("id", "draw"), ["id"], "id", "left")
-    sampled = (
-        cross_distances(marked, draws.selectExpr("bigint(draw) as id", "vec"))
-        .groupBy("probe_id", "draw")
-        .agg(F.max("d2").alias("d2"))
-        .select("*", each_k)
-        .where("probe_id <= k and (draw is null or draw > k)")
-        .groupBy("k")
-        .agg(F.sqrt(F.max("d2")).alias("sampled_diameter"))
-    )
+    points, ks = points.select("id", "vec"), sorted(set(ks))
     with packed(points) as blocks:
-        centers = traverse_blocks(blocks, max(ks), seed).select("points", each_k)
+        sampled = _sampled_diameters(blocks, sample_exact(points, ks[-1], seed=seed), ks)
+        centers = traverse_blocks(blocks, ks[-1], seed).withColumn("k", F.explode(F.lit(ks)))
         exact = farthest_pair_of_blocks(blocks).select("dist").scalar()
     widest = F.array_max(pair_distances(F.slice("points.vec", 1, "k")))
     return sampled.join(centers, "k").select(
@@ -88,3 +79,19 @@ def diameter_sweep(points: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEE
         F.coalesce(widest, F.lit(0.0)).alias("center_diameter"),
         exact.alias("exact_diameter"),
     )
+
+
+def _sampled_diameters(blocks: Blocks, draws: DataFrame, ks: list[int]) -> DataFrame:
+    def reach(block: Block, sample: Block):
+        found = []
+        for k in ks:
+            drawn = sample.as_given()[:k]
+            if rest := block[~np.isin(block.ids, drawn.ids)]:
+                found.append((k, partners(drawn.vecs, rest.vecs, farthest=True)[1].max()))
+        return found
+
+    in_order = F.sort_array(F.collect_list(F.struct("draw", "id", "vec"))).alias("sample")
+    sample = checkpoint(draws.agg(in_order).select(group_key(()), "sample"))
+    per_k = block_udf(reach, "array<struct<k: int, d2: double>>")("points", "sample")
+    reaches = blocks.attach(sample).table.select(F.inline(per_k))
+    return blocks.detach(reaches.groupBy("k").agg(F.sqrt(F.max("d2")).alias("sampled_diameter")))

@@ -9,8 +9,9 @@ from tallyspan.functions.randomness import DEFAULT_SEED
 from tallyspan.functions.vectors import mean_pair_distance, pair_distances
 from tallyspan.kernels.block import Block, block_udf
 from tallyspan.kernels.exchange import exchange_rivals, improve
-from tallyspan.operators.blocks import CHOICE, ROWS, packed, unpack
+from tallyspan.operators.blocks import CHOICE, ROWS, unpack
 from tallyspan.operators.matching import diverse_subset
+from tallyspan.operators.packing import packed
 from tallyspan.operators.sampling import sample_exact
 from tallyspan.operators.traversal import coreset, farthest_first
 from tallyspan.settings import require_at_least
@@ -54,8 +55,8 @@ def local_search(
     solve, rivals = block_udf(local_optimum, CHOICE), block_udf(exchange_rivals, ROWS)
     with packed(points, by) as blocks:
         subsets = blocks.converge(
-            lambda guess: solve("points", guess),
-            lambda guess: rivals("points", F.lit(k), guess, F.lit(tolerance), blocks.budget()),
+            solve("points", "guess"),
+            rivals("points", F.lit(k), "guess", F.lit(tolerance), blocks.budget()),
         )
     scored = subsets.withColumn("mean_distance", mean_pair_distance(F.col("points.vec")))
     return unpack(scored, by, F.col("pick").alias("slot"), "mean_distance")

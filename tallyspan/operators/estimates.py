@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyspan.kernels.block import Block, block_udf
 from tallyspan.kernels.distances import squared
-from tallyspan.operators.blocks import group_columns, pack
+from tallyspan.operators.blocks import group_columns
+from tallyspan.operators.packing import pack
 from tallyspan.operators.pairs import tile_totals
 
 _BLOCK_ROWS = 2048
@@ -28,7 +29,7 @@ def approx_mean_distance(points: DataFrame, by: Sequence[str] = ()) -> DataFrame
     a hundredth of a percent.
     """
     blocks = pack(points.select(*by, "id", "vec"), by, _BLOCK_ROWS).table
-    total = tile_totals(F.col("points"), F.lit(None).cast("int"))["sum"]
+    total = tile_totals("points")["sum"]
     sums = blocks.select(*group_columns(by), F.size("points").alias("n"), total.alias("total"))
     return sums.groupBy(*by).agg(
         F.expr("ifnull(sum(n), 0) as n_points"),

@@ -6,16 +6,20 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tallyspan.functions.randomness import random_bucket
 from tallyspan.settings import limits
+from tallyspan.workspace import checkpoint
+
+_KEYS_PER_TASK = 8
+_MAX_TASKS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and say whether it is small enough to send to every executor."""
-    row_bytes = sum((_bytes(table[field.name], field.dataType) for field in table.schema), 16)
-    total = table.agg(F.sum(F.lit(row_bytes))).collect()[0][0]
+    rows = table.select(F.struct("*").alias("row"))
+    total = rows.selectExpr(f"sum({_bytes('row', table.schema)})").collect()[0][0]
     return (total or 0) <= limits(table.sparkSession).broadcast_bytes
 
 
@@ -29,7 +33,7 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "in
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join of skewed ``facts`` to a table with few rows per key.
+    """An inner, left or left anti join of skewed ``facts`` to a table with few rows per key.
 
     The lookup is broadcast if its measured size allows. Otherwise the keys that would overfill a
     shuffle partition are salted by the ``spread_by`` column, and only their lookup rows are copied.
@@ -40,8 +44,8 @@ def join_lookup(
     slices = 4 * shuffle_partitions(facts.sparkSession)
     sizes = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
-    # Fewer than `slices` keys can hold over 1 / slices of the rows each, which bounds the broadcast.
-    hot = sizes.select(*on, F.ceil(share * slices).alias("_salts")).where("_salts > 1")
+    # Fewer than `slices` keys can each hold over 1 / slices of the rows, so `hot` is small.
+    hot = checkpoint(sizes.select(*on, F.ceil(share * slices).alias("_salts")).where("_salts > 1"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return join_on(side, F.broadcast(hot), on, "left").withColumn("_salt", salt).drop("_salts")
@@ -49,7 +53,16 @@ def join_lookup(
     salts = F.coalesce("_salts", F.lit(1)).cast("int")
     facts = salted(facts, random_bucket(salts, spread_by))
     lookup = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(facts, lookup, [*on, "_salt"], how).drop("_salt")
+    return join_on(facts, lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def join_for_work(left: DataFrame, right: DataFrame, on: Sequence[str], n_keys: int) -> DataFrame:
+    """An inner join whose keys cost far more to compute with than to move.
+
+    The number of tasks follows ``n_keys``. Left to itself, Spark would merge them by their bytes.
+    """
+    tasks = max(shuffle_partitions(left.sparkSession), min(n_keys // _KEYS_PER_TASK, _MAX_TASKS))
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), list(on))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -58,14 +71,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _bytes(value: Column, kind: DataType) -> Column | int:
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for the approximate size in memory of ``value``."""
     if isinstance(kind, StructType):
-        return sum((_bytes(value[field.name], field.dataType) for field in kind), 16)
+        return " + ".join(["16L", *(_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
     if isinstance(kind, (StringType, BinaryType)):
-        size = F.octet_length(value)
+        content = f"octet_length({value})"
     elif isinstance(kind, ArrayType):
-        zero = F.lit(0).cast("long")
-        size = F.aggregate(value, zero, lambda total, item: total + _bytes(item, kind.elementType))
+        content = f"aggregate({value}, 0L, (sum, item) -> sum + {_bytes('item', kind.elementType)})"
+    elif isinstance(kind, MapType):
+        content = f"16L * size({value}) + octet_length(to_json({value}))"
     else:
-        return 8
-    return F.coalesce(size, F.lit(0)) + 16
+        return "8"
+    return f"16L + ifnull({content}, 0)"

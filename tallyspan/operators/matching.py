@@ -6,25 +6,16 @@ discard, as on a high-dimensional sphere, is compared block against block.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.functions.vectors import distance, mean_pair_distance
-from tallyspan.kernels import matching as kernels
+from tallyspan.kernels import matching, sieve
 from tallyspan.kernels.block import block_udf
-from tallyspan.operators.blocks import (
-    CHOICE,
-    ROWS,
-    Blocks,
-    cached,
-    choose,
-    group_columns,
-    pack,
-    packed,
-    take,
-    unpack,
-)
+from tallyspan.operators.blocks import CHOICE, ROWS, Blocks, choose, group_columns, take, unpack
+from tallyspan.operators.packing import cached, pack, packed
 from tallyspan.workspace import checkpoint
 
 
@@ -67,54 +58,55 @@ def farthest_pair_of_blocks(blocks: Blocks) -> DataFrame:
 def match_blocks(blocks: Blocks, k: int | str) -> DataFrame:
     """One row per group: the matched ``points`` in order, and their partners' ``distances``."""
     count = blocks.count_column(k)
-    matched = block_udf(kernels.match, CHOICE)("points", count)
+    matched = block_udf(matching.match, CHOICE)("points", count)
     if not blocks.is_split:
         return choose(blocks.table, matched)
-    fewer = pack(checkpoint(_sieve(blocks, count)), blocks.by)
+
+    contenders = block_udf(matching.contenders, ROWS)
+    whole = blocks.table.where("n_blocks = 1")
+    whole = whole.select("group", take("points", contenders(count, "points")))
+    sieved = _sieve(blocks.where("n_blocks > 1"), count).union(whole)
+    fewer = pack(checkpoint(unpack(sieved, blocks.by)), blocks.by)
     if 2 * fewer.widest <= blocks.widest:
         with cached(fewer):
             return match_blocks(fewer, k)
 
-    contenders = block_udf(kernels.contenders, ROWS)
-    both = F.coalesce(F.concat("points", "others"), "points")
-    tiles = fewer.tiles().withColumns({"both": both, "rows": contenders("points", "others", count)})
-    tiles = tiles.select("group", "n_blocks", "block", take(F.col("both"), F.col("rows")).alias("points"))
-    finalists = Blocks(tiles, fewer.by, fewer.widest * (fewer.widest + 1) // 2)
-    no_others = F.lit(None).cast("int")
-    return choose(finalists.reduce(contenders("points", no_others, count)), matched)
+    tiles = fewer.tiles()
+    from_either = "transform(rows, i -> ifnull(get(points, i), get(others, i - size(points))))"
+    thinned = (
+        tiles.table.withColumn("rows", contenders(count, "points", "others"))
+        .withColumn("points", F.expr(from_either))
+        .drop("rows", "others")
+    )
+    return choose(replace(tiles, table=thinned).reduce(contenders(count, "points")), matched)
 
 
 def _sieve(blocks: Blocks, k: Column) -> DataFrame:
-    """Fewer points with the same matching.
+    """``group`` and fewer ``points`` with the same matching.
 
     The first pass finds landmarks, whose own matching sets a floor for the distances that matter.
     The second measures how far the other points reach, and the third drops those that cannot be an
     end of a pair above the floor.
     """
-    split = blocks.where("n_blocks > 1")
-    landmarks = block_udf(kernels.landmarks, ROWS)("points", k, blocks.budget())
-    frame = block_udf(kernels.cells_and_floor, "cells array<int>, floor double")("points", k)
-    marked = checkpoint(
-        split.reduce(landmarks)
-        .select("group", F.col("points").alias("marks"), frame.alias("frame"))
-        .select("group", "marks", "frame.*")
-        .withColumn("cells", take(F.col("marks"), F.col("cells")))
+    outlines = blocks.reduce(block_udf(sieve.outline, ROWS)("points", k, blocks.budget()))
+    frame = block_udf(sieve.frame, "marks array<int>, pivots array<int>, floor double")("points", k)
+    frames = outlines.withColumn("frame", frame).select(
+        "group",
+        take("points", "frame.marks").alias("marks"),
+        take("points", "frame.pivots").alias("pivots"),
+        "frame.floor",
     )
 
-    split = split.attach(marked)
-    extents = block_udf(kernels.extents, "array<double>")("points", "marks", "cells")
-    reach = checkpoint(
-        split.table.select("group", F.posexplode_outer(extents).alias("cell", "reach"))
+    blocks = blocks.attach(checkpoint(frames))
+    extents = block_udf(sieve.extents, "array<double>")("points", "marks", "pivots")
+    reach = (
+        blocks.table.select("group", F.posexplode_outer(extents).alias("cell", "reach"))
         .groupBy("group", "cell")
         .agg(F.max("reach").alias("reach"))
         .groupBy("group")
         .agg(F.sort_array(F.collect_list(F.struct("cell", "reach")))["reach"].alias("reach"))
     )
 
-    survivors = block_udf(kernels.survivors, ROWS)("points", "marks", "cells", "reach", "floor", k)
-    kept = split.attach(reach).table.select("group", take(F.col("points"), survivors).alias("points"))
-    if blocks.by:
-        contenders = block_udf(kernels.contenders, ROWS)("points", F.lit(None).cast("int"), k)
-        whole = blocks.table.where("n_blocks = 1")
-        kept = kept.union(whole.select("group", take(F.col("points"), contenders)))
-    return unpack(kept, blocks.by)
+    blocks = blocks.attach(checkpoint(reach))
+    survivors = block_udf(sieve.survivors, ROWS)("points", "marks", "pivots", "reach", "floor", k)
+    return blocks.table.select("group", take("points", survivors).alias("points"))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tallyspan.functions.vectors import squared_distance
 from tallyspan.kernels.block import Block, block_udf
 from tallyspan.kernels.distances import partners
-from tallyspan.operators.blocks import pack
-from tallyspan.operators.joins import fits_broadcast, shuffle_partitions
+from tallyspan.operators.blocks import Blocks
+from tallyspan.operators.joins import fits_broadcast, join_for_work
+from tallyspan.operators.packing import number_blocks, pack
 from tallyspan.operators.points import dimension
 from tallyspan.operators.ranking import top_rows
 
@@ -30,7 +31,7 @@ def nearest_center(points: DataFrame, centers: DataFrame) -> DataFrame:
         places, d2 = partners(block.vecs, targets.vecs)
         return targets.ids[places], d2
 
-    merged = F.min_by("center_id", F.struct("d2", "center_id"))
+    merged = F.expr("min_by(center_id, (d2, center_id))")
     scores = {"center_id": ("bigint", merged), "d2": ("double", F.min("d2"))}
     assigned = score_against(points, centers.select("id", "vec"), nearest, scores)
     return assigned.withColumn("dist", F.sqrt("d2"))
@@ -43,7 +44,7 @@ def farthest_target(points: DataFrame, targets: DataFrame) -> DataFrame:
         places, d2 = partners(block.vecs, targets.vecs, farthest=True)
         return targets.ids[places], d2
 
-    merged = F.min_by("far_id", F.struct(-F.col("d2"), "far_id"))
+    merged = F.expr("min_by(far_id, (-d2, far_id))")
     scores = {"far_id": ("bigint", merged), "d2": ("double", F.max("d2"))}
     return score_against(points, targets.select("id", "vec"), farthest, scores)
 
@@ -58,21 +59,14 @@ def cross_distances(points: DataFrame, probes: DataFrame) -> DataFrame:
     """One row per point and probe: the point's columns, ``probe_id``, ``d2`` and ``dist``."""
     probes = probes.select("id", "vec")
     if fits_broadcast(probes):
-        all_probes = probes.agg(F.collect_list(F.struct("id", "vec"))).scalar()
-        pairs = points.withColumn("probes", all_probes).withColumn("probe", F.explode("probes"))
+        met = points.withColumn("targets", probes.agg(F.collect_list(F.struct("*"))).scalar())
     else:
-        parts = pack(probes, rows=256)
-        each_part = F.explode(F.sequence(F.lit(0), F.lit(parts.widest - 1)))
-        lanes = shuffle_partitions(points.sparkSession)
-        left = points.withColumns({"block": each_part, "lane": F.pmod(F.xxhash64("id"), lanes)})
-        right = parts.table.selectExpr(
-            "block", "points as probes", f"explode(sequence(0L, {lanes - 1}L)) as lane"
-        )
-        pairs = left.join(right, ["block", "lane"]).withColumn("probe", F.explode("probes"))
+        met = _meet_parts(*number_blocks(points, (), 4096), pack(probes, rows=256))
+        met = met.select("point.*", "targets")
     d2 = squared_distance("vec", "probe.vec", dimension(probes))
-    return pairs.select(
-        *points.columns, F.col("probe.id").alias("probe_id"), d2.alias("d2")
-    ).withColumn("dist", F.sqrt("d2"))
+    pairs = met.select(*points.columns, F.explode("targets").alias("probe"))
+    measured = pairs.select(*points.columns, F.col("probe.id").alias("probe_id"), d2.alias("d2"))
+    return measured.withColumn("dist", F.sqrt("d2"))
 
 
 def score_against(
@@ -88,8 +82,7 @@ def score_against(
     ``scores`` gives each value a name, a type and the aggregate that merges its results for
     several parts of the targets. The kernel sees the point columns in ``uses``.
     """
-    if fits_broadcast(targets):
-        side = Block.of(targets.toArrow().to_struct_array().combine_chunks()).by_id()
+    if (side := small_block(targets)) is not None:
         names = list(scores)
 
         def score(structs: pa.Array) -> pa.Array:
@@ -104,18 +97,26 @@ def score_against(
     def score_block(block: Block, part: Block):
         return block.ids, *kernel(block, part)
 
-    blocks, parts = pack(points.select(*uses)), pack(targets, rows=part_rows)
-    tasks = max(shuffle_partitions(points.sparkSession), blocks.widest * parts.widest // 16)
-    left = blocks.table.selectExpr(
-        "block", f"explode(sequence(0, {parts.widest - 1})) as part", "points"
-    )
-    right = parts.table.selectExpr(
-        f"explode(sequence(0, {blocks.widest - 1})) as block", "block as part", "points as targets"
-    )
-    key = ["block", "part"]
-    grid = left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key)
+    blocks = pack(points.select(*uses))
+    met = _meet_parts(blocks.table, blocks.widest, pack(targets, rows=part_rows))
     arrays = ", ".join(f"{name} array<{kind}>" for name, (kind, _) in scores.items())
     udf = block_udf(score_block, f"id array<bigint>, {arrays}")
-    partial = grid.select(udf("points", "targets").alias("score")).select("score.*")
+    partial = met.select(udf("points", "targets").alias("score")).select("score.*")
     per_point = partial.select(F.inline(F.arrays_zip("id", *scores))).groupBy("id")
     return points.join(per_point.agg(*[agg.alias(name) for name, (_, agg) in scores.items()]), "id")
+
+
+def small_block(targets: DataFrame) -> Block | None:
+    """The targets as one block that tasks can carry, or None if they fail the size check."""
+    if not fits_broadcast(targets):
+        return None
+    return Block.of(targets.toArrow().to_struct_array().combine_chunks()).by_id()
+
+
+def _meet_parts(numbered: DataFrame, n_blocks: int, parts: Blocks) -> DataFrame:
+    """Each row of ``numbered`` once per part, with that part's points as ``targets``."""
+    left = numbered.selectExpr("*", f"explode(sequence(0, {parts.widest - 1})) as part")
+    right = parts.table.selectExpr(
+        f"explode(sequence(0, {n_blocks - 1})) as block", "block as part", "points as targets"
+    )
+    return join_for_work(left, right, ["block", "part"], n_blocks * parts.widest)

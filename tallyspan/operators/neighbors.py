@@ -1,16 +1,17 @@
 """Every point's farthest neighbor, exactly."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.functions.vectors import distance, mean_vector
-from tallyspan.kernels.distances import MARGIN
+from tallyspan.kernels.distances import MARGIN, TINY_DISTANCE
 from tallyspan.operators.nearest import farthest_target
 from tallyspan.operators.points import dimension
 from tallyspan.settings import limits
-from tallyspan.workspace import checkpoint
+from tallyspan.workspace import checkpoint, persisted
 
 # Rings are this many to a doubling of the radius; all doubles together span under 66,000 rings.
 _RINGS_PER_DOUBLING = 64
@@ -24,38 +25,36 @@ def farthest_neighbors(points: DataFrame) -> DataFrame:
     a point is settled once the triangle inequality shows that nothing further in can be farther.
     The others go on to the next, larger shell.
     """
-    points = points.select("id", "vec")
-    lowest = [row.id for row in points.select("id").orderBy("id").take(2)]
-    if len(lowest) < 2:
+    points, dim = points.select("id", "vec"), dimension(points)
+    n, centroid = points.agg(F.count("*"), mean_vector("vec", dim)).collect()[0]
+    if n < 2:
         return points.selectExpr("id", "bigint(null) as far_id", "double(null) as dist")
 
-    dim = dimension(points)
-    centroid = points.agg(mean_vector("vec", dim)).collect()[0][0]
-    ring = F.expr(f"floor({_RINGS_PER_DOUBLING} * log2(least(greatest(radius, 1e-150), 1e155)))")
-    points = points.withColumn("radius", distance("vec", F.lit(centroid), dim))
-    points = points.withColumn("ring", ring)
+    ring = f"floor({_RINGS_PER_DOUBLING} * log2(least(greatest(radius, 1e-150), 1e155))) as ring"
+    placed = points.withColumn("radius", distance("vec", F.lit(centroid), dim))
+    with persisted(placed.selectExpr("*", ring)) as ringed:
+        settled = reduce(DataFrame.union, _settle(ringed))
 
+    # A point is its own best match only if it has the lowest id and all points coincide.
+    second_lowest = settled.where("best.id != id").agg(F.min("id")).scalar()
+    far_id = F.when(F.expr("best.id = id"), second_lowest).otherwise(F.col("best.id"))
+    return settled.select("id", far_id.alias("far_id"), F.expr("sqrt(abs(best.minus_d2)) as dist"))
+
+
+def _settle(points: DataFrame) -> Iterator[DataFrame]:
+    """Yield the points that each shell settles, with their ``best`` match."""
     waiting = points.withColumn("best", F.lit(None).cast("struct<minus_d2: double, id: bigint>"))
-    settled = []
+    best = F.expr("least(best, struct(-d2 as minus_d2, far_id as id))")
     for inner, outer, rest_radius in _shells(points):
         shell = points.where(F.col("ring").between(inner, outer))
         targets = checkpoint(shell.groupBy("vec").agg(F.min("id").alias("id")))
-        found = F.struct((-F.col("d2")).alias("minus_d2"), F.col("far_id").alias("id"))
-        met = farthest_target(waiting, targets).withColumn("best", F.least("best", found))
-        done = F.lit(True)
-        if rest_radius is not None:
-            done = F.sqrt(-F.col("best.minus_d2")) > (F.col("radius") + rest_radius) * MARGIN + 1e-140
-        met = met.withColumn("done", done)
+        ceiling = (F.col("radius") + rest_radius) * MARGIN + TINY_DISTANCE
+        done = F.isnull(ceiling) | (F.expr("sqrt(-best.minus_d2)") > ceiling)
+        met = farthest_target(waiting, targets).withColumn("best", best).withColumn("done", done)
         met = checkpoint(met.selectExpr("id", "radius", "best", "done", "if(done, null, vec) vec"))
-        settled.append(met.where("done"))
-        waiting = met.where("not done").drop("done")
-        if waiting.isEmpty():
-            break
-
-    # A point is its own best match only if it has the lowest id and all points coincide.
-    far_id = F.when(F.col("best.id") == F.col("id"), lowest[1]).otherwise(F.col("best.id"))
-    dist = F.sqrt(F.abs("best.minus_d2"))
-    return reduce(DataFrame.union, settled).select("id", far_id.alias("far_id"), dist.alias("dist"))
+        yield met.where("done")
+        if (waiting := met.where("not done").drop("done")).isEmpty():
+            return
 
 
 def _shells(points: DataFrame) -> list[tuple[int, int, float | None]]:
@@ -68,5 +67,5 @@ def _shells(points: DataFrame) -> list[tuple[int, int, float | None]]:
         size += ring.n
         if size + inside.n > wanted:
             shells.append((ring.ring, outer, inside.radius))
-            outer, size, wanted = inside.ring, 0, _SHELL_GROWTH * max(wanted, size)
+            outer, size, wanted = inside.ring, 0, _SHELL_GROWTH * wanted
     return [*shells, (rings[-1].ring, outer, None)]

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tallyspan.functions.randomness import DEFAULT_SEED
 from tallyspan.kernels.block import Block, block_udf
 from tallyspan.kernels.distances import estimates
-from tallyspan.operators.blocks import CHOICE, choose, pack, unpack
+from tallyspan.operators.blocks import CHOICE, choose, unpack
 from tallyspan.operators.clusters import assign_to_picks
 from tallyspan.operators.nearest import nearest_center
+from tallyspan.operators.packing import pack
 from tallyspan.operators.points import require_more_than
 from tallyspan.operators.ranking import nth_largest
 from tallyspan.operators.sampling import sample_exact

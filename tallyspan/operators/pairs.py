@@ -12,22 +12,24 @@ from pyspark.sql import functions as F
 from tallyspan.functions.vectors import distance
 from tallyspan.kernels.block import Block, block_udf
 from tallyspan.kernels.distances import pair_totals
-from tallyspan.operators.blocks import TILE, group_columns, number_blocks, pack, tile_sides
+from tallyspan.operators.blocks import group_columns, join_tiles
+from tallyspan.operators.packing import number_blocks, pack
 from tallyspan.settings import limits
 
 
 def pairwise_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The distance matrix of each group, as rows of ``id_a < id_b`` and ``dist``."""
+    """The distance matrix of each group, as rows of ``id_a < id_b`` and ``dist``.
+
+    This is the only operator that turns pairs into rows, because they are what it is asked for.
+    """
     rows = min(1024, limits(points.sparkSession).block_rows)
-    left, right = tile_sides(*number_blocks(points.select(*by, "id", "vec"), by, rows))
-    pairs = left.select(*TILE, F.col("point").alias("a")).join(
-        right.select(*TILE, F.col("point").alias("b")), list(TILE)
-    )
-    return pairs.where("low < high or a.id < b.id").select(
+    numbered, widest = number_blocks(points.select(*by, "id", "vec"), by, rows)
+    pairs = join_tiles(numbered, "point", by, widest).where("low < high or point.id < other.id")
+    return pairs.select(
         *group_columns(by),
-        F.least("a.id", "b.id").alias("id_a"),
-        F.greatest("a.id", "b.id").alias("id_b"),
-        distance("a.vec", "b.vec").alias("dist"),
+        F.least("point.id", "other.id").alias("id_a"),
+        F.greatest("point.id", "other.id").alias("id_b"),
+        distance("point.vec", "other.vec").alias("dist"),
     )
 
 
@@ -37,17 +39,16 @@ def pair_statistics(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Distances are summed inside the tiles and never become rows. With fewer than two points the
     diameter is 0 and the mean is null.
     """
-    rows = min(8192, limits(points.sparkSession).block_rows)
-    tiles = pack(points.select(*by, "id", "vec"), by, rows).tiles()
-    totals = tile_totals(F.col("points"), F.col("others"))
-    own_points = F.when(F.isnull("others"), F.size("points"))
+    rows = min(4096, limits(points.sparkSession).block_rows)
+    tiles = pack(points.select(*by, "id", "vec"), by, rows).tiles().table
+    own_points = F.when(F.isnull("others"), F.size("points")).alias("n")
     groups = (
-        tiles.select(*group_columns(by), own_points.alias("n"), totals.alias("totals"))
+        tiles.select(*group_columns(by), own_points, tile_totals("points", "others").alias("tile"))
         .groupBy(*by)
         .agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("n_points"),
-            F.coalesce(F.max("totals.max"), F.lit(0.0)).alias("diameter"),
-            F.sum("totals.sum").alias("total"),
+            F.coalesce(F.max("tile.max"), F.lit(0.0)).alias("diameter"),
+            F.sum("tile.sum").alias("total"),
         )
         .withColumn("n_pairs", F.expr("n_points * (n_points - 1) div 2"))
     )
@@ -55,10 +56,10 @@ def pair_statistics(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return groups.select(*by, "n_points", "n_pairs", "diameter", mean)
 
 
-def tile_totals(points: Column, others: Column) -> Column:
-    """``sum`` and ``max`` of the distances between two blocks, or within one if the other is null."""
+def tile_totals(*blocks: str) -> Column:
+    """``sum`` and ``max`` of the distances between two block columns, or within a single block."""
 
-    def totals(block: Block, other: Block | None):
+    def totals(block: Block, other: Block | None = None):
         return pair_totals(block.vecs, other.vecs if other else None)
 
-    return block_udf(totals, "sum double, max double")(points, others)
+    return block_udf(totals, "sum double, max double")(*blocks)

@@ -1,7 +1,9 @@
 """Bringing a table into the shape that the point-set operators expect."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyspan.functions.vectors import is_finite_vector
 from tallyspan.settings import require_at_least
@@ -10,11 +12,15 @@ from tallyspan.settings import require_at_least
 def valid_points(
     table: DataFrame, id_column: str, vec_column: str, dim: Column | int, *kept: Column | str
 ) -> DataFrame:
-    """The rows whose vector is exactly ``dim`` finite numbers, as ``id``, ``vec`` and ``kept``."""
-    return table.where(is_finite_vector(vec_column, dim)).select(
-        F.col(id_column).cast("long").alias("id"),
-        F.col(vec_column).cast("array<double>").alias("vec"),
-        *kept,
+    """The rows whose vector is exactly ``dim`` finite numbers, as ``id``, ``vec`` and ``kept``.
+
+    The vectors may be numeric arrays or MLlib vectors.
+    """
+    vec = F.col(vec_column)
+    if not isinstance(table.schema[vec_column].dataType, ArrayType):
+        vec = F.when(vec.isNotNull(), vector_to_array(vec))
+    return table.where(is_finite_vector(vec, dim)).select(
+        F.col(id_column).cast("long").alias("id"), vec.cast("array<double>").alias("vec"), *kept
     )
 
 

@@ -16,8 +16,9 @@ from tallyspan.functions.randomness import DEFAULT_SEED, draw_key
 from tallyspan.kernels.block import Block, block_udf
 from tallyspan.kernels.distances import partners
 from tallyspan.kernels.traversal import traversal_rivals, traverse
-from tallyspan.operators.blocks import CHOICE, ROWS, Blocks, group_columns, packed, unpack
+from tallyspan.operators.blocks import CHOICE, ROWS, Blocks, group_columns, unpack
 from tallyspan.operators.nearest import nearest_center
+from tallyspan.operators.packing import packed
 from tallyspan.operators.points import require_more_than
 from tallyspan.settings import require_at_least
 from tallyspan.workspace import checkpoint
@@ -30,18 +31,13 @@ def traverse_blocks(
 
     With neither a seed nor a ``first_id``, the first pick follows the same rule as the others.
     """
-    count = blocks.count_column(k)
-
-    def start(guess: Column) -> Column:
-        if seed is None or first_id is not None:
-            return F.lit(first_id).cast("long")
+    count, start = blocks.count_column(k), F.lit(first_id).cast("long")
+    if first_id is None and seed is not None:
         draws = F.transform("points.id", lambda id_: F.struct(draw_key(id_, seed), id_.alias("id")))
-        return F.coalesce(F.get(guess, 0)["id"], F.array_min(draws)["id"])
-
-    solve, rivals = block_udf(traverse, CHOICE), block_udf(traversal_rivals, ROWS)
+        start = F.coalesce(F.get("guess", 0)["id"], F.array_min(draws)["id"])
     return blocks.converge(
-        lambda guess: solve("points", count, start(guess)),
-        lambda guess: rivals("points", count, start(guess), guess, blocks.budget()),
+        block_udf(traverse, CHOICE)("points", count, start),
+        block_udf(traversal_rivals, ROWS)("points", count, start, "guess", blocks.budget()),
     )
 
 

@@ -42,5 +42,6 @@ def document_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = documents(spark, data_dir).where("text is not null").select("doc_id", "text")
     labelled = naive_bayes.with_agreed_label(texts, read_table(spark, data_dir, "doc_classes"))
     training = F.expr("label is not null and doc_id % 5 != 0")
-    model = store(naive_bayes.fit(labelled.where(training)), "document-classifier")
+    labels, words = naive_bayes.fit(labelled.where(training))
+    model = naive_bayes.Model(store(labels, "class-priors"), store(words, "word-weights"))
     return naive_bayes.predict(labelled.where(~training), model).drop("text")

@@ -7,8 +7,7 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # These two cut the fixed cost of a Python task and of building a column expression.
-    "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,22 +3,15 @@
 import uuid
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyspan.workspace import find_paths
 
 # After this many partial versions the next one is written in full, which keeps reads short.
-_MAX_PARTIAL_VERSIONS = 16
-
-
-class _Version(NamedTuple):
-    number: int
-    is_full: bool
-    load: str
-    path: str
+MAX_PARTIAL_VERSIONS = 16
 
 
 class StoredTable:
@@ -30,49 +23,52 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
-        self.spark, self.path, self.schema, self.key = spark, path.rstrip("/"), schema, list(key)
+        self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
+        self.schema = StructType.fromDDL(schema)
 
     def has_load(self, load: int) -> bool:
         """Whether a write with this load number has been committed."""
-        return any(version.load == str(load) for version in self._versions())
+        return bool(self._versions(load=str(load)))
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        return self._latest([self._scan(version.path) for version in self._live()] or [self._scan()])
+        return self._latest([self._scan(path) for path in self._live().values()] or [self._scan()])
 
     def replace(self, rows: DataFrame, load: int | None = None) -> None:
         """Make ``rows`` the whole table, unless this load is in it already."""
-        self._write(rows, "full", load)
+        self._write(rows, "full", load, self._live())
 
     def upsert(self, rows: DataFrame, load: int | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, unless this load is in already."""
-        live, rows = self._live(), rows.select(self._scan().columns)
-        if 0 < len(live) <= _MAX_PARTIAL_VERSIONS:
-            self._write(rows, "changes", load)
+        live = self._live()
+        if 0 < len(live) <= MAX_PARTIAL_VERSIONS:
+            self._write(rows, "changes", load, live)
         else:
-            self.replace(self._latest([*(self._scan(old.path) for old in live), rows]), load)
-
-    def _write(self, rows: DataFrame, kind: str, load: int | None) -> None:
-        if load is not None and self.has_load(load):
-            return
-        number = max((version.number for version in self._versions()), default=0) + 1
-        writer = rows.select(self._scan().columns).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.path}/{number:08d}_{kind}_{load}_{uuid.uuid4().hex[:8]}"
-        )
-
-    def _versions(self) -> list[_Version]:
-        versions = []
-        for marker in find_paths(self.spark, f"{self.path}/*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            number, kind, load, _ = path.rpartition("/")[2].split("_")
-            versions.append(_Version(int(number), kind == "full", load, path))
-        return sorted(versions)
-
-    def _live(self) -> list[_Version]:
-        versions = self._versions()
-        base = max((version.number for version in versions if version.is_full), default=0)
-        return [version for version in versions if version.number >= base]
+            self._write(self._latest([*map(self._scan, live.values()), rows]), "full", load, live)
+
+    def superseded(self) -> list[str]:
+        """Folders whose data files no new read needs. Their markers still record their loads."""
+        live = self._live()
+        return [path for number, path in self._versions().items() if number < min(live)]
+
+    def _write(self, rows: DataFrame, kind: str, load: int | None, live: dict[int, str]) -> None:
+        if load is None or not self.has_load(load):
+            name = f"{max(live, default=0) + 1}_{kind}_{load}_{uuid.uuid4().hex[:8]}"
+            writer = rows.select(self.schema.names).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(f"{self.path}/{name}")
+
+    def _versions(self, number: str = "*", kind: str = "*", load: str = "*") -> dict[int, str]:
+        """The committed versions that match the globs: their folders by number, in order."""
+        markers = find_paths(self.spark, self.path, f"{number}_{kind}_{load}_*/_SUCCESS")
+        paths = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return dict(sorted((int(path.rpartition("/")[2].split("_")[0]), path) for path in paths))
+
+    def _live(self) -> dict[int, str]:
+        """The last full version and the partial ones after it."""
+        base = max(self._versions(kind="full"), default=0)
+        numbers = ",".join(str(base + step) for step in range(MAX_PARTIAL_VERSIONS + 1))
+        return self._versions(number="{" + numbers + "}")
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -81,7 +77,10 @@ class StoredTable:
         """Each key's rows from the last of ``layers`` that has the key."""
         if len(layers) == 1:
             return layers[0]
-        numbered = [layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(layers)]
+        numbered = [
+            layer.select(*self.schema.names, F.lit(number).alias("_layer"))
+            for number, layer in enumerate(layers)
+        ]
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
-        stacked = reduce(DataFrame.unionByName, numbered)
+        stacked = reduce(DataFrame.union, numbered)
         return stacked.withColumn("_layer", age).where("_layer = 1").drop("_layer")

@@ -49,29 +49,31 @@ class HourlyTopClassStream(StreamingJob):
     """The most frequent class of each clock hour of ``written_at``, over raw ``line``s.
 
     A batch rewrites the result of the hours that it touches, so late records correct past hours.
+    Counts only grow, so an hour's new leader is its old one or a class that the batch changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = "day date, hour int, label string, n bigint"
-        self.counts = self._table("counts", f"{columns}, batch bigint", "day", "hour", "label")
-        self.tops = self._table("tops", f"{columns}, n_records bigint", "day", "hour")
+        columns = "day date, hour int, label string, n bigint, n_records bigint"
+        self.tops = self._table("tops", columns, "day", "hour")
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         records = accepted(parse_records(stream.where("written_at is not null")))
-        timed = records.withColumns({"day": F.to_date("written_at"), "hour": F.hour("written_at")})
-        hourly = class_count(timed, ["day", "hour"])
-        return {"tops": upsert_changes(hourly, self.counts, then=self._refresh_hours)}
+        # Each record also counts under a null label, which gives its hour's total.
+        timed = records.selectExpr(
+            "date(written_at) day", "hour(written_at) hour", "explode(array(label, null)) label"
+        )
+        counts = timed.groupBy("day", "hour", "label").agg(F.count("*").alias("n"))
+        return {"tops": upsert_changes(counts, self.tops, self._new_tops)}
 
     def result(self) -> DataFrame:
         return self.tops.read()
 
-    def _refresh_hours(self, batch_id: int) -> None:
-        hours = self.counts.read().groupBy("day", "hour")
-        tops = hours.agg(
+    def _new_tops(self, changed: DataFrame) -> DataFrame:
+        contenders = changed.unionByName(self.tops.read().drop("n_records"))
+        tops = contenders.groupBy("day", "hour").agg(
             top_label().alias("label"),
-            F.max("n").alias("n"),
-            F.sum("n").alias("n_records"),
-            F.max("batch").alias("batch"),
+            F.expr("max(n) filter (where label is not null) as n"),
+            F.expr("max(n) filter (where label is null) as n_records"),
         )
-        self.tops.upsert(tops.where(F.col("batch") == batch_id), batch_id)
+        return tops.where("n_records is not null")

@@ -40,5 +40,5 @@ class PointIntakeStream(StreamingJob):
 
     def result(self) -> DataFrame:
         reader = self.spark.read.schema(f"{SCHEMAS['point_feed']}, status string")
-        points = reader.parquet(*find_paths(self.spark, f"{self.folder}/points"))
-        return points.union(reader.parquet(*find_paths(self.spark, f"{self.folder}/quarantine")))
+        points = reader.parquet(*find_paths(self.spark, self.folder, "points"))
+        return points.union(reader.parquet(*find_paths(self.spark, self.folder, "quarantine")))

@@ -20,20 +20,18 @@ def arriving_files(
 
 
 def upsert_changes(
-    aggregate: DataFrame, table: StoredTable, then: Callable[[int], None] = lambda batch_id: None
+    aggregate: DataFrame,
+    table: StoredTable,
+    derive: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> DataStreamWriter:
-    """A sink that keeps ``table`` equal to a streaming aggregate.
-
-    The table may have a ``batch`` column for the batch that last changed a row.
-    """
+    """A sink that stores the rows of an aggregate that a batch changed, or rows derived from them."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
         if table.has_load(batch_id):
             # The rows are stored, but the repeated batch must still run to bring the state along.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
-        then(batch_id)
+            table.upsert(derive(changed), batch_id)
 
     return aggregate.writeStream.outputMode("update").foreachBatch(write)
 

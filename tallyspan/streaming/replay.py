@@ -28,8 +28,8 @@ def replay(
     dealt = table.withColumn("_batch", F.monotonically_increasing_id() % batches)
     dealt.write.partitionBy("_batch").parquet(outbox)
 
-    deliveries = find_paths(spark, f"{outbox}/_batch=*")
-    files_per_batch = -(-len(find_paths(spark, f"{outbox}/*/*.parquet")) // batches)
+    deliveries = find_paths(spark, outbox, "_batch=*")
+    files_per_batch = -(-len(find_paths(spark, outbox, "*/*.parquet")) // batches)
     for first in range(0, len(deliveries), batches_per_run):
         for number, delivery in enumerate(deliveries[first : first + batches_per_run], first):
             move(spark, delivery, f"{inbox}/{outbox.rpartition('/')[2]}-{number}")

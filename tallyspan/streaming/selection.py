@@ -15,7 +15,8 @@ from tallyspan.functions.vectors import mean_pair_distance
 from tallyspan.kernels.block import Block, block_udf
 from tallyspan.kernels.exchange import improve
 from tallyspan.kernels.traversal import spread_out, walk
-from tallyspan.operators.blocks import ROWS, packed, take, unpack
+from tallyspan.operators.blocks import ROWS, take, unpack
+from tallyspan.operators.packing import packed
 from tallyspan.settings import require_at_least
 from tallyspan.streaming.job import StreamingJob
 
@@ -71,8 +72,8 @@ class _SummaryStream(StreamingJob):
                 "merged", merge("pool", "old", "chosen", "spacing", k, capacity)
             )
             summary = merged.select(
-                take(F.col("pool"), F.col("merged.kept")).alias("points"),
-                take(F.col("pool"), F.col("merged.chosen")).alias("chosen"),
+                take("pool", "merged.kept").alias("points"),
+                take("pool", "merged.chosen").alias("chosen"),
                 "merged.spacing",
                 "n_rows",
             )

@@ -1,8 +1,10 @@
 """The shared folder for checkpoints and intermediate tables, and access to its file system."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = Path(tempfile.mkdtemp(prefix="tallyspan-")).as_uri()
     if not context.getCheckpointDir():
@@ -38,6 +40,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` while the context lasts. A cache that the caller made is left alone."""
+    level = rows.storageLevel
+    if level.useMemory or level.useDisk:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def store(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a new Parquet table in the shared folder, and return that table."""
     spark = rows.sparkSession
@@ -46,9 +61,10 @@ def store(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Da
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob, on any file system that Spark can read."""
-    files, path = _open(spark, pattern)
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match a glob, on any file system that Spark can read."""
+    literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
+    files, path = _open(spark, f"{literal_folder}/{pattern}")
     return [status.getPath().toString() for status in files.globStatus(path) or []]
 
 
