@@ -36,7 +36,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
-            "spark.python.unix.domain.socket.enabled": "true",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
