@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyspan.jobs.report import Report
 from tallyspan.operators.classes import class_count, in_class_order, top_class
-from tallyspan.operators.partitioning import complete_sizes, rebalance
+from tallyspan.operators.partitioning import complete_sizes, rebalance, record_count
 from tallyspan.settings import require_at_least
 from tallyspan.sources.parsing import accepted, parse_records
 from tallyspan.sources.text_files import read_lines
@@ -31,17 +31,20 @@ def run(
     partitions = complete_sizes(partials, n_partitions)
     counts = in_class_order(partials.groupBy("label").agg(F.sum("n").alias("n")))
 
-    totals = partitions.first()
-    top = top_class(counts).select(F.struct("n", "pos")).scalar()
-    result = counts.select(
+    overall = {
+        "top": top_class(counts).select(F.struct("n", "pos")).scalar(),
+        "sizes": partitions.selectExpr("struct(sum(n) as total, max(n) as largest)").scalar(),
+        "n_lines": record_count(lines).scalar(),
+    }
+    result = counts.withColumns(overall).selectExpr(
         "label",
         "n",
         "pos",
-        (F.col("n") == top["n"]).alias("most_frequent"),
-        (F.col("pos") == top["pos"]).alias("is_top"),
-        F.lit(totals.n_records).cast("long").alias("n_records"),
-        F.lit(lines.count() - totals.n_records).cast("long").alias("n_skipped"),
-        F.lit(totals.max_size).cast("long").alias("max_partition_size"),
+        "n = top.n as most_frequent",
+        "pos = top.pos as is_top",
+        "sizes.total as n_records",
+        "n_lines - sizes.total as n_skipped",
+        "sizes.largest as max_partition_size",
     )
-    sizes = partitions.select("partition_no", "n").orderBy("partition_no")
-    return Report({"n_partitions": n_partitions}, {"partitions": sizes, "result": result.sort("pos")})
+    tables = {"partitions": partitions.sort("partition_no"), "result": result.sort("pos")}
+    return Report({"n_partitions": n_partitions}, tables)

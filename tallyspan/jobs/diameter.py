@@ -1,6 +1,6 @@
 """From a file of points to their largest distance, by three methods."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from tallyspan.operators.diameter import diameter_exact, diameter_k_center, diam
 from tallyspan.operators.points import require_more_than
 from tallyspan.settings import require_at_least
 from tallyspan.sources.readers import read_points
-from tallyspan.workspace import checkpoint
+from tallyspan.workspace import checkpoint, persisted
 
 
 def run(
@@ -23,25 +23,20 @@ def run(
     seed: int = DEFAULT_SEED,
     file_format: str = "text",
 ) -> Report:
-    """Report each ``method``'s ``max_distance`` and time. ``k`` must be below the number of points."""
+    """Report each ``method``'s ``max_distance`` and running time. Needs more than ``k`` points."""
     require_at_least(1, k=k)
-    report = Report({"k": k})
-    points = read_points(spark, path, dim, strict, file_format).persist()
     methods = {
-        "exact": lambda: diameter_exact(points),
-        "sampled": lambda: diameter_sampled(points, k, seed),
-        "k_center": lambda: diameter_k_center(points, k, seed),
+        "exact": diameter_exact,
+        "sampled": partial(diameter_sampled, k=k, seed=seed),
+        "k_center": partial(diameter_k_center, k=k, seed=seed),
     }
-    rows = []
-    try:
-        n_points = points.count()
+    report, found = Report({"k": k}), []
+    with persisted(read_points(spark, path, dim, strict, file_format)) as points:
+        n_points = F.lit(points.count()).cast("long")
         require_more_than(points, k)
         for name, method in methods.items():
             with report.timed(name):
-                distance = checkpoint(method().selectExpr("diameter as max_distance"))
-            rows.append(distance.select(F.lit(name).alias("method"), "max_distance"))
-    finally:
-        points.unpersist()
-    result = reduce(DataFrame.union, rows)
-    report.tables["result"] = result.withColumn("n_points", F.lit(n_points).cast("long"))
+                found.append(checkpoint(method(points).select(F.lit(name), "diameter", n_points)))
+    result = reduce(DataFrame.union, found)
+    report.tables["result"] = result.toDF("method", "max_distance", "n_points")
     return report

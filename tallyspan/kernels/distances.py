@@ -56,7 +56,7 @@ def estimates(
 
 
 def partners(a: np.ndarray, b: np.ndarray, farthest: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of ``a``, the first nearest or farthest row of ``b`` and its squared distance."""
+    """For each row of ``a``, the first nearest or farthest row of ``b``, and its ``d2``."""
     places, values = np.empty(len(a), np.int64), np.empty(len(a))
     choose = np.argmax if farthest else np.argmin
     for rows, d2 in estimates(a, b):

@@ -15,8 +15,8 @@ def walk(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Before each of ``k`` picks and after the last, yield the next pick and every point's gap.
 
-    A gap is the squared distance to the nearest pick so far. It starts at the ``start_d2`` field, if
-    the block has one. With a ``guess``, its points are the picks, whichever point is next.
+    A gap is the squared distance to the nearest pick so far. It starts at the ``start_d2`` field,
+    if the block has one. With a ``guess``, its points are the picks, whichever point is next.
     """
     vecs = np.asfortranarray(block.vecs)
     has_gaps = block.structs.type.get_field_index("start_d2") >= 0

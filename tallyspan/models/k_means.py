@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyspan.functions.vectors import mean_vector, sum_vector
@@ -32,11 +32,15 @@ def fit(points: DataFrame, centers: DataFrame, iterations: int) -> DataFrame:
 
 def evaluate(points: DataFrame, centers: DataFrame) -> DataFrame:
     """Add each center's ``n_points`` and ``cost``, the sum of their squared distances to it."""
-    members = nearest_center(points, centers).groupBy(F.col("center_id").alias("id"))
+    members = _clusters(points, centers)
     totals = members.agg(F.count("*").alias("n_points"), F.sum("d2").alias("cost"))
     return centers.join(totals, "id", "left").fillna(0, ["n_points", "cost"])
 
 
+def _clusters(points: DataFrame, centers: DataFrame) -> GroupedData:
+    return nearest_center(points, centers).groupBy(F.col("center_id").alias("id"))
+
+
 def _fit_few(points: DataFrame, centers: np.ndarray, iterations: int) -> np.ndarray:
     """Centers that passed the size check go to the blocks, and only per-block sums come back."""
 
@@ -65,7 +69,7 @@ def _fit_many(points: DataFrame, centers: DataFrame, iterations: int) -> DataFra
     mean = mean_vector("vec", dimension(centers)).alias("mean")
     with persisted(points):
         for _ in range(iterations):
-            means = nearest_center(points, centers).groupBy(F.col("center_id").alias("id")).agg(mean)
+            means = _clusters(points, centers).agg(mean)
             moved = centers.join(means, "id", "left").selectExpr("id", "ifnull(mean, vec) as vec")
             centers = checkpoint(moved)
     return centers

@@ -79,8 +79,8 @@ def predict(documents: DataFrame, model: Model) -> DataFrame:
         .agg(F.count("word").alias("n"), sum_vector("weights", _PAGE).alias("evidence"))
         .withColumn("n_known", F.max("n").over(Window.partitionBy("doc_id")))
     )
-    score = "log_prior + ifnull(evidence[slot], 0) - n_known * log_total as score"
-    scores = join_lookup(sums, model.labels, ["page"], "doc_id").selectExpr("doc_id", "label", score)
+    score = F.expr("log_prior + ifnull(evidence[slot], 0) - n_known * log_total")
+    scores = join_lookup(sums, model.labels, ["page"], "doc_id").withColumn("score", score)
     best = top_rows(scores, 1, [F.desc("score"), "label"], ["doc_id"])
     return documents.join(best.selectExpr("doc_id", "label as predicted"), "doc_id", "left")
 

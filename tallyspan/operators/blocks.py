@@ -64,8 +64,8 @@ class Blocks:
     def budget(self) -> Column:
         """How many points a block may keep in ``reduce``, for merged blocks of ordinary size."""
         size = limits(self.table.sparkSession)
-        share = f"{size.block_rows} div least(n_blocks, {size.fan_in})"
-        return F.expr(f"least({share}, size(points) div 4)")
+        ordinary = f"least({size.block_rows}, {size.block_bytes} div (8 * size(points[0].vec)))"
+        return F.expr(f"least({ordinary} div least(n_blocks, {size.fan_in}), size(points) div 4)")
 
     def reduce(self, keep: Column) -> DataFrame:
         """One block per group: thin each block to the rows in ``keep``, merge a few, and repeat."""
@@ -129,7 +129,8 @@ def join_tiles(table: DataFrame, column: str, by: Sequence[str], widest: int) ->
     left = table.selectExpr("*", "block low", "explode(sequence(block, int(n_blocks - 1))) high")
     right = table.selectExpr("*", "explode(sequence(0, block)) low", "block high")
     key = ["group", "low", "high"] if by else ["low", "high"]
-    return join_for_work(left, right.select(*key, F.col(column).alias("other")), key, widest**2 // 2)
+    others = right.select(*key, F.col(column).alias("other"))
+    return join_for_work(left, others, key, n_keys=widest**2 // 2)
 
 
 def take(points: str, rows: Column | str) -> Column:

@@ -66,5 +66,7 @@ def repeated_record_ids(records: DataFrame) -> DataFrame:
     """The ids with several records: ``n_records``, distinct ``n_labels`` and the ``top_label``."""
     per_id = class_count(records, ["record_id"]).groupBy("record_id")
     return per_id.agg(
-        F.sum("n").alias("n_records"), F.count("*").alias("n_labels"), top_label().alias("top_label")
+        F.sum("n").alias("n_records"),
+        F.count("*").alias("n_labels"),
+        top_label().alias("top_label"),
     ).where("n_records > 1")

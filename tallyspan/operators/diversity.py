@@ -74,7 +74,8 @@ def diversity_sweep(
     each_count = F.explode(F.lit(sorted(set(bucket_counts)))).alias("n_buckets")
     run = ["k", "n_buckets"]
 
-    bucketed = points.select("id", "vec", each_count).withColumn("bucket", F.pmod("id", "n_buckets"))
+    copies = points.select("id", "vec", each_count)
+    bucketed = copies.withColumn("bucket", F.pmod("id", "n_buckets"))
     picks = checkpoint(farthest_first(bucketed, max(ks), ["n_buckets", "bucket"], seed))
     coresets = picks.drop("gap", "radius").select("*", each_k).where("pick <= k")
     scores = match_coreset(coresets, "k", max(ks) * max(bucket_counts), run).where("pick = 1")

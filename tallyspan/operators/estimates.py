@@ -48,7 +48,7 @@ def approx_distance_quantiles(points: DataFrame, percents: Sequence[int]) -> Dat
         n, chance = len(block), np.random.default_rng(abs(int(block.ids[0])))
         circle = np.asfortranarray(np.tile(chance.permutation(block.vecs), (2, 1)))
         steps = range(1, min(n // 2, 1 + _MIN_PAIRS // (n * n_blocks)) + 1)
-        # Half-way round an even circle, every pair would come up twice.
+        # Straight across an even circle, every pair would come up twice.
         d2 = [squared(circle[:n], circle[s : s + n])[: s if 2 * s == n else n] for s in steps]
         d2 = np.sort(np.concatenate([[], *d2]))
         kept = min(len(d2), max(64, _MIN_STATISTICS // n_blocks))

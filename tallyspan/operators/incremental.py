@@ -1,4 +1,7 @@
-"""Stored results that are kept current load by load, without reading earlier loads again."""
+"""Stored results that are kept current load by load.
+
+Earlier loads are never read again, and a load writes only the rows of the keys that it touches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,34 +10,31 @@ from tallyspan.functions.randomness import DEFAULT_SEED
 from tallyspan.operators.classes import class_count
 from tallyspan.operators.joins import join_lookup
 from tallyspan.operators.matching import diverse_subset
-from tallyspan.operators.partitioning import record_count
 from tallyspan.operators.ranking import top_rows
 from tallyspan.operators.traversal import farthest_first
 from tallyspan.operators.words import word_count
 from tallyspan.sources.stored_table import StoredTable
+from tallyspan.workspace import checkpoint
 
 
 class WordCounts:
     """Each word's ``n``, and the ``first_load`` and ``last_load`` that held it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, "word string, n bigint, first_load int, last_load int")
+        schema = "word string, n bigint, first_load int, last_load int"
+        self.table = StoredTable(spark, path, schema, key=["word"])
 
     def merge(self, documents: DataFrame, load: int) -> None:
         """Add a load's counts. Offering a load again, even after a failure, counts it once."""
         number = F.lit(load).cast("int")
-        counts = word_count(documents).withColumns({"first_load": number, "last_load": number})
-        merged = (
-            self.table.read()
-            .unionByName(counts)
-            .groupBy("word")
-            .agg(
-                F.sum("n").alias("n"),
-                F.min("first_load").alias("first_load"),
-                F.max("last_load").alias("last_load"),
-            )
+        added = word_count(documents).withColumnRenamed("n", "added")
+        merged = added.join(self.table.read(), "word", "left").select(
+            "word",
+            F.expr("added + ifnull(n, 0) as n"),
+            F.least("first_load", number).alias("first_load"),
+            F.greatest("last_load", number).alias("last_load"),
         )
-        self.table.replace(merged, load)
+        self.table.upsert(merged, load)
 
 
 class CurrentClasses:
@@ -42,22 +42,22 @@ class CurrentClasses:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "doc_id bigint, label string, assigned_at timestamp_ntz"
-        self.table = StoredTable(spark, path, schema)
+        self.table = StoredTable(spark, path, schema, key=["doc_id"])
 
     def upsert(self, assignments: DataFrame, load: int) -> None:
         """Keep each document's latest label: a null time is oldest, and ties go to the smallest.
 
         The outcome depends on the rows alone, not on the order of loads or on their repetition.
         """
-        stored = self.table.read()
-        both = stored.union(assignments.where("label is not null").select(stored.columns))
+        new = assignments.where("label is not null").select(self.table.schema.names)
+        both = new.union(self.table.read().join(new.select("doc_id").distinct(), "doc_id"))
         latest = top_rows(both, 1, [F.desc_nulls_last("assigned_at"), "label"], ["doc_id"])
-        self.table.replace(latest, load)
+        self.table.upsert(latest, load)
 
     def with_class_sizes(self) -> DataFrame:
         """The stored rows, each with ``class_size``: the documents that share its label."""
         current = self.table.read()
-        sizes = class_count(current).withColumnRenamed("n", "class_size")
+        sizes = checkpoint(class_count(current).withColumnRenamed("n", "class_size"))
         return join_lookup(current, sizes, ["label"], spread_by="doc_id")
 
 
@@ -66,14 +66,15 @@ class DailyCoresets:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "day date, pick int, id bigint, vec array<double>"
-        self.table = StoredTable(spark, path, schema, key=["day"])
+        self.table = StoredTable(spark, path, schema, key=["day"], partition_by=["day"])
 
     def store(self, points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> None:
         """Replace the coreset of every ``day`` in ``points``, and leave all other days alone."""
-        picks = farthest_first(points.select("day", "id", "vec"), k, ["day"], seed)
-        self.table.upsert(picks.drop("gap", "radius"))
+        self.table.upsert(farthest_first(points.select("day", "id", "vec"), k, ["day"], seed))
 
     def choose(self, k: int) -> DataFrame:
         """``k`` diverse points from the stored coresets alone, with their number, ``n_stored``."""
         stored = self.table.read().drop("pick")
-        return diverse_subset(stored, k).withColumn("n_stored", record_count(stored).scalar())
+        n_stored = stored.count()
+        chosen = diverse_subset(stored, k, at_most=n_stored)
+        return chosen.withColumn("n_stored", F.lit(n_stored).cast("long"))

@@ -1,17 +1,16 @@
 """k centers that may leave some points uncovered, so that outliers do not take the centers.
 
 The greedy disk cover of Charikar et al. (2001) runs on a weighted summary of all the points, after
-Ceccarello, Pietracaprina and Pucci (2019). The radius is then measured exactly, on all points.
+Malkomes et al. (2015). The radius is then measured exactly, on all points.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.functions.randomness import DEFAULT_SEED
-from tallyspan.kernels.block import Block, block_udf
-from tallyspan.kernels.distances import estimates
-from tallyspan.operators.blocks import CHOICE, choose, unpack
+from tallyspan.kernels.block import block_udf
+from tallyspan.kernels.cover import best_cover
+from tallyspan.operators.blocks import ROWS, take, unpack
 from tallyspan.operators.clusters import assign_to_picks
 from tallyspan.operators.nearest import nearest_center
 from tallyspan.operators.packing import pack
@@ -20,7 +19,7 @@ from tallyspan.operators.ranking import nth_largest
 from tallyspan.operators.sampling import sample_exact
 from tallyspan.operators.traversal import farthest_first
 from tallyspan.settings import require_at_least
-from tallyspan.workspace import checkpoint
+from tallyspan.workspace import checkpoint, persisted
 
 
 def k_center_with_outliers(
@@ -34,52 +33,32 @@ def k_center_with_outliers(
     require_at_least(0, z=z)
     require_more_than(points, k)
     points = points.select("id", "vec")
-
-    # Random points stand for the dense regions, and farthest-first picks for the sparse ones.
-    n_random, n_spread = max(1024, 8 * k), max(64, 4 * k)
-    drawn = sample_exact(points, n_random, seed=seed).select("id", "vec")
-    spread = farthest_first(points, n_spread, seed=seed).select("id", "vec")
-    summary = checkpoint(drawn.union(spread).dropDuplicates(["id"]))
-    weights = nearest_center(points, summary).groupBy(F.col("center_id").alias("id")).count()
-    weighted = summary.join(weights, "id", "left").fillna(0, "count")
-
-    size = n_random + n_spread
-    cover = block_udf(best_cover, CHOICE)("points", F.lit(k), F.lit(z))
-    chosen = choose(pack(weighted, rows=size, at_most=size).table, cover)
+    cover = block_udf(best_cover, ROWS)("points", F.lit(k), F.lit(z))
+    chosen = _summary(points, k, seed).withColumn("points", take("points", cover))
     centers = checkpoint(unpack(chosen, (), "pick"))
 
-    assigned = checkpoint(assign_to_picks(points, centers).select("pick", "dist"))
-    radius = nth_largest(assigned, "dist", z + 1) or 0.0
-    covered = assigned.where(F.col("dist") <= radius).groupBy("pick").count()
-    n_outliers = assigned.agg(F.count_if(F.col("dist") > radius)).scalar()
-    return centers.select("pick", "id").join(covered, "pick", "left").select(
-        "pick",
-        "id",
-        F.coalesce("count", F.lit(0)).alias("n_points"),
-        F.lit(radius).alias("radius"),
-        n_outliers.alias("n_outliers"),
-    )
-
+    with persisted(assign_to_picks(points, centers).select("pick", "dist")) as assigned:
+        radius = F.lit(nth_largest(assigned, "dist", z + 1) or 0.0)
+        covered = assigned.where(F.col("dist") <= radius).groupBy("pick").count()
+        described = centers.join(covered, "pick", "left").select(
+            "pick",
+            "id",
+            F.coalesce("count", F.lit(0)).alias("n_points"),
+            radius.alias("radius"),
+            assigned.agg(F.count_if(F.col("dist") > radius)).scalar().alias("n_outliers"),
+        )
+        return checkpoint(described)
 
-def best_cover(summary: Block, k: int, z: int):
-    """The ``k`` points that cover all but ``z`` of the summary's weight best, over trial radii."""
-    weight = summary.field("count").to_numpy().astype(float)
-    dist = np.sqrt(np.vstack([d2 for _, d2 in estimates(summary.vecs, summary.vecs)]))
 
-    def needed_radius(centers: list[int]) -> float:
-        reach = dist[centers].min(axis=0)
-        order = np.argsort(-reach)
-        return reach[order][np.cumsum(weight[order]) > z].max(initial=0)
+def _summary(points: DataFrame, k: int, seed: int) -> DataFrame:
+    """One block of representatives, each with the ``weight`` of the points nearest to it.
 
-    def cover(radius: float, cleared: float) -> list[int]:
-        centers, uncovered, near = [], weight.copy(), (dist <= radius).astype(float)
-        for _ in range(k):
-            gain = near @ uncovered
-            gain[centers] = -1
-            centers.append(gain.argmax())
-            uncovered[dist[centers[-1]] <= cleared * radius] = 0
-        return centers
-
-    trials = needed_radius(cover(0, 1)) * 0.9 ** np.arange(40)
-    best = min((cover(radius, cleared) for radius in trials for cleared in (1, 3)), key=needed_radius)
-    return summary.rows[best], []
+    Random points stand for the dense regions, and farthest-first picks for the sparse ones.
+    """
+    n_random, n_spread = max(1024, 8 * k), max(64, 4 * k)
+    drawn = sample_exact(points, n_random, seed=seed).select("id", "vec")
+    spread = farthest_first(points, n_spread, seed=seed).select("id", "vec")
+    summary = checkpoint(drawn.union(spread).dropDuplicates(["id"]))
+    weights = nearest_center(points, summary).groupBy("center_id").count().toDF("id", "weight")
+    weighted = summary.join(weights, "id", "left").fillna(0, "weight")
+    return pack(weighted, rows=n_random + n_spread, at_most=n_random + n_spread).table

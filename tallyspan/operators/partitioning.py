@@ -42,22 +42,22 @@ def bucket_random(
 
 
 def partition_sizes(rows: DataFrame, n_partitions: int) -> DataFrame:
-    """Rebalance the rows and report each partition, as ``complete_sizes`` does."""
+    """Rebalance the rows, and report the size ``n`` of every ``partition_no``.
+
+    Each of the ``n_partitions`` rows repeats the total, ``n_records``, and the ``max_size``.
+    """
     counted = rebalance(rows, n_partitions).groupBy("partition_no").agg(F.count("*").alias("n"))
-    return complete_sizes(counted, n_partitions)
+    all_sizes = Window.partitionBy()
+    return complete_sizes(counted, n_partitions).withColumns(
+        {"n_records": F.sum("n").over(all_sizes), "max_size": F.max("n").over(all_sizes)}
+    )
 
 
 def complete_sizes(counts: DataFrame, n_partitions: int) -> DataFrame:
-    """Sum partial counts ``n`` per ``partition_no``, empty partitions included.
-
-    Every row repeats the total, ``n_records``, and the largest size, ``max_size``.
-    """
+    """Sum partial counts ``n`` per ``partition_no``, with 0 for the empty partitions."""
     zeros = counts.sparkSession.range(n_partitions, numPartitions=1).selectExpr("int(id)", "0L")
     sizes = counts.select("partition_no", "n").union(zeros).groupBy("partition_no")
-    everything = Window.partitionBy()
-    return sizes.agg(F.sum("n").alias("n")).withColumns(
-        {"n_records": F.sum("n").over(everything), "max_size": F.max("n").over(everything)}
-    )
+    return sizes.agg(F.sum("n").alias("n"))
 
 
 def max_partition_size(rows: DataFrame, n_partitions: int) -> DataFrame:

@@ -64,22 +64,19 @@ def nth_largest(rows: DataFrame, column: str, n: int) -> float | None:
 
     While ``n`` is too large for a top-k, a histogram narrows the search to the bin that holds it.
     """
-    values = rows.select(F.col(column).alias("value"))
-    value = F.least("value", F.lit(sys.float_info.max))
-    low, high = None, None
-    while n > limits(rows.sparkSession).block_rows:
-        if high is None:
-            low, high = values.agg(F.min(value), F.max(value)).collect()[0]
-        bin_no = F.floor(_HISTOGRAM_BINS * F.try_divide(value - F.lit(low), F.lit(high) - F.lit(low)))
-        bins = values.groupBy(bin_no).agg(F.min(value), F.max(value), F.count("*")).collect()
-        for _, low, high, count in sorted(bins, key=lambda row: -row[1]):
-            if n <= count:
+    values = rows.select(F.least(column, F.lit(sys.float_info.max)).alias("value"))
+    extent = [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")]
+    current = values.agg(*extent).first()
+    if n > current.n:
+        return None
+    while n > limits(rows.sparkSession).block_rows and current.low < current.high:
+        share = (F.col("value") - current.low) / (current.high - current.low)
+        bins = values.groupBy(F.floor(_HISTOGRAM_BINS * share)).agg(*extent).collect()
+        for current in sorted(bins, reverse=True):
+            if n <= current.n:
                 break
-            n -= count
-        else:
-            return None
-        if low == high:
-            return low
-        values = values.where(value.between(low, high))
-    found = values.orderBy(F.desc("value")).offset(n - 1).first()
-    return found[0] if found else None
+            n -= current.n
+        values = values.where(F.col("value").between(current.low, current.high))
+    if current.low == current.high:
+        return current.low
+    return values.orderBy(F.desc("value")).offset(n - 1).first().value

@@ -1,19 +1,17 @@
 """Silhouette scores (Rousseeuw, 1987) in linear time."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.functions.randomness import DEFAULT_SEED
 from tallyspan.functions.vectors import distance, mean_vector
-from tallyspan.kernels.block import Block, to_matrix
-from tallyspan.kernels.distances import estimates, squared
+from tallyspan.kernels.silhouette import own_and_other
 from tallyspan.operators.joins import join_lookup
 from tallyspan.operators.nearest import nearest_center, score_against
 from tallyspan.operators.partitioning import use_all_cores
 from tallyspan.operators.points import dimension
 from tallyspan.operators.sampling import sample_exact
-from tallyspan.workspace import checkpoint
+from tallyspan.workspace import checkpoint, persisted
 
 
 def approx_silhouette(
@@ -25,15 +23,14 @@ def approx_silhouette(
     corrected by exact averages over the whole cluster; for clusters within ``sample_size`` it is
     exact. A point scores 0 if it is alone, or if there is no other cluster.
     """
-    assigned = nearest_center(use_all_cores(points.select("id", "vec")), centers)
-    members = checkpoint(assigned.select("id", "vec", "center_id"))
-    clusters = checkpoint(_describe_clusters(members, sample_size, seed))
-    scores = {"own": ("double", F.min("own")), "other": ("double", F.min("other"))}
-    scored = score_against(members, clusters, own_and_other, scores, members.columns, part_rows=8)
+    means = {"own": ("double", F.min("own")), "other": ("double", F.min("other"))}
     score = F.expr("nanvl(ifnull(try_divide(other - own, greatest(own, other)), 0), 0)")
-    return scored.groupBy("center_id").agg(
-        F.count("*").alias("n_points"), F.avg(score).alias("silhouette")
-    )
+    totals = [F.count("*").alias("n_points"), F.avg(score).alias("silhouette")]
+    assigned = nearest_center(use_all_cores(points.select("id", "vec")), centers)
+    with persisted(assigned.select("id", "vec", "center_id")) as members:
+        clusters = checkpoint(_describe_clusters(members, sample_size, seed))
+        scored = score_against(members, clusters, own_and_other, means, members.columns, 8)
+        return checkpoint(scored.groupBy("center_id").agg(*totals))
 
 
 def _describe_clusters(members: DataFrame, sample_size: int, seed: int) -> DataFrame:
@@ -56,39 +53,3 @@ def _describe_clusters(members: DataFrame, sample_size: int, seed: int) -> DataF
     samples = drawn.groupBy("center_id").agg(F.collect_list("vec").alias("sample"))
     described = centroids.join(averages, "center_id").join(samples, "center_id")
     return described.withColumnsRenamed({"center_id": "id", "mean": "vec"})
-
-
-def own_and_other(block: Block, clusters: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Mean distances to a point's own cluster and to the best other one; infinite if undefined."""
-    home = block.field("center_id").to_numpy()
-    own, other, ceiling = np.full((3, len(block)), np.inf)
-    vecs, rows = np.asfortranarray(block.vecs), clusters.structs.take(clusters.rows)
-    # The mean distance to a cluster is that to its centroid plus at most its mean radius.
-    for id_, centroid, cluster in zip(clusters.ids, clusters.vecs, rows):
-        upper = np.sqrt(squared(vecs, centroid)) + cluster["radius"].as_py()
-        np.minimum(ceiling, upper, out=ceiling, where=home != id_)
-    for id_, centroid, cluster in zip(clusters.ids, clusters.vecs, rows):
-        inside, n = home == id_, cluster["n"].as_py()
-        wanted = inside | (np.sqrt(squared(vecs, centroid)) <= np.minimum(ceiling, other))
-        mean = np.full(len(block), np.inf)
-        mean[wanted] = _mean_distances(block.vecs[wanted], centroid, cluster)
-        own[inside] = mean[inside] * n / (n - 1) if n > 1 else np.inf
-        np.minimum(other, mean, out=other, where=~inside)
-    return own, other
-
-
-def _mean_distances(vecs: np.ndarray, centroid: np.ndarray, cluster) -> np.ndarray:
-    """Mean distances to a cluster, from its sample.
-
-    The weights make the sample's mean direction match the cluster's, which balances its clumps.
-    The shortfall in mean radius then accounts for outliers that the sample missed.
-    """
-    sample = to_matrix(cluster["sample"].values)
-    radius = np.sqrt(squared(sample, centroid))
-    direction = np.nan_to_num((sample - centroid) / np.where(radius > 0, radius, 1)[:, None])
-    shortfall = np.array(cluster["direction"].as_py()) - direction.mean(axis=0)
-    direction -= direction.mean(axis=0)
-    gram = direction.T @ direction + np.eye(len(centroid))
-    weights = 1 / len(sample) + direction @ np.linalg.solve(gram, shortfall)
-    means = [np.sqrt(d2, out=d2) @ weights for _, d2 in estimates(vecs, sample)]
-    return np.maximum(np.concatenate(means) + cluster["radius"].as_py() - radius @ weights, 0)

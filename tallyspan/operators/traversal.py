@@ -9,7 +9,7 @@ over the data in all and not one pass each: a whole sequence is guessed, and a p
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.functions.randomness import DEFAULT_SEED, draw_key
@@ -67,7 +67,7 @@ def farthest_first(
 def k_center(
     points: DataFrame, k: int, seed: int = DEFAULT_SEED, first_id: int | None = None
 ) -> DataFrame:
-    """``k`` centers, starting at the point ``first_id`` or a random one. Needs over ``k`` points."""
+    """``k`` centers, from ``first_id`` or a random start. Needs more than ``k`` points."""
     require_more_than(points, k)
     if first_id is None:
         return farthest_first(points, k, seed=seed)
@@ -90,7 +90,10 @@ def extend_centers(points: DataFrame, centers: DataFrame, k: int) -> DataFrame:
 
 
 def centers_until_radius(points: DataFrame, shrink: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Pick until the radius is at most the first pick's radius divided by ``shrink``."""
+    """Pick until the radius is at most the first pick's radius divided by ``shrink``.
+
+    In ``d`` dimensions that takes at most ``(2 * shrink + 1) ** d`` picks, however many points.
+    """
     require_at_least(1, shrink=shrink)
     radii = F.slice("distances", 2, F.size("points"))
     on_target = F.transform(radii, lambda radius: radius <= F.get("distances", 1) / shrink)

@@ -30,25 +30,19 @@ def tokens(documents: DataFrame) -> DataFrame:
     return placed.withColumn("word_length", word_length("word"))
 
 
-def term_counts(documents: DataFrame, kept: Sequence[str] = ("doc_id",)) -> DataFrame:
+def term_counts(documents: DataFrame) -> DataFrame:
     """``n`` for each distinct ``word`` of each document.
 
     A document's words are sorted and counted in runs inside its own row, which needs no shuffle.
     """
+    edges = """filter(sequence(0, size(sorted)),
+                      i -> i = 0 or not get(sorted, i) <=> get(sorted, i - 1))"""
+    runs = """transform(slice(edges, 2, size(edges)), (edge, run) ->
+                        struct(sorted[edge - 1] as word, bigint(edge - edges[run]) as n))"""
     return (
-        documents.select(*kept, F.sort_array(words("text")).alias("sorted"))
-        .selectExpr(
-            "*",
-            """filter(sequence(0, size(sorted)),
-                      i -> i = 0 or not get(sorted, i) <=> get(sorted, i - 1)) as edges""",
-        )
-        .select(
-            *kept,
-            F.expr(
-                """inline(transform(slice(edges, 2, size(edges)), (edge, run) ->
-                       struct(sorted[edge - 1] as word, bigint(edge - edges[run]) as n)))"""
-            ),
-        )
+        documents.select("doc_id", F.sort_array(words("text")).alias("sorted"))
+        .withColumn("edges", F.expr(edges))
+        .select("doc_id", F.inline(F.expr(runs)))
     )
 
 
@@ -59,19 +53,17 @@ def word_count(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def word_and_document_count(documents: DataFrame) -> DataFrame:
     """Each word's occurrences, ``n``, and the documents that hold it, ``n_documents``."""
-    per_document = term_counts(documents, kept=()).groupBy("word")
-    return per_document.agg(F.sum("n").alias("n"), F.count("*").alias("n_documents"))
+    return _count_mentions(_mentions(documents), ["word"])
 
 
 def word_count_salted(documents: DataFrame, n_buckets: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Word counts summed first in random buckets, so that no bucket carries a whole word.
 
-    Besides ``n`` and ``n_documents`` it shows the ``n_buckets`` used and the ``largest_partial``.
+    All occurrences of a word in one document go to the same bucket. Besides ``n`` and
+    ``n_documents``, the result shows the ``n_buckets`` used and the ``largest_partial`` count.
     """
-    salted = bucket_random(term_counts(documents), ["doc_id", "word"], n_buckets, seed)
-    partials = salted.groupBy("word", "bucket").agg(
-        F.sum("n").alias("partial"), F.count("*").alias("n_documents")
-    )
+    salted = bucket_random(_mentions(documents, "doc_id"), ["doc_id", "word"], n_buckets, seed)
+    partials = _count_mentions(salted, ["word", "bucket"]).withColumnRenamed("n", "partial")
     return partials.groupBy("word").agg(
         F.sum("partial").alias("n"),
         F.sum("n_documents").alias("n_documents"),
@@ -88,6 +80,7 @@ def word_count_by_partition(documents: DataFrame, n_partitions: int) -> DataFram
 def word_count_with_totals(documents: DataFrame, part: str) -> DataFrame:
     """A word's ``n`` for each value of the ``part`` column, beside its ``total`` over all parts."""
     counts = word_count(documents, [part])
+    # However frequent a word is, its window holds one row per part.
     return counts.withColumn("total", F.sum("n").over(Window.partitionBy("word")))
 
 
@@ -135,7 +128,7 @@ def top_words(documents: DataFrame, k: int) -> DataFrame:
 
 
 def top_words_per_class(documents: DataFrame, classes: DataFrame, k: int) -> DataFrame:
-    """The ``k`` most frequent words of each ``label``. A document counts once per distinct label."""
+    """The ``k`` most frequent words of each ``label``. A document counts once per label."""
     labels = classes.where("label is not null").select("doc_id", "label").distinct()
     counts = word_count(documents.select("doc_id", "text").join(labels, "doc_id"), ["label"])
     return top_rows(counts, k, [F.desc("n"), "word"], ["label"]).select("label", "pos", "word", "n")
@@ -153,3 +146,19 @@ def vocabulary_growth(documents: DataFrame, time_column: str) -> DataFrame:
         .agg(F.count("*").alias("n_words"), F.count_if("is_new").alias("n_new"))
     )
     return days.withColumn("n_total", F.sum("n_new").over(Window.orderBy("day")))
+
+
+def _mentions(documents: DataFrame, *kept: str) -> DataFrame:
+    """A row for each occurrence of a ``word``, and one more for each document that holds it."""
+    return (
+        documents.select(*kept, words("text").alias("words"))
+        .withColumn("n", F.size("words"))
+        .selectExpr(*kept, "n", "posexplode(concat(words, array_distinct(words)))")
+        .selectExpr(*kept, "col as word", "pos < n as is_occurrence")
+    )
+
+
+def _count_mentions(mentions: DataFrame, by: Sequence[str]) -> DataFrame:
+    return mentions.groupBy(*by).agg(
+        F.expr("count_if(is_occurrence) as n"), F.expr("count_if(not is_occurrence) as n_documents")
+    )

@@ -61,6 +61,6 @@ def coreset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_coreset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """32 representatives of each feed, with how many points each stands for and how far they lie."""
+    """32 representatives of each feed, with the number and spread of the points they stand for."""
     picks = traversal.weighted_coreset(feed(spark, data_dir, "feed"), 32, ["feed"])
     return picks.selectExpr("feed", "pick", "id as point_id", "weight", "radius")

@@ -33,7 +33,8 @@ def class_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.in_class_order(classes.class_count(records(spark, data_dir)))
 
 
-CLASS_COUNT_SORTED_SQL = f"SELECT *, row_number() OVER (ORDER BY label) AS pos FROM ({CLASS_COUNT_SQL})"
+CLASS_COUNT_SORTED_SQL = f"""
+    SELECT *, row_number() OVER (ORDER BY label) AS pos FROM ({CLASS_COUNT_SQL})"""
 
 
 def max_class_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

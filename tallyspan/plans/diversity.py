@@ -47,7 +47,7 @@ def diversity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diversity_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How diverse 16 points are when drawn at random, picked as centers, or matched in a coreset."""
+    """How diverse 16 points are when drawn at random, picked as centers or matched."""
     return diversity.compare_methods(features(spark, data_dir), 16, n_buckets=64)
 
 

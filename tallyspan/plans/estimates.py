@@ -30,7 +30,8 @@ def approx_mean_pairwise_distance(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the pairwise distances, which put a diameter or a radius in context."""
-    return estimates.approx_distance_quantiles(features(spark, data_dir), [1, 5, 25, 50, 75, 95, 99])
+    percents = [1, 5, 25, 50, 75, 95, 99]
+    return estimates.approx_distance_quantiles(features(spark, data_dir), percents)
 
 
 def approx_cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

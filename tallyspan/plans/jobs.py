@@ -35,4 +35,5 @@ def diameter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def diversity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """16 mutually distant points from a coreset of 64 buckets, and their mean distance."""
     path = table_path(data_dir, "point_lines")
-    return diversity.run(spark, path, k=16, n_buckets=64, dim=LINE_DIM, file_format="parquet").result
+    report = diversity.run(spark, path, k=16, n_buckets=64, dim=LINE_DIM, file_format="parquet")
+    return report.result

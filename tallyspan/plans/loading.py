@@ -19,7 +19,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DOCUMENT_LINES_SQL = r"""
-    SELECT unnest(regexp_split_to_array(text || chr(10), '\r\n|\r|\n')[:-2]) AS text FROM documents"""
+    SELECT unnest(regexp_split_to_array(text || chr(10), '\r\n|\r|\n')[:-2]) AS text
+    FROM documents"""
 
 
 def read_labeled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def k_means_from_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A class for each unlabelled point, and for the fifth of the ids that training holds out."""
+    """A class for each unlabelled point, and for the held-out fifth of the ids."""
     points = features(spark, data_dir, "label")
     training = F.expr("label is not null and id % 5 != 0")
     model = store(prototypes.fit(points.where(training)), "point-classifier")
@@ -38,7 +38,7 @@ def point_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A class for each unlabelled document, and for the fifth of the ids that training holds out."""
+    """A class for each unlabelled document, and for the held-out fifth of the ids."""
     texts = documents(spark, data_dir).where("text is not null").select("doc_id", "text")
     labelled = naive_bayes.with_agreed_label(texts, read_table(spark, data_dir, "doc_classes"))
     training = F.expr("label is not null and doc_id % 5 != 0")

@@ -9,7 +9,8 @@ from tallyspan.plans.inputs import DRAW_ORDER_SQL, FEATURES_SQL, features, label
 
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 100 random points, the same ones on every run."""
-    return sampling.sample_exact(features(spark, data_dir), 100).selectExpr("draw", "id as point_id")
+    drawn = sampling.sample_exact(features(spark, data_dir), 100)
+    return drawn.selectExpr("draw", "id as point_id")
 
 
 SAMPLE_SQL = f"""

@@ -50,7 +50,8 @@ WORD_COUNT_SQL = f"SELECT word, count(*) AS n FROM {OCCURRENCES_SQL} GROUP BY wo
 
 def word_count_salted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus word count through 16 random buckets, and how the buckets shared each word."""
-    return words.word_count_salted(documents(spark, data_dir), N_PARTITIONS)
+    corpus = partitioning.use_all_cores(documents(spark, data_dir))
+    return words.word_count_salted(corpus, N_PARTITIONS)
 
 
 def word_count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,8 @@ def average_word_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AVERAGE_WORD_LENGTH_SQL = f"""
-    SELECT (sum(word_length) // count(*))::BIGINT AS avg_length, avg(word_length) AS avg_length_exact
+    SELECT (sum(word_length) // count(*))::BIGINT AS avg_length,
+           avg(word_length) AS avg_length_exact
     FROM ({WORD_LENGTHS_SQL})"""
 
 
@@ -134,9 +136,11 @@ def top_words_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_WORDS_PER_CLASS_SQL = f"""
-    SELECT label, (row_number() OVER (PARTITION BY label ORDER BY n DESC, word))::INT AS pos, word, n
+    SELECT label, (row_number() OVER (PARTITION BY label ORDER BY n DESC, word))::INT AS pos,
+           word, n
     FROM (SELECT label, word, count(*) AS n
-          FROM {OCCURRENCES_SQL} JOIN (SELECT DISTINCT doc_id, label FROM doc_classes) USING (doc_id)
+          FROM {OCCURRENCES_SQL}
+          JOIN (SELECT DISTINCT doc_id, label FROM doc_classes) USING (doc_id)
           WHERE label IS NOT NULL GROUP BY ALL)
     QUALIFY pos <= 50"""
 

@@ -45,10 +45,10 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 
 def parse_points(lines: DataFrame, dim: int | None) -> DataFrame:
-    """Parse lines of ``dim`` comma-separated finite decimal numbers (any number, if None) into ``vec``.
+    """Parse lines of ``dim`` comma-separated finite decimal numbers into ``vec``.
 
     Trailing commas and white space around the numbers are allowed. A malformed line is ``blank``,
-    has a ``bad_number`` or has a ``bad_dimension``.
+    has a ``bad_number`` or, unless ``dim`` is None, has a ``bad_dimension``.
     """
     if dim is not None:
         require_at_least(1, dim=dim)
@@ -84,7 +84,9 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'ok'").drop("record_id", "label", "vec")
 
 
-def load(parsed: DataFrame, table_path: str, quarantine_path: str, strict: bool = False) -> DataFrame:
+def load(
+    parsed: DataFrame, table_path: str, quarantine_path: str, strict: bool = False
+) -> DataFrame:
     """Write the valid rows to a new table and the malformed ones to a new quarantine.
 
     Returns what both hold, with each row's ``status``. If ``strict`` fails, nothing is written.

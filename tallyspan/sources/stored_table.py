@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyspan.operators.joins import join_on
 from tallyspan.workspace import find_paths
 
-# After this many partial versions the next one is written in full, which keeps reads short.
+# After this many partial versions the table is written in full again, which keeps reads short.
 MAX_PARTIAL_VERSIONS = 16
 
 
@@ -22,41 +23,60 @@ class StoredTable:
     deleted. Any number of readers may run beside one writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
-        self.spark, self.path, self.key = spark, path.rstrip("/"), list(key)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ):
+        self.spark = spark
+        self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
+        self.key = list(key)
+        self.partition_by = list(partition_by)
 
-    def has_load(self, load: int) -> bool:
+    def has_load(self, load: int | None) -> bool:
         """Whether a write with this load number has been committed."""
-        return bool(self._versions(load=str(load)))
+        return load is not None and bool(self._versions(load=str(load)))
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        return self._latest([self._scan(path) for path in self._live().values()] or [self._scan()])
+        full, *partial = [self._scan(path) for path in self._live().values()] or [self._scan()]
+        if not partial:
+            return full
+        numbered = [rows.withColumn("_version", F.lit(i)) for i, rows in enumerate(partial)]
+        changes = reduce(DataFrame.unionByName, numbered)
+        unchanged = join_on(full, changes.select(self.key), self.key, "left_anti")
+        if len(partial) > 1:
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            changes = changes.withColumn("_age", age).where("_age = 1")
+        return unchanged.union(changes.select(self.schema.names))
 
     def replace(self, rows: DataFrame, load: int | None = None) -> None:
         """Make ``rows`` the whole table, unless this load is in it already."""
-        self._write(rows, "full", load, self._live())
+        if not self.has_load(load):
+            self._write(rows, max(self._live(), default=0) + 1, "full", load)
 
     def upsert(self, rows: DataFrame, load: int | None = None) -> None:
         """Replace the stored rows of every key in ``rows``, unless this load is in already."""
-        live = self._live()
-        if 0 < len(live) <= MAX_PARTIAL_VERSIONS:
-            self._write(rows, "changes", load, live)
-        else:
-            self._write(self._latest([*map(self._scan, live.values()), rows]), "full", load, live)
+        if self.has_load(load):
+            return
+        if len(live := self._live()) > MAX_PARTIAL_VERSIONS:
+            self.replace(self.read())
+            live = self._live()
+        self._write(rows, max(live, default=0) + 1, "changes" if live else "full", load)
 
     def superseded(self) -> list[str]:
         """Folders whose data files no new read needs. Their markers still record their loads."""
         live = self._live()
         return [path for number, path in self._versions().items() if number < min(live)]
 
-    def _write(self, rows: DataFrame, kind: str, load: int | None, live: dict[int, str]) -> None:
-        if load is None or not self.has_load(load):
-            name = f"{max(live, default=0) + 1}_{kind}_{load}_{uuid.uuid4().hex[:8]}"
-            writer = rows.select(self.schema.names).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{name}")
+    def _write(self, rows: DataFrame, number: int, kind: str, load: int | None) -> None:
+        writer = rows.select(self.schema.names).write.partitionBy(self.partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{number}_{kind}_{load}_{uuid.uuid4().hex[:8]}")
 
     def _versions(self, number: str = "*", kind: str = "*", load: str = "*") -> dict[int, str]:
         """The committed versions that match the globs: their folders by number, in order."""
@@ -71,16 +91,4 @@ class StoredTable:
         return self._versions(number="{" + numbers + "}")
 
     def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _latest(self, layers: list[DataFrame]) -> DataFrame:
-        """Each key's rows from the last of ``layers`` that has the key."""
-        if len(layers) == 1:
-            return layers[0]
-        numbered = [
-            layer.select(*self.schema.names, F.lit(number).alias("_layer"))
-            for number, layer in enumerate(layers)
-        ]
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_layer")))
-        stacked = reduce(DataFrame.union, numbered)
-        return stacked.withColumn("_layer", age).where("_layer = 1").drop("_layer")
+        return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)

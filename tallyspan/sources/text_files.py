@@ -34,7 +34,8 @@ def read_numbered_lines(spark: SparkSession, path: str, file_format: str = "text
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("serial"),
     )
-    return number_runs(located, ["file", "offset"], "serial", "line_id", 0).select("line_id", "line")
+    numbered = number_runs(located, ["file", "offset"], "serial", "line_id", start=0)
+    return numbered.select("line_id", "line")
 
 
 def read_documents(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:

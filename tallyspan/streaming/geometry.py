@@ -12,7 +12,7 @@ from tallyspan.streaming.job import StreamingJob, upsert_changes
 
 
 class CenterCoverageStream(StreamingJob):
-    """For each of the given centers, its ``n_points`` so far, their ``radius`` and ``mean_dist``."""
+    """For each given center, its ``n_points`` so far, their ``radius`` and ``mean_dist``."""
 
     def __init__(self, spark: SparkSession, folder: str, centers: DataFrame):
         super().__init__(spark, folder)
@@ -44,7 +44,7 @@ class DailyDiameterStream(StreamingJob):
 
     A group keeps only its two extreme points along each of a few directions. One direction is
     within pi / (2 * directions) of the true diameter's, so the widest pair of extremes spans at
-    least the cosine of that: over 98% with 8 directions. Redeliveries change no extreme.
+    least the cosine of that: 98.7% with 10 directions. Redeliveries change no extreme.
     """
 
     def __init__(self, spark: SparkSession, folder: str, directions: int = 10):
@@ -57,7 +57,8 @@ class DailyDiameterStream(StreamingJob):
         widths = []
         for angle in self.angles:
             point = f"struct(x * {math.cos(angle)}D + y * {math.sin(angle)}D, x, y)"
-            widths.append(f"hypot(max({point}).x - min({point}).x, max({point}).y - min({point}).y)")
+            dx, dy = (f"(max({point}).{axis} - min({point}).{axis})" for axis in "xy")
+            widths.append(f"sqrt({dx} * {dx} + {dy} * {dy})")
         diameters = (
             stream.where("seen_at is not null")
             .selectExpr("feed", "date(seen_at) as day", "vec[0] as x", "vec[1] as y")

@@ -32,10 +32,10 @@ class PointIntakeStream(StreamingJob):
             .otherwise("ok")
         )
         # Redeliveries are equal in all columns, so all copies of a message take the same branch.
-        branches = {"points": stream.where(valid), "quarantine": stream.where(~valid)}
+        marked = stream.withColumn("status", status)
         return {
-            name: self._append_to(name, rows.dropDuplicates(["point_id"]).withColumn("status", status))
-            for name, rows in branches.items()
+            name: self._append_to(name, marked.where(belongs).dropDuplicates(["point_id"]))
+            for name, belongs in {"points": valid, "quarantine": ~valid}.items()
         }
 
     def result(self) -> DataFrame:

@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -24,7 +23,7 @@ def upsert_changes(
     table: StoredTable,
     derive: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> DataStreamWriter:
-    """A sink that stores the rows of an aggregate that a batch changed, or rows derived from them."""
+    """A sink for the rows of an aggregate that a batch changed, or for rows derived from them."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
         if table.has_load(batch_id):

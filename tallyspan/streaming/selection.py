@@ -6,39 +6,33 @@ merged into the stored summary, which is a single row.
 
 from abc import abstractmethod
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyspan.functions.vectors import mean_pair_distance
-from tallyspan.kernels.block import Block, block_udf
-from tallyspan.kernels.exchange import improve
-from tallyspan.kernels.traversal import spread_out, walk
+from tallyspan.kernels.block import block_udf
+from tallyspan.kernels.summaries import merge_for_cover, merge_for_diversity, well_spread
 from tallyspan.operators.blocks import ROWS, take, unpack
 from tallyspan.operators.packing import packed
 from tallyspan.settings import require_at_least
 from tallyspan.streaming.job import StreamingJob
 
 _POINTS = "array<struct<id: bigint, vec: array<double>>>"
+_MERGED = "kept array<int>, chosen array<int>, spacing double"
 
 
 class _SummaryStream(StreamingJob):
-    """Keeps up to ``capacity`` ``points``, the ``k`` of them now ``chosen``, and ``n_rows`` seen."""
+    """Stores up to ``capacity`` ``kept`` points, the ``k`` now ``chosen``, and ``n_rows`` seen."""
 
     def __init__(self, spark: SparkSession, folder: str, k: int, capacity: int | None = None):
         super().__init__(spark, folder)
         require_at_least(1, k=k)
-        self.k, self.capacity = k, capacity or max(128, 8 * k)
+        self.k, self.capacity = k, capacity or max(128, 16 * k)
         require_at_least(2 * k, capacity=self.capacity)
-        schema = f"points {_POINTS}, chosen {_POINTS}, spacing double, n_rows bigint"
+        schema = f"kept {_POINTS}, chosen {_POINTS}, spacing double, n_rows bigint"
         self.summary = self._table("summary", schema)
 
-    @staticmethod
-    @abstractmethod
-    def merge(pool: Block, old: Block | None, chosen: Block | None, spacing, k: int, capacity: int):
-        """From the old summary and the pool of old and new points: rows to keep, choice, spacing."""
-
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"summary": stream.select("id", "vec").writeStream.foreachBatch(self._add_batch)}
 
@@ -48,33 +42,30 @@ class _SummaryStream(StreamingJob):
         chosen = self.summary.read().select(F.col("chosen").alias("points"), "n_rows", score)
         return unpack(chosen, (), F.col("pick").alias("slot"), "n_rows", "mean_distance")
 
+    @abstractmethod
+    def _merge(self, k: Column, capacity: Column) -> Column:
+        """The new summary, from the old one's columns and the ``pool`` of old and new points."""
+
     def _add_batch(self, points: DataFrame, batch_id: int) -> None:
         if self.summary.has_load(batch_id):
             return
         k, capacity = F.lit(self.k), F.lit(self.capacity)
-        outline = block_udf(_outline, ROWS)("points", capacity)
-        merge = block_udf(self.merge, "kept array<int>, chosen array<int>, spacing double")
         with packed(points) as blocks:
-            parts = (
-                blocks.reduce(outline)
-                .selectExpr("points as new")
-                .unionByName(blocks.table.selectExpr("size(points) as n_rows"), True)
-                .unionByName(self.summary.read(), True)
-            )
-            state = parts.selectExpr(
-                "flatten(collect_list(ifnull(new, points))) as pool",
-                "first(points, true) as old",
-                "first(chosen, true) as chosen",
+            outline = blocks.reduce(block_udf(well_spread, ROWS)("points", capacity))
+            sizes = blocks.table.selectExpr("size(points) as n_rows")
+            parts = outline.unionByName(sizes, allowMissingColumns=True)
+            state = parts.unionByName(self.summary.read(), allowMissingColumns=True).selectExpr(
+                "flatten(collect_list(ifnull(points, kept))) as pool",
+                "first(kept) ignore nulls as kept",
+                "first(chosen) ignore nulls as chosen",
                 "ifnull(max(spacing), 0) as spacing",
                 "sum(n_rows) as n_rows",
             )
-            merged = state.where("n_rows > 0").withColumn(
-                "merged", merge("pool", "old", "chosen", "spacing", k, capacity)
-            )
+            merged = state.where("n_rows > 0").withColumn("new", self._merge(k, capacity))
             summary = merged.select(
-                take("pool", "merged.kept").alias("points"),
-                take("pool", "merged.chosen").alias("chosen"),
-                "merged.spacing",
+                take("pool", "new.kept").alias("kept"),
+                take("pool", "new.chosen").alias("chosen"),
+                "new.spacing",
                 "n_rows",
             )
             self.summary.replace(summary, batch_id)
@@ -88,25 +79,8 @@ class KCenterStream(_SummaryStream):
     below twice the last spacing, however many batches arrive.
     """
 
-    @staticmethod
-    def merge(pool: Block, old: Block | None, chosen: Block | None, spacing, k: int, capacity: int):
-        def net(start: Block | None, spacing: float) -> tuple[list[int], list[float]]:
-            places = list(np.flatnonzero(np.isin(pool.ids, start.ids))) if start else []
-            gaps = []
-            for step, (best, d2) in enumerate(walk(pool, capacity, guess=start)):
-                if step >= len(places):
-                    if step >= k and np.sqrt(d2[best]) <= spacing:
-                        break
-                    places.append(best)
-                    gaps.append(np.sqrt(d2[best]))
-            return places, gaps
-
-        places, _ = net(old, spacing)
-        if len(places) > capacity:
-            places, gaps = net(None, 2 * spacing)
-            spacing = max([2 * spacing, *gaps[capacity:]])
-        kept = pool[np.sort(places[:capacity])]
-        return kept.rows, kept.rows[np.sort(spread_out(kept, k))], spacing
+    def _merge(self, k: Column, capacity: Column) -> Column:
+        return block_udf(merge_for_cover, _MERGED)("pool", "kept", "spacing", k, capacity)
 
 
 class DiversityStream(_SummaryStream):
@@ -116,11 +90,5 @@ class DiversityStream(_SummaryStream):
     once ``k`` points are chosen, their mean distance never falls.
     """
 
-    @staticmethod
-    def merge(pool: Block, old: Block | None, chosen: Block | None, spacing, k: int, capacity: int):
-        better = improve(pool, k, chosen, tolerance=1e-4)
-        return np.union1d(_outline(pool, capacity - k), better.rows), better.rows, spacing
-
-
-def _outline(block: Block, size: int) -> np.ndarray:
-    return block.rows[spread_out(block, size)]
+    def _merge(self, k: Column, capacity: Column) -> Column:
+        return block_udf(merge_for_diversity, _MERGED)("pool", "chosen", k, capacity)

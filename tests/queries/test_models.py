@@ -22,7 +22,8 @@ def test_k_center_model_scoring(tables):
     if not tables.has_more_than(32, past, models.k_center_model_scoring):
         return
     centers = brute.subset(past, brute.centers(past, 32))
-    radius = {id_: max(own.values(), default=0) for id_, own in brute.clusters(past, centers).items()}
+    clusters = brute.clusters(past, centers)
+    radius = {id_: max(members.values(), default=0) for id_, members in clusters.items()}
     expected = [
         (id_, center, dist, bool(dist > radius[center]))
         for id_, (center, dist) in brute.nearest(later, centers).items()

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All content, the corrupt lines too, is made up for the tests."""
+"""Small tables of awkward rows. All of it, the corrupt lines too, is made up for the tests."""
 
 import math
 import random

@@ -45,7 +45,7 @@ def test_silhouette(spark, points):
 def test_outliers_do_not_take_the_centers(spark):
     chance = np.random.default_rng(4)
     clusters = 50 * np.repeat(np.eye(4), [3000, 600, 200, 90], axis=0)
-    vecs = np.vstack([clusters + chance.uniform(-1, 1, clusters.shape), chance.normal(0, 1e4, (80, 4))])
+    vecs = np.vstack([chance.uniform(clusters - 1, clusters + 1), chance.normal(0, 1e4, (80, 4))])
     centers = k_center_with_outliers(points_frame(spark, vecs.tolist()), k=4, z=80).collect()
     assert sorted(row.n_points for row in centers) == [90, 200, 600, 3000]
     assert centers[0].n_outliers == 80 and centers[0].radius < 3
@@ -57,5 +57,6 @@ def test_classes_that_lie_in_several_places_get_several_prototypes(spark):
     vecs, labels = corners + chance.normal(0, 0.1, corners.shape), corners.sum(axis=1) % 2
     rows = zip(range(2000), vecs.tolist(), map(str, labels))
     table = frame(spark, rows, "id bigint, vec array<double>, label string")
-    held_out = prototypes.predict(table.where("id >= 1500"), prototypes.fit(table.where("id < 1500")))
+    model = prototypes.fit(table.where("id < 1500"))
+    held_out = prototypes.predict(table.where("id >= 1500"), model)
     assert held_out.where("predicted = label").count() >= 490

@@ -116,9 +116,9 @@ def test_pairs_of_skewed_groups(spark, small_blocks):
     )
     means = [(key, len(own) * (len(own) - 1) // 2, brute.mean_distance(own)) for key, own in groups]
     summed = pairs.pair_statistics(table, ["key"]).select("key", "n_pairs", "mean_distance")
-    listed = pairs.pairwise_distances(table, ["key"]).groupBy("key").agg(F.count("*"), F.avg("dist"))
+    listed = pairs.pairwise_distances(table, ["key"]).groupBy("key")
     assert_same_rows(summed.collect(), means)
-    assert_same_rows(listed.collect(), means)
+    assert_same_rows(listed.agg(F.count("*"), F.avg("dist")).collect(), means)
 
 
 def test_local_search_across_blocks(spark, small_blocks):
@@ -149,7 +149,7 @@ def test_centers_too_many_to_broadcast(spark, cramped):
     "operator",
     [
         approx_silhouette,
-        lambda points, centers: k_means.fit(points, centers, 2).selectExpr("id", "vec[0]", "vec[2]"),
+        lambda *tables: k_means.fit(*tables, iterations=2).selectExpr("id", "vec[0]", "vec[2]"),
     ],
     ids=["silhouette", "k_means"],
 )
@@ -166,8 +166,9 @@ def test_naive_bayes_with_many_labels_and_a_large_vocabulary(spark):
     texts = [f"w{n} x{n % 2} the" for n in range(70)] + ["unknown", "  ", None]
     model = naive_bayes.fit(frame(spark, training, "text string, label string"))
     assert {row.frequent for row in model.words.collect()} == {True, False}
+    documents = frame(spark, enumerate(texts), "doc_id bigint, text string")
     with configured(spark, {settings.BROADCAST_BYTES: 10_000}):
-        found = naive_bayes.predict(frame(spark, enumerate(texts), "doc_id long, text string"), model)
+        found = naive_bayes.predict(documents, model)
     scores, rows = brute.naive_bayes(training), found.collect()
     assert len(rows) == len(texts)
     for row in rows:

@@ -37,8 +37,8 @@ def test_distances_are_summed_in_the_same_order_everywhere(spark):
     a, b = [1 / n for n in range(3, 23)], [math.sqrt(n) for n in range(20)]
     d2 = brute.squared(brute.matrix({0: a}, [0]), b)[0]
     pair = frame(spark, [(a, b)], "a array<double>, b array<double>")
-    found = pair.select(squared_distance("a", "b"), squared_distance("a", "b", 20), distance("a", "b"))
-    assert only(found) == (d2, d2, math.sqrt(d2))
+    ways = squared_distance("a", "b"), squared_distance("a", "b", dim=20), distance("a", "b")
+    assert only(pair.select(*ways)) == (d2, d2, math.sqrt(d2))
 
 
 def test_diameter_and_mean_distance(plane):
@@ -57,7 +57,8 @@ def test_fewer_than_two_points(plane, n):
 
 def test_samples_follow_the_seed(plane):
     assert picked(sampling.sample_exact(plane, 99), "draw") == [0, 7, 3, 4, 6, 2, 5, 1]
-    assert picked(sampling.sample_exact(plane, 3, seed=7), "draw") == brute.draw_order(range(8), 7)[:3]
+    reseeded = sampling.sample_exact(plane, 3, seed=7)
+    assert picked(reseeded, "draw") == brute.draw_order(range(8), 7)[:3]
     assert only(diameter.diameter_sampled(plane, 2)) == (13.0, 0, 5)
 
 
@@ -127,7 +128,12 @@ def test_k_must_be_positive_and_below_the_number_of_points(plane, operator, k):
 
 @pytest.mark.parametrize(
     "operator",
-    [sampling.sample_exact, matching.diverse_subset, traversal.farthest_first, diversity.local_search],
+    [
+        sampling.sample_exact,
+        matching.diverse_subset,
+        traversal.farthest_first,
+        diversity.local_search,
+    ],
 )
 def test_k_below_one_is_refused(plane, operator):
     with pytest.raises(ValueError, match="k must be at least 1"):

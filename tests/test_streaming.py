@@ -59,7 +59,7 @@ def test_a_diverse_subset_survives_a_crash_and_keeps_copies(spark, tmp_path, del
     deliver(job, points_frame(spark, dict.fromkeys(range(50, 100), [9])))
     assert sorted(row.vec for row in job.result().collect()) == [[0], [0], [9], [9]]
     summary = only(job.summary.read())
-    assert summary.n_rows == 100 and len(summary.points) <= 8
+    assert summary.n_rows == 100 and len(summary.kept) <= 8
 
 
 def test_malformed_lines_are_set_aside(spark, tmp_path):
@@ -91,6 +91,6 @@ def test_the_summary_of_a_drifting_stream_stays_small_and_covers_it(spark, tmp_p
         new = dict(enumerate((chance.random((300, 2)) + [batch, 0]).tolist(), 300 * batch))
         deliver(job, points_frame(spark, new))
         seen |= new
-        assert len(only(job.summary.read()).points) <= 32
+        assert len(only(job.summary.read()).kept) <= 32
     radius = brute.covering_radius(seen, [row.id for row in job.result().collect()])
     assert radius <= 1.5 * brute.covering_radius(seen, brute.centers(seen, 4))
