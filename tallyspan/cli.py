@@ -3,6 +3,8 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tallyspan.functions.randomness import DEFAULT_SEED
 from tallyspan.jobs import class_count, diameter, diversity, word_count
 from tallyspan.session import build_session
@@ -50,8 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(parser.parse_args(argv))
     run, output = arguments.pop("run"), arguments.pop("output")
     try:
-        report = run(build_session("tallyspan"), **arguments)
-    except ValueError as error:
+        for line in run(build_session("tallyspan"), **arguments).lines(output):
+            print(line)
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"tallyspan: {error}\n")
-    for line in report.lines(output):
-        print(line)

@@ -2,19 +2,20 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import replace
 from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyspan.functions.randomness import random_bucket
 from tallyspan.operators.blocks import Blocks, group_columns, group_key
 from tallyspan.operators.joins import join_lookup
-from tallyspan.settings import limits
+from tallyspan.settings import Limits, limits
 from tallyspan.workspace import checkpoint, persisted
 
 _POINT_OVERHEAD_BYTES = 48
@@ -79,11 +80,10 @@ def _keyed(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _measure(table: DataFrame, by: Sequence[str], rows: int | None, at_most: int | None) -> _Sizes:
     size = limits(table.sparkSession)
-    rows = rows or size.block_rows
-    if at_most is not None and at_most <= rows:
+    size = replace(size, block_rows=rows or size.block_rows)
+    if at_most is not None and at_most <= size.block_rows:
         return _Sizes(widest=1)
-    total_bytes = f"sum(8L * size(point.vec) + {_POINT_OVERHEAD_BYTES})"
-    need = F.expr(f"greatest(count(*) / {rows}, {total_bytes} / {size.block_bytes}) as need")
+    need = _blocks_needed(size, n_points="1", vec="point.vec")
     if not by:
         return _Sizes(table.agg(F.ceil(need)).collect()[0][0] or 1)
     located = table.withColumn("task", F.spark_partition_id())
@@ -93,6 +93,13 @@ def _measure(table: DataFrame, by: Sequence[str], rows: int | None, at_most: int
     return _Sizes(widest or 1, oversized, fill or 0.0)
 
 
+def _blocks_needed(size: Limits, n_points: str, vec: str) -> Column:
+    """Aggregate over rows that each hold ``n_points`` like ``vec``: how many blocks they fill."""
+    n_bytes = f"sum({n_points} * (8L * size({vec}) + {_POINT_OVERHEAD_BYTES}))"
+    need = f"greatest(sum({n_points}) / {size.block_rows}, {n_bytes} / {size.block_bytes})"
+    return F.expr(need).alias("need")
+
+
 def _numbered(table: DataFrame, sizes: _Sizes) -> DataFrame:
     if sizes.widest > 1 and sizes.oversized is not None:
         table = join_lookup(table, sizes.oversized, ["group"], "point.id", "left")
@@ -109,12 +116,27 @@ def _shuffled(table: DataFrame, by: Sequence[str], sizes: _Sizes) -> Blocks:
 
 @contextmanager
 def _in_place(table: DataFrame, by: Sequence[str]) -> Iterator[Blocks]:
+    spark = table.sparkSession
+    with persisted(_cut_partitions(table, by)) as blocks:
+        need = _blocks_needed(limits(spark), n_points="size(points)", vec="points[0].vec")
+        groups = blocks.groupBy(*group_columns(by)).agg(F.count("*").alias("n"), need)
+        widest, total = groups.selectExpr("max(n)", "ceil(ifnull(sum(need), 0))").first()
+        if total <= 1 or widest == 1:
+            merged = F.flatten(F.collect_list("points")).alias("points")
+            blocks = checkpoint(blocks.groupBy("group").agg(F.min("block").alias("block"), merged))
+            widest = 1
+        blocks = blocks.coalesce(max(total, spark.sparkContext.defaultParallelism))
+        yield Blocks(blocks.withColumn("n_blocks", F.lit(widest).cast("long")), tuple(by), widest)
+
+
+def _cut_partitions(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cut each partition into blocks, wherever a block is full or the group changes."""
     size = limits(table.sparkSession)
     max_rows, max_bytes = size.block_rows, size.block_bytes
 
     def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
-        for batch in batches:
+        for batch in filter(len, batches):
             batch = pa.concat_batches([*unfinished, batch])
             rows = max(1, min(max_rows, max_bytes * len(batch) // batch.nbytes))
             runs = [pc.run_end_encode(key).run_ends.to_pylist() for key in batch["group"].flatten()]
@@ -128,13 +150,7 @@ def _in_place(table: DataFrame, by: Sequence[str]) -> Iterator[Blocks]:
     schema = StructType([group]).add("points", ArrayType(point.dataType))
     # Sorting by id too makes a retried task rebuild the very blocks that were lost.
     cut = table.sortWithinPartitions(*group_columns(by), "point.id").mapInArrow(cut_blocks, schema)
-    with persisted(cut.withColumn("block", F.monotonically_increasing_id())) as blocks:
-        if by:
-            widest = blocks.groupBy("group").count().agg(F.max("count")).collect()[0][0]
-        else:
-            widest = blocks.count()
-        counted = blocks.withColumn("n_blocks", F.lit(widest).cast("long"))
-        yield Blocks(counted if widest > 1 else checkpoint(counted), tuple(by), widest)
+    return cut.withColumn("block", F.monotonically_increasing_id())
 
 
 def _as_block(rows: pa.RecordBatch) -> pa.RecordBatch:

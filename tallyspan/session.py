@@ -7,6 +7,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A block or two per Arrow batch lets the JVM and the kernels work at the same time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,7 @@
 """Size limits, read from the session, and argument checks."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -36,7 +38,23 @@ def limits(spark: SparkSession) -> Limits:
     )
 
 
-def require_at_least(least: int, **arguments: int) -> None:
+@contextmanager
+def configured(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings while the context lasts."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def require_at_least(least: float, **arguments: float | None) -> None:
     """Raise ``ValueError`` for the first argument that is missing or below ``least``."""
     for name, value in arguments.items():
         if value is None or value < least:

@@ -1,5 +1,9 @@
 """Exactly-once intake of points from a queue that may deliver a message several times."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,7 +38,7 @@ class PointIntakeStream(StreamingJob):
         # Redeliveries are equal in all columns, so all copies of a message take the same branch.
         marked = stream.withColumn("status", status)
         return {
-            name: self._append_to(name, marked.where(belongs).dropDuplicates(["point_id"]))
+            name: self._append_to(name, first_deliveries(marked.where(belongs), "point_id"))
             for name, belongs in {"points": valid, "quarantine": ~valid}.items()
         }
 
@@ -42,3 +46,17 @@ class PointIntakeStream(StreamingJob):
         reader = self.spark.read.schema(f"{SCHEMAS['point_feed']}, status string")
         points = reader.parquet(*find_paths(self.spark, self.folder, "points"))
         return points.union(reader.parquet(*find_paths(self.spark, self.folder, "quarantine")))
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` of a stream once.
+
+    Spark's streaming deduplication shuffles every copy to one task. So copies are first thinned
+    where they arrive, in case a single message is redelivered without end.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates([key])

@@ -1,14 +1,19 @@
 """Backfilling a streaming job from a stored table."""
 
+import math
+import uuid
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspan.settings import require_at_least
+from tallyspan.settings import configured, require_at_least
 from tallyspan.streaming.job import StreamingJob, arriving_files
 from tallyspan.workspace import find_paths, move, new_folder
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def replay(
     table: DataFrame,
@@ -23,15 +28,18 @@ def replay(
     a scheduled job would. ``prepare`` turns the table's rows into the job's input.
     """
     require_at_least(1, batches=batches, batches_per_run=batches_per_run)
-    spark, inbox = table.sparkSession, f"{job.folder}/inbox"
-    outbox = new_folder(spark, "delivery")
+    spark = table.sparkSession
+    outbox, inbox = new_folder(spark, "delivery"), f"{job.folder}/inbox"
     dealt = table.withColumn("_batch", F.monotonically_increasing_id() % batches)
     dealt.write.partitionBy("_batch").parquet(outbox)
 
-    deliveries = find_paths(spark, outbox, "_batch=*")
-    files_per_batch = -(-len(find_paths(spark, outbox, "*/*.parquet")) // batches)
-    for first in range(0, len(deliveries), batches_per_run):
-        for number, delivery in enumerate(deliveries[first : first + batches_per_run], first):
-            move(spark, delivery, f"{inbox}/{outbox.rpartition('/')[2]}-{number}")
-        job.catch_up(prepare(arriving_files(spark, inbox, table.schema, files_per_batch)))
+    files_per_batch = math.ceil(len(find_paths(spark, outbox, "*/*.parquet")) / batches)
+    # A stream's shuffles are not coalesced, and every state partition costs files in every batch.
+    useful = max(files_per_batch, spark.sparkContext.defaultParallelism)
+    partitions = {_SHUFFLE_PARTITIONS: min(useful, int(spark.conf.get(_SHUFFLE_PARTITIONS)))}
+    for deliveries in batched(find_paths(spark, outbox, "_batch=*"), batches_per_run):
+        for delivery in deliveries:
+            move(spark, delivery, f"{inbox}/{uuid.uuid4().hex}")
+        with configured(spark, partitions):
+            job.catch_up(prepare(arriving_files(spark, inbox, table.schema, files_per_batch)))
     return job.result()

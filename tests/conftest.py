@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tallyspan import settings
 from tallyspan.session import build_session
+from tallyspan.settings import configured
 from tests.support.odd_tables import BUILDERS, write_tables
 from tests.support.tables import Tables
 
@@ -45,18 +45,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@contextmanager
-def configured(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 @pytest.fixture
 def cramped(spark):
     with configured(spark, CRAMPED):

@@ -56,6 +56,7 @@ def test_diversity_with_an_output_folder(run, spark, tmp_path):
         ("", "", "required"),
         ("word-count 3", "", "required"),
         ("word-count 0 FILE", "", "at least 1"),
+        ("word-count 2 FILE.missing", "", "does not exist"),
         ("class-count -2 FILE", "", "at least 1"),
         ("diversity FILE 3", POINTS, "required"),
         ("diversity FILE 3 0", POINTS, "at least 1"),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyspan.functions.text import word_length, words
 from tallyspan.operators import classes, partitioning, ranking, sketches
 from tallyspan.operators import words as counting
-from tests.conftest import configured
-from tests.support.frames import frame, only, shuffles
+from tallyspan.settings import configured
+from tests.support.frames import frame, only, plan_of, shuffles
 
 SPLITS = {
     "red fox red": ["red", "fox", "red"],
@@ -128,6 +128,11 @@ def test_positions_run_on_across_partitions(spark):
     assert dict(numbered.collect()) == {id_: 1000 - id_ for id_ in range(1000)}
 
 
+def test_groups_are_cut_to_their_top_rows_before_the_shuffle(records):
+    plan = plan_of(ranking.top_rows(records, 2, ["record_id"], ["label"]))
+    assert "WindowGroupLimit" in plan.partition("Exchange")[2]
+
+
 def test_top_rows_beyond_sparks_own_group_limit(spark):
     rows = spark.range(9000).selectExpr("id", "id % 2 as odd")
     top = ranking.top_rows(rows, 1500, ["id"], ["odd"]).collect()

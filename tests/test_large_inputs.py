@@ -13,7 +13,7 @@ from tallyspan.operators.joins import fits_broadcast, join_lookup
 from tallyspan.operators.neighbors import farthest_neighbors
 from tallyspan.operators.packing import pack, packed
 from tallyspan.operators.silhouette import approx_silhouette
-from tests.conftest import configured
+from tallyspan.settings import configured
 from tests.support import brute_force as brute
 from tests.support.frames import frame, only, picked, plan_of, points_frame
 from tests.support.tables import assert_same_rows

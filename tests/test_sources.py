@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyspan import workspace
 from tallyspan.operators.incremental import CurrentClasses, DailyCoresets, WordCounts
+from tallyspan.settings import configured
 from tallyspan.sources import parsing, readers, stored_table, text_files
-from tests.conftest import configured
 from tests.support.frames import frame
 
 BOM = "\N{BYTE ORDER MARK}"
