@@ -13,8 +13,8 @@ from pyspark.sql.types import DataType
 class Block:
     """Points from an Arrow array of ``struct<id, vec, ...>``.
 
-    ``rows`` holds each point's place in that array. Kernels answer with these places, so vectors
-    never travel back to the JVM.
+    ``rows`` holds each point's index in that array, whatever its place in this block. Kernels
+    answer with rows, so vectors never travel back to the JVM.
     """
 
     def __init__(self, structs: pa.Array, rows: np.ndarray, ids: np.ndarray, vecs: np.ndarray):
@@ -32,8 +32,12 @@ class Block:
         return self[np.unique(self.ids, return_index=True)[1]]
 
     def as_given(self) -> "Block":
+        """In the order of the Arrow array again."""
         return self[np.argsort(self.rows)]
 
+    def has_field(self, name: str) -> bool:
+        return self.structs.type.get_field_index(name) >= 0
+
     def field(self, name: str) -> pa.Array:
         return self.structs.field(name).take(self.rows)
 

@@ -12,8 +12,9 @@ import numpy as np
 TOLERANCE = 1e-9
 # The factor by which a bound is loosened before it is compared with an estimate.
 MARGIN = 1 + 4 * TOLERANCE
-# The squares of shorter distances may underflow, so no bound is trusted below this.
+# No bound is trusted outside this range, where squares may underflow or their sums overflow.
 TINY_DISTANCE = 1e-145
+HUGE_DISTANCE = 1e150
 # Pairs per matrix product: few enough to stay in the processor's cache.
 _CHUNK_PAIRS = 1 << 17
 
@@ -46,7 +47,7 @@ def estimates(
     right = np.vstack([-2 * right.T, np.ones(len(b)), right_norms])
     # Below this floor cancellation or underflow may exceed the tolerance; so may any overflow.
     floor = np.maximum(1e-6 * (a.shape[1] + 4) * left_norms, TINY_DISTANCE**2)
-    if not left_norms.max() + right_norms.max() < 1e300:
+    if not left_norms.max() + right_norms.max() < HUGE_DISTANCE**2:
         floor[:] = np.inf
     step = max(16, _CHUNK_PAIRS // len(b))
     for start in range(0, len(a), step):

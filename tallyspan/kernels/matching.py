@@ -6,6 +6,7 @@ from tallyspan.kernels.block import Block, largest
 from tallyspan.kernels.distances import MARGIN, TINY_DISTANCE, partners, squared
 
 Pair = tuple[int, int, float]
+_NO_MATE = -1.0
 
 
 def greedy_pairs(a: Block, b: Block, count: int) -> list[Pair]:
@@ -14,28 +15,31 @@ def greedy_pairs(a: Block, b: Block, count: int) -> list[Pair]:
     ``b`` may be ``a`` itself. Ties go to the lowest smaller id, then the lowest larger one. A
     point's mate is only looked for while an upper bound says that the point could win.
     """
-    middle = b.vecs.mean(axis=0)
-    radius = np.sqrt(squared(a.vecs, middle))
-    # Within one block, it is enough to find each pair from its outer end.
-    opposite = radius if b is a else np.sqrt(squared(b.vecs, middle).max())
-    bound = np.fmin(np.square(radius + opposite + TINY_DISTANCE) * MARGIN, np.inf)
-    mate, known, free = np.zeros(len(a), np.int64), np.zeros(len(a), bool), np.ones(len(b), bool)
+    # For each point of a: a bound on the squared distance to its mate, exact once `known`.
+    bound = _ceilings(a, b)
+    known = np.zeros(len(a), bool)
+    mate = np.zeros(len(a), np.int64)
+    free = np.ones(len(b), bool)
     pairs = []
     while len(pairs) < count and free.any():
         others, batch = np.flatnonzero(free), 32
-        while len(todo := np.flatnonzero(~known & (bound >= bound[known].max(initial=0)))):
-            todo = todo[largest(bound[todo], batch)]
+        while len(open_ := np.flatnonzero(~known & (bound >= bound[known].max(initial=0)))):
+            todo = open_[largest(bound[open_], batch)]
             found, d2 = partners(a.vecs[todo], b.vecs[others], farthest=True)
-            mate[todo], known[todo], batch = others[found], True, 4 * batch
-            bound[todo] = np.where(a.ids[todo] == b.ids[mate[todo]], -1, d2)
-        if bound.max() < 0:
+            mate[todo] = others[found]
+            bound[todo] = np.where(a.ids[todo] == b.ids[mate[todo]], _NO_MATE, d2)
+            known[todo] = True
+            batch *= 4
+        if (longest := bound.max()) == _NO_MATE:
             break
-        tied = np.flatnonzero(bound == bound.max())
-        ends = np.sort([a.ids[tied], b.ids[mate[tied]]], axis=0)
-        winner = np.lexsort(ends[::-1])[0]
-        pairs.append((tied[winner], mate[tied[winner]], bound.max()))
-        for taken in ends[:, winner]:
-            bound[a.ids == taken], free[b.ids == taken] = -1, False
+
+        tied = np.flatnonzero(bound == longest)
+        lower, higher = np.sort([a.ids[tied], b.ids[mate[tied]]], axis=0)
+        winner = np.lexsort([higher, lower])[0]
+        pairs.append((tied[winner], mate[tied[winner]], longest))
+        for taken in (lower[winner], higher[winner]):
+            bound[a.ids == taken] = _NO_MATE
+            free[b.ids == taken] = False
         known &= free[mate]
     return pairs
 
@@ -93,3 +97,13 @@ def without_spare_copies(block: Block, k: int) -> Block:
     order = np.argsort(whole_vectors, kind="stable")
     spare = order[k:][whole_vectors[order[k:]] == whole_vectors[order[:-k]]]
     return block[np.delete(np.arange(len(block)), spare)]
+
+
+def _ceilings(a: Block, b: Block) -> np.ndarray:
+    """Bounds on the squared length of the pairs that each point of ``a`` has to find."""
+    middle = b.vecs.mean(axis=0)
+    radius = np.sqrt(squared(a.vecs, middle))
+    # Within one block, it is enough to find each pair from its outer end.
+    opposite = radius if b is a else np.sqrt(squared(b.vecs, middle).max())
+    ceilings = np.square(radius + opposite + TINY_DISTANCE) * MARGIN
+    return np.where(np.isnan(ceilings), np.inf, ceilings)

@@ -1,14 +1,21 @@
 """Ruling points out of a greedy matching of ``k`` points by the triangle inequality.
 
 A few outlying landmarks are compared with every point. All other points are known to lie in a ball
-around the middle, and in the cells of some pivots. The ball suits one heavy-tailed cloud and the
-cells suit clusters; a point survives if both leave room for a partner that is far enough.
+around the middle, and in the cells of some pivots. The ball suits one cloud and the cells suit
+clusters; a point survives if both leave room for a partner that is far enough.
 """
 
 import numpy as np
 
 from tallyspan.kernels.block import Block, largest
-from tallyspan.kernels.distances import MARGIN, TINY_DISTANCE, estimates, partners, squared
+from tallyspan.kernels.distances import (
+    HUGE_DISTANCE,
+    MARGIN,
+    TINY_DISTANCE,
+    estimates,
+    partners,
+    squared,
+)
 from tallyspan.kernels.matching import far_partners, floor_of, greedy_pairs, without_spare_copies
 from tallyspan.kernels.traversal import spread_out
 
@@ -18,48 +25,62 @@ _PIVOTS = 32
 def outline(block: Block, k: int, budget: int) -> np.ndarray:
     """Well-spread points of a block, those opposite them, the outermost, and the lowest ids."""
     pivots = block[spread_out(block, min(_PIVOTS, 2 + budget))]
-    places = [largest(row, k) for _, d2 in estimates(pivots.vecs, block.vecs) for row in d2]
-    places.append(largest(_radii(block, pivots), 2 * k + budget // 8))
-    return np.unique([*pivots.rows, *block.rows[np.concatenate(places)], *block.rows[: k + 1]])
+    opposite = [largest(row, k) for _, d2 in estimates(pivots.vecs, block.vecs) for row in d2]
+    outermost = largest(_radii(block, _middle(block, pivots)), 2 * k + budget // 8)
+    places = np.concatenate([*opposite, outermost])
+    return np.unique([*pivots.rows, *block.rows[places], *block.rows[: k + 1]])
 
 
-def frame(outlines: Block, k: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """From the outlines of all blocks: the landmarks, the pivots and the floor."""
-    pivots = outlines[spread_out(outlines, _PIVOTS)]
+def frame(outlines: Block, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """From the outlines of all blocks: the landmarks, the pivots, the middle and the floor."""
+    spread = outlines[spread_out(outlines, 8 * _PIVOTS)]
+    middle = _middle(outlines, spread)
     distinct = without_spare_copies(outlines, 2 * k)
     floor = floor_of(greedy_pairs(distinct, distinct, k - 1), k)
-    outlying = distinct[2 * _radii(distinct, pivots) >= np.sqrt(floor)]
-    return np.union1d(outlying.rows, outlines.rows[: k + 1]), pivots.rows, floor
+    outlying = distinct[2 * _radii(distinct, middle) >= np.sqrt(floor)]
+    marks = np.union1d(outlying.rows, outlines.rows[: k + 1])
+    return marks, spread.rows[:_PIVOTS], middle, floor
 
 
-def extents(block: Block, marks: Block, pivots: Block) -> np.ndarray:
+def extents(block: Block, marks: Block, pivots: Block, middle: list[float]) -> np.ndarray:
     """How far the unmarked points reach: from the middle, then each cell's from each pivot."""
     rest = block[~np.isin(block.ids, marks.ids)]
     reach = np.full((len(pivots), len(pivots)), -np.inf)
     if rest:
         cells, _ = partners(rest.vecs, pivots.vecs)
         for cell in np.unique(cells):
-            reach[cell] = np.sqrt(partners(pivots.vecs, rest.vecs[cells == cell], farthest=True)[1])
-    return np.append(_radii(rest, pivots).max(initial=0), reach)
+            _, d2 = partners(pivots.vecs, rest.vecs[cells == cell], farthest=True)
+            reach[cell] = np.sqrt(d2)
+    return np.append(_radii(rest, middle).max(initial=0), reach)
 
 
 def survivors(
-    block: Block, marks: Block, pivots: Block, reach: list[float], floor: float, k: int
+    block: Block,
+    marks: Block,
+    pivots: Block,
+    middle: list[float],
+    reach: list[float],
+    floor: float,
+    k: int,
 ) -> np.ndarray:
     """The landmarks, their farthest partners, and points that might reach ``floor`` otherwise."""
 
     def far_enough(ceiling: np.ndarray) -> np.ndarray:
-        return ~(ceiling * MARGIN + TINY_DISTANCE < np.sqrt(min(floor, 1e300)))
+        # Negated, so that a bound that overflowed to NaN keeps its point.
+        return ~(ceiling * MARGIN + TINY_DISTANCE < min(np.sqrt(floor), HUGE_DISTANCE))
 
-    radius, mark_radius = _radii(block, pivots), _radii(marks, pivots)
-    outer = without_spare_copies(block[far_enough(radius + reach[0])], k)
-    cell_reach = np.reshape(reach[1:], (len(pivots), -1))
+    ball_reach, cell_reach = reach[0], np.reshape(reach[1:], (len(pivots), -1))
+    radius, mark_radius = _radii(block, middle), _radii(marks, middle)
     keep = [block.rows[np.isin(block.ids, marks.ids)]]
+
+    outer = without_spare_copies(block[far_enough(radius + ball_reach)], k)
     for rows, d2 in estimates(outer.vecs, pivots.vecs):
         keep.append(outer.rows[rows][far_enough(_cell_ceilings(d2, pivots, cell_reach))])
+
     undecided = far_enough(radius + mark_radius.max()) & ~np.isin(block.rows, np.concatenate(keep))
     far_marks = marks[far_enough(mark_radius + radius[undecided].max(initial=0))]
-    return np.unique(np.concatenate(keep + far_partners(far_marks, block[undecided], k, floor)))
+    keep += far_partners(far_marks, block[undecided], k, floor)
+    return np.unique(np.concatenate(keep))
 
 
 def _cell_ceilings(d2: np.ndarray, pivots: Block, reach: np.ndarray) -> np.ndarray:
@@ -68,12 +89,26 @@ def _cell_ceilings(d2: np.ndarray, pivots: Block, reach: np.ndarray) -> np.ndarr
     For p near pivot a and q in the cell of pivot b,
     |p - q|^2 <= |p - b|^2 + |q - a|^2 - |a - b|^2 + 2 |p - a| |q - b|.
     """
-    a, b = d2.argmin(axis=1), np.flatnonzero(reach.diagonal() >= 0)
+    a = d2.argmin(axis=1)
+    b = np.flatnonzero(reach.diagonal() >= 0)
     cross = 2 * np.outer(np.sqrt(d2.min(axis=1)), reach[b, b])
-    between = np.minimum(squared(pivots.vecs[:, None], pivots.vecs[b]), 1e300)
+    between = np.minimum(squared(pivots.vecs[:, None], pivots.vecs[b]), HUGE_DISTANCE**2)
     ceilings = (d2[:, b] + np.square(reach[b].T[a]) + cross) * MARGIN - between[a]
     return np.sqrt(ceilings.max(axis=1, initial=0))
 
 
-def _radii(block: Block, pivots: Block) -> np.ndarray:
-    return np.sqrt(squared(block.vecs, pivots.vecs.mean(axis=0)))
+def _middle(block: Block, spread: Block) -> np.ndarray:
+    """The center of a small ball around the block: a mean, or from a sphere fitted to its rim."""
+    guesses = [block.vecs.mean(axis=0), spread.vecs.mean(axis=0)]
+    for _ in range(3):
+        rim = spread.vecs[largest(_radii(spread, guesses[-1]), 1 + len(spread) // 2)] - guesses[-1]
+        lengths = np.square(rim).sum(axis=1)
+        if not lengths.max() < HUGE_DISTANCE**2:
+            break
+        shift = np.linalg.lstsq(2 * (rim - rim.mean(axis=0)), lengths - lengths.mean())[0]
+        guesses.append(guesses[-1] + shift)
+    return np.nan_to_num(min(guesses, key=lambda guess: _radii(block, guess).max()))
+
+
+def _radii(block: Block, middle: np.ndarray | list[float]) -> np.ndarray:
+    return np.sqrt(squared(block.vecs, np.asarray(middle)))

@@ -19,10 +19,13 @@ def walk(
     if the block has one. With a ``guess``, its points are the picks, whichever point is next.
     """
     vecs = np.asfortranarray(block.vecs)
-    has_gaps = block.structs.type.get_field_index("start_d2") >= 0
-    gaps = np.array(block.field("start_d2")) if has_gaps else np.full(len(block), np.inf)
+    gaps = np.full(len(block), np.inf)
+    if block.has_field("start_d2"):
+        gaps[:] = block.field("start_d2")
     for step in range(k + 1):
-        best = np.argmax(block.ids == first_id if step == 0 and first_id is not None else gaps)
+        best = gaps.argmax()
+        if step == 0 and first_id is not None:
+            best = np.argmax(block.ids == first_id)
         if gaps[best] == _PICKED:
             return
         yield best, gaps
@@ -38,18 +41,28 @@ def spread_out(block: Block, k: int) -> np.ndarray:
 
 def traverse(block: Block, k: int, first_id: int | None) -> tuple[np.ndarray, np.ndarray]:
     """The first ``k`` picks, and each one's distance to the earlier ones followed by the radius."""
-    places, gaps = zip(*[(best, gaps[best]) for best, gaps in walk(block, k, first_id)])
-    return block.rows[list(places[:k])], np.sqrt([*gaps, 0.0][: k + 1])
+    places, d2 = [], []
+    for best, gaps in walk(block, k, first_id):
+        places.append(best)
+        d2.append(gaps[best])
+    if len(block) <= k:
+        d2.append(0.0)
+    return block.rows[places[:k]], np.sqrt(d2)
 
 
 def traversal_rivals(
     block: Block, k: int, first_id: int | None, guess: Block | None, budget: int
 ) -> np.ndarray:
-    """About ``budget`` points: those of ``guess``, and those with the largest gap at each pick."""
+    """About ``budget`` points: those of ``guess``, and those with the largest gap at each pick.
+
+    If the first j picks of the guess are right, the true next pick is among the rivals of its
+    block. So every check proves at least one more pick; the runners-up usually prove many.
+    """
     keep = np.zeros(len(block), bool)
     if guess:
         keep = np.isin(block.ids, guess.ids)
         guess = guess.as_given()
     for best, gaps in walk(block, k, first_id, guess):
-        keep[best] = keep[largest(gaps, 1 + budget // (k + 1))] = True
+        keep[best] = True
+        keep[largest(gaps, 1 + budget // (k + 1))] = True
     return block.rows[keep]

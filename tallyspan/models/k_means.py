@@ -12,7 +12,7 @@ from tallyspan.operators.nearest import nearest_center, small_block
 from tallyspan.operators.packing import packed
 from tallyspan.operators.points import dimension
 from tallyspan.settings import require_at_least
-from tallyspan.workspace import checkpoint, persisted
+from tallyspan.workspace import persisted, store
 
 
 def fit(points: DataFrame, centers: DataFrame, iterations: int) -> DataFrame:
@@ -71,5 +71,5 @@ def _fit_many(points: DataFrame, centers: DataFrame, iterations: int) -> DataFra
         for _ in range(iterations):
             means = _clusters(points, centers).agg(mean)
             moved = centers.join(means, "id", "left").selectExpr("id", "ifnull(mean, vec) as vec")
-            centers = checkpoint(moved)
+            centers = store(moved, "k-means-step")
     return centers

@@ -1,8 +1,8 @@
 """Greedy matching (Hassin, Rubinstein and Tamir, 1997): keep taking the farthest pair left.
 
 The result is exact, but few pairs are ever compared. A split group is first sieved: the triangle
-inequality discards the points that cannot be far enough from any other. Only what no sieve can
-discard, as on a high-dimensional sphere, is compared block against block.
+inequality discards the points that cannot be far enough from any other. Sieving goes on while
+it halves the points. Only what is left then, as on a sphere, is compared block against block.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,8 @@ from tallyspan.operators.blocks import CHOICE, ROWS, Blocks, choose, group_colum
 from tallyspan.operators.packing import cached, pack, packed
 from tallyspan.workspace import checkpoint
 
+_FRAME = "marks array<int>, pivots array<int>, middle array<double>, floor double"
+
 
 def diverse_subset(
     points: DataFrame, k: int | str, by: Sequence[str] = (), at_most: int | None = None
@@ -58,27 +60,20 @@ def farthest_pair_of_blocks(blocks: Blocks) -> DataFrame:
 def match_blocks(blocks: Blocks, k: int | str) -> DataFrame:
     """One row per group: the matched ``points`` in order, and their partners' ``distances``."""
     count = blocks.count_column(k)
-    matched = block_udf(matching.match, CHOICE)("points", count)
-    if not blocks.is_split:
-        return choose(blocks.table, matched)
+    return choose(_finalists(blocks, count), block_udf(matching.match, CHOICE)("points", count))
 
-    contenders = block_udf(matching.contenders, ROWS)
-    whole = blocks.table.where("n_blocks = 1")
-    whole = whole.select("group", take("points", contenders(count, "points")))
-    sieved = _sieve(blocks.where("n_blocks > 1"), count).union(whole)
-    fewer = pack(checkpoint(unpack(sieved, blocks.by)), blocks.by)
-    if 2 * fewer.widest <= blocks.widest:
-        with cached(fewer):
-            return match_blocks(fewer, k)
 
-    tiles = fewer.tiles()
-    from_either = "transform(rows, i -> ifnull(get(points, i), get(others, i - size(points))))"
-    thinned = (
-        tiles.table.withColumn("rows", contenders(count, "points", "others"))
-        .withColumn("points", F.expr(from_either))
-        .drop("rows", "others")
-    )
-    return choose(replace(tiles, table=thinned).reduce(contenders(count, "points")), matched)
+def _finalists(blocks: Blocks, k: Column) -> DataFrame:
+    """One block per group that has the same matching as the whole group."""
+    if not blocks.is_split:
+        return blocks.table
+    whole = blocks.table.where("n_blocks = 1").select("group", take("points", _contenders(k)))
+    sieved = _sieve(blocks.where("n_blocks > 1"), k).union(whole)
+    fewer = pack(checkpoint(unpack(sieved, blocks.by)), blocks.by)
+    if 2 * fewer.widest > blocks.widest:
+        return _compare_tiles(fewer.tiles(), k)
+    with cached(fewer):
+        return _finalists(fewer, k)
 
 
 def _sieve(blocks: Blocks, k: Column) -> DataFrame:
@@ -89,24 +84,40 @@ def _sieve(blocks: Blocks, k: Column) -> DataFrame:
     end of a pair above the floor.
     """
     outlines = blocks.reduce(block_udf(sieve.outline, ROWS)("points", k, blocks.budget()))
-    frame = block_udf(sieve.frame, "marks array<int>, pivots array<int>, floor double")("points", k)
-    frames = outlines.withColumn("frame", frame).select(
+    frames = outlines.withColumn("frame", block_udf(sieve.frame, _FRAME)("points", k)).select(
         "group",
         take("points", "frame.marks").alias("marks"),
         take("points", "frame.pivots").alias("pivots"),
+        "frame.middle",
         "frame.floor",
     )
-
     blocks = blocks.attach(checkpoint(frames))
-    extents = block_udf(sieve.extents, "array<double>")("points", "marks", "pivots")
+    framed = ["points", "marks", "pivots", "middle"]
+
+    extents = block_udf(sieve.extents, "array<double>")(*framed)
     reach = (
-        blocks.table.select("group", F.posexplode_outer(extents).alias("cell", "reach"))
-        .groupBy("group", "cell")
+        blocks.table.select("group", F.posexplode(extents).alias("place", "reach"))
+        .groupBy("group", "place")
         .agg(F.max("reach").alias("reach"))
         .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("cell", "reach")))["reach"].alias("reach"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "reach")))["reach"].alias("reach"))
     )
-
     blocks = blocks.attach(checkpoint(reach))
-    survivors = block_udf(sieve.survivors, ROWS)("points", "marks", "pivots", "reach", "floor", k)
+
+    survivors = block_udf(sieve.survivors, ROWS)(*framed, "reach", "floor", k)
     return blocks.table.select("group", take("points", survivors).alias("points"))
+
+
+def _compare_tiles(tiles: Blocks, k: Column) -> DataFrame:
+    """One block per group, merged from the contenders of all its tiles."""
+    from_either = "transform(rows, i -> ifnull(get(points, i), get(others, i - size(points))))"
+    thinned = (
+        tiles.table.withColumn("rows", _contenders(k, "others"))
+        .withColumn("points", F.expr(from_either))
+        .drop("rows", "others")
+    )
+    return replace(tiles, table=thinned).reduce(_contenders(k))
+
+
+def _contenders(k: Column, *others: str) -> Column:
+    return block_udf(matching.contenders, ROWS)(k, "points", *others)

@@ -24,7 +24,11 @@ _MIN_FILL = 1 / 8
 
 
 class _Sizes(NamedTuple):
-    """How many blocks the groups need: the largest number, and a table of those above 1."""
+    """How many blocks the groups need.
+
+    ``widest`` is the largest number, and ``oversized`` lists the groups that need several.
+    ``fill_in_place`` is the mean size, in blocks, of what one task holds of one group.
+    """
 
     widest: int
     oversized: DataFrame | None = None
@@ -116,6 +120,7 @@ def _shuffled(table: DataFrame, by: Sequence[str], sizes: _Sizes) -> Blocks:
 
 @contextmanager
 def _in_place(table: DataFrame, by: Sequence[str]) -> Iterator[Blocks]:
+    """Cached blocks without a shuffle. Points that fit into a single block are merged into one."""
     spark = table.sparkSession
     with persisted(_cut_partitions(table, by)) as blocks:
         need = _blocks_needed(limits(spark), n_points="size(points)", vec="points[0].vec")

@@ -28,6 +28,7 @@ def top_rows(
         return table.withColumn(place, number).where(F.col(place) <= k)
 
     if not by:
+        # The window sees only the k rows that a distributed top-k has kept.
         number = F.row_number().over(Window.orderBy(*order))
         return rows.orderBy(*order).limit(k).withColumn(place, number)
     # Up to this k, Spark itself cuts every group down to k rows per task before the shuffle.

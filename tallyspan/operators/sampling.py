@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.functions.randomness import DEFAULT_SEED, draw_key
+from tallyspan.operators.joins import join_lookup
 from tallyspan.operators.ranking import top_rows
+from tallyspan.workspace import checkpoint
 
 
 def sample_exact(
@@ -22,4 +24,4 @@ def sample_exact(
 
 def without(rows: DataFrame, taken: DataFrame) -> DataFrame:
     """Remove ``taken`` by ``id``. Other rows stay, even with equal values."""
-    return rows.join(taken.select("id"), "id", "left_anti")
+    return join_lookup(rows, checkpoint(taken.select("id")), ["id"], "id", "left_anti")

@@ -55,6 +55,7 @@ def approx_frequent_words(documents: DataFrame, share: float) -> DataFrame:
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
     )
+    # No more words than this can reach the threshold, so the limit loses none.
     leaders = merged.orderBy(F.desc("n")).limit(math.ceil(1.25 / share) + 1)
     total = F.max(F.when(F.isnull("word"), F.col("n"))).over(Window.partitionBy())
     frequent = F.isnotnull("word") & (F.col("n") >= 0.9 * share * F.col("total"))

@@ -58,7 +58,7 @@ def farthest_first(
 
     ``k`` is a number or the name of one of the ``by`` columns. The result adds ``pick``, from 1;
     ``gap``, the distance to the earlier picks; and ``radius``, the largest distance from any point
-    of the group to this and the earlier picks.
+    of the group to this and the earlier picks. ``at_most`` is a known bound on a group's size.
     """
     with packed(points, by, at_most) as blocks:
         return list_picks(traverse_blocks(blocks, k, seed), by)
@@ -85,6 +85,7 @@ def extend_centers(points: DataFrame, centers: DataFrame, k: int) -> DataFrame:
     if centers.isEmpty():
         picks = farthest_first(points, k, seed=None)
         return picks.withColumn("gap", F.when(F.col("pick") > 1, F.col("gap")))
+    # The kernels start every point's gap at its start_d2.
     covered = nearest_center(points, centers).select(*points.columns, F.col("d2").alias("start_d2"))
     return farthest_first(covered, k, seed=None).drop("start_d2")
 

@@ -114,8 +114,8 @@ def test_the_contenders_of_all_tiles_have_the_same_matching(points, k):
 def sieved(points, k, budget):
     parts = thirds(points)
     pool = merged(kept(part, sieve.outline(block_of(part), k, budget)) for part in parts)
-    marks, cells, floor = sieve.frame(block_of(pool), k)
-    frame = block_of(kept(pool, marks)), block_of(kept(pool, cells))
+    marks, pivots, middle, floor = sieve.frame(block_of(pool), k)
+    frame = block_of(kept(pool, marks)), block_of(kept(pool, pivots)), middle
     reach = np.max([sieve.extents(block_of(part), *frame) for part in parts], axis=0)
     return merged(kept(p, sieve.survivors(block_of(p), *frame, reach, floor, k)) for p in parts)
 
@@ -127,11 +127,16 @@ def test_the_survivors_of_a_sieve_have_the_same_matching(points, k, budget):
     assert list(brute.matching(fewer, k).items()) == list(brute.matching(points, k).items())
 
 
-@pytest.mark.parametrize("shape", ["bell", "square", "3 clumps", "16 clumps", "outlier", "copies"])
+@pytest.mark.parametrize(
+    "shape", ["bell", "square", "shell", "3 clumps", "16 clumps", "outlier", "copies"]
+)
 def test_a_sieve_discards_most_points(shape):
     chance = np.random.default_rng(0)
     corners = np.array([[0, 0], [100, 0], [50, 87]])[chance.integers(0, 3, 30_000)]
+    normal = chance.normal(size=(30_000, 3))
+    directions = normal / np.linalg.norm(normal, axis=1, keepdims=True)
     vecs = {
+        "shell": directions * chance.uniform(1, 1.1, (30_000, 1)),
         "bell": chance.normal(size=(30_000, 16)),
         "square": chance.random((30_000, 2)),
         "3 clumps": corners + chance.normal(size=(30_000, 2)),
