@@ -25,7 +25,12 @@ _ARGUMENTS = {
     "--dim": {"type": positive, "help": "coordinates per point (default: the most common number)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of all random choices"},
     "--strict": {"action": "store_true", "help": "fail on a malformed line instead of skipping it"},
-    "--format": {"dest": "file_format", "choices": FORMATS, "default": "text"},
+    "--format": {
+        "dest": "file_format",
+        "choices": FORMATS,
+        "default": "text",
+        "help": "Parquet needs the column 'text' or 'line', and 'line_id' for points",
+    },
     "--output": {"help": "write the tables to this new folder as Parquet instead of printing them"},
 }
 _JOBS = {

@@ -18,7 +18,7 @@ def is_finite_vector(vec: Column | str, dim: Column | int | None = None) -> Colu
     finite = (F.array_max(vec) < math.inf) & ~F.array_contains(vec, -math.inf)
     if dim is not None:
         finite = (F.size(vec) == dim) & finite
-    return F.coalesce(finite, F.lit(False))
+    return F.isnotnull(vec) & F.coalesce(finite, F.lit(False))
 
 
 def squared_distance(a: Column | str, b: Column | str, dim: int | None = None) -> Column:
@@ -55,6 +55,11 @@ def mean_vector(column: str, dim: int) -> Column:
     return _per_axis("avg", column, dim)
 
 
+def median_vector(column: str, dim: int) -> Column:
+    """Aggregate: the coordinate-wise median of a small sample's vector column."""
+    return _per_axis("median", column, dim)
+
+
 def sum_vector(column: str, dim: int) -> Column:
     """Aggregate: the coordinate-wise sum of a vector column."""
     return _per_axis("sum", column, dim)

@@ -35,6 +35,19 @@ class Block:
         """In the order of the Arrow array again."""
         return self[np.argsort(self.rows)]
 
+    def first_copies(self, k: int) -> "Block":
+        """Without all but the first ``k`` copies of each vector: the rest lose every tie."""
+        if len(self) <= k:
+            return self
+        keys = self.vector_keys()
+        order = np.argsort(keys, kind="stable")
+        spare = order[k:][keys[order[k:]] == keys[order[:-k]]]
+        return self[np.delete(np.arange(len(self)), spare)] if len(spare) else self
+
+    def vector_keys(self) -> np.ndarray:
+        """Each vector's bytes as one sortable value."""
+        return np.ascontiguousarray(self.vecs).view(f"V{self.vecs[0].nbytes}").ravel()
+
     def has_field(self, name: str) -> bool:
         return self.structs.type.get_field_index(name) >= 0
 

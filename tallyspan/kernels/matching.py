@@ -48,7 +48,7 @@ def match(block: Block, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` points that greedy matching takes, and the partner distance of the paired ones."""
     if len(block) <= k:
         return block.rows, np.empty(0)
-    block = without_spare_copies(block, k)
+    block = block.first_copies(k)
     pairs = greedy_pairs(block, block, k // 2)
     places = [place for i, j, _ in pairs for place in sorted((i, j))]
     if k % 2:
@@ -63,8 +63,8 @@ def contenders(k: int, block: Block, other: Block | None = None) -> np.ndarray:
     of ``k - 1`` disjoint pairs, and each end is among the other's ``k`` farthest partners. The
     ``k + 1`` lowest ids stay too, for an odd ``k``. Rows of ``other`` follow those of ``block``.
     """
-    a = without_spare_copies(block, k)
-    b, offset = (without_spare_copies(other, k), len(block.structs)) if other else (a, 0)
+    a = block.first_copies(k)
+    b, offset = (other.first_copies(k), len(block.structs)) if other else (a, 0)
     pairs = greedy_pairs(a, b, k - 1)
     ends_a, ends_b = a[[i for i, _, _ in pairs]], b[[j for _, j, _ in pairs]]
     keep_a = [block.rows[: k + 1], ends_a.rows, *far_partners(ends_b, a, k, floor_of(pairs, k))]
@@ -89,16 +89,6 @@ def far_partners(points: Block, among: Block, count: int, floor: float) -> list[
     return found
 
 
-def without_spare_copies(block: Block, k: int) -> Block:
-    """Equal vectors are taken in id order, so only the first ``k`` copies of each can matter."""
-    if len(block) <= max(k, 64):
-        return block
-    whole_vectors = np.ascontiguousarray(block.vecs).view(f"V{block.vecs[0].nbytes}").ravel()
-    order = np.argsort(whole_vectors, kind="stable")
-    spare = order[k:][whole_vectors[order[k:]] == whole_vectors[order[:-k]]]
-    return block[np.delete(np.arange(len(block)), spare)]
-
-
 def _ceilings(a: Block, b: Block) -> np.ndarray:
     """Bounds on the squared length of the pairs that each point of ``a`` has to find."""
     middle = b.vecs.mean(axis=0)

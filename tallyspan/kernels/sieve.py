@@ -16,7 +16,7 @@ from tallyspan.kernels.distances import (
     partners,
     squared,
 )
-from tallyspan.kernels.matching import far_partners, floor_of, greedy_pairs, without_spare_copies
+from tallyspan.kernels.matching import far_partners, floor_of, greedy_pairs
 from tallyspan.kernels.traversal import spread_out
 
 _PIVOTS = 32
@@ -35,7 +35,7 @@ def frame(outlines: Block, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """From the outlines of all blocks: the landmarks, the pivots, the middle and the floor."""
     spread = outlines[spread_out(outlines, 8 * _PIVOTS)]
     middle = _middle(outlines, spread)
-    distinct = without_spare_copies(outlines, 2 * k)
+    distinct = outlines.first_copies(2 * k)
     floor = floor_of(greedy_pairs(distinct, distinct, k - 1), k)
     outlying = distinct[2 * _radii(distinct, middle) >= np.sqrt(floor)]
     marks = np.union1d(outlying.rows, outlines.rows[: k + 1])
@@ -73,7 +73,7 @@ def survivors(
     radius, mark_radius = _radii(block, middle), _radii(marks, middle)
     keep = [block.rows[np.isin(block.ids, marks.ids)]]
 
-    outer = without_spare_copies(block[far_enough(radius + ball_reach)], k)
+    outer = block[far_enough(radius + ball_reach)].first_copies(k)
     for rows, d2 in estimates(outer.vecs, pivots.vecs):
         keep.append(outer.rows[rows][far_enough(_cell_ceilings(d2, pivots, cell_reach))])
 
@@ -98,8 +98,14 @@ def _cell_ceilings(d2: np.ndarray, pivots: Block, reach: np.ndarray) -> np.ndarr
 
 
 def _middle(block: Block, spread: Block) -> np.ndarray:
-    """The center of a small ball around the block: a mean, or from a sphere fitted to its rim."""
-    guesses = [block.vecs.mean(axis=0), spread.vecs.mean(axis=0)]
+    """The center of a small ball around most of the block: a mean, or a fit to the rim."""
+
+    def usual_radius(center: np.ndarray) -> float:
+        return np.quantile(_radii(block, center), 0.9, method="higher")
+
+    median = np.quantile(spread.vecs, 0.5, axis=0, method="lower")
+    mean = block.vecs[_radii(block, median) <= 2 * usual_radius(median)].mean(axis=0)
+    guesses = [np.nan_to_num(mean), median]
     for _ in range(3):
         rim = spread.vecs[largest(_radii(spread, guesses[-1]), 1 + len(spread) // 2)] - guesses[-1]
         lengths = np.square(rim).sum(axis=1)
@@ -107,7 +113,7 @@ def _middle(block: Block, spread: Block) -> np.ndarray:
             break
         shift = np.linalg.lstsq(2 * (rim - rim.mean(axis=0)), lengths - lengths.mean())[0]
         guesses.append(guesses[-1] + shift)
-    return np.nan_to_num(min(guesses, key=lambda guess: _radii(block, guess).max()))
+    return min(guesses, key=usual_radius)
 
 
 def _radii(block: Block, middle: np.ndarray | list[float]) -> np.ndarray:

@@ -26,27 +26,17 @@ def nearest_center(points: DataFrame, centers: DataFrame) -> DataFrame:
 
     Without centers there are no rows.
     """
-
-    def nearest(block: Block, targets: Block):
-        places, d2 = partners(block.vecs, targets.vecs)
-        return targets.ids[places], d2
-
     merged = F.expr("min_by(center_id, (d2, center_id))")
     scores = {"center_id": ("bigint", merged), "d2": ("double", F.min("d2"))}
-    assigned = score_against(points, centers.select("id", "vec"), nearest, scores)
+    assigned = score_against(points, centers.select("id", "vec"), _nearest, scores)
     return assigned.withColumn("dist", F.sqrt("d2"))
 
 
 def farthest_target(points: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the farthest target's id as ``far_id`` (ties: lowest), with ``d2``."""
-
-    def farthest(block: Block, targets: Block):
-        places, d2 = partners(block.vecs, targets.vecs, farthest=True)
-        return targets.ids[places], d2
-
     merged = F.expr("min_by(far_id, (-d2, far_id))")
     scores = {"far_id": ("bigint", merged), "d2": ("double", F.max("d2"))}
-    return score_against(points, targets.select("id", "vec"), farthest, scores)
+    return score_against(points, targets.select("id", "vec"), _farthest, scores)
 
 
 def farthest_points(points: DataFrame, centers: DataFrame, k: int = 1) -> DataFrame:
@@ -113,6 +103,19 @@ def small_block(targets: DataFrame) -> Block | None:
     return Block.of(targets.toArrow().to_struct_array().combine_chunks()).by_id()
 
 
+def _nearest(block: Block, targets: Block) -> tuple[np.ndarray, np.ndarray]:
+    targets = targets.first_copies(1)
+    places, d2 = partners(block.vecs, targets.vecs)
+    return targets.ids[places], d2
+
+
+def _farthest(block: Block, targets: Block) -> tuple[np.ndarray, np.ndarray]:
+    targets = targets.first_copies(1)
+    _, first, copy_of = np.unique(block.vector_keys(), return_index=True, return_inverse=True)
+    places, d2 = partners(block.vecs[first], targets.vecs, farthest=True)
+    return targets.ids[places][copy_of], d2[copy_of]
+
+
 def _meet_parts(numbered: DataFrame, n_blocks: int, parts: Blocks) -> DataFrame:
     """Each row of ``numbered`` once per part, with that part's points as ``targets``."""
     left = numbered.selectExpr("*", f"explode(sequence(0, {parts.widest - 1})) as part")

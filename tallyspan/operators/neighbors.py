@@ -6,32 +6,36 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspan.functions.vectors import distance, mean_vector
+from tallyspan.functions.vectors import distance, median_vector
 from tallyspan.kernels.distances import MARGIN, TINY_DISTANCE
 from tallyspan.operators.nearest import farthest_target
 from tallyspan.operators.points import dimension
+from tallyspan.operators.sampling import sample_exact
 from tallyspan.settings import limits
 from tallyspan.workspace import checkpoint, persisted
 
 # Rings are this many to a doubling of the radius; all doubles together span under 66,000 rings.
 _RINGS_PER_DOUBLING = 64
 _SHELL_GROWTH = 8
+# Any middle gives exact results. A median of distinct vectors resists outliers and copies.
+_MIDDLE_SAMPLE = 1024
 
 
 def farthest_neighbors(points: DataFrame) -> DataFrame:
     """``id``, ``far_id`` and ``dist`` of each point. Ties: lowest id. Nulls for a lone point.
 
-    Farthest neighbors lie far from the centroid. So the points meet the outermost shell first, and
+    Farthest neighbors lie far from the middle. So the points meet the outermost shell first, and
     a point is settled once the triangle inequality shows that nothing further in can be farther.
     The others go on to the next, larger shell.
     """
     points, dim = points.select("id", "vec"), dimension(points)
-    n, centroid = points.agg(F.count("*"), mean_vector("vec", dim)).collect()[0]
-    if n < 2:
+    sample = sample_exact(points, _MIDDLE_SAMPLE).groupBy("vec").count()
+    n, middle = sample.agg(F.sum("count"), median_vector("vec", dim)).collect()[0]
+    if (n or 0) < 2:
         return points.selectExpr("id", "bigint(null) as far_id", "double(null) as dist")
 
     ring = f"floor({_RINGS_PER_DOUBLING} * log2(least(greatest(radius, 1e-150), 1e155))) as ring"
-    placed = points.withColumn("radius", distance("vec", F.lit(centroid), dim))
+    placed = points.withColumn("radius", distance("vec", F.lit(middle), dim))
     with persisted(placed.selectExpr("*", ring)) as ringed:
         settled = reduce(DataFrame.union, _settle(ringed))
 

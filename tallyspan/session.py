@@ -1,22 +1,21 @@
 """A session for the command line. Operators work with any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_HEADLESS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # A block or two per Arrow batch lets the JVM and the kernels work at the same time.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` win over ``spark-submit``'s, which win over the defaults."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
-    for key, value in _DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """A session without a web page or progress bars. ``settings`` win over ``spark-submit``'s."""
+    builder = SparkSession.builder.appName(name).config(map=_HEADLESS | (settings or {}))
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.getConf().contains(_ARROW_BATCH_BYTES):
+        # A block or two per batch lets the JVM and the kernels work at the same time.
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    return spark

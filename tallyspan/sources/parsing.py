@@ -4,6 +4,8 @@ A parser keeps every input row and adds a ``status``: ``ok``, or the reason why
 malformed. The parsed columns are null unless it is ``ok``. Parsers work on streams too.
 """
 
+import reprlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +54,12 @@ def parse_points(lines: DataFrame, dim: int | None) -> DataFrame:
     """
     if dim is not None:
         require_at_least(1, dim=dim)
-    numbers = F.split(F.rtrim("line", F.lit(",")), ",").try_cast("array<double>")
+    numbers = F.split(F.expr("trim(trailing ',' from line)"), ",").try_cast("array<double>")
     parsed = _computed_once(lines, "numbers", F.when(F.col("line").rlike(_DECIMAL_LIST), numbers))
     valid = is_finite_vector("numbers", dim)
     status = (
         F.when(valid, "ok")
-        .when(F.isnull("line") | (F.rtrim("line", F.lit(", ")) == ""), "blank")
+        .when(F.isnull("line") | (F.btrim("line", F.lit(", ")) == ""), "blank")
         .when(is_finite_vector("numbers"), "bad_dimension")
         .otherwise("bad_number")
     )
@@ -74,8 +76,9 @@ def usual_dimension(lines: DataFrame) -> int:
 
 def accepted(parsed: DataFrame, strict: bool = False) -> DataFrame:
     """The valid rows, without the raw line. ``strict`` first raises on any malformed line."""
-    if strict and (bad := parsed.where("status != 'ok'").select("status", "line").first()):
-        raise MalformedInput(f"malformed line ({bad.status}): {bad.line!r}")
+    if strict and (bad := rejected(parsed).first()):
+        line = f"line {bad.line_id}" if "line_id" in bad else "a line"
+        raise MalformedInput(f"{line} is malformed ({bad.status}): {reprlib.repr(bad.line)}")
     return parsed.where("status = 'ok'").drop("line", "status")
 
 

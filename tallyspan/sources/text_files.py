@@ -18,7 +18,9 @@ def read_lines(spark: SparkSession, path: str, column: str, file_format: str = "
         raise ValueError(f"file_format must be one of {FORMATS}, got {file_format!r}")
     if not path:
         raise ValueError("a path is required")
-    return spark.read.schema(f"`{column}` string").format(file_format).load(path)
+    if file_format == "parquet":
+        return spark.read.parquet(path).select(column)
+    return spark.read.text(path).toDF(column)
 
 
 def read_numbered_lines(spark: SparkSession, path: str, file_format: str = "text") -> DataFrame:
@@ -27,7 +29,7 @@ def read_numbered_lines(spark: SparkSession, path: str, file_format: str = "text
     The numbers do not depend on how Spark splits the files, and the lines are not shuffled.
     """
     if file_format == "parquet":
-        return spark.read.schema("line_id bigint, line string").parquet(path)
+        return spark.read.parquet(path).select("line_id", "line")
     located = read_lines(spark, path, "line", file_format).select(
         "line",
         F.col("_metadata.file_path").alias("file"),

@@ -62,7 +62,7 @@ def test_diversity_with_an_output_folder(run, spark, tmp_path):
         ("diversity FILE 3 0", POINTS, "at least 1"),
         ("diameter FILE 8", POINTS, "below the number of points"),
         ("class-count 2 FILE --strict", RECORDS + "7\n", "no_class"),
-        ("diameter FILE 2 --strict", POINTS + "1,2,3\n", "bad_dimension"),
+        ("diameter FILE 2 --strict", POINTS + "1,2,3\n", "line 8 is malformed (bad_dimension)"),
         ("diversity FILE 2 2 --strict", POINTS + "1,x\n", "bad_number"),
     ],
 )
@@ -70,3 +70,10 @@ def test_bad_arguments_and_bad_input_are_refused(run, capsys, command, content,
     with pytest.raises(SystemExit) as stop:
         run(command, content)
     assert stop.value.code != 0 and message in capsys.readouterr().err
+
+
+def test_a_table_without_the_expected_column_is_refused(run, spark, tmp_path, capsys):
+    spark.range(3).write.parquet(str(tmp_path / "table"))
+    with pytest.raises(SystemExit):
+        run(f"word-count 2 {tmp_path / 'table'} --format parquet")
+    assert "`text` cannot be resolved" in capsys.readouterr().err

@@ -128,7 +128,8 @@ def test_the_survivors_of_a_sieve_have_the_same_matching(points, k, budget):
 
 
 @pytest.mark.parametrize(
-    "shape", ["bell", "square", "shell", "3 clumps", "16 clumps", "outlier", "copies"]
+    "shape",
+    ["bell", "square", "shell", "3 clumps", "16 clumps", "outlier", "outlier in 16-d", "copies"],
 )
 def test_a_sieve_discards_most_points(shape):
     chance = np.random.default_rng(0)
@@ -142,6 +143,7 @@ def test_a_sieve_discards_most_points(shape):
         "3 clumps": corners + chance.normal(size=(30_000, 2)),
         "16 clumps": chance.normal(50 * np.eye(16)[chance.integers(0, 16, 30_000)]),
         "outlier": np.vstack([chance.normal(size=(30_000, 3)), [1e6] * 3]),
+        "outlier in 16-d": np.vstack([chance.normal(size=(30_000, 16)), [1e3] * 16]),
         "copies": corners * 1.0,
     }[shape]
     assert len(sieved(dict(enumerate(vecs.tolist())), 8, 2500)) < 3000

@@ -194,6 +194,38 @@ def test_the_size_check_counts_bytes_and_not_rows(spark):
             assert not fits_broadcast(spark.range(1).selectExpr(f"{wide} as value"))
 
 
+def test_iterations_survive_the_loss_of_all_caches_and_shuffles(spark, small_blocks, monkeypatch):
+    points = made_up_points("sphere")
+    table = points_frame(spark, points).repartition(3).distinct()
+    context, checkpoint = spark.sparkContext._jsc, type(table).checkpoint
+    services = context.sc().env()
+
+    def checkpoint_and_lose_the_executor(rows):
+        saved = checkpoint(rows)
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        for cache in context.getPersistentRDDs():
+            services.blockManager().removeRdd(cache)
+        return saved
+
+    monkeypatch.setattr(type(table), "checkpoint", checkpoint_and_lose_the_executor)
+    assert picked(traversal.k_center(table, 5)) == brute.centers(points, 5)
+    assert only(matching.farthest_pair(table)) == brute.farthest_pair(points)
+
+
+def test_results_do_not_depend_on_the_optimizer_or_on_arrow_batches(spark, small_blocks):
+    points = made_up_points("heavy tails")
+    unusual = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.ansi.enabled": False,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+        "spark.sql.execution.arrow.useLargeVarTypes": True,
+    }
+    with configured(spark, unusual):
+        table = grouped_frame(spark, points, lambda id_: "only")
+        chosen = diversity.maximize_diversity(table, 5, n_buckets=2, by=["key"])
+        assert picked(chosen) == brute.diverse_through_coreset(points, 5, 2)
+
+
 def test_operators_release_their_caches_but_not_the_callers(spark, small_blocks):
     spark.catalog.clearCache()
     points = points_frame(spark, made_up_points("heavy tails")).persist()
