@@ -41,8 +41,8 @@ def farthest_target(points: DataFrame, targets: DataFrame) -> DataFrame:
 
 def farthest_points(points: DataFrame, centers: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` points farthest from their nearest center. The first gives the covering radius."""
-    assigned = nearest_center(points, centers).drop("vec")
-    return top_rows(assigned, k, [F.desc("d2"), "id"]).drop("d2")
+    assigned = nearest_center(points, centers).drop("vec", "d2")
+    return top_rows(assigned, k, [F.desc("dist"), "id"])
 
 
 def cross_distances(points: DataFrame, probes: DataFrame) -> DataFrame:

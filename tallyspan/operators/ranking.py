@@ -1,6 +1,5 @@
 """Top-k and row numbers that never send a whole table or a whole group to one task."""
 
-import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,13 +64,13 @@ def nth_largest(rows: DataFrame, column: str, n: int) -> float | None:
 
     While ``n`` is too large for a top-k, a histogram narrows the search to the bin that holds it.
     """
-    values = rows.select(F.least(column, F.lit(sys.float_info.max)).alias("value"))
+    values = rows.select(F.col(column).alias("value"))
     extent = [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")]
     current = values.agg(*extent).first()
     if n > current.n:
         return None
     while n > limits(rows.sparkSession).block_rows and current.low < current.high:
-        share = (F.col("value") - current.low) / (current.high - current.low)
+        share = F.nanvl((F.col("value") - current.low) / (current.high - current.low), F.lit(1))
         bins = values.groupBy(F.floor(_HISTOGRAM_BINS * share)).agg(*extent).collect()
         for current in sorted(bins, reverse=True):
             if n <= current.n:

@@ -8,28 +8,29 @@ from tallyspan.functions.vectors import distance, mean_vector
 from tallyspan.kernels.silhouette import own_and_other
 from tallyspan.operators.joins import join_lookup
 from tallyspan.operators.nearest import nearest_center, score_against
-from tallyspan.operators.partitioning import use_all_cores
 from tallyspan.operators.points import dimension
 from tallyspan.operators.sampling import sample_exact
 from tallyspan.workspace import checkpoint, persisted
 
 
 def approx_silhouette(
-    points: DataFrame, centers: DataFrame, sample_size: int = 2048, seed: int = DEFAULT_SEED
+    points: DataFrame, centers: DataFrame, sample_size: int = 1000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """``n_points`` and the mean ``silhouette`` of the non-empty cluster of each ``center_id``.
 
     Every point is scored. Its mean distance to a cluster comes from a sample of that cluster,
-    corrected by exact averages over the whole cluster; for clusters within ``sample_size`` it is
-    exact. A point scores 0 if it is alone, or if there is no other cluster.
+    corrected by exact averages over the whole cluster, which typically leaves an error of a few
+    thousandths. A point scores 0 if it is alone, or if there is no other cluster.
     """
     means = {"own": ("double", F.min("own")), "other": ("double", F.min("other"))}
     score = F.expr("nanvl(ifnull(try_divide(other - own, greatest(own, other)), 0), 0)")
     totals = [F.count("*").alias("n_points"), F.avg(score).alias("silhouette")]
-    assigned = nearest_center(use_all_cores(points.select("id", "vec")), centers)
+    assigned = nearest_center(points.select("id", "vec"), centers)
     with persisted(assigned.select("id", "vec", "center_id")) as members:
         clusters = checkpoint(_describe_clusters(members, sample_size, seed))
-        scored = score_against(members, clusters, own_and_other, means, members.columns, 8)
+        scored = score_against(
+            members, clusters, own_and_other, means, uses=members.columns, part_rows=8
+        )
         return checkpoint(scored.groupBy("center_id").agg(*totals))
 
 
@@ -50,6 +51,7 @@ def _describe_clusters(members: DataFrame, sample_size: int, seed: int) -> DataF
         )
     )
     drawn = sample_exact(members, sample_size, ["center_id"], seed)
-    samples = drawn.groupBy("center_id").agg(F.collect_list("vec").alias("sample"))
+    in_draw_order = F.sort_array(F.collect_list(F.struct("draw", "vec")))["vec"]
+    samples = drawn.groupBy("center_id").agg(in_draw_order.alias("sample"))
     described = centroids.join(averages, "center_id").join(samples, "center_id")
     return described.withColumnsRenamed({"center_id": "id", "mean": "vec"})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspan.operators import estimates, silhouette, sketches
+from tallyspan.operators.partitioning import use_all_cores
 from tallyspan.plans.inputs import documents, features, labelled_features, probes, records
 
 
@@ -36,5 +37,6 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each probe's cluster stands apart from the others, from -1 to 1."""
-    scores = silhouette.approx_silhouette(features(spark, data_dir), probes(spark, data_dir))
+    points = use_all_cores(features(spark, data_dir))
+    scores = silhouette.approx_silhouette(points, probes(spark, data_dir))
     return scores.withColumnRenamed("center_id", "probe_id")

@@ -29,7 +29,7 @@ POINT_LINES = [
 ]
 
 
-def odd_rows(n=300, seed=1):
+def odd_rows(n=300, seed=1, far=40.0):
     """Ties, copies, nulls, extreme ids and spoiled vectors. One key holds a third of each table."""
     chance = random.Random(seed)
 
@@ -47,7 +47,7 @@ def odd_rows(n=300, seed=1):
         kind = chance.random()
         if kind < 1 / 3:
             return [3.0] * dim
-        vec = [float(chance.randrange(3)) * (40 if kind > 0.98 else 1) for _ in range(dim)]
+        vec = [float(chance.randrange(3)) * (far if kind > 0.98 else 1) for _ in range(dim)]
         if kind > 0.4:
             return vec
         flaws = [[None], [math.nan], [math.inf], [-math.inf], [], [1.0, 1.0]]
@@ -123,6 +123,7 @@ def copies(n):
 BUILDERS = {
     "odd_rows": odd_rows,
     "no_probes": lambda: odd_rows() | {"probe_points": []},
+    "far_outliers": lambda: odd_rows(seed=2, far=1e12),
     "no_rows": lambda: copies(0),
     "one_row": lambda: copies(1),
     "equal_rows": lambda: copies(200),

@@ -139,9 +139,9 @@ def test_top_rows_beyond_sparks_own_group_limit(spark):
     assert sorted(top) == [(id_, id_ % 2, id_ // 2 + 1) for id_ in range(3000)]
 
 
-@pytest.mark.parametrize("n", [1, 65, 700, 1500, 2001, 2002])
+@pytest.mark.parametrize("n", [1, 65, 700, 1500, 2002, 2003])
 def test_nth_largest(spark, cramped, n):
     chance = random.Random(0)
-    values = [1e12] + [chance.random() for _ in range(1000)] + [0.25] * 1000
+    values = [float("inf"), 1e12] + [chance.random() for _ in range(1000)] + [0.25] * 1000
     expected = [*sorted(values, reverse=True), None][n - 1]
     assert ranking.nth_largest(frame(spark, zip(values), "x double"), "x", n) == expected
