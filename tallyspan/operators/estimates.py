@@ -15,6 +15,7 @@ from tallyspan.kernels.distances import squared
 from tallyspan.operators.blocks import group_columns
 from tallyspan.operators.packing import pack
 from tallyspan.operators.pairs import tile_totals
+from tallyspan.operators.partitioning import with_fewer_tasks
 
 _BLOCK_ROWS = 2048
 # Quantiles rest on at least this many pairs, condensed to at least this many order statistics.
@@ -57,7 +58,7 @@ def approx_distance_quantiles(points: DataFrame, percents: Sequence[int]) -> Dat
     blocks = pack(points.select("id", "vec"), rows=_BLOCK_ROWS).table
     statistics = block_udf(order_statistics, "array<double>")("points", "n_blocks")
     listed = blocks.select(F.size("points").alias("n"), F.posexplode_outer(statistics))
-    summary = listed.agg(
+    summary = with_fewer_tasks(listed).agg(
         F.percentile_approx("col", [percent / 100 for percent in percents]).alias("dist"),
         F.expr("sum(if(ifnull(pos, 0) = 0, n, 0)) as n_points"),
     )

@@ -48,8 +48,10 @@ def farthest_pair(
 
 def farthest_pair_of_blocks(blocks: Blocks) -> DataFrame:
     """``farthest_pair`` for points that are packed already."""
-    a, b = F.get("points", 0), F.get("points", 1)
-    return match_blocks(blocks.where("n_blocks > 1 or size(points) > 1"), 2).select(
+    # A group of one point has no second point, and so no row.
+    pairs = match_blocks(blocks, 2).withColumn("second", F.explode(F.slice("points", 2, 1)))
+    a, b = F.get("points", 0), F.col("second")
+    return pairs.select(
         *group_columns(blocks.by),
         a["id"].alias("id_a"),
         b["id"].alias("id_b"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyspan.functions.randomness import DEFAULT_SEED, random_bucket
 from tallyspan.settings import require_at_least
 
+MAX_PARTIAL_RESULTS = 16_384
+
 
 def record_count(rows: DataFrame) -> DataFrame:
     """One row: ``n``, the number of rows."""
@@ -27,6 +29,15 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def with_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read several splits of a huge input. It neither shuffles nor drops rows.
+
+    This bounds how many partial results, such as top-k lists or sketches, meet in a final merge.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(MAX_PARTIAL_RESULTS, 2 * cores))
+
+
 def bucket_by_id(rows: DataFrame, id_column: str, n_buckets: int) -> DataFrame:
     """Add ``bucket``: the id modulo ``n_buckets``, never negative."""
     require_at_least(1, n_buckets=n_buckets)

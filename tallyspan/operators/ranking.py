@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.operators.joins import join_lookup
+from tallyspan.operators.partitioning import with_fewer_tasks
 from tallyspan.settings import limits, require_at_least
 from tallyspan.workspace import checkpoint
 
@@ -29,7 +30,7 @@ def top_rows(
     if not by:
         # The window sees only the k rows that a distributed top-k has kept.
         number = F.row_number().over(Window.orderBy(*order))
-        return rows.orderBy(*order).limit(k).withColumn(place, number)
+        return with_fewer_tasks(rows).orderBy(*order).limit(k).withColumn(place, number)
     # Up to this k, Spark itself cuts every group down to k rows per task before the shuffle.
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = first_k(rows.withColumn("_task", F.spark_partition_id()), *by, "_task").drop("_task")

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspan.operators.partitioning import with_fewer_tasks
 from tallyspan.operators.words import occurrences
 
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
@@ -18,7 +19,7 @@ def approx_vocabulary(documents: DataFrame, part: str) -> DataFrame:
 
     ``scope`` is the name of ``part``, or ``all`` in the one row for the whole table.
     """
-    per_part = occurrences(documents, part).groupBy(part)
+    per_part = occurrences(with_fewer_tasks(documents), part).groupBy(part)
     parts = per_part.agg(F.count("*").alias("n"), _distinct_sketch("word").alias("sketch"))
     whole = parts.selectExpr("'all' scope", "ifnull(sum(n), 0) n", "hll_union_agg(sketch) sketch")
     both = parts.withColumn("scope", F.lit(part)).unionByName(whole, allowMissingColumns=True)
@@ -29,7 +30,7 @@ def approx_vocabulary(documents: DataFrame, part: str) -> DataFrame:
 def approx_distinct_ids_per_class(records: DataFrame) -> DataFrame:
     """Each label's exact ``n_records`` and an estimate of its distinct record ids, ``n_ids``."""
     estimate = F.hll_sketch_estimate(_distinct_sketch("record_id"))
-    per_class = records.where("label is not null").groupBy("label")
+    per_class = with_fewer_tasks(records).where("label is not null").groupBy("label")
     return per_class.agg(
         F.count("*").alias("n_records"), F.least(estimate, F.count("*")).alias("n_ids")
     )

@@ -133,6 +133,12 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(records):
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
+def test_a_top_k_over_many_splits_merges_few_lists(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_PARTIAL_RESULTS", 10)
+    top = ranking.top_rows(spark.range(5000, numPartitions=500), 2, [F.desc("id")])
+    assert top.collect() == [(4999, 1), (4998, 2)] and "Coalesce 10" in plan_of(top)
+
+
 def test_top_rows_beyond_sparks_own_group_limit(spark):
     rows = spark.range(9000).selectExpr("id", "id % 2 as odd")
     top = ranking.top_rows(rows, 1500, ["id"], ["odd"]).collect()

@@ -121,6 +121,21 @@ def test_pairs_of_skewed_groups(spark, small_blocks):
     assert_same_rows(listed.agg(F.count("*"), F.avg("dist")).collect(), means)
 
 
+def test_tiny_groups_beside_a_large_one_that_is_packed_in_place(spark, small_blocks):
+    points, key = made_up_points("grid"), {2: "alone", 5: "two", 398: "two"}.get
+    table, groups = grouped_frame(spark, points, key), brute.grouped(points, key).items()
+    assert_same_rows(
+        matching.farthest_pair(table, ["key"]).collect(),
+        [(name, *brute.farthest_pair(own)) for name, own in groups if len(own) > 1],
+    )
+    rules = {matching.diverse_subset: brute.matching, traversal.farthest_first: brute.centers}
+    for operator, rule in rules.items():
+        assert_same_rows(
+            operator(table, 3, ["key"]).select("key", "pick", "id").collect(),
+            [(name, *pick) for name, own in groups for pick in enumerate(rule(own, 3), 1)],
+        )
+
+
 def test_local_search_across_blocks(spark, small_blocks):
     points = made_up_points("sphere")
     ids = picked(diversity.local_search(points_frame(spark, points), 6), "slot")
