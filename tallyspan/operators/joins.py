@@ -23,6 +23,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (total or 0) <= limits(table.sparkSession).broadcast_bytes
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark the side of a join for a broadcast or for a shuffle, by its measured size."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null matches null. Only the left side's key columns are kept."""
     renamed = {name: f"_right_{name}" for name in on}
@@ -31,24 +36,47 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "in
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left or left anti join of skewed ``facts`` to a table with few rows per key.
+    """An inner, left, semi or anti join of skewed ``facts`` to a table with few rows per key.
 
-    The lookup is broadcast if its measured size allows. Otherwise the keys that would overfill a
-    shuffle partition are salted by the ``spread_by`` column, and only their lookup rows are copied.
+    The lookup is broadcast if its measured size allows, and goes to ``join_salted`` otherwise.
     """
     if fits_broadcast(lookup):
         return join_on(facts, F.broadcast(lookup), on, how)
+    return join_salted(facts, lookup, on, spread_by, how, sizes)
 
+
+def join_salted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join that salts the keys which would overfill a partition by ``spread_by``.
+
+    Only those keys' lookup rows are copied. ``sizes`` saves the pass that counts the facts: it has
+    some or all of the ``on`` columns, and their number of facts as ``n``.
+    """
+    if sizes is None:
+        sizes = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
+    else:
+        sizes = sizes.withColumnRenamed("n", "_rows")
+    key = sizes.drop("_rows").columns
     slices = 4 * shuffle_partitions(facts.sparkSession)
-    sizes = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
     # Fewer than `slices` keys can each hold over 1 / slices of the rows, so `hot` is small.
-    hot = checkpoint(sizes.select(*on, F.ceil(share * slices).alias("_salts")).where("_salts > 1"))
+    hot = checkpoint(sizes.select(*key, F.ceil(share * slices).alias("_salts")).where("_salts > 1"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on(side, F.broadcast(hot), on, "left").withColumn("_salt", salt).drop("_salts")
+        return join_on(side, F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_salts")
 
     salts = F.coalesce("_salts", F.lit(1)).cast("int")
     facts = salted(facts, random_bucket(salts, spread_by))
