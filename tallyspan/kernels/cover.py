@@ -1,6 +1,7 @@
 """Covering most of the weight of a block with a few disks."""
 
 import numpy as np
+import pyarrow.compute as pc
 
 from tallyspan.kernels.block import Block
 from tallyspan.kernels.distances import estimates
@@ -12,22 +13,27 @@ _CLEARED_RADII = (1, 3)
 
 
 def best_cover(block: Block, k: int, z: int) -> np.ndarray:
-    """The rows of ``k`` centers that lie close to all but ``z`` of the block's ``weight``."""
-    weight = block.field("weight").to_numpy().astype(float)
+    """The rows of ``k`` centers that lie close to all but ``z`` of the block's weight.
+
+    Each point of the block stands for some ``weights`` of other points, at the distances ``gaps``.
+    """
+    owner = pc.list_parent_indices(block.field("gaps")).to_numpy()
+    gap, weight = (block.field(name).flatten().to_numpy() for name in ("gaps", "weights"))
     dist = np.sqrt(np.vstack([d2 for _, d2 in estimates(block.vecs, block.vecs)]))
 
     def needed_radius(centers: list[int]) -> float:
-        reach = dist[centers].min(axis=0)
+        reach = np.hypot(dist[centers].min(axis=0)[owner], gap)
         order = np.argsort(-reach)
         return reach[order][np.cumsum(weight[order]) > z].max(initial=0)
 
     def heaviest_disks(radius: float, cleared: float) -> list[int]:
         near, uncovered, centers = dist <= radius, np.ones(len(block), bool), []
-        gain = np.einsum("i,ij->j", weight, near)
+        mass = np.bincount(owner, weight * (gap <= radius), len(block))
+        gain = np.einsum("i,ij->j", mass, near)
         for _ in range(k):
             centers.append(gain.argmax())
             covered = uncovered & (dist[centers[-1]] <= cleared * radius)
-            gain -= weight[covered] @ near[covered]
+            gain -= mass[covered] @ near[covered]
             gain[centers], uncovered[covered] = -1, False
         return centers
 

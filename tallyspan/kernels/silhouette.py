@@ -6,47 +6,33 @@ import pyarrow as pa
 from tallyspan.kernels.block import Block, to_matrix
 from tallyspan.kernels.distances import estimates, squared
 
-# A part of each sample gives rough means, good to about one percent. Clusters within this factor of
-# a point's best rough mean are then measured with their whole sample.
-_ROUGH_SAMPLE = 256
-_CLOSE_CALL = 1.1
-
 
 def own_and_other(block: Block, clusters: Block) -> tuple[np.ndarray, np.ndarray]:
     """Mean distances to a point's own cluster and to the best other one; infinite if undefined."""
     home = block.field("center_id").to_numpy()
-    own, other, best_rough = np.full((3, len(block)), np.inf)
+    own, other = np.full((2, len(block)), np.inf)
     vecs = np.asfortranarray(block.vecs)
-
-    shortlists = []
     for centroid, cluster in zip(clusters.vecs, clusters.structs.take(clusters.rows)):
+        inside = home == cluster["id"].as_py()
         # No mean distance to a cluster is below the distance to its centroid.
-        in_reach = np.sqrt(squared(vecs, centroid)) <= _CLOSE_CALL * best_rough
-        places = np.flatnonzero(in_reach & (home != cluster["id"].as_py()))
-        rough = _mean_distances(block.vecs[places], centroid, cluster, _ROUGH_SAMPLE)
-        best_rough[places] = np.fmin(best_rough[places], rough)
-        shortlists.append((centroid, cluster, places, rough))
-
-    for centroid, cluster, places, rough in shortlists:
-        close = places[rough <= _CLOSE_CALL * best_rough[places]]
-        other[close] = np.fmin(other[close], _mean_distances(block.vecs[close], centroid, cluster))
+        floor = np.sqrt(squared(vecs, centroid))
+        rival = ~inside & (floor < other)
+        means = np.maximum(_mean_distances(block.vecs[rival], centroid, cluster), floor[rival])
+        other[rival] = np.fmin(other[rival], means)
         if (n := cluster["n"].as_py()) > 1:
-            inside = home == cluster["id"].as_py()
             own[inside] = _mean_distances(block.vecs[inside], centroid, cluster) * n / (n - 1)
     return own, other
 
 
-def _mean_distances(
-    vecs: np.ndarray, centroid: np.ndarray, cluster: pa.StructScalar, size: int | None = None
-) -> np.ndarray:
-    """Mean distances to a cluster, from its sample or the first ``size`` points of that.
+def _mean_distances(vecs: np.ndarray, centroid: np.ndarray, cluster: pa.StructScalar) -> np.ndarray:
+    """Mean distances to a cluster, from its sample.
 
     The weights make the sample's mean direction match the cluster's, which balances its clumps.
     The shortfall in mean radius then accounts for outliers that the sample missed.
     """
     if not len(vecs):
         return np.empty(0)
-    sample = to_matrix(cluster["sample"].values[:size])
+    sample = to_matrix(cluster["sample"].values)
     radius = np.sqrt(squared(sample, centroid))
     direction = np.nan_to_num((sample - centroid) / np.where(radius > 0, radius, 1)[:, None])
     shortfall = np.array(cluster["direction"].as_py()) - direction.mean(axis=0)

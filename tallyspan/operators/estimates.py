@@ -16,20 +16,22 @@ from tallyspan.operators.blocks import group_columns
 from tallyspan.operators.packing import pack
 from tallyspan.operators.pairs import tile_totals
 from tallyspan.operators.partitioning import with_fewer_tasks
+from tallyspan.settings import require_at_least
 
-_BLOCK_ROWS = 2048
-# Quantiles rest on at least this many pairs, condensed to at least this many order statistics.
-_MIN_PAIRS = 2_100_000
+# The pairs behind the quantiles are condensed to at least this many order statistics.
 _MIN_STATISTICS = 20_000
 
 
-def approx_mean_distance(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def approx_mean_distance(
+    points: DataFrame, by: Sequence[str] = (), block_rows: int = 2048
+) -> DataFrame:
     """Each group's ``n_points`` and ``mean_distance``, from the pairs within random blocks.
 
     It is exact for a group of one block, null for a single point, and otherwise typically within
-    a hundredth of a percent.
+    a hundredth of a percent. Larger ``block_rows`` lower the error, and raise the work in proportion.
     """
-    blocks = pack(points.select(*by, "id", "vec"), by, _BLOCK_ROWS).table
+    require_at_least(2, block_rows=block_rows)
+    blocks = pack(points.select(*by, "id", "vec"), by, block_rows).table
     total = tile_totals("points")["sum"]
     sums = blocks.select(*group_columns(by), F.size("points").alias("n"), total.alias("total"))
     return sums.groupBy(*by).agg(
@@ -38,24 +40,28 @@ def approx_mean_distance(points: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def approx_distance_quantiles(points: DataFrame, percents: Sequence[int]) -> DataFrame:
+def approx_distance_quantiles(
+    points: DataFrame, percents: Sequence[int], block_rows: int = 2048, min_pairs: int = 2_100_000
+) -> DataFrame:
     """``dist`` at each ``pct`` of the pairwise distances, with ``n_points``; no rows without pairs.
 
-    The points of a random block stand in a circle, and each is paired with the next few. The rank
-    of a result is typically off by under a tenth of a percent.
+    Random blocks of ``block_rows`` points stand in circles, and each point is paired with the next
+    few: enough for ``min_pairs`` pairs, and always one. The rank of a result is typically off by
+    under a tenth of a percent.
     """
+    require_at_least(2, block_rows=block_rows, min_pairs=min_pairs)
 
     def order_statistics(block: Block, n_blocks: int):
         n, chance = len(block), np.random.default_rng(abs(int(block.ids[0])))
         circle = np.asfortranarray(np.tile(chance.permutation(block.vecs), (2, 1)))
-        steps = range(1, min(n // 2, 1 + _MIN_PAIRS // (n * n_blocks)) + 1)
+        steps = range(1, min(n // 2, 1 + min_pairs // (n * n_blocks)) + 1)
         # Straight across an even circle, every pair would come up twice.
         d2 = [squared(circle[:n], circle[s : s + n])[: s if 2 * s == n else n] for s in steps]
         d2 = np.sort(np.concatenate([[], *d2]))
         kept = min(len(d2), max(64, _MIN_STATISTICS // n_blocks))
         return np.sqrt(d2[((np.arange(kept) + chance.random()) * len(d2) // kept).astype(int)])
 
-    blocks = pack(points.select("id", "vec"), rows=_BLOCK_ROWS).table
+    blocks = pack(points.select("id", "vec"), rows=block_rows).table
     statistics = block_udf(order_statistics, "array<double>")("points", "n_blocks")
     listed = blocks.select(F.size("points").alias("n"), F.posexplode_outer(statistics))
     summary = with_fewer_tasks(listed).agg(

@@ -1,7 +1,9 @@
 """k centers that may leave some points uncovered, so that outliers do not take the centers.
 
-The greedy disk cover of Charikar et al. (2001) runs on a weighted summary of all the points, after
-Malkomes et al. (2015). The radius is then measured exactly, on all points.
+Candidates are drawn in rounds, each from the points that the earlier ones serve worst, until none
+is left (Mettu and Plaxton, 2004). So a cluster gets candidates however small it is. The greedy disk
+cover of Charikar et al. (2001) chooses among them, weighing every point, and the radius is then
+measured exactly.
 """
 
 from pyspark.sql import DataFrame
@@ -17,9 +19,11 @@ from tallyspan.operators.packing import pack
 from tallyspan.operators.points import require_more_than
 from tallyspan.operators.ranking import nth_largest
 from tallyspan.operators.sampling import sample_exact
-from tallyspan.operators.traversal import farthest_first
 from tallyspan.settings import require_at_least
-from tallyspan.workspace import checkpoint, persisted
+from tallyspan.workspace import checkpoint, persisted, store
+
+_DRAW = 256
+_RINGS_PER_DOUBLING = 4
 
 
 def k_center_with_outliers(
@@ -51,14 +55,25 @@ def k_center_with_outliers(
 
 
 def _summary(points: DataFrame, k: int, seed: int) -> DataFrame:
-    """One block of representatives, each with the ``weight`` of the points nearest to it.
+    """One block of candidates, each with the ``weights`` of its nearest points by their ``gaps``.
 
-    Random points stand for the dense regions, and farthest-first picks for the sparse ones.
+    The gaps keep a far outlier from passing as part of the cluster that happens to be nearest.
     """
-    n_random, n_spread = max(1024, 8 * k), max(64, 4 * k)
-    drawn = sample_exact(points, n_random, seed=seed).select("id", "vec")
-    spread = farthest_first(points, n_spread, seed=seed).select("id", "vec")
-    summary = checkpoint(drawn.union(spread).dropDuplicates(["id"]))
-    weights = nearest_center(points, summary).groupBy("center_id").count().toDF("id", "weight")
-    weighted = summary.join(weights, "id", "left").fillna(0, "weight")
-    return pack(weighted, rows=n_random + n_spread, at_most=n_random + n_spread).table
+    candidates = checkpoint(_draw_candidates(points, max(_DRAW, 8 * k), seed))
+    ring = F.floor(_RINGS_PER_DOUBLING * F.log2("dist"))
+    rings = nearest_center(points, candidates).groupBy(F.col("center_id").alias("id"), ring)
+    served = rings.agg(F.expr("struct(max(dist) as gap, count(*) as weight) as ring")).groupBy("id")
+    weighted = candidates.join(served.agg(F.collect_list("ring").alias("rings")), "id", "left")
+    described = weighted.selectExpr("id", "vec", "rings.gap as gaps", "rings.weight as weights")
+    return pack(described, rows=(n := candidates.count()), at_most=n).table
+
+
+def _draw_candidates(points: DataFrame, per_round: int, seed: int) -> DataFrame:
+    """Each round leaves a quarter of the points to the next, so the candidates grow as log n."""
+    drawn = checkpoint(sample_exact(points, per_round, seed=seed).select("id", "vec"))
+    if drawn.count() < per_round:
+        return drawn
+    with persisted(nearest_center(points, drawn)) as served:
+        cut = served.agg(F.percentile_approx("dist", 0.75, 1000)).scalar()
+        left = store(served.where(F.col("dist") > cut).select("id", "vec"), "unserved-points")
+    return drawn.union(_draw_candidates(left, per_round, seed))

@@ -1,5 +1,7 @@
 """Silhouette scores (Rousseeuw, 1987) in linear time."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,28 +16,47 @@ from tallyspan.workspace import checkpoint, persisted
 
 
 def approx_silhouette(
-    points: DataFrame, centers: DataFrame, sample_size: int = 1000, seed: int = DEFAULT_SEED
+    points: DataFrame, centers: DataFrame, tolerance: float = 0.005, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """``n_points`` and the mean ``silhouette`` of the non-empty cluster of each ``center_id``.
 
     Every point is scored. Its mean distance to a cluster comes from a sample of that cluster,
-    corrected by exact averages over the whole cluster, which typically leaves an error of a few
-    thousandths. A point scores 0 if it is alone, or if there is no other cluster.
+    corrected by exact averages over the whole cluster. The samples grow fourfold until that moves no
+    cluster's score by more than ``tolerance``, or until they are the whole clusters. A point scores
+    0 if it is alone, or if there is no other cluster.
     """
+    if not tolerance > 0:
+        raise ValueError(f"tolerance must be above 0, got {tolerance}")
+    assigned = nearest_center(points.select("id", "vec"), centers)
+    with persisted(assigned.select("id", "vec", "center_id")) as members:
+        clusters = checkpoint(_describe_clusters(members))
+        largest = clusters.agg(F.max("n")).first()[0] or 0
+        size = math.ceil(1 / tolerance)
+        scores = _score(members, clusters, size, seed)
+        while size < largest:
+            size *= 4
+            rough = scores.selectExpr("center_id", "silhouette as rough")
+            scores = _score(members, clusters, size, seed)
+            change = F.abs(F.col("silhouette") - F.col("rough"))
+            if scores.join(rough, "center_id").where(change > tolerance).isEmpty():
+                break
+        return scores
+
+
+def _score(members: DataFrame, clusters: DataFrame, sample_size: int, seed: int) -> DataFrame:
+    drawn = sample_exact(members, sample_size, ["center_id"], seed)
+    in_draw_order = F.sort_array(F.collect_list(F.struct("draw", "vec")))["vec"]
+    samples = drawn.groupBy(F.col("center_id").alias("id")).agg(in_draw_order.alias("sample"))
+    sampled = checkpoint(clusters.join(samples, "id"))
     means = {"own": ("double", F.min("own")), "other": ("double", F.min("other"))}
+    scored = score_against(members, sampled, own_and_other, means, members.columns, part_rows=8)
     score = F.expr("nanvl(ifnull(try_divide(other - own, greatest(own, other)), 0), 0)")
     totals = [F.count("*").alias("n_points"), F.avg(score).alias("silhouette")]
-    assigned = nearest_center(points.select("id", "vec"), centers)
-    with persisted(assigned.select("id", "vec", "center_id")) as members:
-        clusters = checkpoint(_describe_clusters(members, sample_size, seed))
-        scored = score_against(
-            members, clusters, own_and_other, means, uses=members.columns, part_rows=8
-        )
-        return checkpoint(scored.groupBy("center_id").agg(*totals))
+    return checkpoint(scored.groupBy("center_id").agg(*totals))
 
 
-def _describe_clusters(members: DataFrame, sample_size: int, seed: int) -> DataFrame:
-    """Per cluster: its centroid as ``vec``, the mean radius and direction from it, and a sample."""
+def _describe_clusters(members: DataFrame) -> DataFrame:
+    """Per cluster: its centroid as ``vec``, and the mean radius and direction from it."""
     dim = dimension(members)
     centroids = checkpoint(members.groupBy("center_id").agg(mean_vector("vec", dim).alias("mean")))
     axes = [f"if(radius > 0, (vec[{i}] - mean[{i}]) / radius, 0)" for i in range(dim)]
@@ -50,8 +71,5 @@ def _describe_clusters(members: DataFrame, sample_size: int, seed: int) -> DataF
             mean_vector("direction", dim).alias("direction"),
         )
     )
-    drawn = sample_exact(members, sample_size, ["center_id"], seed)
-    in_draw_order = F.sort_array(F.collect_list(F.struct("draw", "vec")))["vec"]
-    samples = drawn.groupBy("center_id").agg(in_draw_order.alias("sample"))
-    described = centroids.join(averages, "center_id").join(samples, "center_id")
+    described = centroids.join(averages, "center_id")
     return described.withColumnsRenamed({"center_id": "id", "mean": "vec"})

@@ -42,6 +42,14 @@ def test_silhouette(spark, points):
     assert found == pytest.approx(brute.silhouettes(points, centers), abs=0.01)
 
 
+def test_a_tight_tolerance_makes_the_silhouette_exact(spark):
+    points = dict(enumerate(np.random.default_rng(8).standard_t(2, (6000, 2)).tolist()))
+    centers = {0: [-1.0, 0.0], 1: [1.0, 0.0]}
+    scores = approx_silhouette(points_frame(spark, points), points_frame(spark, centers), 4e-4)
+    found = dict(scores.select("center_id", "silhouette").collect())
+    assert found == pytest.approx(brute.silhouettes(points, centers))
+
+
 def test_outliers_do_not_take_the_centers(spark):
     chance = np.random.default_rng(4)
     clusters = 50 * np.repeat(np.eye(4), [3000, 600, 200, 90], axis=0)
@@ -51,6 +59,16 @@ def test_outliers_do_not_take_the_centers(spark):
     assert centers[0].n_outliers == 80 and centers[0].radius < 3
 
 
+def test_tiny_clusters_among_many_outliers_get_their_centers(spark):
+    chance = np.random.default_rng(7)
+    clusters = 100 * np.repeat(np.eye(16), [12_325] * 8 + [50] * 8, axis=0)
+    vecs = np.vstack([chance.normal(clusters, 0.25), chance.normal(0, 1e4, (1000, 16))])
+    centers = k_center_with_outliers(points_frame(spark, vecs.tolist()), k=16, z=1000).collect()
+    assert sorted(row.n_points for row in centers) == [50] * 8 + [12_325] * 8
+    # Any one point of each cluster gives a radius of about 2.6.
+    assert centers[0].radius < 1.25 * 2.6
+
+
 def test_classes_that_lie_in_several_places_get_several_prototypes(spark):
     chance = np.random.default_rng(6)
     corners = chance.integers(0, 2, (2000, 2))
