@@ -51,13 +51,15 @@ def number_runs(
     """Replace the ``run`` and ``serial`` columns by one gapless number.
 
     The ``run`` columns order the runs, such as file splits, and ``serial`` counts up by one within
-    each. Only one row per run goes through the running sum.
+    each. Only one row per run goes through the running sum. ``rows`` are read twice, so they must be
+    stored: a run that the first read did not see is an error.
     """
     runs = rows.groupBy(*run).agg(F.count("*").alias("n"), F.min(serial).alias("lowest"))
     earlier = F.sum("n").over(Window.orderBy(*run)) - F.col("n")
     shifts = checkpoint(runs.select(*run, (earlier + start - F.col("lowest")).alias("_shift")))
-    numbered = join_lookup(rows, shifts, run, spread_by=serial)
-    return numbered.withColumn(place, F.col(serial) + F.col("_shift")).drop(*run, serial, "_shift")
+    shift = F.coalesce("_shift", F.raise_error("the rows changed while they were being numbered"))
+    numbered = join_lookup(rows, shifts, run, serial, "left")
+    return numbered.withColumn(place, F.col(serial) + shift).drop(*run, serial, "_shift")
 
 
 def nth_largest(rows: DataFrame, column: str, n: int) -> float | None:

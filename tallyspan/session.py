@@ -2,18 +2,22 @@
 
 from pyspark.sql import SparkSession
 
-_HEADLESS = {
+_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session without a web page or progress bars. ``settings`` win over ``spark-submit``'s."""
-    builder = SparkSession.builder.appName(name).config(map=_HEADLESS | (settings or {}))
+    """A session without a web page or progress bars, in which Spark frees unused checkpoints.
+
+    ``settings`` win over those of ``spark-submit``.
+    """
+    builder = SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {}))
     spark = builder.getOrCreate()
     if not spark.sparkContext.getConf().contains(_ARROW_BATCH_BYTES):
         # A block or two per batch lets the JVM and the kernels work at the same time.

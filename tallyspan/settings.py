@@ -1,6 +1,6 @@
 """Size limits, read from the session, and argument checks."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,6 +10,7 @@ BLOCK_ROWS = "spark.tallyspan.blockRows"
 BLOCK_BYTES = "spark.tallyspan.blockBytes"
 BROADCAST_BYTES = "spark.tallyspan.broadcastBytes"
 FAN_IN = "spark.tallyspan.fanIn"
+TILE_BLOCKS = "spark.tallyspan.tileBlocks"
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,7 @@ class Limits:
     block_bytes: int
     broadcast_bytes: int
     fan_in: int
+    tile_blocks: int
 
 
 def limits(spark: SparkSession) -> Limits:
@@ -35,6 +37,7 @@ def limits(spark: SparkSession) -> Limits:
         block_bytes=setting(BLOCK_BYTES, 4 << 20, least=1),
         broadcast_bytes=setting(BROADCAST_BYTES, 32 << 20, least=0),
         fan_in=setting(FAN_IN, 32, least=2),
+        tile_blocks=setting(TILE_BLOCKS, 8, least=1),
     )
 
 
@@ -54,6 +57,13 @@ def configured(spark: SparkSession, values: Mapping[str, str | int | bool]) -> I
                 spark.conf.set(key, value)
 
 
+def require_one_of(choices: Collection[str], **arguments: str) -> None:
+    """Raise ``ValueError`` for the first argument that is not among ``choices``."""
+    for name, value in arguments.items():
+        if value not in choices:
+            raise ValueError(f"{name} must be one of {tuple(choices)}, got {value!r}")
+
+
 def require_at_least(least: float, **arguments: float | None) -> None:
     """Raise ``ValueError`` for the first argument that is missing or below ``least``."""
     for name, value in arguments.items():

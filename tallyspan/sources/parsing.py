@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.vectors import is_finite_vector
 from tallyspan.settings import require_at_least
+from tallyspan.workspace import persisted
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 # With only these characters, whatever Spark reads as a double is a plain decimal number.
@@ -94,9 +95,11 @@ def load(
 
     Returns what both hold, with each row's ``status``. If ``strict`` fails, nothing is written.
     """
-    good, bad = accepted(parsed, strict), rejected(parsed)
-    good.write.parquet(table_path)
-    bad.write.parquet(quarantine_path)
+    # The lines are parsed once, and only the malformed ones are held on to.
+    with persisted(parsed.withColumn("line", F.expr("if(status = 'ok', null, line)"))) as once:
+        good, bad = accepted(once, strict), rejected(once)
+        good.write.parquet(table_path)
+        bad.write.parquet(quarantine_path)
     spark = parsed.sparkSession
     table = spark.read.schema(good.schema).parquet(table_path).withColumn("status", F.lit("ok"))
     quarantine = spark.read.schema(bad.schema).parquet(quarantine_path)

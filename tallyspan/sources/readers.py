@@ -1,5 +1,7 @@
 """Files of labelled records and of points, read straight into the operators' shapes."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspan.sources.parsing import accepted, parse_points, parse_records, usual_dimension
@@ -13,18 +15,41 @@ def read_labeled(
     return accepted(parse_records(read_lines(spark, path, "line", file_format)), strict)
 
 
-def read_points(
+class PointFile(NamedTuple):
+    """The ``points`` of ``dim`` coordinates among some numbered ``lines``."""
+
+    lines: DataFrame
+    points: DataFrame
+    dim: int
+
+    def figures(self, n_points: int) -> dict[str, int]:
+        """What a report says about the reading, given the number of points."""
+        return {"dim": self.dim, "n_points": n_points, "n_skipped": self.lines.count() - n_points}
+
+
+def read_point_file(
     spark: SparkSession,
     path: str,
     dim: int | None = None,
     strict: bool = False,
     file_format: str = "text",
-) -> DataFrame:
+) -> PointFile:
     """Points from comma-separated lines, with the line number as ``id``.
 
     Unless ``strict``, bad lines are skipped. Without ``dim``, one more pass finds the usual one.
     """
-    if dim is None:
-        dim = usual_dimension(read_lines(spark, path, "line", file_format))
-    parsed = parse_points(read_numbered_lines(spark, path, file_format), dim)
-    return accepted(parsed, strict).withColumnRenamed("line_id", "id")
+    lines = read_numbered_lines(spark, path, file_format)
+    dim = usual_dimension(lines) if dim is None else dim
+    points = accepted(parse_points(lines, dim), strict).withColumnRenamed("line_id", "id")
+    return PointFile(lines, points, dim)
+
+
+def read_points(
+    spark: SparkSession,
+    path: str,
+    dim: int | None = None,
+    strict: bool = False,
+    file_format: str = "text",
+) -> DataFrame:
+    """Only the points of ``read_point_file``."""
+    return read_point_file(spark, path, dim, strict, file_format).points

@@ -1,6 +1,7 @@
 """A Parquet table that takes each load exactly once."""
 
 import uuid
+from bisect import bisect
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyspan.operators.joins import join_on
-from tallyspan.workspace import find_paths
+from tallyspan.workspace import find_paths, make_folder
 
 # After this many partial versions the table is written in full again, which keeps reads short.
 MAX_PARTIAL_VERSIONS = 16
@@ -20,7 +21,8 @@ class StoredTable:
 
     A version counts once Spark has marked it with ``_SUCCESS``. So a write that stops midway
     changes nothing, and rows and load number are committed together. Nothing is ever overwritten or
-    deleted. Any number of readers may run beside one writer.
+    deleted. Any number of readers may run beside one writer. Under ``loads``, each load names the
+    versions that it has tried to write.
     """
 
     def __init__(
@@ -39,7 +41,8 @@ class StoredTable:
 
     def has_load(self, load: int | None) -> bool:
         """Whether a write with this load number has been committed."""
-        return load is not None and bool(self._versions(load=str(load)))
+        attempts = [] if load is None else find_paths(self.spark, self.path, f"loads/{load}/*")
+        return any(self._version(_name(attempt), load) for attempt in attempts)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
@@ -70,25 +73,39 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """Folders whose data files no new read needs. Their markers still record their loads."""
-        live = self._live()
-        return [path for number, path in self._versions().items() if number < min(live)]
+        return [self._version(number) for number in range(1, min(self._live(), default=1))]
 
     def _write(self, rows: DataFrame, number: int, kind: str, load: int | None) -> None:
+        if load is not None:
+            make_folder(self.spark, f"{self.path}/loads/{load}/{number}")
         writer = rows.select(self.schema.names).write.partitionBy(self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number}_{kind}_{load}_{uuid.uuid4().hex[:8]}")
+        writer.parquet(f"{self.path}/{number}/{kind}_{load}_{uuid.uuid4().hex[:8]}")
 
-    def _versions(self, number: str = "*", kind: str = "*", load: str = "*") -> dict[int, str]:
-        """The committed versions that match the globs: their folders by number, in order."""
-        markers = find_paths(self.spark, self.path, f"{number}_{kind}_{load}_*/_SUCCESS")
-        paths = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return dict(sorted((int(path.rpartition("/")[2].split("_")[0]), path) for path in paths))
+    def _version(self, number: int | str, load: int | str = "*") -> str | None:
+        """The folder of a committed version, if there is one for this load."""
+        markers = find_paths(self.spark, self.path, f"{number}/*_{load}_*/_SUCCESS")
+        return markers[0].removesuffix("/_SUCCESS") if markers else None
 
     def _live(self) -> dict[int, str]:
-        """The last full version and the partial ones after it."""
-        base = max(self._versions(kind="full"), default=0)
-        numbers = ",".join(str(base + step) for step in range(MAX_PARTIAL_VERSIONS + 1))
-        return self._versions(number="{" + numbers + "}")
+        """The last full version and the partial ones after it, by number.
+
+        Numbers have no gaps, so the latest is found by bisection and the history is never listed.
+        """
+        beyond = 1
+        while self._version(beyond):
+            beyond *= 2
+        latest = bisect(range(1, beyond), False, beyond // 2, key=lambda n: not self._version(n))
+        live = {}
+        for number in range(latest, 0, -1):
+            live[number] = self._version(number)
+            if _name(live[number]).startswith("full"):
+                break
+        return dict(reversed(live.items()))
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.operators.ranking import number_runs
+from tallyspan.settings import require_one_of
+from tallyspan.workspace import store
 
 FORMATS = ("text", "parquet")
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -14,8 +16,7 @@ def read_lines(spark: SparkSession, path: str, column: str, file_format: str = "
 
     In text, CRLF, CR and LF each end a line, and a byte order mark that opens a file is no data.
     """
-    if file_format not in FORMATS:
-        raise ValueError(f"file_format must be one of {FORMATS}, got {file_format!r}")
+    require_one_of(FORMATS, file_format=file_format)
     if not path:
         raise ValueError("a path is required")
     if file_format == "parquet":
@@ -36,6 +37,8 @@ def read_numbered_lines(spark: SparkSession, path: str, file_format: str = "text
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("serial"),
     )
+    # Spark may split the files differently at each scan, so they are scanned only once.
+    located = store(located, "lines")
     numbered = number_runs(located, ["file", "offset"], "serial", "line_id", start=0)
     return numbered.select("line_id", "line")
 

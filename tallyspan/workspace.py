@@ -9,7 +9,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspan.settings import configured
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Spark then frees a query's shuffle files when it ends, and not when garbage is next collected.
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,7 +61,8 @@ def store(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Da
     """Write ``rows`` to a new Parquet table in the shared folder, and return that table."""
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with configured(spark, {_RELEASE_SHUFFLES: True}):
+        rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -68,6 +73,11 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(path) or []]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    files, path = _open(spark, folder)
+    files.mkdirs(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that does not exist yet."""
     files, target_path = _open(spark, target)

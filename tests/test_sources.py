@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspan import workspace
 from tallyspan.operators.incremental import CurrentClasses, DailyCoresets, WordCounts
+from tallyspan.operators.ranking import number_runs
 from tallyspan.settings import configured
 from tallyspan.sources import parsing, readers, stored_table, text_files
 from tests.support.frames import frame
@@ -44,6 +45,25 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path):
         assert sorted(numbered.collect()) == list(enumerate(written))
 
 
+def test_line_numbers_survive_a_change_of_splits_before_the_action(spark, tmp_path):
+    (tmp_path / "points.csv").write_text("".join(f"{number},0\n" for number in range(2000)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
+        points = readers.read_points(spark, str(tmp_path), dim=2)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1300}):
+        assert sorted(points.collect()) == [(number, [number, 0]) for number in range(2000)]
+
+
+def test_rows_that_change_while_they_are_numbered_are_an_error(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("line\n" * 500)
+    located = spark.read.text(str(tmp_path)).selectExpr(
+        "_metadata.file_block_start as run", "monotonically_increasing_id() as serial"
+    )
+    numbered = number_runs(located, ["run"], "serial", "line_id", start=0)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        with pytest.raises(Exception, match="rows changed"):
+            numbered.collect()
+
+
 def test_points_get_their_line_number_and_the_usual_dimension(spark, tmp_path):
     (tmp_path / "points.csv").write_text("x,y\n 1.5 ,1e3,\n1,2,3\n\n-4,+.5\n")
     points = readers.read_points(spark, str(tmp_path / "points.csv"))
@@ -86,12 +106,29 @@ def test_upserts_are_compacted_and_loads_remembered(spark, tmp_path, monkeypatch
     assert table.read().count() == len(table.superseded()) == 3
 
 
+def test_a_load_does_not_list_a_long_history(spark, tmp_path, monkeypatch):
+    for number in range(1, 1001):
+        (tmp_path / f"{number}/full_None_old").mkdir(parents=True)
+        (tmp_path / f"{number}/full_None_old/_SUCCESS").touch()
+    patterns = []
+
+    def watched(spark, folder, pattern):
+        patterns.append(pattern)
+        return workspace.find_paths(spark, folder, pattern)
+
+    monkeypatch.setattr(stored_table, "find_paths", watched)
+    table = stored_table.StoredTable(spark, str(tmp_path), "key int", ["key"])
+    table.upsert(frame(spark, [(7,)], "key int"), load=5)
+    assert len(patterns) < 30 and not any("*" in pattern.split("/")[0] for pattern in patterns)
+    assert list(tmp_path.glob("1001/changes_5_*")) and table.read().collect() == [(7,)]
+
+
 def test_a_word_load_that_fails_midway_can_be_rerun(spark, tmp_path):
     counts = WordCounts(spark, str(tmp_path))
     counts.merge(texts(spark, "a b"), load=1)
     counts.merge(texts(spark, "b lost"), load=2)
     # Without its marker, the second version is what a writer leaves if it dies before committing.
-    next(tmp_path.glob("2_*/_SUCCESS")).unlink()
+    next(tmp_path.glob("2/*/_SUCCESS")).unlink()
     assert sorted(counts.table.read().collect()) == [("a", 1, 1, 1), ("b", 1, 1, 1)]
     for load in (2, 2, 1):
         counts.merge(texts(spark, "b c"), load)
