@@ -103,22 +103,6 @@ class Blocks:
             finished = finished.unionByName(state.where("done"))
         return finished.drop("done")
 
-    def tiles(self) -> "Blocks":
-        """A row for each block (``points``, null ``others``) and for each two blocks of a group.
-
-        It needs blocks from ``pack``. In the result, ``n_blocks`` and ``block`` count tiles.
-        """
-        if not self.is_split:
-            return replace(self, table=self.table.withColumn("others", self.no_points()))
-        tiles = join_tiles(self.table, "points", self.by, self.widest).selectExpr(
-            "group",
-            "n_blocks * (n_blocks + 1) div 2 as n_blocks",
-            "low * n_blocks + high as block",
-            "points",
-            "if(low < high, other, null) as others",
-        )
-        return Blocks(tiles, self.by, self.widest * (self.widest + 1) // 2)
-
 
 def join_tiles(table: DataFrame, column: str, by: Sequence[str], widest: int) -> DataFrame:
     """Join each row of block ``low`` to its group's rows in every block ``high >= low``.

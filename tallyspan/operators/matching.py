@@ -15,7 +15,7 @@ from tallyspan.functions.vectors import distance, mean_pair_distance
 from tallyspan.kernels import matching, sieve
 from tallyspan.kernels.block import block_udf
 from tallyspan.operators.blocks import CHOICE, ROWS, Blocks, choose, group_columns, take, unpack
-from tallyspan.operators.packing import cached, pack, packed
+from tallyspan.operators.packing import cached, pack, pack_tiles, packed
 from tallyspan.workspace import checkpoint
 
 _FRAME = "marks array<int>, pivots array<int>, middle array<double>, floor double"
@@ -71,9 +71,10 @@ def _finalists(blocks: Blocks, k: Column) -> DataFrame:
         return blocks.table
     whole = blocks.table.where("n_blocks = 1").select("group", take("points", _contenders(k)))
     sieved = _sieve(blocks.where("n_blocks > 1"), k).union(whole)
-    fewer = pack(checkpoint(unpack(sieved, blocks.by)), blocks.by)
+    survivors = checkpoint(unpack(sieved, blocks.by))
+    fewer = pack(survivors, blocks.by)
     if 2 * fewer.widest > blocks.widest:
-        return _compare_tiles(fewer.tiles(), k)
+        return _compare_tiles(pack_tiles(survivors, blocks.by), k)
     with cached(fewer):
         return _finalists(fewer, k)
 

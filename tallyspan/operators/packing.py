@@ -14,13 +14,16 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tallyspan.functions.randomness import random_bucket
 from tallyspan.operators.blocks import Blocks, group_columns, group_key
-from tallyspan.operators.joins import join_lookup
+from tallyspan.operators.joins import join_lookup, shuffle_partitions
 from tallyspan.settings import Limits, limits
 from tallyspan.workspace import checkpoint, persisted
 
 _POINT_OVERHEAD_BYTES = 48
 # Points stay where they lie if the blocks of a task would be at least this full on average.
 _MIN_FILL = 1 / 8
+# A group of at least this many blocks has this many sides or more, to keep several cores busy.
+_MIN_SIDES = 4
+_MAX_TILE_TASKS = 100_000
 
 
 class _Sizes(NamedTuple):
@@ -47,6 +50,40 @@ def pack(
     return _shuffled(table, by, _measure(table, by, rows, at_most))
 
 
+def pack_tiles(points: DataFrame, by: Sequence[str] = (), rows: int | None = None) -> Blocks:
+    """Cut each group into sides of several blocks, and give every two sides a row: their tile.
+
+    A tile holds ``points`` and ``others``, which is null where a side meets itself. ``n_blocks`` and
+    ``block`` count tiles. A point is shuffled once per side, so sides are as large as a task allows.
+    """
+    table = _keyed(points, by)
+    sizes = _measure(table, by, rows, None)
+    if sizes.widest == 1:
+        whole = _shuffled(table, by, sizes)
+        return replace(whole, table=whole.table.withColumn("others", whole.no_points()))
+    spark = points.sparkSession
+    per_side = limits(spark).tile_blocks
+    most = max(-(-sizes.widest // per_side), min(sizes.widest, _MIN_SIDES))
+    sides = F.expr(f"int(greatest(ceil(n_blocks / {per_side}), least(n_blocks, {_MIN_SIDES})))")
+    sided = _numbered(table, sizes).withColumns({"n": sides, "own": random_bucket(sides, "point.id")})
+    copies = sided.selectExpr("*", "explode(sequence(0L, n - 1)) as partner").selectExpr(
+        "group",
+        "n * (n + 1L) div 2 as n_blocks",
+        "least(own, partner) * n + greatest(own, partner) as block",
+        "own = partner as alone",
+        "if(own <= partner, point, null) as point",
+        "if(own > partner, point, null) as other",
+    )
+    n_tiles, layout = most * (most + 1) // 2, ["group", "n_blocks", "block"]
+    # With more tasks than tiles, few tasks get two.
+    tasks = max(shuffle_partitions(spark), min(4 * n_tiles, _MAX_TILE_TASKS))
+    tiles = copies.repartition(tasks, "group", "block").groupBy(*layout, "alone")
+    tiles = tiles.agg(F.collect_list("point").alias("a"), F.collect_list("other").alias("b"))
+    paired = tiles.where("size(a) > 0 and (alone or size(b) > 0)")
+    columns = [*layout, "a as points", "if(alone, null, b) as others"]
+    return Blocks(paired.selectExpr(*columns), tuple(by), n_tiles)
+
+
 def number_blocks(points: DataFrame, by: Sequence[str], rows: int) -> tuple[DataFrame, int]:
     """The blocks of ``pack`` with one row per ``point``, and the largest ``n_blocks``."""
     table = _keyed(points, by)

@@ -13,7 +13,7 @@ from tallyspan.functions.vectors import distance
 from tallyspan.kernels.block import Block, block_udf
 from tallyspan.kernels.distances import pair_totals
 from tallyspan.operators.blocks import group_columns, join_tiles
-from tallyspan.operators.packing import number_blocks, pack
+from tallyspan.operators.packing import number_blocks, pack_tiles
 from tallyspan.settings import limits
 
 
@@ -25,11 +25,15 @@ def pairwise_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     rows = min(1024, limits(points.sparkSession).block_rows)
     numbered, widest = number_blocks(points.select(*by, "id", "vec"), by, rows)
     pairs = join_tiles(numbered, "point", by, widest).where("low < high or point.id < other.id")
+    dist = distance("point.vec", "other.vec")
+    for dim in (2, 3):
+        unrolled = distance("point.vec", "other.vec", dim)
+        dist = F.when(F.size("point.vec") == dim, unrolled).otherwise(dist)
     return pairs.select(
         *group_columns(by),
         F.least("point.id", "other.id").alias("id_a"),
         F.greatest("point.id", "other.id").alias("id_b"),
-        distance("point.vec", "other.vec").alias("dist"),
+        dist.alias("dist"),
     )
 
 
@@ -40,7 +44,7 @@ def pair_statistics(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     diameter is 0 and the mean is null.
     """
     rows = min(4096, limits(points.sparkSession).block_rows)
-    tiles = pack(points.select(*by, "id", "vec"), by, rows).tiles().table
+    tiles = pack_tiles(points.select(*by, "id", "vec"), by, rows).table
     own_points = F.when(F.isnull("others"), F.size("points")).alias("n")
     groups = (
         tiles.select(*group_columns(by), own_points, tile_totals("points", "others").alias("tile"))

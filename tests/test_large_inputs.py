@@ -11,11 +11,11 @@ from tallyspan.models import k_means, naive_bayes
 from tallyspan.operators import diameter, diversity, matching, nearest, pairs, traversal
 from tallyspan.operators.joins import fits_broadcast, join_lookup
 from tallyspan.operators.neighbors import farthest_neighbors
-from tallyspan.operators.packing import pack, packed
+from tallyspan.operators.packing import pack, pack_tiles, packed
 from tallyspan.operators.silhouette import approx_silhouette
 from tallyspan.settings import configured
 from tests.support import brute_force as brute
-from tests.support.frames import frame, only, picked, plan_of, points_frame
+from tests.support.frames import frame, only, picked, plan_of, points_frame, shuffles
 from tests.support.tables import assert_same_rows
 
 
@@ -93,6 +93,33 @@ def test_a_radius_that_needs_many_centers(spark):
     assert picked(centers) == brute.centers(points, 100)
 
 
+def test_more_centers_and_centers_up_to_a_radius_across_blocks(spark, small_blocks):
+    points, given = made_up_points("heavy tails"), [[0.0, 0.0, 0.0], [5.0, 5.0, 5.0]]
+    table = points_frame(spark, points)
+    added = traversal.extend_centers(table, points_frame(spark, given), 5)
+    assert picked(added) == brute.centers(points, 5, centers=given)
+    radii = [radius for _, _, radius in brute.first_picks(points, 40)]
+    needed = next(pick for pick, radius in enumerate(radii, 1) if radius <= radii[0] / 4)
+    assert picked(traversal.centers_until_radius(table, 4)) == brute.centers(points, needed)
+
+
+def test_a_diameter_sweep_across_blocks(spark, small_blocks):
+    points = made_up_points("heavy tails")
+    expected = []
+    for k in (2, 7):
+        from_centers = brute.diameter(brute.subset(points, brute.centers(points, k)))
+        sampled = brute.sampled_diameter(points, k)[0]
+        expected.append((k, sampled, from_centers, brute.diameter(points)))
+    assert_same_rows(diameter.diameter_sweep(points_frame(spark, points), [2, 7]).collect(), expected)
+
+
+def test_tiles_copy_a_point_once_per_side_and_not_once_per_block(spark, small_blocks):
+    tiles = pack_tiles(points_frame(spark, made_up_points("grid", 40 * 64))).table
+    sizes = [row[0] for row in tiles.selectExpr("size(points) + ifnull(size(others), 0)").collect()]
+    assert shuffles(tiles) == 1
+    assert sum(sizes) == 5 * 40 * 64 and max(sizes) < 1.2 * 2 * 8 * 64
+
+
 @pytest.mark.parametrize("shape", ["grid", "heavy tails", "sphere"])
 def test_matching_across_blocks(spark, small_blocks, shape):
     points = made_up_points(shape)
