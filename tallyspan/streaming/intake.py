@@ -19,7 +19,8 @@ class PointIntakeStream(StreamingJob):
 
     A message's ``status`` is ``invalid`` for a spoiled vector, ``undated`` without ``seen_at``,
     ``late`` if it was sent over ``late_after`` seconds after that, and ``ok`` otherwise. A
-    redelivery may come at any time, so the state store keeps every id; use RocksDB for it.
+    redelivery may come at any time, so the state store keeps every id. The two tables are
+    partitions of one output, so the inbox is read once and a batch commits both together.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dim: int, late_after: int = 3600):
@@ -35,17 +36,23 @@ class PointIntakeStream(StreamingJob):
             .when(F.col("sent_at") > deadline, "late")
             .otherwise("ok")
         )
-        # Redeliveries are equal in all columns, so all copies of a message take the same branch.
-        marked = stream.withColumn("status", status)
-        return {
-            name: self._append_to(name, first_deliveries(marked.where(belongs), "point_id"))
-            for name, belongs in {"points": valid, "quarantine": ~valid}.items()
-        }
+        marked = first_deliveries(stream, "point_id").withColumns(
+            {"status": status, "shelf": F.when(valid, "points").otherwise("quarantine")}
+        )
+        return {"messages": self._append_to("messages", marked).partitionBy("shelf")}
 
     def result(self) -> DataFrame:
-        reader = self.spark.read.schema(f"{SCHEMAS['point_feed']}, status string")
-        points = reader.parquet(*find_paths(self.spark, self.folder, "points"))
-        return points.union(reader.parquet(*find_paths(self.spark, self.folder, "quarantine")))
+        return self._stored().drop("shelf")
+
+    def points(self) -> DataFrame:
+        return self._stored().where("shelf = 'points'").drop("shelf")
+
+    def quarantine(self) -> DataFrame:
+        return self._stored().where("shelf = 'quarantine'").drop("shelf")
+
+    def _stored(self) -> DataFrame:
+        reader = self.spark.read.schema(f"{SCHEMAS['point_feed']}, status string, shelf string")
+        return reader.parquet(*find_paths(self.spark, self.folder, "messages"))
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:

@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyspan.settings import configured
 from tallyspan.sources.stored_table import StoredTable
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 
 def arriving_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 10_000
@@ -48,13 +55,18 @@ class StreamingJob(ABC):
         """The result so far, read from the job's stored tables."""
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start or resume the job. ``trigger`` takes the arguments of the writer's ``trigger``."""
-        return [
-            sink.option("checkpointLocation", f"{self.folder}/progress/{name}")
-            .trigger(**trigger or {"processingTime": "0 seconds"})
-            .start()
-            for name, sink in self.sinks(stream).items()
-        ]
+        """Start or resume the job. ``trigger`` takes the arguments of the writer's ``trigger``.
+
+        State grows with the stream, so it is kept in RocksDB unless the session names another store.
+        """
+        chosen = self.spark.conf.get(STATE_STORE, None)
+        with configured(self.spark, {} if chosen else _ROCKSDB):
+            return [
+                sink.option("checkpointLocation", f"{self.folder}/progress/{name}")
+                .trigger(**trigger or {"processingTime": "0 seconds"})
+                .start()
+                for name, sink in self.sinks(stream).items()
+            ]
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""

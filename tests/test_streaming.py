@@ -6,10 +6,13 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyspan.settings import configured
 from tallyspan.sources.stored_table import StoredTable
+from tallyspan.sources.tables import SCHEMAS
 from tallyspan.streaming.counts import ClassCountStream, HourlyTopClassStream, WordCountStream
 from tallyspan.streaming.geometry import CenterCoverageStream
-from tallyspan.streaming.job import arriving_files
+from tallyspan.streaming.intake import PointIntakeStream
+from tallyspan.streaming.job import STATE_STORE, arriving_files
 from tallyspan.streaming.selection import DiversityStream, KCenterStream
 from tests.support import brute_force as brute
 from tests.support.frames import frame, only, points_frame
@@ -46,6 +49,30 @@ def test_word_counts_survive_a_crash(spark, tmp_path, deliver_and_crash):
     assert sorted(job.result().collect()) == [("a", 3, 2), ("b", 1, 1), ("c", 1, 1)]
 
 
+def test_state_is_kept_in_rocksdb_unless_the_session_names_a_store(spark, tmp_path):
+    def store_metrics(folder):
+        frame(spark, [("a b",)], "text string").write.parquet(f"{folder}/inbox")
+        stream = arriving_files(spark, f"{folder}/inbox", "text string")
+        (query,) = WordCountStream(spark, folder).start(stream, availableNow=True)
+        query.awaitTermination()
+        return "".join(query.lastProgress.stateOperators[0].customMetrics)
+
+    assert "rocksdb" in store_metrics(str(tmp_path / "default"))
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with configured(spark, {STATE_STORE: on_heap}):
+        assert "rocksdb" not in store_metrics(str(tmp_path / "chosen"))
+
+
+def test_the_intake_fills_a_table_and_a_quarantine_once(spark, tmp_path):
+    sent = datetime(2025, 3, 3)
+    messages = [(1, "north", sent, sent, [1.0, 2.0]), (2, "north", sent, sent, [1.0])]
+    job = PointIntakeStream(spark, str(tmp_path), dim=2)
+    assert job.result().isEmpty()
+    for _ in range(2):
+        deliver(job, frame(spark, messages, SCHEMAS["point_feed"]))
+    assert (only(job.points()).point_id, only(job.quarantine()).point_id) == (1, 2)
+
+
 def test_coverage_survives_a_crash(spark, tmp_path, deliver_and_crash):
     job = CenterCoverageStream(spark, str(tmp_path), points_frame(spark, [[0], [100]]))
     deliver_and_crash(job, points_frame(spark, [[1], [-5]]))
@@ -84,6 +111,19 @@ def test_late_records_correct_a_past_hour(spark, tmp_path):
     ]
 
 
+def test_summaries_of_a_batch_that_spans_many_blocks(spark, cramped, tmp_path):
+    points = dict(enumerate(np.random.default_rng(1).normal(size=(600, 3)).tolist()))
+    centers = KCenterStream(spark, str(tmp_path / "centers"), k=4, capacity=32)
+    diverse = DiversityStream(spark, str(tmp_path / "diverse"), k=4, capacity=32)
+    for job in (centers, diverse):
+        deliver(job, points_frame(spark, points))
+    radius = brute.covering_radius(points, [row.id for row in centers.result().collect()])
+    assert radius <= 1.5 * brute.covering_radius(points, brute.centers(points, 4))
+    chosen, matched = [row.id for row in diverse.result().collect()], brute.matching(points, 4)
+    means = [brute.mean_distance(brute.subset(points, ids)) for ids in (chosen, matched)]
+    assert means[0] >= 0.9 * means[1]
+
+
 def test_the_summary_of_a_drifting_stream_stays_small_and_covers_it(spark, tmp_path):
     job, seen = KCenterStream(spark, str(tmp_path), k=4, capacity=32), {}
     chance = np.random.default_rng(0)
