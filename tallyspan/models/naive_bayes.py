@@ -11,10 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspan.functions.vectors import sum_vector
-from tallyspan.operators.joins import fits_broadcast, join_lookup
-from tallyspan.operators.ranking import top_rows, with_position
-from tallyspan.operators.words import occurrences, word_count
+from tallyspan.operators.joins import fits_broadcast, join_lookup, join_salted
+from tallyspan.operators.ranking import with_position
+from tallyspan.operators.words import term_counts, word_count
 from tallyspan.workspace import checkpoint
 
 _PAGE = 32
@@ -69,30 +68,37 @@ def fit(documents: DataFrame) -> Model:
 
 def predict(documents: DataFrame, model: Model) -> DataFrame:
     """Add ``predicted``, the likeliest label (ties: smallest); null if the model is empty."""
+    entry = F.struct("slot", "label", "log_prior", "log_total")
+    pages = checkpoint(model.labels.groupBy("page").agg(F.collect_list(entry).alias("labels")))
+    n_pages = max(pages.count(), 1)
     # A label can win by its prior alone, so every document gets a row for every page.
-    last_page = model.labels.agg(F.max("page")).first()[0] or 0
-    every_page = documents.selectExpr("doc_id", f"explode(sequence(0L, {last_page})) as page")
+    every_page = documents.selectExpr("doc_id", f"explode(sequence(0L, {n_pages - 1})) as page")
+    evidence = ", ".join(f"sum(n * weights[{slot}])" for slot in range(_PAGE))
     sums = (
-        _with_weights(occurrences(documents, "doc_id"), model.words)
+        _with_weights(term_counts(documents), model.words)
         .unionByName(every_page, allowMissingColumns=True)
         .groupBy("doc_id", "page")
-        .agg(F.count("word").alias("n"), sum_vector("weights", _PAGE).alias("evidence"))
-        .withColumn("n_known", F.max("n").over(Window.partitionBy("doc_id")))
+        .agg(F.expr("ifnull(sum(n), 0) as n_known"), F.expr(f"array({evidence}) as evidence"))
     )
-    score = F.expr("log_prior + ifnull(evidence[slot], 0) - n_known * log_total")
-    scores = join_lookup(sums, model.labels, ["page"], "doc_id").withColumn("score", score)
-    best = top_rows(scores, 1, [F.desc("score"), "label"], ["doc_id"])
-    return documents.join(best.selectExpr("doc_id", "label as predicted"), "doc_id", "left")
+    if n_pages > 1:
+        sums = sums.withColumn("n_known", F.max("n_known").over(Window.partitionBy("doc_id")))
+    loss = "n_known * each.log_total - each.log_prior - ifnull(evidence[each.slot], 0)"
+    best = join_lookup(sums, pages, ["page"], "doc_id").selectExpr(
+        "doc_id", f"array_min(transform(labels, each -> struct({loss}, each.label as label))) best"
+    )
+    if n_pages > 1:
+        best = best.groupBy("doc_id").agg(F.min("best").alias("best"))
+    return documents.join(best.selectExpr("doc_id", "best.label as predicted"), "doc_id", "left")
 
 
-def _with_weights(words: DataFrame, weights: DataFrame) -> DataFrame:
+def _with_weights(terms: DataFrame, weights: DataFrame) -> DataFrame:
     """Join words to their weights. If those are large, only the rare words are shuffled."""
     if fits_broadcast(weights):
-        return words.join(F.broadcast(weights), "word")
+        return terms.join(F.broadcast(weights), "word")
     frequent = weights.where("frequent")
-    rare = join_lookup(words, frequent.select("word"), ["word"], "doc_id", "left_anti")
-    return join_lookup(words, frequent, ["word"], "doc_id").unionByName(
-        join_lookup(checkpoint(rare), weights.where("not frequent"), ["word"], "doc_id")
+    rare = join_lookup(terms, frequent.select("word"), ["word"], "doc_id", "left_anti")
+    return join_lookup(terms, frequent, ["word"], "doc_id").unionByName(
+        join_salted(rare, weights.where("not frequent"), ["word"], "doc_id")
     )
 
 

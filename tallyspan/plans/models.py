@@ -41,6 +41,7 @@ def document_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A class for each unlabelled document, and for the held-out fifth of the ids."""
     texts = documents(spark, data_dir).where("text is not null").select("doc_id", "text")
     labelled = naive_bayes.with_agreed_label(texts, read_table(spark, data_dir, "doc_classes"))
+    labelled = store(labelled, "labelled-documents")
     training = F.expr("label is not null and doc_id % 5 != 0")
     labels, words = naive_bayes.fit(labelled.where(training))
     model = naive_bayes.Model(store(labels, "class-priors"), store(words, "word-weights"))

@@ -7,6 +7,7 @@ import pytest
 
 from tallyspan.plans import models
 from tests.support import brute_force as brute
+from tests.support.frames import plan_of
 from tests.support.tables import assert_same_rows
 
 
@@ -59,6 +60,11 @@ def test_point_classifier_is_no_worse_than_class_means(tables):
     assert right >= right_by_means - 0.02 * len(held_out)
 
 
+def test_document_classifier_joins_labels_once_and_ranks_no_rows(tables):
+    plan = plan_of(models.document_classifier(tables.spark, tables.folder))
+    assert "doc_classes" not in plan and "Window" not in plan
+
+
 def test_document_classifier_predicts_the_likeliest_label(tables):
     given = defaultdict(set)
     for row in tables.rows("doc_classes"):
