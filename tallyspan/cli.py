@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from tallyspan.functions.randomness import DEFAULT_SEED
-from tallyspan.jobs import class_count, diameter, diversity, word_count
+from tallyspan.jobs import class_count, counting_methods, diameter, diversity, isolation, word_count
 from tallyspan.session import build_session
 from tallyspan.sources.text_files import FORMATS
 
@@ -22,6 +22,11 @@ _ARGUMENTS = {
     "n_partitions": {"type": positive, "help": "how many partitions count the input"},
     "k": {"type": positive, "help": "how many points to choose"},
     "n_buckets": {"type": positive, "help": "how many buckets give k points to the coreset"},
+    "documents": {"help": "a file or a folder of documents"},
+    "records": {"help": "a file or a folder of labelled records"},
+    "m": {"type": positive, "help": "a point's isolation is the distance to its m-th neighbor"},
+    "share": {"type": float, "help": "the share of the points to set aside, such as 0.01"},
+    "--tables": {"help": "a new folder for the kept and the isolated points"},
     "--dim": {"type": positive, "help": "coordinates per point (default: the most common number)"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of all random choices"},
     "--strict": {"action": "store_true", "help": "fail on a malformed line instead of skipping it"},
@@ -38,6 +43,8 @@ _JOBS = {
     "class-count": (class_count, ["n_partitions", "path", "--strict"]),
     "diameter": (diameter, ["path", "k", "--dim", "--seed", "--strict"]),
     "diversity": (diversity, ["path", "k", "n_buckets", "--dim", "--seed", "--strict"]),
+    "counting-methods": (counting_methods, ["n_partitions", "documents", "records"]),
+    "isolated-points": (isolation, ["path", "m", "share", "--tables", "--dim", "--strict"]),
 }
 
 
@@ -49,6 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=job.run)
         for argument in [*arguments, "--format", "--output"]:
             command.add_argument(argument, **_ARGUMENTS[argument])
+        if job in (word_count, class_count):
+            about = "what gets partial counts of its own"
+            command.add_argument("--method", choices=job.METHODS, default="partition", help=about)
     return parser
 
 

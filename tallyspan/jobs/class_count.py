@@ -1,16 +1,30 @@
 """From files of labelled records to sorted class counts and partition sizes."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.jobs.report import Report
 from tallyspan.operators.classes import class_count, in_class_order, top_class
-from tallyspan.operators.partitioning import complete_sizes, rebalance, record_count
-from tallyspan.settings import require_at_least
+from tallyspan.operators.partitioning import bucket_by_id, complete_sizes, rebalance, record_count
+from tallyspan.settings import require_one_of
 from tallyspan.sources.parsing import accepted, parse_records
 from tallyspan.sources.text_files import read_lines
 from tallyspan.workspace import checkpoint
 
+METHODS = ("bucket", "partition")
+
+
+def partial_counts(
+    lines: DataFrame, n_partitions: int, method: str, strict: bool = False
+) -> DataFrame:
+    """A ``label``'s ``n`` in each ``partition_no``: a bucket of ids, or an evenly filled partition."""
+    require_one_of(METHODS, method=method)
+    records = accepted(parse_records(lines), strict)
+    if method == "partition":
+        return class_count(rebalance(records.select("label"), n_partitions), ["partition_no"])
+    partials = class_count(bucket_by_id(records, "record_id", n_partitions), ["bucket"])
+    return partials.withColumnRenamed("bucket", "partition_no")
+
 
 def run(
     spark: SparkSession,
@@ -18,16 +32,15 @@ def run(
     path: str,
     strict: bool = False,
     file_format: str = "text",
+    method: str = "partition",
 ) -> Report:
     """Report every class in code point order, and the size of every one of the ``partitions``.
 
     ``most_frequent`` marks all classes with the largest count, and ``is_top`` the first of them.
     Malformed lines are counted in ``n_skipped``, or fail the job if it is ``strict``.
     """
-    require_at_least(1, n_partitions=n_partitions)
     lines = read_lines(spark, path, "line", file_format)
-    records = rebalance(accepted(parse_records(lines), strict).select("label"), n_partitions)
-    partials = checkpoint(class_count(records, ["partition_no"]))
+    partials = checkpoint(partial_counts(lines, n_partitions, method, strict))
     partitions = complete_sizes(partials, n_partitions)
     counts = in_class_order(partials.groupBy("label").agg(F.sum("n").alias("n")))
 
@@ -47,4 +60,4 @@ def run(
         "sizes.largest as max_partition_size",
     )
     tables = {"partitions": partitions.sort("partition_no"), "result": result.sort("pos")}
-    return Report({"n_partitions": n_partitions}, tables)
+    return Report({"n_partitions": n_partitions, "method": method}, tables)

@@ -1,17 +1,18 @@
 """From a file of points to their largest distance, by three methods."""
 
-from functools import partial, reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.functions.randomness import DEFAULT_SEED
 from tallyspan.jobs.report import Report
-from tallyspan.operators.diameter import diameter_exact, diameter_k_center, diameter_sampled
-from tallyspan.operators.points import require_more_than
+from tallyspan.operators.blocks import Blocks, unpack
+from tallyspan.operators.diameter import sampled_diameters
+from tallyspan.operators.matching import farthest_pair_of_blocks
+from tallyspan.operators.packing import packed
+from tallyspan.operators.sampling import sample_exact
+from tallyspan.operators.traversal import traverse_blocks
 from tallyspan.settings import require_at_least
-from tallyspan.sources.readers import read_points
-from tallyspan.workspace import checkpoint, persisted
+from tallyspan.sources.readers import read_point_file
 
 
 def run(
@@ -23,20 +24,36 @@ def run(
     seed: int = DEFAULT_SEED,
     file_format: str = "text",
 ) -> Report:
-    """Report each ``method``'s ``max_distance`` and running time. Needs more than ``k`` points."""
+    """Report each ``method``'s ``max_distance`` and running time. Needs more than ``k`` points.
+
+    The points are parsed and packed once, and all three methods work on those blocks.
+    """
     require_at_least(1, k=k)
-    methods = {
-        "exact": diameter_exact,
-        "sampled": partial(diameter_sampled, k=k, seed=seed),
-        "k_center": partial(diameter_k_center, k=k, seed=seed),
-    }
-    report, found = Report({"k": k}), []
-    with persisted(read_points(spark, path, dim, strict, file_format)) as points:
-        n_points = F.lit(points.count()).cast("long")
-        require_more_than(points, k)
-        for name, method in methods.items():
+    source = read_point_file(spark, path, dim, strict, file_format)
+    with packed(source.points) as blocks:
+        n_points = blocks.table.selectExpr("ifnull(sum(size(points)), 0)").collect()[0][0]
+        if n_points <= k:
+            raise ValueError(f"k must be below the number of points, got k={k} for {n_points}")
+        report, rows = Report({"k": k} | source.figures(n_points)), []
+        for name, method in _METHODS.items():
             with report.timed(name):
-                found.append(checkpoint(method(points).select(F.lit(name), "diameter", n_points)))
-    result = reduce(DataFrame.union, found)
+                rows.append(F.struct(F.lit(name), F.lit(method(blocks, k, seed))))
+    result = spark.range(1).select(F.inline(F.array(rows)), F.lit(n_points).cast("long"))
     report.tables["result"] = result.toDF("method", "max_distance", "n_points")
     return report
+
+
+def _exact(blocks: Blocks, k: int, seed: int) -> float:
+    return max((pair.dist for pair in farthest_pair_of_blocks(blocks).collect()), default=0.0)
+
+
+def _sampled(blocks: Blocks, k: int, seed: int) -> float:
+    draws = sample_exact(unpack(blocks.table, ()), k, seed=seed)
+    return sampled_diameters(blocks, draws, [k]).collect()[0].sampled_diameter
+
+
+def _from_centers(blocks: Blocks, k: int, seed: int) -> float:
+    return _exact(Blocks(traverse_blocks(blocks, k, seed), by=(), widest=1), k, seed)
+
+
+_METHODS = {"exact": _exact, "sampled": _sampled, "k_center": _from_centers}

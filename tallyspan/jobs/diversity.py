@@ -10,8 +10,8 @@ from tallyspan.jobs.report import Report
 from tallyspan.operators.diversity import match_coreset
 from tallyspan.operators.traversal import coreset
 from tallyspan.settings import require_at_least
-from tallyspan.sources.readers import read_points
-from tallyspan.workspace import checkpoint
+from tallyspan.sources.readers import read_point_file
+from tallyspan.workspace import checkpoint, persisted
 
 
 def run(
@@ -29,9 +29,10 @@ def run(
     report = Report({"k": k, "n_buckets": n_buckets})
     with ExitStack() as cleanup:
         with report.timed("loading"):
-            points = read_points(spark, path, dim, strict, file_format).persist()
-            cleanup.callback(points.unpersist)
+            source = read_point_file(spark, path, dim, strict, file_format)
+            points = cleanup.enter_context(persisted(source.points))
             n_points = points.count()
+            report.figures |= source.figures(n_points)
         with report.timed("coreset"):
             summary = checkpoint(coreset(points, k, n_buckets, seed=seed))
     with report.timed("matching"):

@@ -1,4 +1,4 @@
-"""What a job hands back: tables, its arguments, and how long its steps took."""
+"""What a job hands back: tables, its arguments and other figures, and how long its steps took."""
 
 import time
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 class Report:
     """``tables`` always has the job's main table under the name ``result``."""
 
-    arguments: dict[str, int]
+    figures: dict[str, float | str]
     tables: dict[str, DataFrame] = field(default_factory=dict)
     seconds: dict[str, float] = field(default_factory=dict)
 
@@ -29,7 +29,7 @@ class Report:
 
     def lines(self, output: str | None = None) -> Iterator[str]:
         """The report as text. With ``output``, tables go to that folder as Parquet instead."""
-        for name, value in self.arguments.items():
+        for name, value in self.figures.items():
             yield f"{name}: {value}"
         for name, table in self.tables.items():
             if output:

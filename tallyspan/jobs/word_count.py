@@ -1,18 +1,41 @@
 """From files of documents to the size of the corpus and of its vocabulary."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyspan.functions.text import word_length
 from tallyspan.jobs.report import Report
-from tallyspan.operators.partitioning import rebalance
-from tallyspan.operators.words import vocabulary_summary
-from tallyspan.settings import require_at_least
+from tallyspan.operators import words
+from tallyspan.settings import require_at_least, require_one_of
 from tallyspan.sources.text_files import read_lines
 
+METHODS = ("document", "salted", "partition")
 
-def run(spark: SparkSession, n_partitions: int, path: str, file_format: str = "text") -> Report:
-    """Report ``n_documents``, the distinct ``n_words`` and their truncated ``avg_word_length``."""
+
+def count_words(documents: DataFrame, n_partitions: int, method: str) -> DataFrame:
+    """Each ``word``'s ``n``, summed first by document, by random bucket or by partition."""
     require_at_least(1, n_partitions=n_partitions)
-    documents = rebalance(read_lines(spark, path, "text", file_format), n_partitions)
-    summary = vocabulary_summary(documents)
-    result = summary.selectExpr("n_documents", "n_words", "avg_length as avg_word_length")
-    return Report({"n_partitions": n_partitions}, {"result": result})
+    require_one_of(METHODS, method=method)
+    if method == "partition":
+        return words.word_count_by_partition(documents, n_partitions)
+    documents = documents.withColumn("doc_id", F.monotonically_increasing_id())
+    if method == "document":
+        return words.word_count_by_document(documents)
+    return words.word_count_salted(documents, n_partitions).select("word", "n")
+
+
+def run(
+    spark: SparkSession,
+    n_partitions: int,
+    path: str,
+    file_format: str = "text",
+    method: str = "partition",
+) -> Report:
+    """Report ``n_documents``, the distinct ``n_words`` and their truncated ``avg_word_length``."""
+    documents = read_lines(spark, path, "text", file_format)
+    vocabulary = count_words(documents, n_partitions, method).agg(
+        F.count("n").alias("n_words"), F.sum(word_length("word")).alias("length")
+    )
+    summary = vocabulary.withColumn("n_documents", documents.agg(F.count("text")).scalar())
+    result = summary.selectExpr("n_documents", "n_words", "length div n_words as avg_word_length")
+    return Report({"n_partitions": n_partitions, "method": method}, {"result": result})

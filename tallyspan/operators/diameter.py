@@ -69,7 +69,7 @@ def diameter_sweep(points: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEE
     require_at_least(1, k=min(ks))
     points, ks = points.select("id", "vec"), sorted(set(ks))
     with packed(points) as blocks:
-        sampled = _sampled_diameters(blocks, sample_exact(points, ks[-1], seed=seed), ks)
+        sampled = sampled_diameters(blocks, sample_exact(points, ks[-1], seed=seed), ks)
         centers = traverse_blocks(blocks, ks[-1], seed).withColumn("k", F.explode(F.lit(ks)))
         exact = farthest_pair_of_blocks(blocks).select("dist").scalar()
     widest = F.array_max(pair_distances(F.slice("points.vec", 1, "k")))
@@ -81,7 +81,9 @@ def diameter_sweep(points: DataFrame, ks: Sequence[int], seed: int = DEFAULT_SEE
     )
 
 
-def _sampled_diameters(blocks: Blocks, draws: DataFrame, ks: list[int]) -> DataFrame:
+def sampled_diameters(blocks: Blocks, draws: DataFrame, ks: list[int]) -> DataFrame:
+    """For each ``k``, the ``sampled_diameter`` of packed points from the first ``k`` draws."""
+
     def reach(block: Block, sample: Block):
         found = []
         for k in ks:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyspan.functions.randomness import DEFAULT_SEED
 from tallyspan.functions.text import lines, word_length, words
-from tallyspan.operators.partitioning import bucket_random, rebalance
+from tallyspan.operators.partitioning import bucket_random
 from tallyspan.operators.ranking import top_rows
+from tallyspan.settings import require_at_least
 
 
 def split_lines(texts: DataFrame) -> DataFrame:
@@ -72,9 +73,19 @@ def word_count_salted(documents: DataFrame, n_buckets: int, seed: int = DEFAULT_
     )
 
 
+def word_count_by_document(documents: DataFrame) -> DataFrame:
+    """``word_count``, summed first within each document."""
+    return term_counts(documents).groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def word_count_by_partition(documents: DataFrame, n_partitions: int) -> DataFrame:
-    """``word_count`` with the documents dealt evenly over the partitions that count them first."""
-    return word_count(rebalance(documents.select("text"), n_partitions))
+    """``word_count``, summed first within partitions to which the input's splits are dealt in turn.
+
+    Words are counted where they are read, so only counts are shuffled and never the texts.
+    """
+    require_at_least(1, n_partitions=n_partitions)
+    dealt = documents.withColumn("partition_no", F.spark_partition_id() % n_partitions)
+    return word_count(dealt, ["partition_no"]).groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def word_count_with_totals(documents: DataFrame, part: str) -> DataFrame:

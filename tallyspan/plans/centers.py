@@ -1,11 +1,11 @@
-"""Queries that choose centers and coresets."""
+"""Queries that choose centers and coresets, and find clusters."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspan.operators import clusters, outliers, traversal
-from tallyspan.plans.inputs import features, feed, probes, set_members
+from tallyspan.operators import clusters, density, outliers, traversal
+from tallyspan.plans.inputs import FEED_DIM, features, feed, probes, set_members
 from tallyspan.workspace import checkpoint, store
 
 
@@ -64,3 +64,9 @@ def weighted_coreset(spark: SparkSession, data_dir: str) -> DataFrame:
     """32 representatives of each feed, with the number and spread of the points they stand for."""
     picks = traversal.weighted_coreset(feed(spark, data_dir, "feed"), 32, ["feed"])
     return picks.selectExpr("feed", "pick", "id as point_id", "weight", "radius")
+
+
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters that grow from points with four neighbors within distance 1, and the noise."""
+    found = density.density_clusters(feed(spark, data_dir), FEED_DIM, radius=1, min_neighbors=4)
+    return found.withColumnRenamed("id", "point_id")

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspan.jobs import class_count, diameter, diversity, word_count
-from tallyspan.plans.inputs import LINE_DIM, N_PARTITIONS
+from tallyspan.jobs import class_count, counting_methods, diameter, diversity, isolation, word_count
+from tallyspan.plans.inputs import LINE_DIM, N_PARTITIONS, OCCURRENCES_SQL, RECORDS_SQL
 from tallyspan.plans.words import WORD_LENGTHS_SQL
-from tallyspan.sources.tables import table_path
+from tallyspan.sources.tables import read_table, table_path
+from tallyspan.sources.text_files import write_documents
+from tallyspan.workspace import new_folder
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +39,34 @@ def diversity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "point_lines")
     report = diversity.run(spark, path, k=16, n_buckets=64, dim=LINE_DIM, file_format="parquet")
     return report.result
+
+
+def counting_methods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and classes, exported as text files and counted from those by every method."""
+    folder = new_folder(spark, "exports")
+    for table, column in (("doc_lines", "text"), ("class_lines", "line")):
+        lines = read_table(spark, data_dir, table).select(column).toDF("text")
+        write_documents(lines, f"{folder}/{table}")
+    paths = f"{folder}/doc_lines", f"{folder}/class_lines"
+    return counting_methods.run(spark, N_PARTITIONS, *paths).result
+
+
+COUNTING_METHODS_SQL = f"""
+    WITH counts AS (
+        SELECT 'words' AS program, word AS item, count(*) AS n FROM {OCCURRENCES_SQL} GROUP BY ALL
+        UNION ALL SELECT 'classes', label, count(*) FROM {RECORDS_SQL} GROUP BY label),
+    runs AS (
+        SELECT 'words' AS program, unnest(['document', 'salted', 'partition']) AS method,
+               (SELECT count(text) FROM doc_lines) AS n_lines
+        UNION ALL SELECT 'classes', unnest(['bucket', 'partition']),
+               (SELECT count(line) FROM class_lines))
+    SELECT program, method, n_lines, count(n) AS n_items,
+           coalesce(sum(n), 0)::BIGINT AS n_occurrences,
+           first(item ORDER BY n DESC, item) AS top_item, coalesce(max(n), 0) AS top_n
+    FROM runs LEFT JOIN counts USING (program) GROUP BY program, method, n_lines"""
+
+
+def isolated_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's distance to its 8th neighbor, and the diameter without the loneliest 1%."""
+    path = table_path(data_dir, "point_lines")
+    return isolation.run(spark, path, m=8, share=0.01, dim=LINE_DIM, file_format="parquet").result

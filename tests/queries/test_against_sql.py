@@ -14,6 +14,7 @@ from tallyspan.plans import (
 
 STATED_IN_SQL = {
     jobs.word_count_job: jobs.CORPUS_SUMMARY_SQL,
+    jobs.counting_methods_job: jobs.COUNTING_METHODS_SQL,
     loading.read_documents: loading.DOCUMENT_LINES_SQL,
     loading.read_labeled: loading.LABELED_RECORDS_SQL,
     loading.load_labeled_records: loading.RECORD_STATUS_SQL,

@@ -213,3 +213,31 @@ def naive_bayes(training):
         }
 
     return scores
+
+
+def isolation(points, m):
+    vecs = matrix(points, points)
+    return {id_: math.sqrt(np.sort(squared(vecs, vec))[m]) for id_, vec in points.items()}
+
+
+def density_clusters(points, radius, min_neighbors):
+    ids, vecs = np.array(list(points)), matrix(points, points)
+    near = {}
+    for id_, vec in points.items():
+        dist = np.sqrt(squared(vecs, vec))
+        near[id_] = sorted(zip(dist[dist <= radius].tolist(), ids[dist <= radius].tolist()))
+    core = {id_ for id_ in points if len(near[id_]) > min_neighbors}
+    cluster = {}
+    for first in sorted(core):
+        queue = [first]
+        while queue:
+            if (id_ := queue.pop()) in core and id_ not in cluster:
+                cluster[id_] = first
+                queue += [other for _, other in near[id_]]
+    for id_ in points.keys() - core:
+        cluster[id_] = next((cluster[other] for _, other in near[id_] if other in core), None)
+    sizes = dict(Counter(cluster.values())) | {None: None}
+    return [
+        (id_, "core" if id_ in core else "noise" if name is None else "border", name, sizes[name])
+        for id_, name in cluster.items()
+    ]

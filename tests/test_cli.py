@@ -18,8 +18,9 @@ def run(spark, tmp_path, capsys):
     return run_job
 
 
-def test_word_count(run):
-    report = run("word-count 3 FILE", "red fox red\n   \nvixen\n")
+@pytest.mark.parametrize("method", ["", "--method document", "--method salted"])
+def test_word_count(run, method):
+    report = run(f"word-count 3 FILE {method}", "red fox red\n   \nvixen\n")
     assert "n_documents=3, n_words=3, avg_word_length=3" in report
 
 
@@ -35,6 +36,25 @@ def test_class_count(run):
     assert "n_records=6, n_skipped=1, max_partition_size=2" in report
 
 
+def test_class_count_by_buckets_of_ids(run):
+    report = run("class-count 3 FILE --method bucket", RECORDS)
+    assert all(f"partition_no={number}, n={3 - number}" in report for number in range(3))
+    assert "label='pear', n=2" in report and "max_partition_size=3" in report
+
+
+def test_counting_methods(run):
+    report = run("counting-methods 2 FILE FILE", RECORDS)
+    assert report.count("n_lines=6, n_items=10, n_occurrences=13, top_item='3', top_n=2") == 3
+    assert report.count("n_lines=6, n_items=4, n_occurrences=6, top_item='apple', top_n=2") == 2
+
+
+def test_isolated_points(run, spark, tmp_path):
+    report = run(f"isolated-points FILE 1 0.4 --tables {tmp_path / 'out'}", POINTS + "x\n1,2,3\n")
+    assert "dim: 2\nn_points: 8\nn_skipped: 2\nn_kept: 5\nn_isolated: 3\nkept_diameter: 5.0" in report
+    isolated = spark.read.parquet(str(tmp_path / "out" / "isolated"))
+    assert sorted(row.id for row in isolated.collect()) == [5, 6, 7]
+
+
 def test_diameter(run):
     report = run("diameter FILE 2 --strict", POINTS)
     for method in ("exact", "sampled", "k_center"):
@@ -57,6 +77,8 @@ def test_diversity_with_an_output_folder(run, spark, tmp_path):
         ("word-count 3", "", "required"),
         ("word-count 0 FILE", "", "at least 1"),
         ("word-count 2 FILE.missing", "", "does not exist"),
+        ("word-count 2 FILE --method bucket", "", "invalid choice"),
+        ("isolated-points FILE 8 0.1", POINTS, "below the number of points"),
         ("class-count -2 FILE", "", "at least 1"),
         ("diversity FILE 3", POINTS, "required"),
         ("diversity FILE 3 0", POINTS, "at least 1"),
