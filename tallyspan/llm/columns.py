@@ -14,6 +14,7 @@ from tallyspan.workspace import store
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_GIVEN = "given_"
 _ROWS_PER_RESULT = 256
 
 
@@ -28,15 +29,23 @@ def utf8(text: Column | str) -> Column:
 
 
 def pack(rows: DataFrame, **columns: Column) -> DataFrame:
-    """The given columns, and the input's in the struct ``row``, where no name can clash."""
-    named = [column.alias(name) for name, column in columns.items()]
-    return rows.select(F.struct("*").alias("row"), *named)
+    """The new ``columns``, beside the input's under names that no working column can have."""
+    return rows.select("*", *columns.values()).toDF(*map(packed_name, rows.columns), *columns)
+
+
+def packed_name(name: str) -> str:
+    return _GIVEN + name
+
+
+def given(name: str) -> Column:
+    """An input column that ``pack`` put away."""
+    return F.col(f"`{packed_name(name).replace('`', '``')}`")
 
 
 def unpack(packed: DataFrame, **added: Column) -> DataFrame:
     """The columns that ``pack`` put away, but for those that ``added`` replaces, then ``added``."""
-    names = [name for name in packed.schema["row"].dataType.names if name.lower() not in added]
-    columns = {name: F.col("row").getField(name) for name in names} | added
+    names = [name.removeprefix(_GIVEN) for name in packed.columns if name.startswith(_GIVEN)]
+    columns = {name: given(name) for name in names if name.lower() not in added} | added
     return packed.select([column.alias(name) for name, column in columns.items()])
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.llm import quotient_filter
-from tallyspan.llm.columns import WHITE_SPACE, or_empty, pack, unpack
+from tallyspan.llm.columns import WHITE_SPACE, given, or_empty, pack, unpack
 from tallyspan.llm.quotient_filter import QuotientFilter
 from tallyspan.operators.joins import join_lookup, join_salted, shuffle_partitions
 from tallyspan.workspace import store
 
 # The most fingerprints that a task gathers before it emits filters, and about the most in a shard.
 _FILTER_ROWS = 1 << 21
+_VERDICT = ("keep_id", "group_size", "kept", "text_sha256")
 
 
 def mark_exact_duplicates(
@@ -35,8 +36,7 @@ def mark_exact_duplicates(
     the filters smaller and send more rows to the comparison, but never change the result.
     """
     judged = _judge(docs, id_column, text_column, fingerprint_bits)
-    verdict = {name: F.col(name) for name in ("keep_id", "group_size", "kept")}
-    return unpack(judged, **verdict, text_sha256=F.sha2("content", 256))
+    return unpack(judged, **{name: F.col(name) for name in _VERDICT})
 
 
 def drop_exact_duplicates(
@@ -94,13 +94,16 @@ def repeated_fingerprints(rows: DataFrame, bits: int) -> DataFrame:
 
 
 def _judge(docs: DataFrame, id_column: str, text_column: str, bits: int) -> DataFrame:
-    """Each packed ``row`` with its ``content``, ``keep_id``, ``group_size`` and ``kept``."""
+    """The packed rows with the columns of ``_VERDICT``."""
     if not 1 <= bits <= 63:
         raise ValueError(f"fingerprint_bits must be from 1 to 63, got {bits}")
-    doc_id, text = F.col("row")[id_column], or_empty(F.col("row")[text_column])
+    doc_id, text = given(id_column), or_empty(given(text_column))
     content = F.regexp_replace(text, f"{WHITE_SPACE}+", "")
-    fingerprint = F.shiftrightunsigned(F.xxhash64("content"), 64 - bits)
-    rows = pack(docs).withColumn("content", content).withColumn("fingerprint", fingerprint)
+    digests = {
+        "fingerprint": F.shiftrightunsigned(F.xxhash64("content"), 64 - bits),
+        "text_sha256": F.sha2("content", 256),
+    }
+    rows = pack(docs).withColumn("content", content).withColumns(digests).drop("content")
     repeated = store(repeated_fingerprints(rows, bits), "repeated-fingerprints")
 
     def routed(how: str) -> DataFrame:
@@ -108,17 +111,18 @@ def _judge(docs: DataFrame, id_column: str, text_column: str, bits: int) -> Data
         return join_lookup(rows, keys, ["fingerprint"], doc_id, how, sizes=repeated)
 
     # Once stored, the serial number tells apart rows that are equal in every column.
-    serial = F.monotonically_increasing_id().alias("serial")
-    suspects = store(routed("left_semi").select("row", "fingerprint", serial), "suspected-copies")
+    suspects = routed("left_semi").withColumn("serial", F.monotonically_increasing_id())
+    suspects = store(suspects, "suspected-copies").withColumn("content", content)
     preference = F.struct(-F.length(text), doc_id.isNull(), doc_id.alias("id"), "serial")
-    copies = _compare_bytes(suspects.withColumn("content", content), preference, repeated)
-    return copies.union(routed("left_anti").select("row", "content", doc_id, F.lit(1), F.lit(True)))
+    alone = {"keep_id": doc_id, "group_size": F.lit(1), "kept": F.lit(True)}
+    singles = routed("left_anti").withColumns(alone)
+    return _compare_bytes(suspects, preference, repeated).unionByName(singles)
 
 
 def _compare_bytes(suspects: DataFrame, preference: Column, sizes: DataFrame) -> DataFrame:
     """Group the suspects by their whole content, and give each the verdict of its group."""
-    key = ["fingerprint", "content"]
-    groups = suspects.groupBy(*key).agg(F.min(preference).alias("best"), F.count("*").alias("n"))
-    return join_salted(suspects, groups, key, "serial", sizes=sizes).selectExpr(
-        "row", "content", "best.id as keep_id", "n as group_size", "serial = best.serial as kept"
-    )
+    key, size = ["fingerprint", "content"], F.count("*").alias("group_size")
+    groups = suspects.groupBy(*key).agg(F.min(preference).alias("best"), size)
+    judged = join_salted(suspects, groups, key, "serial", sizes=sizes)
+    verdict = {"keep_id": F.col("best.id"), "kept": F.expr("serial = best.serial")}
+    return judged.withColumns(verdict).drop("content", "serial", "best")

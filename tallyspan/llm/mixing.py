@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.randomness import DEFAULT_SEED, random_bucket
-from tallyspan.llm.columns import WORD, or_empty, pack, unpack
-from tallyspan.operators.joins import join_lookup, join_on, shuffle_partitions
+from tallyspan.llm.columns import WORD, given, or_empty, pack, unpack
+from tallyspan.operators.joins import join_on, shuffle_partitions
 from tallyspan.operators.ranking import with_position
 from tallyspan.settings import limits, require_at_least
 from tallyspan.workspace import store
 
 # Documents are lined up in strata of similar size, this many per doubling.
 _STRATA_PER_DOUBLING = 8
+_SLICE_ROWS = 4096
 _OFFSETS = 1 << 30
 
 
@@ -62,7 +63,7 @@ def mix_sources(
     """The mix itself: every row unchanged, as many times as ``plan_mix`` gives it copies."""
     columns = id_column, text_column, source_column
     planned = _plan(docs, weights, volume, max_epochs, *columns, seed)
-    return unpack(planned.selectExpr("row", "explode(array_repeat(0, int(copies)))"))
+    return unpack(planned.selectExpr("*", "explode(array_repeat(0, int(copies)))"))
 
 
 def source_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataFrame:
@@ -89,21 +90,22 @@ def _plan(docs, weights, volume, max_epochs, id_column, text_column, source_colu
     rows = pack(docs, id=F.col(id_column), source=F.col(source_column), size=size)
     stratum = F.floor(_STRATA_PER_DOUBLING * F.log2(F.col("size") + 1))
     # The text spreads the rows that have no id.
-    draw = F.xxhash64(F.lit(seed), "id", F.when(F.isnull("id"), F.col("row")[text_column]))
-    rows = rows.withColumns({"stratum": stratum, "draw": draw})
+    draw = F.xxhash64(F.lit(seed), "id", F.when(F.isnull("id"), given(text_column)))
     # Slices are ranges of the draw, so their number has no bearing on the order.
-    rows = rows.withColumn("slice", F.shiftright("draw", 64 - _slice_bits(docs)))
+    place = {"stratum": stratum, "slice": F.shiftright("draw", 64 - _slice_bits(docs))}
+    rows = rows.withColumn("draw", draw).withColumns(place)
+    rows = rows.withColumn("cell", F.concat_ws(" ", *place, "source"))
 
-    cell = ["source", "stratum", "slice"]
     tallies = F.count("*").alias("n"), F.sum("size").alias("words")
-    cells = store(rows.groupBy(*cell).agg(*tallies), "mix-cells")
+    cells = store(rows.groupBy("source", *place, "cell").agg(*tallies), "mix-cells")
     sources = _weighted(cells.groupBy("source").agg(F.sum("words").alias("source_size")), weights)
     targets = source_targets(store(sources, "mix-sources"), volume, max_epochs)
-    earlier = F.sum("n").over(Window.partitionBy("source").orderBy("stratum", "slice")) - F.col("n")
-    starts = join_on(cells.select(*cell, earlier.alias("earlier")), targets, ["source"])
-    rows = join_lookup(rows, store(starts, "mix-starts"), cell, "draw", sizes=cells.drop("words"))
+    earlier = F.sum("n").over(Window.partitionBy("source").orderBy(*place)) - F.col("n")
+    starts = join_on(cells.withColumn("earlier", earlier), targets, ["source"])
 
-    in_cell = Window.partitionBy(*cell).orderBy("draw", "id", "size")
+    # The join and the window share one shuffle, by cells that are all small.
+    rows = rows.join(starts.drop("source", *place), "cell")
+    in_cell = Window.partitionBy("cell").orderBy("draw", "id", "size")
     rows = rows.withColumn("place", F.col("earlier") + F.row_number().over(in_cell))
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     # Whole copies are kept out of the running sum, where rounding could add one too many.
@@ -114,7 +116,7 @@ def _plan(docs, weights, volume, max_epochs, id_column, text_column, source_colu
 
 def _slice_bits(docs: DataFrame) -> int:
     """Enough slices that a stratum with all the rows would still spread over the cluster."""
-    blocks = docs.count() // limits(docs.sparkSession).block_rows
+    blocks = docs.count() // min(_SLICE_ROWS, limits(docs.sparkSession).block_rows)
     return max(1, min(blocks, 4 * shuffle_partitions(docs.sparkSession)).bit_length())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspan.functions.randomness import DEFAULT_SEED
-from tallyspan.llm.columns import cell_udf, pack, unpack, utf8
+from tallyspan.llm.columns import cell_udf, given, pack, unpack, utf8
 from tallyspan.llm.labels import binary_labels, sample_per_label, within_budget
 from tallyspan.llm.text_cnn import Network, hash_words, train
 from tallyspan.operators.joins import join_lookup
@@ -111,6 +111,6 @@ def flag_by_language(
 ) -> DataFrame:
     """Add the ``threshold`` of each row's language, or the default, and whether it is ``flagged``."""
     rows = pack(scored, language=F.col(language_column))
-    joined = join_lookup(rows, thresholds, ["language"], F.col("row")[id_column], "left")
+    joined = join_lookup(rows, thresholds, ["language"], given(id_column), "left")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return unpack(joined, threshold=threshold, flagged=F.col("row.score") >= threshold)
+    return unpack(joined, threshold=threshold, flagged=given("score") >= threshold)

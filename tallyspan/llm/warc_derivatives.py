@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.llm import warc
-from tallyspan.llm.columns import cell_udf, pack, unpack
+from tallyspan.llm.columns import cell_udf, pack, packed_name, unpack
 from tallyspan.llm.warc import Headers
 from tallyspan.llm.web_content import Page, decode_body, read_page
 
@@ -53,10 +53,9 @@ def derive_records(records: DataFrame, record_column: str = "record") -> DataFra
 
     fields = ", ".join(f"{name}: string" for name in Derivative._fields[:-1])
     derived = cell_udf(derive, f"array<struct<{fields}, record: binary>>")
-    rows = pack(records.withColumn(record_column, derived(F.col(record_column).cast("binary"))))
-    rows = rows.select("row", F.inline(F.col("row")[record_column]))
-    result = unpack(rows, **{name: F.col(name) for name in Derivative._fields})
-    return result if record_column in Derivative._fields else result.drop(record_column)
+    rows = pack(records, derived=derived(F.col(record_column).cast("binary")))
+    rows = rows.drop(packed_name(record_column)).select("*", F.inline("derived"))
+    return unpack(rows, **{name: F.col(name) for name in Derivative._fields})
 
 
 def derivatives_of(record: bytes | None) -> list[Derivative]:

@@ -7,7 +7,7 @@ import pytest
 from tallyspan.llm import queries
 from tallyspan.llm.mixing import mix_sources, plan_mix
 from tests.llm.support import assert_keeps_other_columns, documents, words
-from tests.support.frames import frame
+from tests.support.frames import frame, plan_of
 
 SCHEMA = "doc_id bigint, text string, source string"
 
@@ -77,6 +77,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_follows_the_targets(spark, data_dir):
-    rows = queries.source_mix(spark, data_dir("sf0.01")).collect()
+    result = queries.source_mix(spark, data_dir("sf0.01"))
+    assert "text" not in plan_of(result).partition("Exchange")[0], "the texts are shuffled"
+    rows = result.collect()
     assert_follows_targets(rows)
     assert all(row.taken == row.copies * row["size"] for row in rows)
