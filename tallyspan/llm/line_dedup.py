@@ -7,31 +7,38 @@ few that remain are verified on the words themselves. Words are hashed for the f
 collision can admit a pair but never lose one.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspan.llm.columns import (
-    WHITE_SPACE,
-    WORD,
-    exact_ratio,
-    one_row_per_id,
-    or_empty,
-    pack,
-    unpack,
-)
-from tallyspan.operators.joins import broadcast_if_small, join_salted
-from tallyspan.settings import require_at_least
-from tallyspan.workspace import store
+from tallyspan.llm.columns import exact_ratio, one_row_per_id, or_empty, pack, packed_name, unpack
+from tallyspan.operators.joins import broadcast_if_small, join_lookup, join_salted
+from tallyspan.settings import configured
+from tallyspan.workspace import persisted, store
 
 Ratio = tuple[int, int]
 
+# Each word flips one of 64 bits. Lines above a size also get bitmaps of parts of their words.
+_FLIP = "(bits, h) -> bits ^ shiftleft(1L, h)"
+_BITMAPS = {
+    "bits": ("hashes", 0),
+    "half_bits": ("filter(hashes, h -> h < 0)", 80),
+    "other_half_bits": ("filter(hashes, h -> shiftleft(h, 1) < 0)", 180),
+    "quarter_bits": ("filter(hashes, h -> shiftrightunsigned(h, 30) = 3)", 180),
+}
+_CROWD = 8
+_OTHER_SPACES = "\t\v\f\r"
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+
 
 def remove_repeated_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
-    counters: int = 1 << 20,
+    counter_bits: int = 20,
 ) -> DataFrame:
     """Remove each line that matches an earlier one, and add ``n_lines`` and ``removed_lines``.
 
@@ -39,18 +46,20 @@ def remove_repeated_lines(
     words, compared verbatim, is at least ``threshold``. Earlier means a lower id, or the same
     document and a lower number, whether or not that line stays itself. Lines without words stay.
 
-    Rarity is counted over the whole corpus in a table of hashed ``counters``. More of them make
-    fewer candidates where the vocabulary is large, and never change the result.
+    Rarity is counted over the whole corpus in ``2 ** counter_bits`` hashed counters. More of them
+    make fewer candidates where the vocabulary is large, and never change the result.
 
     A null text stays null and has no lines. Rows that repeat an id are one document, with the text
     that sorts last. A row without an id is returned whole. An empty table gives no rows.
     """
-    require_at_least(1, counters=counters)
+    if not 1 <= counter_bits <= 24:
+        raise ValueError(f"counter_bits must be from 1 to 24, got {counter_bits}")
     ratio = exact_ratio(threshold)
     rows = one_row_per_id(pack(docs, id=F.col(id_column), text=F.col(text_column)), "text")
     texts = rows.select("id", "text").where("id is not null")
 
-    firsts = store(_distinct_lines(_lines(texts), counters, ratio), "distinct-lines")
+    with persisted(_hashed_lines(texts)) as lines:
+        firsts = store(_distinct_lines(lines, counter_bits, ratio), "distinct-lines")
     followers = _verified(_leader_pairs(firsts, ratio), texts, ratio)
     flags = broadcast_if_small(followers.withColumn("settled", F.lit(True)))
     flagged = firsts.join(flags, ["id", "line_no"], "left").fillna(False, "settled")
@@ -64,137 +73,154 @@ def remove_repeated_lines(
     return _rebuild(rows, text_column)
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(WORD))
+def _spaced(line: Column) -> Column:
+    """A line's words between single spaces. Few lines need the slow regular expression for that."""
+    irregular = reduce(operator.or_, map(line.contains, ["  ", *_OTHER_SPACES]))
+    respaced = F.regexp_replace(line, f"[ {_OTHER_SPACES}]+", " ")
+    return F.trim(F.when(irregular, respaced).otherwise(line))
 
 
-def _words(line: Column | str) -> Column:
-    """The distinct words of a line."""
-    return F.array_except(F.split(line, WHITE_SPACE), F.array(F.lit("")))
+def _words(spaced: str) -> Column:
+    return F.array_distinct(F.split(spaced, " "))
 
 
-def _rarity_table(lines: DataFrame, counters: int) -> bytes:
-    """One byte per counter that grows with the logarithm of its count."""
-    words = lines.select(F.explode(F.split("line", WHITE_SPACE)).alias("word"))
-    counts = words.groupBy(F.pmod(F.hash("word"), counters).cast("long").alias("slot")).count()
-    counts = counts.union(lines.sparkSession.range(counters).select("id", F.lit(1)))
-    level = F.char(F.least(F.floor(4 * F.log2(F.sum("count"))), F.lit(127))).alias("levels")
-
-    def in_order(name: str) -> Column:
-        ordered = F.sort_array(F.collect_list(F.struct(name, "levels")))["levels"]
-        return F.array_join(ordered, "").alias("levels")
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """The lines that have words, each with its ``digest`` and the ``hashes`` of its set of words."""
+    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # The generator keeps the filter from spacing every line a second time.
+    spaced = lines.withColumn("line", F.explode(F.array(_spaced(F.col("line")))))
+    digest = F.unhex(F.sha2("line", 256)).alias("digest")
+    hashes = F.transform(_words("line"), lambda word: F.hash(word)).alias("hashes")
+    return spaced.where("line != ''").select("id", "line_no", digest, hashes)
 
-    slots = counts.groupBy("slot").agg(level)
-    pages = slots.groupBy(F.expr("slot div 16384").alias("page")).agg(in_order("slot"))
-    return pages.agg(in_order("page")).first()[0].encode()
 
+def _rarity_table(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """One row: for each counter, the mask that swaps its number for its rank by count.
 
-def _distinct_lines(lines: DataFrame, counters: int, ratio: Ratio) -> DataFrame:
+    A hash's counter is numbered by its top bits. So masked hashes sort by rarity and stay distinct.
+    """
+    spark, counters, shift = lines.sparkSession, 1 << counter_bits, 32 - counter_bits
+    slots = lines.selectExpr("explode(hashes) as h").selectExpr(f"h >>> {shift} as slot")
+    counts = slots.groupBy("slot").count().union(spark.range(counters).selectExpr("int(id)", "0L"))
+    totals = counts.groupBy("slot").agg(F.expr(f"least(sum(count), {2**31}) * {counters} + slot n"))
+    by_count = totals.selectExpr("sort_array(collect_list(n)) as totals")
+    by_slot = f"sort_array(transform(totals, (n, rank) -> n % {counters} * {counters} + rank))"
+    mask = f"shiftleft(int(n div {counters}) ^ int(n % {counters} - {counters // 2}), {shift})"
+    with configured(spark, {_FAST_MAP_BITS: min(max(counter_bits, 16), 20)}):
+        return store(by_count.selectExpr(f"transform({by_slot}, n -> {mask}) masks"), "word-rarity")
+
+
+def _distinct_lines(lines: DataFrame, counter_bits: int, ratio: Ratio) -> DataFrame:
     """The first of each set of identical lines, with its ``size``, ``prefix`` and bitmaps.
 
-    Each word flips one of the 64 ``bits``. Half the words also flip that one of the ``high_bits``.
+    ``lowest`` and ``highest`` are two random words of the prefix, which near copies mostly share.
     """
-    table = F.lit(_rarity_table(lines, counters))
-
-    def rank(word: Column) -> Column:
-        level = F.ascii(F.substring(table, F.pmod(word, counters) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 32) + word
-
-    hashes = F.transform(_words("line"), lambda word: F.hash(word)).alias("hashes")
-    hashed = lines.select("id", "line_no", F.unhex(F.sha2("line", 256)).alias("digest"), hashes)
     above, below = ratio
-    length = F.expr(f"int(size(hashes) * {below - above}L div {below}) + 1")
-    summary = F.struct(
-        "id",
-        "line_no",
-        F.size("hashes").alias("size"),
-        F.slice(F.sort_array(F.transform("hashes", rank)), 1, length).alias("prefix"),
-        F.expr("aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, h))").alias("bits"),
-        F.expr("aggregate(hashes, 0L, (bits, h) -> if(h < 0, bits ^ shiftleft(1L, h), bits))").alias(
-            "high_bits"
-        ),
+    # Spark inlines the table into the one place that reads it, so it is not copied into the rows.
+    lines = lines.withColumn("masks", _rarity_table(lines, counter_bits).scalar())
+    mask = f"masks[shiftrightunsigned(h, {32 - counter_bits})]"
+    # An array that cannot hold nulls is sorted without boxing.
+    ranked = f"transform(hashes, h -> ifnull({mask} ^ h, 0))"
+    prefix = f"slice(sort_array({ranked}), 1, int(size(hashes) * {below - above}L div {below}) + 1)"
+    bitmaps = ", ".join(
+        f"if(size(hashes) > {over}, aggregate({words}, 0L, {_FLIP}), null) as {name}"
+        for name, (words, over) in _BITMAPS.items()
     )
-    summaries = hashed.select("digest", summary.alias("line"))
-    return summaries.groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
+    summary = f"struct(id, line_no, size(hashes) as size, {prefix} as prefix, {bitmaps}) as line"
+    summaries = lines.selectExpr("digest", summary)
+    firsts = summaries.groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
+    drawn = firsts.withColumn("draws", F.transform("prefix", lambda word: F.hash(word)))
+    anchors = {"lowest": F.array_min("draws"), "highest": F.array_max("draws")}
+    return drawn.withColumns(anchors).drop("draws")
 
 
 def _may_match(ratio: Ratio) -> str:
-    """The length and bitmap filters, for one line's columns and another's that end in ``_b``.
+    """The bitmap and length filters, for one line's columns and another's that end in ``_b``.
 
-    Every bit in which the bitmaps differ stands for a word that only one of the lines has.
+    Every bit in which the bitmaps of disjoint parts differ stands for a word that one line lacks.
     """
     above, below = ratio
-    flips = "bits ^ bits_b"
-    high_flips = "high_bits ^ high_bits_b"
-    unshared = f"(bit_count({flips} ^ {high_flips}) + bit_count({high_flips}))"
-    return (
-        f"size_b * {below}L >= size * {above}L and size * {below}L >= size_b * {above}L"
-        f" and {unshared} * {below + above}L <= (bigint(size) + size_b) * {below - above}L"
-    )
+    whole, half, other_half, quarter = (f"({name} ^ {name}_b)" for name in _BITMAPS)
+    halves = [half, f"{whole} ^ {half}"]
+    quarters = [quarter, f"{other_half} ^ {quarter}"]
+    quarters += [f"{larger} ^ {smaller}" for larger, smaller in zip(halves, quarters)]
+
+    def few_flips(parts: list[str]) -> str:
+        flips = " + ".join(f"bit_count({part})" for part in parts)
+        return f"ifnull(({flips}) * {below + above}L <= (size + size_b) * {below - above}L, true)"
+
+    lengths = f"least(size, size_b) * {below}L >= greatest(size, size_b) * {above}L"
+    return " and ".join([few_flips([whole]), lengths, few_flips(halves), few_flips(quarters)])
 
 
 def _leader_pairs(firsts: DataFrame, ratio: Ratio) -> DataFrame:
-    """At most one candidate per line: the first line of its size whose prefix ends the same.
+    """Where many lines draw the same word from their prefixes, pair each with the first of them.
 
     This settles nearly all of a crowd of near copies, so that the join does not pair them up.
     """
-    key = ["last_word", "size"]
-    lines = firsts.withColumn("last_word", F.element_at("prefix", -1)).drop("prefix")
-    names = ["id", "line_no", "size", "bits", "high_bits"]
-    leader = F.min(F.struct([F.col(name).alias(f"{name}_b") for name in names])).alias("leader")
-    groups = lines.groupBy(*key).agg(F.count("*").alias("n"), leader).where("n > 1")
-    groups = store(groups.select(*key, "n", "leader.*"), "line-leaders")
-    led = join_salted(lines, groups, key, F.struct("id", "line_no"), sizes=groups.select(*key, "n"))
-    return led.where(f"(id != id_b or line_no != line_no_b) and {_may_match(ratio)}")
+    anchors = F.explode(F.array("lowest", F.bitwise_not("highest"))).alias("anchor")
+    lines = firsts.select("id", "line_no", "size", *_BITMAPS, anchors)
+    crowds = lines.groupBy("anchor").count().where(F.col("count") >= _CROWD).select("anchor")
+    members = join_lookup(lines, store(crowds, "crowds"), ["anchor"], "bits", "left_semi")
+    members = store(members, "crowded-lines")
+    leader = F.min(F.struct([F.col(name).alias(f"{name}_b") for name in members.columns]))
+    leaders = members.groupBy("anchor").agg(leader.alias("leader")).select("anchor", "leader.*")
+    led = join_lookup(members, store(leaders, "line-leaders"), ["anchor"], "bits")
+    return _as_pairs(led.where(f"(id != id_b or line_no != line_no_b) and {_may_match(ratio)}"))
 
 
 def _prefix_pairs(lines: DataFrame, ratio: Ratio) -> DataFrame:
     """Candidates that include every match whose later line is not ``settled``.
 
     Of two open lines the longer one probes, so the shorter needs only a part of its prefix in the
-    index. A settled line does not probe, and is indexed by its whole prefix instead.
+    index. A settled line does not probe, and is indexed by its whole prefix instead. Adaptive
+    execution splits the long lists that a crowd leaves in the index.
     """
     above, below = ratio
     entries = lines.selectExpr("*", "posexplode(prefix) as (place, word)").selectExpr(
-        "word", "id", "line_no", "size", "size - place as rest", "bits", "high_bits", "settled"
+        "word", "id", "line_no", "size", "size - place as rest", *_BITMAPS, "settled"
     )
     probes = entries.where("not settled").drop("settled")
     index = entries.where(f"settled or rest * {below + above}L >= size * {2 * above}L")
     index = index.toDF("word", *(f"{name}_b" for name in index.columns[1:]))
     earlier = "(id_b < id or id_b = id and line_no_b < line_no)"
     once = f"if(settled_b or size_b = size, {earlier}, size_b < size)"
-    positional = f"least(rest, rest_b) * {below + above}L >= (bigint(size) + size_b) * {above}L"
-    return probes.join(index, "word").where(f"{positional} and {_may_match(ratio)} and {once}")
+    positional = f"least(rest, rest_b) * {below + above}L >= (size + size_b) * {above}L"
+    filters = f"{positional} and {_may_match(ratio)} and {once}"
+    return _as_pairs(probes.join(index, "word").where(filters))
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, ratio: Ratio) -> DataFrame:
-    """The ``id`` and ``line_no`` of the later line of every candidate pair that does match."""
-    above, below = ratio
+def _as_pairs(candidates: DataFrame) -> DataFrame:
     ends = [F.struct("id", "line_no"), F.expr("struct(id_b as id, line_no_b as line_no)")]
     pairs = candidates.select(F.least(*ends).alias("earlier"), F.greatest(*ends).alias("later"))
-    pairs = store(pairs.distinct(), "line-pairs")
+    return store(pairs.distinct(), "line-pairs")
 
+
+def _verified(pairs: DataFrame, texts: DataFrame, ratio: Ratio) -> DataFrame:
+    """The ``id`` and ``line_no`` of the later line of every candidate pair that does match."""
+    above, below = ratio
     wanted = pairs.select(F.inline(F.array("earlier", "later"))).groupBy("id")
     wanted = store(wanted.agg(F.collect_set("line_no").alias("numbers")), "wanted-lines")
     split = texts.join(broadcast_if_small(wanted), "id").withColumn("lines", F.split("text", "\n"))
     picked = split.select("id", "lines", F.explode("numbers").alias("line_no"))
-    lines = picked.select(F.struct("id", "line_no"), F.get("lines", "line_no"))
-    lines = store(lines.toDF("later", "line"), "candidate-lines")
-
-    paired = join_salted(pairs, lines.toDF("earlier", "line_b"), ["earlier"], "later")
-    words = paired.join(lines, "later").withColumns({"a": _words("line"), "b": _words("line_b")})
-    needed = f"(bigint(size(a)) + size(b)) * {above}L"
-    matches = words.where(f"size(array_intersect(a, b)) * {below + above}L >= {needed}")
+    lines = picked.select(F.struct("id", "line_no"), _spaced(F.get("lines", "line_no")))
+    lines = lines.toDF("later", "line").withColumn("size", F.size(_words("line")))
+    lines = store(lines, "candidate-lines")
+
+    paired = join_salted(pairs, lines.toDF("earlier", "line_b", "size_b"), ["earlier"], "later")
+    shared = "size(array_intersect(split(line, ' '), split(line_b, ' ')))"
+    enough = f"{shared} * {below + above}L >= (size + size_b) * {above}L"
+    matches = paired.join(lines, "later").where(enough)
     return store(matches.select("later.*").distinct(), "matched-lines")
 
 
 def _rebuild(rows: DataFrame, text_column: str) -> DataFrame:
     """Keep the blank lines of each text, and those in ``firsts`` that are not ``matched``."""
+    blanks = F.lit(f" {_OTHER_SPACES}")
     rows = rows.withColumn("lines", F.split(or_empty("text"), "\n")).withColumns(
         {
             "numbers": F.expr("sequence(0, size(lines) - 1)"),
-            "blank": F.transform("lines", lambda line, at: F.when(~line.rlike(WORD), at)),
+            "blank": F.transform("lines", lambda line, at: F.when(F.btrim(line, blanks) == "", at)),
             "new": F.expr("array_except(ifnull(firsts, array()), ifnull(matched, array()))"),
         }
     )
@@ -203,5 +229,5 @@ def _rebuild(rows: DataFrame, text_column: str) -> DataFrame:
     kept = F.transform(F.array_except("numbers", "removed"), lambda at: F.get("lines", at))
     text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.array_join(kept, "\n"))
     n_lines = F.when(F.isnull("text"), 0).otherwise(F.size("lines"))
-    rows = rows.withColumn("row", F.col("row").withField(f"`{text_column}`", text))
+    rows = rows.withColumn(packed_name(text_column), text)
     return unpack(rows, n_lines=n_lines, removed_lines=F.col("removed"))

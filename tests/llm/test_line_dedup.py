@@ -31,8 +31,8 @@ def expected(texts, percent):
     return result
 
 
-@pytest.mark.parametrize("percent, counters", [(80, 512), (50, 1)])
-def test_odd_rows_against_brute_force(spark, percent, counters):
+@pytest.mark.parametrize("percent, bits", [(80, 9), (50, 1)])
+def test_odd_rows_against_brute_force(spark, percent, bits):
     chance = random.Random(percent)
     long = prose(chance, 20_000, vocabulary=10**6)
     texts = [None, "", "\n \n", "a b c d\r\nd\tc b a\nA B C D\na b c d e\n", "a b c d e f", "z z\nz"]
@@ -43,7 +43,7 @@ def test_odd_rows_against_brute_force(spark, percent, counters):
         texts += [edited(chance, line, chance.randrange(size // 5)) for _ in range(15)]
     texts += [long, edited(chance, long, 500)]
     rows = [*enumerate(texts), (3, texts[3]), (4, "a"), (None, "z\nz")]
-    result = remove_repeated_lines(documents(spark, rows), percent / 100, counters=counters).collect()
+    result = remove_repeated_lines(documents(spark, rows), percent / 100, counter_bits=bits).collect()
     found = {row.doc_id: (row.text, row.n_lines, row.removed_lines) for row in result}
     assert len(result) == len(found)
     assert found == expected(texts, percent) | {None: ("z\nz", 2, [])}
@@ -63,14 +63,15 @@ def test_a_crowd_of_near_copies_is_not_paired_up_and_no_python_runs(spark, cramp
     chance = random.Random(3)
     line = prose(chance, 60)
     texts = [edited(chance, line, 1) for _ in range(1500)]
-    result = remove_repeated_lines(documents(spark, texts), counters=4096)
+    result = remove_repeated_lines(documents(spark, texts), counter_bits=12)
     assert [row.doc_id for row in result.collect() if row.text] == [0]
     assert sum(pairs) < 10 * len(texts)
+    assert not re.search(r"\] AS masks", "".join(plans)), "the rarity table is copied into rows"
     assert not re.search("Python|Pandas|Arrow", "".join([*plans, plan_of(result)]))
 
 
 def test_an_empty_table(spark):
-    assert remove_repeated_lines(documents(spark, []), counters=8).collect() == []
+    assert remove_repeated_lines(documents(spark, []), counter_bits=3).collect() == []
 
 
 def test_the_query_equals_its_sql(spark, data_dir):
