@@ -28,7 +28,8 @@ _BITMAPS = {
     "other_half_bits": ("filter(hashes, h -> shiftleft(h, 1) < 0)", 180),
     "quarter_bits": ("filter(hashes, h -> shiftrightunsigned(h, 30) = 3)", 180),
 }
-_CROWD = 8
+_COMMON_SHARE = 1 / 256
+_CROWD = 4
 _OTHER_SPACES = "\t\v\f\r"
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
@@ -100,7 +101,9 @@ def _rarity_table(lines: DataFrame, counter_bits: int) -> DataFrame:
     A hash's counter is numbered by its top bits. So masked hashes sort by rarity and stay distinct.
     """
     spark, counters, shift = lines.sparkSession, 1 << counter_bits, 32 - counter_bits
-    slots = lines.selectExpr("explode(hashes) as h").selectExpr(f"h >>> {shift} as slot")
+    # Every task fills most counters, so few tasks do the counting.
+    words = lines.coalesce(2 * spark.sparkContext.defaultParallelism).select(F.explode("hashes"))
+    slots = words.selectExpr(f"col >>> {shift} as slot")
     counts = slots.groupBy("slot").count().union(spark.range(counters).selectExpr("int(id)", "0L"))
     totals = counts.groupBy("slot").agg(F.expr(f"least(sum(count), {2**31}) * {counters} + slot n"))
     by_count = totals.selectExpr("sort_array(collect_list(n)) as totals")
@@ -111,10 +114,7 @@ def _rarity_table(lines: DataFrame, counter_bits: int) -> DataFrame:
 
 
 def _distinct_lines(lines: DataFrame, counter_bits: int, ratio: Ratio) -> DataFrame:
-    """The first of each set of identical lines, with its ``size``, ``prefix`` and bitmaps.
-
-    ``lowest`` and ``highest`` are two random words of the prefix, which near copies mostly share.
-    """
+    """The first of each set of identical ``copies``, with its ``size``, ``prefix`` and bitmaps."""
     above, below = ratio
     # Spark inlines the table into the one place that reads it, so it is not copied into the rows.
     lines = lines.withColumn("masks", _rarity_table(lines, counter_bits).scalar())
@@ -122,16 +122,16 @@ def _distinct_lines(lines: DataFrame, counter_bits: int, ratio: Ratio) -> DataFr
     # An array that cannot hold nulls is sorted without boxing.
     ranked = f"transform(hashes, h -> ifnull({mask} ^ h, 0))"
     prefix = f"slice(sort_array({ranked}), 1, int(size(hashes) * {below - above}L div {below}) + 1)"
+    # A line whose prefix ends among the commonest words meets many others, and gets every bitmap.
+    common = f"element_at(prefix, -1) >= {2**31 - int(2**32 * _COMMON_SHARE)}"
     bitmaps = ", ".join(
-        f"if(size(hashes) > {over}, aggregate({words}, 0L, {_FLIP}), null) as {name}"
+        f"if(size(hashes) > {over} or {common}, aggregate({words}, 0L, {_FLIP}), null) as {name}"
         for name, (words, over) in _BITMAPS.items()
     )
-    summary = f"struct(id, line_no, size(hashes) as size, {prefix} as prefix, {bitmaps}) as line"
-    summaries = lines.selectExpr("digest", summary)
-    firsts = summaries.groupBy("digest").agg(F.min("line").alias("line")).select("line.*")
-    drawn = firsts.withColumn("draws", F.transform("prefix", lambda word: F.hash(word)))
-    anchors = {"lowest": F.array_min("draws"), "highest": F.array_max("draws")}
-    return drawn.withColumns(anchors).drop("draws")
+    summary = f"struct(id, line_no, size(hashes) as size, prefix, {bitmaps}) as line"
+    summaries = lines.withColumn("prefix", F.expr(prefix)).selectExpr("digest", summary)
+    tallies = F.min("line").alias("line"), F.count("*").alias("copies")
+    return summaries.groupBy("digest").agg(*tallies).select("line.*", "copies")
 
 
 def _may_match(ratio: Ratio) -> str:
@@ -154,18 +154,22 @@ def _may_match(ratio: Ratio) -> str:
 
 
 def _leader_pairs(firsts: DataFrame, ratio: Ratio) -> DataFrame:
-    """Where many lines draw the same word from their prefixes, pair each with the first of them.
+    """Pair each line of a crowd of near copies with the crowd's first and its most copied line.
 
-    This settles nearly all of a crowd of near copies, so that the join does not pair them up.
+    That settles nearly all of them, so the join does not pair them up. A crowd shows by sharing two
+    words late in its prefixes, behind the rare ones in which its lines differ.
     """
-    anchors = F.explode(F.array("lowest", F.bitwise_not("highest"))).alias("anchor")
-    lines = firsts.select("id", "line_no", "size", *_BITMAPS, anchors)
-    crowds = lines.groupBy("anchor").count().where(F.col("count") >= _CROWD).select("anchor")
-    members = join_lookup(lines, store(crowds, "crowds"), ["anchor"], "bits", "left_semi")
-    members = store(members, "crowded-lines")
-    leader = F.min(F.struct([F.col(name).alias(f"{name}_b") for name in members.columns]))
-    leaders = members.groupBy("anchor").agg(leader.alias("leader")).select("anchor", "leader.*")
-    led = join_lookup(members, store(leaders, "line-leaders"), ["anchor"], "bits")
+    late = "int(size(prefix) * 3L div 4)"
+    lines = firsts.withColumn("anchor", F.expr(f"prefix[{late}]"))
+    shared = lines.groupBy("anchor", F.expr(f"get(prefix, {late} - 1)")).count()
+    crowds = store(shared.where(F.col("count") >= _CROWD).select("anchor").distinct(), "crowds")
+    members = store(join_lookup(lines, crowds, ["anchor"], "bits", "left_semi"), "crowded-lines")
+    leader = F.struct([F.col(x).alias(f"{x}_b") for x in ("id", "line_no", "size", *_BITMAPS)])
+    offers = members.select(F.explode("prefix").alias("anchor"), "copies", leader.alias("leader"))
+    offers = join_lookup(offers, crowds, ["anchor"], "leader", "left_semi")
+    best = F.expr("array_distinct(array(min(leader), min_by(leader, (-copies, leader)))) as best")
+    leaders = store(offers.groupBy("anchor").agg(best), "line-leaders")
+    led = join_lookup(members, leaders, ["anchor"], "bits").select("*", F.inline("best"))
     return _as_pairs(led.where(f"(id != id_b or line_no != line_no_b) and {_may_match(ratio)}"))
 
 
@@ -186,7 +190,7 @@ def _prefix_pairs(lines: DataFrame, ratio: Ratio) -> DataFrame:
     earlier = "(id_b < id or id_b = id and line_no_b < line_no)"
     once = f"if(settled_b or size_b = size, {earlier}, size_b < size)"
     positional = f"least(rest, rest_b) * {below + above}L >= (size + size_b) * {above}L"
-    filters = f"{positional} and {_may_match(ratio)} and {once}"
+    filters = f"{_may_match(ratio)} and {positional} and {once}"
     return _as_pairs(probes.join(index, "word").where(filters))
 
 
@@ -216,17 +220,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, ratio: Ratio) -> DataFrame:
 
 def _rebuild(rows: DataFrame, text_column: str) -> DataFrame:
     """Keep the blank lines of each text, and those in ``firsts`` that are not ``matched``."""
+    new = "array_except(ifnull(firsts, array()), ifnull(matched, array()))"
+    numbers = "sequence(0, size(lines) - 1)"
+    others = F.expr(f"if(id is null, array(), array_except({numbers}, {new}))")
     blanks = F.lit(f" {_OTHER_SPACES}")
-    rows = rows.withColumn("lines", F.split(or_empty("text"), "\n")).withColumns(
-        {
-            "numbers": F.expr("sequence(0, size(lines) - 1)"),
-            "blank": F.transform("lines", lambda line, at: F.when(F.btrim(line, blanks) == "", at)),
-            "new": F.expr("array_except(ifnull(firsts, array()), ifnull(matched, array()))"),
-        }
-    )
-    repeated = "if(id is null, array(), array_except(numbers, concat(blank, new)))"
-    rows = rows.withColumn("removed", F.expr(repeated))
-    kept = F.transform(F.array_except("numbers", "removed"), lambda at: F.get("lines", at))
+    repeated = F.filter(others, lambda at: F.ltrim(F.get("lines", at), blanks) != "")
+    rows = rows.withColumn("lines", F.split(or_empty("text"), "\n")).withColumn("removed", repeated)
+    kept = F.transform(F.array_except(F.expr(numbers), "removed"), lambda at: F.get("lines", at))
     text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.array_join(kept, "\n"))
     n_lines = F.when(F.isnull("text"), 0).otherwise(F.size("lines"))
     rows = rows.withColumn(packed_name(text_column), text)
