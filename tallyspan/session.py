@@ -19,7 +19,14 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     """
     builder = SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {}))
     spark = builder.getOrCreate()
-    if not spark.sparkContext.getConf().contains(_ARROW_BATCH_BYTES):
-        # A block or two per batch lets the JVM and the kernels work at the same time.
-        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    prefer_small_batches(spark)
     return spark
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python a few megabytes at a time, unless the session has chosen a size.
+
+    That bounds the memory of the workers, and lets them work at the same time as the JVM.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
