@@ -15,6 +15,7 @@ doubled until its first and last tokens come back unchanged. Then all neighbours
 import base64
 import heapq
 import os
+import weakref
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from pathlib import Path
@@ -32,7 +33,6 @@ _MATCHES = regex.compile(SPLIT_PATTERN)
 _FIRST_CUT = regex.compile(_FIRM_CUT)
 _LAST_CUT = regex.compile(_FIRM_CUT, regex.REVERSE)
 
-_MEMO_ENTRIES = 1 << 19
 _MEMO_KEY_LENGTH = 64
 _DECODE_LEAF = 4096
 
@@ -53,14 +53,16 @@ _EDGE = Span("", b"")
 
 
 class _Memo(dict):
-    """Remembers a function's results for short keys, and starts afresh when it is full."""
+    """Remembers a method's results for short keys, and starts afresh when it is full."""
 
-    def __init__(self, function: Callable):
-        self.function = function
+    def __init__(self, method: Callable, entries: int):
+        self.entries = entries
+        # Without a cycle, a task's memo is freed when the task ends and not at some later time.
+        self.function, self.owner = method.__func__, weakref.ref(method.__self__)
 
     def __missing__(self, key):
-        value = self.function(key)
-        if len(self) >= _MEMO_ENTRIES:
+        value = self.function(self.owner(), key)
+        if len(self) >= self.entries:
             self.clear()
         if len(key) <= _MEMO_KEY_LENGTH:
             self[key] = value
@@ -71,6 +73,7 @@ class Tokenizer:
     """A vocabulary whose ids are its merge ranks. No result depends on the sizes of the leaves.
 
     ``special`` tokens get the ids after the ranks. They can be decoded, but no text encodes to them.
+    A task remembers up to ``memo_entries`` encoded words, at some 300 bytes each.
     """
 
     def __init__(
@@ -79,27 +82,29 @@ class Tokenizer:
         special: Sequence[str] = (),
         leaf_chars: int = 2048,
         leaf_bytes: int = 6,
+        memo_entries: int = 340_000,
     ):
         if len({token for token in tokens if len(token) == 1}) < 256:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         if min(leaf_chars, leaf_bytes) < 1:
             raise ValueError("leaves must hold at least one character or byte")
         self.tokens, self.special = tuple(tokens), tuple(special)
-        self.leaf_chars, self.leaf_bytes = leaf_chars, leaf_bytes
+        self.leaf_chars, self.leaf_bytes, self.memo_entries = leaf_chars, leaf_bytes, memo_entries
 
     @classmethod
-    def load(cls, path: str | os.PathLike | None = None) -> "Tokenizer":
+    def load(cls, path: str | os.PathLike | None = None, **options) -> "Tokenizer":
         """Read lines of ``<base64 token> <rank>``; by default ``DEFAULT_RANKS`` in TOKENIZER_DIR."""
         path = Path(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_RANKS)
         lines = filter(None, map(bytes.split, path.read_bytes().splitlines()))
         by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}
         if by_rank.keys() != set(range(len(by_rank))):
             raise ValueError(f"the ranks in {path} must count up from 0 without gaps")
-        return cls([by_rank[rank] for rank in range(len(by_rank))])
+        return cls([by_rank[rank] for rank in range(len(by_rank))], **options)
 
     def __reduce__(self):
         """Only the vocabulary travels to the executors, without what was derived or remembered."""
-        return type(self), (self.tokens, self.special, self.leaf_chars, self.leaf_bytes)
+        sizes = self.leaf_chars, self.leaf_bytes, self.memo_entries
+        return type(self), (self.tokens, self.special, *sizes)
 
     def special_id(self, token: str) -> int:
         return len(self.tokens) + self.special.index(token)
@@ -191,8 +196,8 @@ class Tokenizer:
 
     @cached_property
     def _ids_of_match(self) -> _Memo:
-        return _Memo(self._encode_match)
+        return _Memo(self._encode_match, self.memo_entries)
 
     @cached_property
     def _merged(self) -> _Memo:
-        return _Memo(self._merge)
+        return _Memo(self._merge, self.memo_entries)

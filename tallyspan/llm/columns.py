@@ -4,18 +4,19 @@ from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tallyspan.session import prefer_small_batches
 from tallyspan.workspace import store
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _GIVEN = "given_"
-_ROWS_PER_RESULT = 256
+_ROWS_PER_RESULT = 64
 
 
 def or_empty(text: Column | str) -> Column:
@@ -63,6 +64,7 @@ def one_row_per_id(rows: DataFrame, greatest: str) -> DataFrame:
 
 def cell_udf(function: Callable[[pa.Scalar], object], returns: str) -> Callable[[Column], Column]:
     """An Arrow UDF that calls ``function`` on each cell, and hands results back in small batches."""
+    prefer_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -71,6 +73,8 @@ def cell_udf(function: Callable[[pa.Scalar], object], returns: str) -> Callable[
             for start in range(0, len(batch), _ROWS_PER_RESULT):
                 cells = batch.slice(start, _ROWS_PER_RESULT)
                 yield pa.array([function(cell) for cell in cells], arrow_type)
+            # Workers are reused, and would otherwise hold on to the most that any stage needed.
+            pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, spark_type)
