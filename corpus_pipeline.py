@@ -17,6 +17,9 @@ from tallyspan.llm.queries import QUALITY_HOLD_OUT, SOURCE_WEIGHTS, corpus_table
 from tallyspan.llm.tokenizing import round_trip
 from tallyspan.workspace import store
 
+# By the last stage the executors' heaps are fully grown, which leaves little to the Python workers.
+_MEMO_ENTRIES = 80_000
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality model rejects. Null texts score as empty; repeated rows fare alike.
@@ -44,7 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The tokens of every row, none for a null text, and the digest of what they decode to."""
-    return round_trip(docs, Tokenizer.load()).select(
+    return round_trip(docs, Tokenizer.load(memo_entries=_MEMO_ENTRIES)).select(
         "doc_id",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),
