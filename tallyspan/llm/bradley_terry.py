@@ -1,4 +1,4 @@
-"""The Bradley-Terry model: item a beats item b with probability sigmoid(strength a - strength b)."""
+"""The Bradley-Terry model: a beats b with probability sigmoid(strength a - strength b)."""
 
 from dataclasses import dataclass
 

@@ -72,8 +72,8 @@ class _Memo(dict):
 class Tokenizer:
     """A vocabulary whose ids are its merge ranks. No result depends on the sizes of the leaves.
 
-    ``special`` tokens get the ids after the ranks. They can be decoded, but no text encodes to them.
-    A task remembers up to ``memo_entries`` encoded words, at some 300 bytes each.
+    ``special`` tokens get the ids after the ranks. They can be decoded, but no text encodes to
+    them. A task remembers up to ``memo_entries`` encoded words, at some 300 bytes each.
     """
 
     def __init__(
@@ -93,7 +93,7 @@ class Tokenizer:
 
     @classmethod
     def load(cls, path: str | os.PathLike | None = None, **options) -> "Tokenizer":
-        """Read lines of ``<base64 token> <rank>``; by default ``DEFAULT_RANKS`` in TOKENIZER_DIR."""
+        """Read ``<base64 token> <rank>`` lines; by default ``DEFAULT_RANKS`` in TOKENIZER_DIR."""
         path = Path(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_RANKS)
         lines = filter(None, map(bytes.split, path.read_bytes().splitlines()))
         by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}

@@ -48,9 +48,9 @@ def build_trees(
     A tree holds the ``token_ids`` of its turns once each, depth first. ``position_ids`` count from
     the start of a token's conversation. Each of the ``nodes`` is a turn: its tokens run from
     ``start`` up to ``end``, and attend to their own predecessors and to the ``ancestors``
-    intervals. ``conv_ids`` end at that turn. The ``loss_mask`` covers the texts of ``learned_role``,
-    and with ``learn_to_stop`` their closing markers too. The markers get the two ids after the
-    tokenizer's ranks.
+    intervals. ``conv_ids`` end at that turn. The ``loss_mask`` covers the texts of
+    ``learned_role``, and with ``learn_to_stop`` their closing markers too. The markers get the two
+    ids after the tokenizer's ranks.
 
     A tree is named after its first conversation. It ends at ``max_tokens``, at
     ``max_conversations`` or with its partition, and the next repeats the shared turns. A longer
@@ -186,11 +186,11 @@ class _Tree:
         self.conv_ids.append(conv_id)
 
     def row(self) -> dict:
-        positions = [node.position + np.arange(len(node.ids), dtype=np.int32) for node in self.nodes]
+        positions = [node.position + np.arange(len(node.ids)) for node in self.nodes]
         return {
             "tree_id": self.conv_ids[0],
             "token_ids": np.concatenate([node.ids for node in self.nodes]),
-            "position_ids": np.concatenate(positions),
+            "position_ids": np.concatenate(positions).astype(np.int32),
             "loss_mask": np.concatenate([node.mask for node in self.nodes]),
             "nodes": [(n.start, n.end, n.parent, n.ancestors, n.conv_ids) for n in self.nodes],
         }

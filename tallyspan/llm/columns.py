@@ -63,7 +63,7 @@ def one_row_per_id(rows: DataFrame, greatest: str) -> DataFrame:
 
 
 def cell_udf(function: Callable[[pa.Scalar], object], returns: str) -> Callable[[Column], Column]:
-    """An Arrow UDF that calls ``function`` on each cell, and hands results back in small batches."""
+    """An Arrow UDF that calls ``function`` on each cell, and answers in small batches."""
     prefer_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)

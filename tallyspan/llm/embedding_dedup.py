@@ -67,12 +67,13 @@ def embedding_near_duplicates(
 
     Vectors are linked if the search finds them at a cosine of ``threshold`` or more. No link is
     false, and each counts at both ends. A component is named by its lowest id, which is kept.
-    ``audited_recall`` is the same in every row, and may stay below the target after the last attempt.
+    ``audited_recall`` is the same in every row, and may stay below the target after the last
+    attempt.
 
     Null, empty and zero vectors link with nothing, and neither do those with a null or non-finite
     component, or vectors of different lengths. Rows that repeat an id are one vector, the one that
-    sorts last. A row without an id is kept, in no component. Other columns are ignored, and an empty
-    table gives no rows.
+    sorts last. A row without an id is kept, in no component. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
@@ -175,7 +176,7 @@ def _search_tile(tile: pa.Table, threshold: float, beam: int) -> pa.Table:
 
 
 def _local_edges(piece: pa.Table) -> np.ndarray:
-    """The united adjacency lists as rows of a piece in id order, without the edges that leave it."""
+    """The united adjacency lists as rows of a piece in id order, without edges that leave it."""
     ids, lists = piece["id"].to_numpy(), piece["neighbours"].combine_chunks()
     owners, named = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
     inside = np.isin(named, ids)

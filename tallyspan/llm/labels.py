@@ -13,7 +13,7 @@ def in_fold(doc_id: Column | str, fold: int, n_folds: int) -> Column:
 
 
 def binary_labels(labels: DataFrame, id_column: str, label_column: str) -> DataFrame:
-    """One ``id`` and ``label`` per document. Only 0 and 1 count, and a document with both is out."""
+    """One ``id`` and ``label`` per document. Only 0 and 1 count; a document with both is out."""
     given = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("y"))
     extremes = [F.min("y").alias("label"), F.max("y").alias("highest")]
     per_id = given.where("id is not null and y in (0, 1)").groupBy("id").agg(*extremes)

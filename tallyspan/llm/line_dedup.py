@@ -86,7 +86,7 @@ def _words(spaced: str) -> Column:
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """The lines that have words, each with its ``digest`` and the ``hashes`` of its set of words."""
+    """The lines that have words, each with its ``digest`` and its distinct words' ``hashes``."""
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # The generator keeps the filter from spacing every line a second time.
     spaced = lines.withColumn("line", F.explode(F.array(_spaced(F.col("line")))))

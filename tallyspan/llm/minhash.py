@@ -43,7 +43,7 @@ class MinHash:
 
     @cached_property
     def min_agreement(self) -> int:
-        """Such a pair's sketches agree in fewer places with half the allowed probability at most."""
+        """In how many places sketches must agree. This takes the other half of the losses."""
         n, p = SKETCH_SIZE, self.threshold
         tails = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
         return sum(tail <= (1 - self.recall) / 2 for tail in tails)

@@ -62,7 +62,7 @@ def in_range(a: np.ndarray, b: np.ndarray, wanted: np.ndarray, threshold: float)
 
 @dataclass
 class Graph:
-    """``edges`` lists each node's neighbours, padded with -1, and ``short`` marks those in range."""
+    """``edges`` lists each node's neighbours, padded with -1. ``short`` marks those in range."""
 
     vecs: np.ndarray
     edges: np.ndarray
@@ -73,7 +73,8 @@ class Graph:
     def __post_init__(self):
         self.vecs = self.vecs.astype(np.float32)
         self.reach = self.threshold - _SLACK
-        near = [self._cosines(self.vecs[some], self.edges[some]) for some in _chunks(len(self.vecs))]
+        chunks = _chunks(len(self.vecs))
+        near = [self._cosines(self.vecs[some], self.edges[some]) for some in chunks]
         self.short = np.concatenate(near) >= self.reach
 
     @classmethod
@@ -132,7 +133,7 @@ class Graph:
             waiting = np.hstack([waiting, frontier != _NO_EDGE])[best]
 
             going = waiting.any(axis=1)
-            active, beam, scores, waiting = active[going], beam[going], scores[going], waiting[going]
+            active, beam, scores, waiting = (x[going] for x in (active, beam, scores, waiting))
             step = np.arange(len(active)), waiting.argmax(axis=1)
             waiting[step] = False
             trail.append((active, beam[step], scores[step]))

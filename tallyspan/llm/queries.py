@@ -37,7 +37,7 @@ def training_labels(spark: SparkSession, data_dir: str, hold_out: tuple[int, int
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of texts that differ in white space at most, and the one that stays."""
+    """Every document's group of texts that differ in white space at most, and which stays."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return mark_exact_duplicates(docs).drop("text")
 
@@ -74,7 +74,8 @@ NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
     shingles AS (
         SELECT DISTINCT doc_id, unnest(list_transform(
             range(1, greatest(len(words) - 3, 1) + 1),
-            lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2], words[i + 3]))) AS shingle
+            lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2], words[i + 3])
+        )) AS shingle
         FROM split WHERE len(words) > 0),
     sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY ALL),
     sized AS (FROM shingles JOIN sizes USING (doc_id)),
@@ -125,7 +126,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, learnt from two thirds of the labels, and its language's verdict."""
+    """Every document's toxicity, learnt from two thirds of the labels, flagged by language."""
     docs = corpus_table(spark, data_dir, "documents")
     labels = training_labels(spark, data_dir, TOXICITY_HOLD_OUT)
     held_out = in_fold("doc_id", *TOXICITY_HOLD_OUT).alias("held_out")

@@ -70,7 +70,7 @@ class Network:
         return self.table.take(rows, axis=0).sum(axis=0)
 
     def _pool(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's ``PEAKS`` largest rectified responses, and the words at which they start."""
+        """Each filter's ``PEAKS`` largest rectified responses, and the words where they start."""
         found = []
         for start in range(0, rows.shape[1] - _SPAN + 1, _WORDS_AT_ONCE):
             words = self._embed(rows[:, start : start + _WORDS_AT_ONCE + _SPAN - 1])

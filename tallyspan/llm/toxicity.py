@@ -109,7 +109,7 @@ def flag_by_language(
     id_column: str = "doc_id",
     language_column: str = "lang",
 ) -> DataFrame:
-    """Add the ``threshold`` of each row's language, or the default, and whether it is ``flagged``."""
+    """Add the ``threshold`` of a row's language, or the default, and whether it is ``flagged``."""
     rows = pack(scored, language=F.col(language_column))
     joined = join_lookup(rows, thresholds, ["language"], given(id_column), "left")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))

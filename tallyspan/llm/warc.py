@@ -43,8 +43,8 @@ def split_message(message: bytes) -> tuple[str, Headers, bytes]:
     except UnicodeDecodeError:
         text = head.decode("latin-1")
     first, *lines = _FOLD.sub(" ", text).split("\n")
-    fields = (line.partition(":") for line in lines)
-    headers = Headers((name.strip(), value.strip(" \t\r")) for name, colon, value in fields if colon)
+    fields = (line.split(":", 1) for line in lines if ":" in line)
+    headers = Headers((name.strip(), value.strip(" \t\r")) for name, value in fields)
     return first.strip(), headers, message[blank.end() :]
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyspan.llm import warc
 from tallyspan.llm.columns import cell_udf, pack, packed_name, unpack
-from tallyspan.llm.warc import Headers
 from tallyspan.llm.web_content import Page, decode_body, read_page
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
@@ -39,8 +38,9 @@ def derive_records(records: DataFrame, record_column: str = "record") -> DataFra
     The rows have the input's other columns and the fields of ``Derivative``; ``write_archives``
     takes them as they are. The metadata is JSON with the response's WARC and HTTP headers verbatim,
     its digests, and the page's title, meta elements and links. The conversion is the whole visible
-    text in UTF-8. Both refer to the response by id, URI and date, carry its payload digest, and name
-    each other. Their ids follow from the response, so reruns and repeated rows give equal records.
+    text in UTF-8. Both refer to the response by id, URI and date, carry its payload digest, and
+    name each other. Their ids follow from the response, so reruns and repeated rows give equal
+    records.
 
     Records of other types give no rows. A null or malformed record gives one row with only a
     ``problem``. A wrong digest or an unreadable body is a ``problem`` of the rows that could still

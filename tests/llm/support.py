@@ -10,13 +10,14 @@ from tests.support.frames import frame
 from tests.support.tables import assert_same_rows
 
 # Names that the operators use inside, or that need quoting.
-CLASHING = "id row n content fingerprint serial path weight lines stratum place _salt a.b".split()
+CLASHING = "id given_id n content fingerprint serial path weight lines cell place _salt a.b".split()
 
 
 def documents(spark, rows, schema="doc_id bigint, text string"):
     """Rows, or texts whose places are their ids, in three partitions and with clashing columns."""
     rows = [row if isinstance(row, tuple) else (place, row) for place, row in enumerate(rows)]
-    return frame(spark, rows, schema).repartition(3).withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    extra = dict.fromkeys(CLASHING, F.lit("x"))
+    return frame(spark, rows, schema).repartition(3).withColumns(extra)
 
 
 def assert_keeps_other_columns(rows):

@@ -40,7 +40,8 @@ def test_a_crowd_does_not_trap_the_search():
     graph = Graph.build(vecs, 0.95, degree=16, beam=16)
     found, links = graph.range_search(vecs), true_links(vecs)
     lonely = links.sum(axis=1) < 5
-    assert graph.short.sum(axis=1).max() <= 8
+    # The pruned list is the first 16 edges. Those after it lead to nodes that were out of reach.
+    assert graph.short[:, :16].sum(axis=1).max() <= 8
     assert found[links].mean() > 0.99 and found[lonely][links[lonely]].mean() > 0.95
 
 

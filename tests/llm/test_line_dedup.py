@@ -35,7 +35,8 @@ def expected(texts, percent):
 def test_odd_rows_against_brute_force(spark, percent, bits):
     chance = random.Random(percent)
     long = prose(chance, 20_000, vocabulary=10**6)
-    texts = [None, "", "\n \n", "a b c d\r\nd\tc b a\nA B C D\na b c d e\n", "a b c d e f", "z z\nz"]
+    texts = [None, "", "\n \n", "a b c d\r\nd\tc b a\nA B C D\na b c d e\n"]
+    texts += ["a b c d e f", "z  z\nz"]
     for _ in range(60):
         texts.append("\n".join(prose(chance, chance.randrange(14), 14) for _ in range(8)))
     for size in (30, 90, 300):
@@ -43,7 +44,8 @@ def test_odd_rows_against_brute_force(spark, percent, bits):
         texts += [edited(chance, line, chance.randrange(size // 5)) for _ in range(15)]
     texts += [long, edited(chance, long, 500)]
     rows = [*enumerate(texts), (3, texts[3]), (4, "a"), (None, "z\nz")]
-    result = remove_repeated_lines(documents(spark, rows), percent / 100, counter_bits=bits).collect()
+    docs = documents(spark, rows)
+    result = remove_repeated_lines(docs, percent / 100, counter_bits=bits).collect()
     found = {row.doc_id: (row.text, row.n_lines, row.removed_lines) for row in result}
     assert len(result) == len(found)
     assert found == expected(texts, percent) | {None: ("z\nz", 2, [])}

@@ -44,7 +44,8 @@ def assert_follows_targets(rows):
 def odd_rows():
     chance = random.Random(1)
     sources = ["hot"] * 6 + ["a", "B", "", None, "\uffee", "\U0001f600"]
-    rows = [(i, "w\t" * int(chance.lognormvariate(3, 1)), chance.choice(sources)) for i in range(900)]
+    sizes = [int(chance.lognormvariate(3, 1)) for _ in range(900)]
+    rows = [(i, "w\t" * size, chance.choice(sources)) for i, size in enumerate(sizes)]
     rows += [(1000, None, "void"), (1001, " ", "void"), (1002, "one", "tiny"), (None, "no id", "a")]
     return [*rows, *rows[:5], (1003, "w " * 100_000, "hot")]
 
@@ -67,7 +68,7 @@ def test_odd_rows_follow_the_targets_on_any_partitioning(spark, request):
 
 def test_a_table_of_weights(spark):
     docs = documents(spark, [(i, "one word", "abc"[i % 3]) for i in range(30)], SCHEMA)
-    weights = frame(spark, [("a", 1.0), ("b", 9.0), ("absent", 5.0)], "source string, weight double")
+    weights = frame(spark, [("a", 1.0), ("b", 9.0), ("z", 5.0)], "source string, weight double")
     mixed = mix_sources(docs, weights, volume=0.8, max_epochs=2)
     assert Counter(row.source for row in mixed.collect()) == {"a": 4, "b": 20}
 

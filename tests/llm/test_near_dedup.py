@@ -47,8 +47,8 @@ def test_more_recall_takes_more_trees_and_a_looser_sketch_filter():
 def test_odd_rows_and_pairs_at_the_threshold(spark):
     chance = random.Random(1)
     long = prose(chance, 100_000)
-    texts = [None, "", " \n", "one", "ONE", "one two", "\u00c9", "\u00e9", "x " * 9, "x " * 4, "x x"]
-    texts += [long, edited(chance, long, 50)]
+    texts = [None, "", " \n", "one", "ONE", "one two", "\u00c9", "\u00e9"]
+    texts += ["x " * 9, "x " * 4, "x x", long, edited(chance, long, 50)]
     for _ in range(40):
         base = prose(chance, 43)
         texts += [base, f"{base} {prose(chance, 10)}", f"{prose(chance, 11)} {base}"]

@@ -61,7 +61,8 @@ def test_without_labels_everything_is_kept(spark, texts):
 
 def test_held_out_accuracy(spark, data_dir):
     scores = queries.quality_scores(spark, data_dir("sf0.01"))
-    rows = scores.join(queries.corpus_table(spark, data_dir("sf0.01"), "labels"), "doc_id").collect()
+    labels = queries.corpus_table(spark, data_dir("sf0.01"), "labels")
+    rows = scores.join(labels, "doc_id").collect()
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert row.predicted == (row.score >= 0.3)

@@ -1,7 +1,6 @@
 import random
 from hashlib import sha256
 
-import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -62,13 +61,13 @@ def test_odd_rows(spark, tokenizer):
     for result in (round_trip(docs, tokenizer).collect(), apart.collect()):
         assert len(result) == len(rows)
         assert all(row.decoded == (row.text or "").encode() for row in result)
-        assert all(np.array_equal(row.token_ids, tokenizer.encode(row.text or "")) for row in result)
+        assert all(row.token_ids == tokenizer.encode(row.text or "").tolist() for row in result)
         assert_keeps_other_columns(result)
     assert round_trip(documents(spark, []), tokenizer).collect() == []
 
 
 def test_unknown_ids_decode_to_null(spark, tokenizer):
-    rows = frame(spark, [(None,), ([64],), ([-1],), ([10**6],), ([64, None],)], "token_ids array<int>")
+    rows = frame(spark, zip([None, [64], [-1], [10**6], [64, None]]), "token_ids array<int>")
     decoded = [row.decoded for row in decode_ids(rows, tokenizer).collect()]
     assert decoded == [b"", b"a", None, None, None]
 
@@ -79,6 +78,7 @@ def test_the_query_equals_the_library_in_one_pass(spark, data_dir, library):
     expected = set()
     for doc in queries.corpus_table(spark, data_dir("sf0.001"), "documents").collect():
         ids = library.encode_ordinary(doc.text)
-        digests = [sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), doc.text)]
+        listed = " ".join(map(str, ids))
+        digests = [sha256(text.encode()).hexdigest() for text in (listed, doc.text)]
         expected.add((doc.doc_id, len(ids), *digests))
     assert set(result.collect()) == expected

@@ -75,7 +75,7 @@ def test_without_labels_or_documents(spark):
 
 def test_each_language_gets_its_own_threshold(spark):
     scores = {"shy": (0.105, 0.305), "loud": (0.805, 0.95), None: (0.0, 1.0), "rare": (0.1, 0.2)}
-    cases = [(lang, y) for lang in scores for y in (0, 1) for _ in range(2 if lang == "rare" else 10)]
+    cases = [(lang, y) for lang in scores for y in (0, 1) * (2 if lang == "rare" else 10)]
     rows = [(i, lang, scores[lang][y]) for i, (lang, y) in enumerate(cases)]
     scored = documents(spark, rows, "doc_id bigint, lang string, score double")
     labels = frame(spark, [(i, y) for i, (_, y) in enumerate(cases)], LABELS)

@@ -77,7 +77,7 @@ def test_problems_are_reported_beside_what_could_be_derived(monkeypatch):
     assert {problem for _, problem in problems(forged)} == {"wrong WARC-Payload-Digest"}
     assert problems(response(b"x", "Content-Type: image/png")) == [("metadata", None)]
     monkeypatch.setattr(web_content, "MAX_INFLATED_BYTES", 100)
-    bomb = response(gzip.compress(bytes(10**6)), "Content-Type: text/html", "Content-Encoding: gzip")
+    bomb = response(gzip.compress(bytes(9999)), "Content-Type: text/html", "Content-Encoding: gzip")
     assert problems(bomb) == [("metadata", "the body inflates to over 100 bytes")]
 
 
@@ -112,7 +112,7 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("compress", [False, True])
 def test_archives_come_back_byte_for_byte(spark, tmp_path, compress):
-    records = [response(bytes(range(256))), response(response(b"a record in a body")), response(b"")]
+    records = [response(bytes(range(256))), response(response(b"within a record")), response(b"")]
     warc.write_archives(documents(spark, [*records, None], SCHEMA), str(tmp_path / "out"), compress)
     read = warc.read_archives(spark, str(tmp_path / "out")).collect()
     assert sorted(row.record for row in read) == sorted(records)
