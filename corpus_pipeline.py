@@ -31,7 +31,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that differ in white space at most, null and blank ones included."""
+    """Keep one row of the texts that differ in white space at most; a null text is empty."""
     return drop_exact_duplicates(docs)
 
 
