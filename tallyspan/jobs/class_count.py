@@ -17,7 +17,7 @@ METHODS = ("bucket", "partition")
 def partial_counts(
     lines: DataFrame, n_partitions: int, method: str, strict: bool = False
 ) -> DataFrame:
-    """A ``label``'s ``n`` in each ``partition_no``: a bucket of ids, or an evenly filled partition."""
+    """A ``label``'s ``n`` in each ``partition_no``: a bucket of ids, or an even partition."""
     require_one_of(METHODS, method=method)
     records = accepted(parse_records(lines), strict)
     if method == "partition":

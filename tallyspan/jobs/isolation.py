@@ -26,8 +26,9 @@ def run(
 ) -> Report:
     """Set aside the ``share`` of the points, rounded down, farthest from their ``m``-th neighbor.
 
-    Ties go to the lowest line. The ``kept`` and the ``isolated`` points are written to new tables of
-    those names in the folder ``tables``, by default in the shared one. Needs more than ``m`` points.
+    Ties go to the lowest line. The ``kept`` and the ``isolated`` points are written to new tables
+    of those names in the folder ``tables``, by default in the shared one. Needs more than ``m``
+    points.
     """
     require_at_least(1, m=m)
     if not 0 <= share <= 1:
@@ -49,5 +50,6 @@ def run(
     marked = kept.select("*", F.lit(False)).union(isolated.select("*", F.lit(True))).drop("vec")
     result = marked.toDF("line_id", "isolation", "is_isolated")
     figures = {"m": m, "share": share, "tables": folder} | source.figures(n_points)
-    figures |= {"n_kept": n_points - n_isolated, "n_isolated": n_isolated, "kept_diameter": diameter}
+    figures |= {"n_kept": n_points - n_isolated, "n_isolated": n_isolated}
+    figures["kept_diameter"] = diameter
     return Report(figures, {"result": result.withColumn("kept_diameter", F.lit(diameter))})

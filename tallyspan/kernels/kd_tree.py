@@ -30,7 +30,7 @@ class Boxes(NamedTuple):
         return cls(axes, cuts)
 
     def within(self, vecs: np.ndarray, d2: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row and a box: each row's own, in order, then others nearer than its ``d2``."""
+        """Pairs of a row and a box: each row's own, in order, then others nearer than ``d2``."""
         rows, nodes, offsets = np.arange(len(vecs)), np.ones(len(vecs), np.int64), 0 * vecs
         while len(nodes) and nodes[0] < len(self.axes):
             beyond = vecs[rows, self.axes[nodes]] - self.cuts[nodes]

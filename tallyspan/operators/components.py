@@ -16,9 +16,9 @@ from tallyspan.workspace import store
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the lowest id within reach, of every node that links to another.
 
-    ``links`` has the bigint columns ``a`` and ``b``. They are dealt to tasks by a hash of both ends,
-    so a node with most of the links is no burden. Each task merges what its share connects, and the
-    merged nodes form a smaller graph that is solved the same way.
+    ``links`` has the bigint columns ``a`` and ``b``. They are dealt to tasks by a hash of both
+    ends, so a node with most of the links is no burden. Each task merges what its share connects,
+    and the merged nodes form a smaller graph that is solved the same way.
     """
     size = limits(links.sparkSession)
     links = store(links.select("a", "b").where("a != b").distinct(), "links")

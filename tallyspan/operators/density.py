@@ -64,7 +64,7 @@ def density_clusters(points: DataFrame, dim: int, radius: float, min_neighbors:
     """
     require_at_least(0, min_neighbors=min_neighbors)
     if not (1 <= dim <= MAX_DIM and 0 < radius < math.inf):
-        raise ValueError(f"need 1 to {MAX_DIM} dimensions and a radius above 0, got {dim}, {radius}")
+        raise ValueError(f"need 1 to {MAX_DIM} dimensions and a radius above 0: {dim}, {radius}")
     grid = _Grid(dim, radius)
     points = store(points.select("id", "vec", grid.cell().alias("cell")), "gridded-points")
     sizes = store(points.groupBy("cell").agg(F.count("*").alias("n")), "cell-sizes")

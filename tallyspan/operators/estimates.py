@@ -27,8 +27,8 @@ def approx_mean_distance(
 ) -> DataFrame:
     """Each group's ``n_points`` and ``mean_distance``, from the pairs within random blocks.
 
-    It is exact for a group of one block, null for a single point, and otherwise typically within
-    a hundredth of a percent. Larger ``block_rows`` lower the error, and raise the work in proportion.
+    It is exact for a group of one block, null for a single point, and otherwise typically within a
+    hundredth of a percent. Larger ``block_rows`` lower the error, and raise the work in proportion.
     """
     require_at_least(2, block_rows=block_rows)
     blocks = pack(points.select(*by, "id", "vec"), by, block_rows).table

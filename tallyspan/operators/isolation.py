@@ -25,10 +25,11 @@ _SAMPLE_PER_BOX = 16
 
 
 def with_isolation(points: DataFrame, m: int) -> DataFrame:
-    """Add ``isolation``. Copies are neighbors at distance 0; without ``m`` others it is infinite."""
+    """Add ``isolation``. Copies are neighbors too; without ``m`` others it is infinite."""
     require_at_least(1, m=m)
     spark = points.sparkSession
-    sites = store(points.groupBy("vec").agg(F.min("id").alias("id"), F.count("*").alias("n")), "sites")
+    tallies = F.min("id").alias("id"), F.count("*").alias("n")
+    sites = store(points.groupBy("vec").agg(*tallies), "sites")
     box_rows = max(2 * m, min(_BOX_ROWS, limits(spark).block_rows))
     boxes = _fit_boxes(sites, box_rows)
 
@@ -66,8 +67,9 @@ def with_isolation(points: DataFrame, m: int) -> DataFrame:
     met = join_for_work(visits, hosts, ["group"], len(boxes.axes))
     found = block_udf(closer, "id array<bigint>, d2 array<double>")("points", "hosts")
     nearer = met.select(found.alias("found")).selectExpr("inline(arrays_zip(found.id, found.d2))")
-    better = top_rows(nearer.toDF("id", "better"), m + 1, ["better"], ["id"]).where(f"pos = {m + 1}")
-    exact = bounded.join(better, "id", "left").selectExpr("vec", "sqrt(ifnull(better, d2)) isolation")
+    better = top_rows(nearer.toDF("id", "better"), m + 1, ["better"], ["id"])
+    revised = bounded.join(better.where(F.col("pos") == m + 1), "id", "left")
+    exact = revised.selectExpr("vec", "sqrt(ifnull(better, d2)) as isolation")
     return join_lookup(points, store(exact, "isolation"), ["vec"], "id", sizes=sites.drop("id"))
 
 

@@ -53,8 +53,9 @@ def pack(
 def pack_tiles(points: DataFrame, by: Sequence[str] = (), rows: int | None = None) -> Blocks:
     """Cut each group into sides of several blocks, and give every two sides a row: their tile.
 
-    A tile holds ``points`` and ``others``, which is null where a side meets itself. ``n_blocks`` and
-    ``block`` count tiles. A point is shuffled once per side, so sides are as large as a task allows.
+    A tile holds ``points`` and ``others``, which is null where a side meets itself. ``n_blocks``
+    and ``block`` count tiles. A point is shuffled once per side, so sides are as large as a task
+    allows.
     """
     table = _keyed(points, by)
     sizes = _measure(table, by, rows, None)
@@ -65,7 +66,8 @@ def pack_tiles(points: DataFrame, by: Sequence[str] = (), rows: int | None = Non
     per_side = limits(spark).tile_blocks
     most = max(-(-sizes.widest // per_side), min(sizes.widest, _MIN_SIDES))
     sides = F.expr(f"int(greatest(ceil(n_blocks / {per_side}), least(n_blocks, {_MIN_SIDES})))")
-    sided = _numbered(table, sizes).withColumns({"n": sides, "own": random_bucket(sides, "point.id")})
+    own = random_bucket(sides, "point.id")
+    sided = _numbered(table, sizes).withColumns({"n": sides, "own": own})
     copies = sided.selectExpr("*", "explode(sequence(0L, n - 1)) as partner").selectExpr(
         "group",
         "n * (n + 1L) div 2 as n_blocks",

@@ -51,8 +51,8 @@ def number_runs(
     """Replace the ``run`` and ``serial`` columns by one gapless number.
 
     The ``run`` columns order the runs, such as file splits, and ``serial`` counts up by one within
-    each. Only one row per run goes through the running sum. ``rows`` are read twice, so they must be
-    stored: a run that the first read did not see is an error.
+    each. Only one row per run goes through the running sum. ``rows`` are read twice, so they must
+    be stored: a run that the first read did not see is an error.
     """
     runs = rows.groupBy(*run).agg(F.count("*").alias("n"), F.min(serial).alias("lowest"))
     earlier = F.sum("n").over(Window.orderBy(*run)) - F.col("n")

@@ -21,9 +21,9 @@ def approx_silhouette(
     """``n_points`` and the mean ``silhouette`` of the non-empty cluster of each ``center_id``.
 
     Every point is scored. Its mean distance to a cluster comes from a sample of that cluster,
-    corrected by exact averages over the whole cluster. The samples grow fourfold until that moves no
-    cluster's score by more than ``tolerance``, or until they are the whole clusters. A point scores
-    0 if it is alone, or if there is no other cluster.
+    corrected by exact averages over the whole cluster. The samples grow fourfold until that moves
+    no cluster's score by more than ``tolerance``, or until they are the whole clusters. A point
+    scores 0 if it is alone, or if there is no other cluster.
     """
     if not tolerance > 0:
         raise ValueError(f"tolerance must be above 0, got {tolerance}")

@@ -57,7 +57,8 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` takes the arguments of the writer's ``trigger``.
 
-        State grows with the stream, so it is kept in RocksDB unless the session names another store.
+        State grows with the stream, so it is kept in RocksDB unless the session names another
+        store.
         """
         chosen = self.spark.conf.get(STATE_STORE, None)
         with configured(self.spark, {} if chosen else _ROCKSDB):

@@ -50,7 +50,8 @@ def test_counting_methods(run):
 
 def test_isolated_points(run, spark, tmp_path):
     report = run(f"isolated-points FILE 1 0.4 --tables {tmp_path / 'out'}", POINTS + "x\n1,2,3\n")
-    assert "dim: 2\nn_points: 8\nn_skipped: 2\nn_kept: 5\nn_isolated: 3\nkept_diameter: 5.0" in report
+    assert "dim: 2\nn_points: 8\nn_skipped: 2" in report
+    assert "n_kept: 5\nn_isolated: 3\nkept_diameter: 5.0" in report
     isolated = spark.read.parquet(str(tmp_path / "out" / "isolated"))
     assert sorted(row.id for row in isolated.collect()) == [5, 6, 7]
 

@@ -110,7 +110,8 @@ def test_a_diameter_sweep_across_blocks(spark, small_blocks):
         from_centers = brute.diameter(brute.subset(points, brute.centers(points, k)))
         sampled = brute.sampled_diameter(points, k)[0]
         expected.append((k, sampled, from_centers, brute.diameter(points)))
-    assert_same_rows(diameter.diameter_sweep(points_frame(spark, points), [2, 7]).collect(), expected)
+    swept = diameter.diameter_sweep(points_frame(spark, points), [2, 7])
+    assert_same_rows(swept.collect(), expected)
 
 
 def test_tiles_copy_a_point_once_per_side_and_not_once_per_block(spark, small_blocks):
