@@ -10,7 +10,6 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from tallyspan.functions.randomness import random_bucket
 from tallyspan.settings import limits
-from tallyspan.workspace import checkpoint
 
 _KEYS_PER_TASK = 8
 _MAX_TASKS = 100_000
@@ -69,21 +68,32 @@ def join_salted(
         sizes = facts.groupBy(*on).agg(F.count("*").alias("_rows"))
     else:
         sizes = sizes.withColumnRenamed("n", "_rows")
-    key = sizes.drop("_rows").columns
-    slices = 4 * shuffle_partitions(facts.sparkSession)
-    share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
-    # Fewer than `slices` keys can each hold over 1 / slices of the rows, so `hot` is small.
-    hot = checkpoint(sizes.select(*key, F.ceil(share * slices).alias("_salts")).where("_salts > 1"))
+    # A hash stands for a key. A collision only salts one more, and the join compares them in full.
+    fields = facts.select(sizes.drop("_rows").columns).schema.toNullable()
+    key = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in fields])
+    # Without a hot key an arbitrary one stands in, so that the plan has one shape for all data.
+    hot = _hot_keys(sizes.select(key, "_rows").toDF("key", "n")) or [(2, "0")]
+    cases = " ".join(f"when _key in ({keys}) then {salts}" for salts, keys in hot)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on(side, F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_salts")
+        side = side.withColumn("_key", key).withColumn("_salts", F.expr(f"case {cases} else 1 end"))
+        return side.withColumn("_salt", salt).drop("_key", "_salts")
 
-    salts = F.coalesce("_salts", F.lit(1)).cast("int")
-    facts = salted(facts, random_bucket(salts, spread_by))
-    lookup = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    facts = salted(facts, random_bucket(F.col("_salts"), spread_by))
+    lookup = salted(lookup, F.expr("explode(sequence(0, _salts - 1))"))
     return join_on(facts, lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(sizes: DataFrame) -> list[tuple[int, str]]:
+    """Numbers of salts, each a power of two, with a list of the keys that need so many."""
+    slices = 4 * shuffle_partitions(sizes.sparkSession)
+    needed = F.col("n") * slices / sizes.agg(F.sum("n")).scalar()
+    # Fewer than `slices` keys can each hold over 1 / slices of the rows.
+    hot = sizes.withColumn("needed", needed).where("needed > 1")
+    tiers = hot.groupBy(F.expr("shiftleft(1, int(ceil(log2(needed))))"))
+    return tiers.agg(F.array_join(F.collect_set(F.col("key").cast("string")), ", ")).collect()
+
+
 def join_for_work(left: DataFrame, right: DataFrame, on: Sequence[str], n_keys: int) -> DataFrame:
     """An inner join whose keys cost far more to compute with than to move.
 
