@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.functions.randomness import random_bucket
-from tallyspan.operators.joins import join_for_work, join_lookup
+from tallyspan.operators.joins import join_for_work, join_lookup, join_on
 from tallyspan.settings import limits, require_at_least
 from tallyspan.workspace import checkpoint
 
@@ -44,6 +44,9 @@ class Blocks:
 
     def attach(self, per_group: DataFrame) -> "Blocks":
         """Give every block its group's row of ``per_group``. Groups without a row drop out."""
+        if not self.by:
+            # There is one row, and every task needs it.
+            return replace(self, table=join_on(self.table, F.broadcast(per_group), ["group"]))
         return replace(self, table=join_lookup(self.table, per_group, ["group"], "block"))
 
     def detach(self, result: DataFrame) -> DataFrame:

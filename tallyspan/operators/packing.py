@@ -79,7 +79,8 @@ def pack_tiles(points: DataFrame, by: Sequence[str] = (), rows: int | None = Non
     n_tiles, layout = most * (most + 1) // 2, ["group", "n_blocks", "block"]
     # With more tasks than tiles, few tasks get two.
     tasks = max(shuffle_partitions(spark), min(4 * n_tiles, _MAX_TILE_TASKS))
-    tiles = copies.repartition(tasks, "group", "block").groupBy(*layout, "alone")
+    key = ["group", "block"] if by else ["block"]
+    tiles = copies.repartition(tasks, *key).groupBy(*layout, "alone")
     tiles = tiles.agg(F.collect_list("point").alias("a"), F.collect_list("other").alias("b"))
     paired = tiles.where("size(a) > 0 and (alone or size(b) > 0)")
     columns = [*layout, "a as points", "if(alone, null, b) as others"]
