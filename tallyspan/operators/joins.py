@@ -71,12 +71,10 @@ def join_salted(
     # A hash stands for a key. A collision only salts one more, and the join compares them in full.
     fields = facts.select(sizes.drop("_rows").columns).schema.toNullable()
     key = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in fields])
-    # Without a hot key an arbitrary one stands in, so that the plan has one shape for all data.
-    hot = _hot_keys(sizes.select(key, "_rows").toDF("key", "n")) or [(2, "0")]
-    cases = " ".join(f"when _key in ({keys}) then {salts}" for salts, keys in hot)
+    salts = salts_of("_key", sizes.select(key, "_rows").toDF("key", "n"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = side.withColumn("_key", key).withColumn("_salts", F.expr(f"case {cases} else 1 end"))
+        side = side.withColumn("_key", key).withColumn("_salts", salts)
         return side.withColumn("_salt", salt).drop("_key", "_salts")
 
     facts = salted(facts, random_bucket(F.col("_salts"), spread_by))
@@ -84,14 +82,20 @@ def join_salted(
     return join_on(facts, lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(sizes: DataFrame) -> list[tuple[int, str]]:
-    """Numbers of salts, each a power of two, with a list of the keys that need so many."""
+def salts_of(column: str, sizes: DataFrame) -> Column:
+    """Over how many tasks to spread the rows of each integer in ``column``: a power of two.
+
+    ``sizes`` has each ``key`` and its number of rows ``n``. All but the hot keys get 1.
+    """
     slices = 4 * shuffle_partitions(sizes.sparkSession)
     needed = F.col("n") * slices / sizes.agg(F.sum("n")).scalar()
     # Fewer than `slices` keys can each hold over 1 / slices of the rows.
     hot = sizes.withColumn("needed", needed).where("needed > 1")
     tiers = hot.groupBy(F.expr("shiftleft(1, int(ceil(log2(needed))))"))
-    return tiers.agg(F.array_join(F.collect_set(F.col("key").cast("string")), ", ")).collect()
+    listed = tiers.agg(F.array_join(F.collect_set(F.col("key").cast("string")), ", ")).collect()
+    # Without a hot key an arbitrary one stands in, so that the plan has one shape for all data.
+    cases = (f"when {column} in ({keys}) then {salts}" for salts, keys in listed or [(2, "0")])
+    return F.expr(f"case {' '.join(cases)} else 1 end")
 
 
 def join_for_work(left: DataFrame, right: DataFrame, on: Sequence[str], n_keys: int) -> DataFrame:
