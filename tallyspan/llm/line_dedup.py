@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.llm.columns import exact_ratio, one_row_per_id, or_empty, pack, packed_name, unpack
-from tallyspan.operators.joins import broadcast_if_small, join_lookup, join_salted
+from tallyspan.operators.joins import broadcast_if_small, join_lookup, join_salted, salts_of
 from tallyspan.settings import configured
 from tallyspan.workspace import persisted, store
 
@@ -28,7 +28,10 @@ _BITMAPS = {
     "other_half_bits": ("filter(hashes, h -> shiftleft(h, 1) < 0)", 180),
     "quarter_bits": ("filter(hashes, h -> shiftrightunsigned(h, 30) = 3)", 180),
 }
-_COMMON_SHARE = 1 / 256
+# Masked hashes from here up fall into the fullest 1/256 of the counters.
+_FIRST_COMMON = 2**31 - 2**24
+# What a word of a prefix does in the join, as bits.
+_PROBES, _INDEXED = 1, 2
 _CROWD = 4
 _OTHER_SPACES = "\t\v\f\r"
 _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
@@ -123,7 +126,7 @@ def _distinct_lines(lines: DataFrame, counter_bits: int, ratio: Ratio) -> DataFr
     ranked = f"transform(hashes, h -> ifnull({mask} ^ h, 0))"
     prefix = f"slice(sort_array({ranked}), 1, int(size(hashes) * {below - above}L div {below}) + 1)"
     # A line whose prefix ends among the commonest words meets many others, and gets every bitmap.
-    common = f"element_at(prefix, -1) >= {2**31 - int(2**32 * _COMMON_SHARE)}"
+    common = f"element_at(prefix, -1) >= {_FIRST_COMMON}"
     bitmaps = ", ".join(
         f"if(size(hashes) > {over} or {common}, aggregate({words}, 0L, {_FLIP}), null) as {name}"
         for name, (words, over) in _BITMAPS.items()
@@ -174,24 +177,52 @@ def _leader_pairs(firsts: DataFrame, ratio: Ratio) -> DataFrame:
 
 
 def _prefix_pairs(lines: DataFrame, ratio: Ratio) -> DataFrame:
-    """Candidates that include every match whose later line is not ``settled``.
+    """Candidates that include every match whose later line is not ``settled``."""
+    above, below = ratio
+    entries = _split_long_lists(_prefix_entries(lines, ratio)).repartition("word")
+
+    def side(role: int) -> DataFrame:
+        # Spark would push a filter below the shuffle, and then shuffle each side on its own.
+        keep = F.expr(f"explode(if(roles & {role} > 0, array(true), null))")
+        return entries.withColumn("keep", keep).drop("keep")
+
+    index = side(_INDEXED).toDF(*(f"{name}_b" for name in entries.columns))
+    earlier = "(id_b < id or id_b = id and line_no_b < line_no)"
+    once = f"if(roles_b = {_INDEXED} or size_b = size, {earlier}, size_b < size)"
+    positional = f"least(rest, rest_b) * {below + above}L >= (size + size_b) * {above}L"
+    filters = f"word = word_b and {_may_match(ratio)} and {positional} and {once}"
+    return _as_pairs(side(_PROBES).join(index.hint("merge"), F.expr(filters)))
+
+
+def _prefix_entries(lines: DataFrame, ratio: Ratio) -> DataFrame:
+    """One row per ``word`` of a prefix, with the ``rest`` of the line from it, and its ``roles``.
 
     Of two open lines the longer one probes, so the shorter needs only a part of its prefix in the
-    index. A settled line does not probe, and is indexed by its whole prefix instead. Adaptive
-    execution splits the long lists that a crowd leaves in the index.
+    index. A settled line does not probe, and is indexed by its whole prefix instead.
     """
     above, below = ratio
-    entries = lines.selectExpr("*", "posexplode(prefix) as (place, word)").selectExpr(
-        "word", "id", "line_no", "size", "size - place as rest", *_BITMAPS, "settled"
+    early = f"(size - place) * {below + above}L >= size * {2 * above}L"
+    roles = f"if(settled, {_INDEXED}, if({early}, {_PROBES | _INDEXED}, {_PROBES})) as roles"
+    return lines.selectExpr("*", "posexplode(prefix) as (place, word)").selectExpr(
+        "word", "id", "line_no", "size", "size - place as rest", *_BITMAPS, roles
     )
-    probes = entries.where("not settled").drop("settled")
-    index = entries.where(f"settled or rest * {below + above}L >= size * {2 * above}L")
-    index = index.toDF("word", *(f"{name}_b" for name in index.columns[1:]))
-    earlier = "(id_b < id or id_b = id and line_no_b < line_no)"
-    once = f"if(settled_b or size_b = size, {earlier}, size_b < size)"
-    positional = f"least(rest, rest_b) * {below + above}L >= (size + size_b) * {above}L"
-    filters = f"{_may_match(ratio)} and {positional} and {once}"
-    return _as_pairs(probes.join(index, "word").where(filters))
+
+
+def _split_long_lists(entries: DataFrame) -> DataFrame:
+    """Deal the index list of a hot word into parts, and give every part all the word's probes.
+
+    A part is a ``word`` of its own. If that equals a real word, it only admits more candidates.
+    """
+    # Rarer words cannot be hot, so they are counted together.
+    indexed = entries.where(f"roles & {_INDEXED} > 0")
+    sizes = indexed.groupBy(F.expr(f"greatest(word, {_FIRST_COMMON - 1})")).count().toDF("key", "n")
+    parts = salts_of("word", sizes)
+    own = F.pmod(F.hash("id", "line_no"), F.col("parts"))
+    wanted = F.when(F.col("roles") == _INDEXED, F.array(own))
+    wanted = wanted.otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
+    copies = entries.withColumn("parts", parts).withColumn("part", F.explode(wanted))
+    roles = F.when(F.col("part") == own, F.col("roles")).otherwise(_PROBES)
+    return copies.withColumns({"word": F.expr("word ^ part"), "roles": roles}).drop("parts", "part")
 
 
 def _as_pairs(candidates: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 import re
+from collections import defaultdict
+from itertools import chain
 
 import pytest
 
@@ -72,6 +74,35 @@ def test_a_crowd_of_near_copies_is_not_paired_up_and_no_python_runs(spark, cramp
     assert not re.search("Python|Pandas|Arrow", "".join([*plans, plan_of(result)]))
 
 
+def test_a_hot_word_is_spread_and_every_probe_still_meets_its_whole_list(spark):
+    probes, indexed = line_dedup._PROBES, line_dedup._INDEXED
+    roles = f"case when id = 0 then {probes} when id < 3 then {probes | indexed} else {indexed} end"
+    entries = spark.range(2000).selectExpr(f"{2**31 - 1} word", "id", "0 line_no", f"{roles} roles")
+    lists, visits = defaultdict(list), defaultdict(set)
+    for row in line_dedup._split_long_lists(entries).collect():
+        if row.roles & indexed:
+            lists[row.word].append(row.id)
+        if row.roles & probes:
+            visits[row.id].add(row.word)
+    assert max(map(len, lists.values())) < 200
+    assert sorted(chain(*lists.values())) == list(range(1, 2000))
+    assert visits == dict.fromkeys(range(3), set(lists))
+
+
+def test_both_sides_of_the_join_share_one_shuffle(spark, monkeypatch):
+    plans = []
+
+    def watched(rows, purpose):
+        if purpose == "line-pairs":
+            rows.collect()
+            plans.append(plan_of(rows))
+        return store(rows, purpose)
+
+    monkeypatch.setattr(line_dedup, "store", watched)
+    remove_repeated_lines(documents(spark, ["a b c d e", "a b c d e f", "g h"]), counter_bits=3)
+    assert "ReusedExchange" in plans[-1]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, []), counter_bits=3).collect() == []
 
