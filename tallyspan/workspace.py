@@ -33,9 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A path that nothing has used yet, in ``parent`` or else in the shared folder."""
+    return f"{parent or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -57,15 +57,23 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def store(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` to a new Parquet table in the shared folder, and return that table."""
+def store(
+    rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), parent: str | None = None
+) -> DataFrame:
+    """Write ``rows`` to a new Parquet table in ``parent`` or the shared folder, and return it."""
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = new_folder(spark, purpose, parent)
     with configured(spark, {_RELEASE_SHUFFLES: True}):
         rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def find_stored(spark: SparkSession, purpose: str, parent: str) -> str | None:
+    """The path of a table for ``purpose`` that ``store`` finished writing in ``parent``, if any."""
+    markers = find_paths(spark, parent, f"{purpose}-*/_SUCCESS")
+    return min(markers).removesuffix("/_SUCCESS") if markers else None
+
+
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob, on any file system that Spark can read."""
     literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
@@ -73,6 +81,11 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(path) or []]
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    files, path = _open(spark, location)
+    return files.exists(path)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     files, path = _open(spark, folder)
     files.mkdirs(path)
