@@ -3,8 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. ``sf_dir``
 is the folder that holds the ``documents`` and ``labels`` tables. Every stage but the last returns
 its input's columns and rows unchanged, whatever they are named; an empty table stays empty.
+
+As a program: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,8 @@ from tallyspan.llm.near_dedup import drop_near_duplicates
 from tallyspan.llm.quality import fit_quality
 from tallyspan.llm.queries import QUALITY_HOLD_OUT, SOURCE_WEIGHTS, corpus_table, training_labels
 from tallyspan.llm.tokenizing import round_trip
-from tallyspan.workspace import store
+from tallyspan.session import build_session
+from tallyspan.workspace import find_stored, store
 
 # By the last stage the executors' heaps are fully grown, which leaves little to the Python workers.
 _MEMO_ENTRIES = 80_000
@@ -65,9 +71,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result to ``output`` or the shared folder.
+
+    A stage whose table in ``output`` is complete is not run again, so a run that was interrupted
+    resumes there. Other documents therefore need another ``output``.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        if output and (finished := find_stored(spark, name, output)):
+            docs = spark.read.parquet(finished)
+        else:
+            docs = store(stage(spark, docs, sf_dir), name, parent=output)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder for the stages' tables; name it again to resume")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    run(spark, arguments.data_dir, arguments.output)
+    for name, _ in STAGES:
+        path = find_stored(spark, name, arguments.output)
+        print(f"{name}: {spark.read.parquet(path).count()} rows in {path}")
+
+
+if __name__ == "__main__":
+    main()
