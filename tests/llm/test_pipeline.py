@@ -1,6 +1,8 @@
 import random
 from hashlib import sha256
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -41,6 +43,27 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert sorted(row.decoded_sha256 for row in kept["tokenize"]) == sorted(digests)
 
 
+def test_an_interrupted_run_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    spark.range(10).write.parquet(str(tmp_path / "documents.parquet"))
+    arguments = [str(tmp_path), str(tmp_path / "out")]
+
+    def use_filters(**conditions):
+        stages = [
+            (name, lambda spark, docs, folder, condition=condition: docs.where(condition))
+            for name, condition in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+
+    failing = "assert_true(id < 8) is null"
+    use_filters(even="id % 2 = 0", small=failing)
+    with pytest.raises(PySparkException):
+        corpus_pipeline.main(arguments)
+    use_filters(even=failing, small="id < 5")
+    corpus_pipeline.main(arguments)
+    report = [line.split(" in ")[0] for line in capsys.readouterr().out.splitlines()]
+    assert report == ["even: 5 rows", "small: 3 rows"]
+
+
 def test_empty_tables(spark, tmp_path):
     frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], "doc_id bigint, quality int").write.parquet(str(tmp_path / "labels.parquet"))
