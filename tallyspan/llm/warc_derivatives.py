@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspan.llm import warc
-from tallyspan.llm.columns import cell_udf, pack, packed_name, unpack
+from tallyspan.llm.columns import cell_udf, given, pack, packed_name, unpack
 from tallyspan.llm.web_content import Page, decode_body, read_page
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
@@ -53,8 +53,9 @@ def derive_records(records: DataFrame, record_column: str = "record") -> DataFra
 
     fields = ", ".join(f"{name}: string" for name in Derivative._fields[:-1])
     derived = cell_udf(derive, f"array<struct<{fields}, record: binary>>")
-    rows = pack(records, derived=derived(F.col(record_column).cast("binary")))
-    rows = rows.drop(packed_name(record_column)).select("*", F.inline("derived"))
+    # Given a named column, Spark would filter out its empty arrays first, and so derive all twice.
+    rows = pack(records).select("*", F.inline(derived(given(record_column).cast("binary"))))
+    rows = rows.drop(packed_name(record_column))
     return unpack(rows, **{name: F.col(name) for name in Derivative._fields})
 
 

@@ -12,6 +12,7 @@ from tallyspan.llm import warc, web_content
 from tallyspan.llm.warc_derivatives import derivatives_of, derive_records
 from tallyspan.llm.web_content import read_page
 from tests.llm.support import assert_keeps_other_columns, documents
+from tests.support.frames import plan_of
 
 SCHEMA = "page_id bigint, record binary"
 PAGE = """<!DOCTYPE html><title>A &amp; B</title><META name=robots content='none'>
@@ -110,6 +111,11 @@ def test_odd_rows(spark):
     assert derive_records(documents(spark, [], SCHEMA)).collect() == []
 
 
+def test_a_record_visits_python_once_and_is_never_shuffled(spark):
+    plan = plan_of(derive_records(spark.range(2).selectExpr("binary(string(id)) as record")))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_archives_come_back_byte_for_byte(spark, tmp_path, compress):
     records = [response(bytes(range(256))), response(response(b"within a record")), response(b"")]
