@@ -6,12 +6,13 @@ import uuid
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.llm import warc
 from tallyspan.llm.columns import cell_udf, given, pack, packed_name, unpack
 from tallyspan.llm.web_content import Page, decode_body, read_page
+from tallyspan.workspace import store
 
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _STATUS_LINE = re.compile(r"(HTTP/\S+) +([0-9]{3}) *(.*)")
@@ -59,6 +60,18 @@ def derive_records(records: DataFrame, record_column: str = "record") -> DataFra
     return unpack(rows, **{name: F.col(name) for name in Derivative._fields})
 
 
+def derive_archives(spark: SparkSession, source: str, target: str) -> None:
+    """Write the ``metadata`` and ``conversion`` archives of those in ``source`` to new folders.
+
+    Beside them in ``target``, the Parquet table ``problems`` locates the damaged records.
+    """
+    derived = store(derive_records(warc.read_archives(spark, source)), "derivatives")
+    for kind in ("metadata", "conversion"):
+        warc.write_archives(derived.where(F.col("warc_type") == kind), f"{target}/{kind}")
+    troubled = derived.where("problem is not null and warc_type is distinct from 'conversion'")
+    troubled.select("file", "offset", "target_uri", "problem").write.parquet(f"{target}/problems")
+
+
 def derivatives_of(record: bytes | None) -> list[Derivative]:
     """The rows that ``derive_records`` makes of one record."""
     try:
