@@ -1,11 +1,18 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tallyspan.llm.byte_pairs import Tokenizer
 
 
+@pytest.fixture(scope="session", autouse=True)
+def warm_arrow():
+    """Arrow imports pandas for its first array, which would overrun a property test's deadline."""
+    pa.array([])
+
+
 @pytest.fixture(scope="session")
 def tokenizer():
     return Tokenizer.load()
