@@ -30,6 +30,10 @@ _BITMAPS = {
 }
 # Masked hashes from here up fall into the fullest 1/256 of the counters.
 _FIRST_COMMON = 2**31 - 2**24
+# Words whose counter reaches this are listed apart for each octave (doubling) of line sizes.
+_FREQUENT = 64
+# The octave goes into these bits of such a word, above those that number the parts of a hot list.
+_OCTAVE_SHIFT = 18
 # What a word of a prefix does in the join, as bits.
 _PROBES, _INDEXED = 1, 2
 _CROWD = 4
@@ -63,11 +67,13 @@ def remove_repeated_lines(
     texts = rows.select("id", "text").where("id is not null")
 
     with persisted(_hashed_lines(texts)) as lines:
-        firsts = store(_distinct_lines(lines, counter_bits, ratio), "distinct-lines")
+        rarity = _rarity_table(lines, counter_bits)
+        firsts = store(_distinct_lines(lines, rarity, counter_bits, ratio), "distinct-lines")
     followers = _verified(_leader_pairs(firsts, ratio), texts, ratio)
     flags = broadcast_if_small(followers.withColumn("settled", F.lit(True)))
     flagged = firsts.join(flags, ["id", "line_no"], "left").fillna(False, "settled")
-    matched = _verified(_prefix_pairs(flagged, ratio), texts, ratio)
+    first_frequent = rarity.select("first_frequent").first()[0]
+    matched = _verified(_prefix_pairs(flagged, first_frequent, ratio), texts, ratio)
 
     def numbers(lines: DataFrame, name: str) -> DataFrame:
         return lines.groupBy("id").agg(F.collect_list("line_no").alias(name))
@@ -102,6 +108,7 @@ def _rarity_table(lines: DataFrame, counter_bits: int) -> DataFrame:
     """One row: for each counter, the mask that swaps its number for its rank by count.
 
     A hash's counter is numbered by its top bits. So masked hashes sort by rarity and stay distinct.
+    From ``first_frequent`` up, their counters have reached ``_FREQUENT``.
     """
     spark, counters, shift = lines.sparkSession, 1 << counter_bits, 32 - counter_bits
     # Every task fills most counters, so few tasks do the counting.
@@ -112,15 +119,22 @@ def _rarity_table(lines: DataFrame, counter_bits: int) -> DataFrame:
     by_count = totals.selectExpr("sort_array(collect_list(n)) as totals")
     by_slot = f"sort_array(transform(totals, (n, rank) -> n % {counters} * {counters} + rank))"
     mask = f"shiftleft(int(n div {counters}) ^ int(n % {counters} - {counters // 2}), {shift})"
+    n_rare = f"size(filter(totals, n -> n div {counters} < {_FREQUENT}))"
+    table = by_count.selectExpr(
+        f"transform({by_slot}, n -> {mask}) as masks",
+        f"({n_rare} - {counters // 2}) * {1 << shift}L as first_frequent",
+    )
     with configured(spark, {_FAST_MAP_BITS: min(max(counter_bits, 16), 20)}):
-        return store(by_count.selectExpr(f"transform({by_slot}, n -> {mask}) masks"), "word-rarity")
+        return store(table, "word-rarity")
 
 
-def _distinct_lines(lines: DataFrame, counter_bits: int, ratio: Ratio) -> DataFrame:
+def _distinct_lines(
+    lines: DataFrame, rarity: DataFrame, counter_bits: int, ratio: Ratio
+) -> DataFrame:
     """The first of each set of identical ``copies``, with its ``size``, ``prefix`` and bitmaps."""
     above, below = ratio
     # Spark inlines the table into the one place that reads it, so it is not copied into the rows.
-    lines = lines.withColumn("masks", _rarity_table(lines, counter_bits).scalar())
+    lines = lines.withColumn("masks", rarity.select("masks").scalar())
     mask = f"masks[shiftrightunsigned(h, {32 - counter_bits})]"
     # An array that cannot hold nulls is sorted without boxing.
     ranked = f"transform(hashes, h -> ifnull({mask} ^ h, 0))"
@@ -176,10 +190,10 @@ def _leader_pairs(firsts: DataFrame, ratio: Ratio) -> DataFrame:
     return _as_pairs(led.where(f"(id != id_b or line_no != line_no_b) and {_may_match(ratio)}"))
 
 
-def _prefix_pairs(lines: DataFrame, ratio: Ratio) -> DataFrame:
+def _prefix_pairs(lines: DataFrame, first_frequent: int, ratio: Ratio) -> DataFrame:
     """Candidates that include every match whose later line is not ``settled``."""
     above, below = ratio
-    entries = _split_long_lists(_prefix_entries(lines, ratio)).repartition("word")
+    entries = _split_long_lists(_prefix_entries(lines, first_frequent, ratio)).repartition("word")
 
     def side(role: int) -> DataFrame:
         # Spark would push a filter below the shuffle, and then shuffle each side on its own.
@@ -194,17 +208,29 @@ def _prefix_pairs(lines: DataFrame, ratio: Ratio) -> DataFrame:
     return _as_pairs(side(_PROBES).join(index.hint("merge"), F.expr(filters)))
 
 
-def _prefix_entries(lines: DataFrame, ratio: Ratio) -> DataFrame:
-    """One row per ``word`` of a prefix, with the ``rest`` of the line from it, and its ``roles``.
+def _prefix_entries(lines: DataFrame, first_frequent: int, ratio: Ratio) -> DataFrame:
+    """Rows for each ``word`` of a prefix, with the ``rest`` of the line from it, and its ``roles``.
 
     Of two open lines the longer one probes, so the shorter needs only a part of its prefix in the
     index. A settled line does not probe, and is indexed by its whole prefix instead.
+
+    A frequent word is another ``word`` in each octave, and two lines meet in that of the shorter.
+    So a line visits only the octaves that the length and positional filters leave open to it.
     """
     above, below = ratio
-    early = f"(size - place) * {below + above}L >= size * {2 * above}L"
-    roles = f"if(settled, {_INDEXED}, if({early}, {_PROBES | _INDEXED}, {_PROBES})) as roles"
-    return lines.selectExpr("*", "posexplode(prefix) as (place, word)").selectExpr(
-        "word", "id", "line_no", "size", "size - place as rest", *_BITMAPS, roles
+    sized = lines.selectExpr(
+        "*", "int(log2(size)) as own", "int(log2(size - size(prefix) + 1)) as lowest"
+    )
+    # The longest partner that the rest of the line could still share enough words with.
+    reach = f"(size - place) * {below + above}L div {above} - size"
+    frequent = f"word >= {first_frequent}"
+    octaves = f"if({frequent}, sequence(lowest, least(own, int(log2({reach})))), array(own))"
+    may_be_shorter = f"{reach} >= size and octave = own"
+    words = sized.selectExpr("*", "posexplode(prefix) as (place, word)")
+    return words.selectExpr("*", f"explode({octaves}) as octave").selectExpr(
+        f"if({frequent}, word ^ shiftleft(octave, {_OCTAVE_SHIFT}), word) as word",
+        *("id", "line_no", "size", "size - place as rest", *_BITMAPS),
+        f"if(settled, {_INDEXED}, if({may_be_shorter}, {_PROBES | _INDEXED}, {_PROBES})) as roles",
     )
 
 

@@ -1,6 +1,6 @@
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import chain
 
 import pytest
@@ -19,6 +19,9 @@ from tests.llm.support import (
 )
 from tests.support.frames import plan_of
 
+# Bounds from which hashed words count as frequent.
+EVERY_WORD, NO_WORD = -(2**31), 2**31
+
 
 def expected(texts, percent):
     seen, result = [], {}
@@ -89,6 +92,42 @@ def test_a_hot_word_is_spread_and_every_probe_still_meets_its_whole_list(spark):
     assert visits == dict.fromkeys(range(3), set(lists))
 
 
+@pytest.mark.parametrize("ratio", [(4, 5), (3, 10)])
+def test_listing_words_by_octave_loses_no_candidate(spark, ratio):
+    # Each line extends the one before, so there are pairs at the threshold across every octave.
+    texts = [" ".join(f"w{i}" for i in range(size)) for size in range(1, 140)]
+    lines = line_dedup._hashed_lines(documents(spark, texts).selectExpr("doc_id as id", "text"))
+    firsts = line_dedup._distinct_lines(lines, line_dedup._rarity_table(lines, 10), 10, ratio)
+    firsts = store(firsts.selectExpr("*", "id % 3 = 0 as settled"), "lines")
+    plain, by_octave = (
+        set(line_dedup._prefix_pairs(firsts, first_frequent, ratio).collect())
+        for first_frequent in (NO_WORD, EVERY_WORD)
+    )
+    assert plain and by_octave == plain
+
+
+def test_lines_of_unlike_sizes_do_not_meet_under_a_frequent_word(spark):
+    prefix = "transform(sequence(0, id div 5), place -> if(place = 0, 7, hash(id, place))) prefix"
+    bitmaps = (f"0L as {name}" for name in line_dedup._BITMAPS)
+    lines = spark.range(1, 400).selectExpr(
+        "id", "0 line_no", "int(id) size", "false settled", prefix, *bitmaps
+    )
+    sizes = defaultdict(list)
+    for row in line_dedup._prefix_entries(lines, EVERY_WORD, (4, 5)).where("rest = size").collect():
+        sizes[row.word].append(row["size"])
+    assert all(max(met) < 2.5 * min(met) for met in sizes.values())
+
+
+@pytest.mark.parametrize("copies, n_frequent", [(line_dedup._FREQUENT - 1, 0), (500, 1)])
+def test_a_word_is_frequent_by_its_count(spark, copies, n_frequent):
+    texts = documents(spark, ["common\n" * copies, "rare"]).selectExpr("doc_id as id", "text")
+    lines = line_dedup._hashed_lines(texts)
+    rarity = line_dedup._rarity_table(lines, 8)
+    firsts = line_dedup._distinct_lines(lines, rarity, 8, (4, 5)).collect()
+    first_frequent = rarity.first().first_frequent
+    assert sum(row.prefix[0] >= first_frequent for row in firsts) == n_frequent
+
+
 def test_both_sides_of_the_join_share_one_shuffle(spark, monkeypatch):
     plans = []
 
