@@ -1,6 +1,7 @@
 """Choosing k points with a large mean pairwise distance."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,16 +69,19 @@ def diversity_sweep(
     """``coreset_size`` and ``mean_distance`` of ``maximize_diversity`` per ``k`` and ``n_buckets``.
 
     A smaller k's coreset is a prefix of the largest one's, so each bucket is traversed only once.
+    The bucket counts take turns, so that only one copy of the points is cached at a time.
     """
     require_at_least(1, k=min(ks), n_buckets=min(bucket_counts))
     each_k = F.explode(F.lit(sorted(set(ks)))).alias("k")
     each_count = F.explode(F.lit(sorted(set(bucket_counts)))).alias("n_buckets")
     run = ["k", "n_buckets"]
 
-    copies = points.select("id", "vec", each_count)
-    bucketed = copies.withColumn("bucket", F.pmod("id", "n_buckets"))
-    picks = checkpoint(farthest_first(bucketed, max(ks), ["n_buckets", "bucket"], seed))
-    coresets = picks.drop("gap", "radius").select("*", each_k).where("pick <= k")
+    def largest_coreset(n_buckets: int) -> DataFrame:
+        summary = coreset(points.select("id", "vec"), max(ks), n_buckets, seed=seed)
+        return summary.withColumn("n_buckets", F.lit(n_buckets))
+
+    picks = checkpoint(reduce(DataFrame.union, map(largest_coreset, sorted(set(bucket_counts)))))
+    coresets = picks.select("*", each_k).where("pick <= k")
     scores = match_coreset(coresets, "k", max(ks) * max(bucket_counts), run).where("pick = 1")
     sizes = coresets.groupBy(*run).agg(F.count("*").alias("coreset_size"))
     runs = points.sparkSession.range(1, numPartitions=1).select(each_k).select("k", each_count)

@@ -8,17 +8,19 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyspan.functions.randomness import random_bucket
 from tallyspan.operators.blocks import Blocks, group_columns, group_key
 from tallyspan.operators.joins import join_lookup, shuffle_partitions
-from tallyspan.settings import Limits, limits
+from tallyspan.settings import Limits, limits, splits_of_at_most
 from tallyspan.workspace import checkpoint, persisted
 
 _POINT_OVERHEAD_BYTES = 48
+# Points take about this many times more room in blocks than in a compressed file.
+_FILE_EXPANSION = 4
 # Points stay where they lie if the blocks of a task would be at least this full on average.
 _MIN_FILL = 1 / 8
 # A group of at least this many blocks has this many sides or more, to keep several cores busy.
@@ -31,11 +33,13 @@ class _Sizes(NamedTuple):
 
     ``widest`` is the largest number, and ``oversized`` lists the groups that need several.
     ``fill_in_place`` is the mean size, in blocks, of what one task holds of one group.
+    ``n_bytes`` is the size of all groups together, if it was measured.
     """
 
     widest: int
     oversized: DataFrame | None = None
     fill_in_place: float = 0.0
+    n_bytes: int = 0
 
 
 def pack(
@@ -99,7 +103,8 @@ def packed(
 ) -> AbstractContextManager[Blocks]:
     """Blocks for several passes, cached while the context lasts if any group is split.
 
-    Ungrouped points are never shuffled, and neither are points in a few large groups.
+    Ungrouped points are never shuffled, and neither are points in a few large groups. Files are
+    split, and shuffles partitioned, so that a task gets about the session's ``task_bytes`` at most.
     """
     table = _keyed(points, by)
     if not by and at_most is None:
@@ -128,18 +133,31 @@ def _measure(table: DataFrame, by: Sequence[str], rows: int | None, at_most: int
     if at_most is not None and at_most <= size.block_rows:
         return _Sizes(widest=1)
     need = _blocks_needed(size, n_points="1", vec="point.vec")
+    room = F.expr(_bytes_needed(n_points="1", vec="point.vec")).alias("room")
     if not by:
-        return _Sizes(table.agg(F.ceil(need)).collect()[0][0] or 1)
-    located = table.withColumn("task", F.spark_partition_id())
-    groups = checkpoint(located.groupBy("group").agg(need, F.max("task").alias("last_task")))
-    widest, fill = groups.selectExpr("ceil(max(need))", "avg(need) / (max(last_task) + 1)").first()
+        widest, n_bytes = table.agg(F.ceil(need), room).collect()[0]
+        return _Sizes(widest or 1, n_bytes=n_bytes or 0)
+    located = table.withColumn("task", F.spark_partition_id()).groupBy("group")
+    with _task_sized_splits(table.sparkSession):
+        groups = checkpoint(located.agg(need, room, F.max("task").alias("last_task")))
+    totals = groups.selectExpr("ceil(max(need))", "avg(need) / (max(last_task) + 1)", "sum(room)")
+    widest, fill, n_bytes = totals.first()
     oversized = groups.where("need > 1").selectExpr("group", "ceil(need) as n_blocks")
-    return _Sizes(widest or 1, oversized, fill or 0.0)
+    return _Sizes(widest or 1, oversized, fill or 0.0, n_bytes or 0)
+
+
+def _task_sized_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read files in splits whose points one task can sort and cache."""
+    return splits_of_at_most(spark, -(-limits(spark).task_bytes // _FILE_EXPANSION))
+
+
+def _bytes_needed(n_points: str, vec: str) -> str:
+    return f"sum({n_points} * (8L * size({vec}) + {_POINT_OVERHEAD_BYTES}))"
 
 
 def _blocks_needed(size: Limits, n_points: str, vec: str) -> Column:
     """Aggregate over rows that each hold ``n_points`` like ``vec``: how many blocks they fill."""
-    n_bytes = f"sum({n_points} * (8L * size({vec}) + {_POINT_OVERHEAD_BYTES}))"
+    n_bytes = _bytes_needed(n_points, vec)
     need = f"greatest(sum({n_points}) / {size.block_rows}, {n_bytes} / {size.block_bytes})"
     return F.expr(need).alias("need")
 
@@ -154,7 +172,12 @@ def _numbered(table: DataFrame, sizes: _Sizes) -> DataFrame:
 
 
 def _shuffled(table: DataFrame, by: Sequence[str], sizes: _Sizes) -> Blocks:
-    blocks = _numbered(table, sizes).groupBy("group", "n_blocks", "block")
+    spark, numbered = table.sparkSession, _numbered(table, sizes)
+    tasks = -(-sizes.n_bytes // limits(spark).task_bytes)
+    if tasks > shuffle_partitions(spark):
+        key = ["group", "block"] if by else ["block"]
+        numbered = numbered.repartition(tasks, *key)
+    blocks = numbered.groupBy("group", "n_blocks", "block")
     return Blocks(blocks.agg(F.collect_list("point").alias("points")), tuple(by), sizes.widest)
 
 
@@ -165,7 +188,8 @@ def _in_place(table: DataFrame, by: Sequence[str]) -> Iterator[Blocks]:
     with persisted(_cut_partitions(table, by)) as blocks:
         need = _blocks_needed(limits(spark), n_points="size(points)", vec="points[0].vec")
         groups = blocks.groupBy(*group_columns(by)).agg(F.count("*").alias("n"), need)
-        widest, total = groups.selectExpr("max(n)", "ceil(ifnull(sum(need), 0))").first()
+        with _task_sized_splits(spark):
+            widest, total = groups.selectExpr("max(n)", "ceil(ifnull(sum(need), 0))").first()
         if total <= 1 or widest == 1:
             merged = F.flatten(F.collect_list("points")).alias("points")
             blocks = checkpoint(blocks.groupBy("group").agg(F.min("block").alias("block"), merged))

@@ -1,5 +1,6 @@
 """Size limits, read from the session, and argument checks."""
 
+import re
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,7 +11,9 @@ BLOCK_ROWS = "spark.tallyspan.blockRows"
 BLOCK_BYTES = "spark.tallyspan.blockBytes"
 BROADCAST_BYTES = "spark.tallyspan.broadcastBytes"
 FAN_IN = "spark.tallyspan.fanIn"
+TASK_BYTES = "spark.tallyspan.taskBytes"
 TILE_BLOCKS = "spark.tallyspan.tileBlocks"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @dataclass(frozen=True)
@@ -21,6 +24,7 @@ class Limits:
     block_bytes: int
     broadcast_bytes: int
     fan_in: int
+    task_bytes: int
     tile_blocks: int
 
 
@@ -37,6 +41,7 @@ def limits(spark: SparkSession) -> Limits:
         block_bytes=setting(BLOCK_BYTES, 4 << 20, least=1),
         broadcast_bytes=setting(BROADCAST_BYTES, 32 << 20, least=0),
         fan_in=setting(FAN_IN, 32, least=2),
+        task_bytes=setting(TASK_BYTES, 128 << 20, least=1),
         tile_blocks=setting(TILE_BLOCKS, 8, least=1),
     )
 
@@ -57,6 +62,15 @@ def configured(spark: SparkSession, values: Mapping[str, str | int | bool]) -> I
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def splits_of_at_most(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Bound the file splits of the scans that start while the context lasts."""
+    number, unit = re.search(r"(\d+)([kmgtp]?)", spark.conf.get(SPLIT_BYTES).lower()).groups()
+    current = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    with configured(spark, {SPLIT_BYTES: n_bytes} if n_bytes < current else {}):
+        yield
+
+
 def require_one_of(choices: Collection[str], **arguments: str) -> None:
     """Raise ``ValueError`` for the first argument that is not among ``choices``."""
     for name, value in arguments.items():

@@ -1,6 +1,8 @@
 """The paths that only huge or skewed inputs take, forced by tiny limits."""
 
 from collections import Counter
+from contextlib import contextmanager
+from itertools import product
 
 import numpy as np
 import pytest
@@ -69,6 +71,56 @@ def test_few_large_groups_are_packed_without_a_shuffle(spark, small_blocks, by):
     assert not by or all(len({id_ % 2 for id_ in block}) == 1 for block in ids)
 
 
+def points_per_task(blocks):
+    located = blocks.table.select(F.spark_partition_id().alias("task"), F.size("points").alias("n"))
+    return [row[1] for row in located.groupBy("task").sum("n").collect()]
+
+
+@pytest.mark.parametrize("n_groups", [0, 2, 2000])
+def test_more_points_are_packed_by_more_tasks(spark, tmp_path, n_groups):
+    n, per_task, path = 40_000, 2000, str(tmp_path / "points")
+    rows = spark.range(n, numPartitions=1).select("id", F.array(F.rand(1), F.rand(2)).alias("vec"))
+    rows.write.option("parquet.block.size", 4096).parquet(path)
+    points, by = spark.read.parquet(path), []
+    if n_groups:
+        points, by = points.withColumn("key", F.pmod("id", n_groups)), ["key"]
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    sizes = {settings.BLOCK_ROWS: 16, "spark.tallyspan.taskBytes": 64 * per_task}
+    with configured(spark, sizes), packed(points, by) as blocks:
+        loads = points_per_task(blocks)
+        assert ("Exchange" in plan_of(blocks.table)) == (n_groups > 2)
+    assert sum(loads) == n and max(loads) < 2 * per_task
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
+
+
+@pytest.mark.parametrize("own, used", [("16m", "16m"), ("500", "500"), ("1GB", str(32 << 20))])
+def test_file_splits_are_only_ever_made_smaller(spark, own, used):
+    with configured(spark, {settings.SPLIT_BYTES: own}):
+        with settings.splits_of_at_most(spark, 32 << 20):
+            assert spark.conf.get(settings.SPLIT_BYTES) == used
+        assert spark.conf.get(settings.SPLIT_BYTES) == own
+
+
+def test_a_diversity_sweep_packs_one_copy_of_the_points_at_a_time(spark, small_blocks, monkeypatch):
+    points, ks, bucket_counts, loads = made_up_points("heavy tails"), [2, 4], [2, 3, 16], []
+
+    @contextmanager
+    def watched(*arguments):
+        with packed(*arguments) as blocks:
+            loads.append(sum(points_per_task(blocks)))
+            yield blocks
+
+    monkeypatch.setattr(traversal, "packed", watched)
+    swept = diversity.diversity_sweep(points_frame(spark, points), ks, bucket_counts)
+    expected = []
+    for k, n_buckets in product(ks, bucket_counts):
+        summary = brute.coreset(points, k, n_buckets)
+        taken = brute.subset(points, brute.matching(points, k, summary))
+        expected.append((k, n_buckets, len(summary), brute.mean_distance(taken)))
+    assert_same_rows(swept.collect(), expected)
+    assert max(loads) == len(points)
+
+
 @pytest.mark.parametrize("shape", ["grid", "sphere"])
 def test_traversal_across_blocks(spark, small_blocks, shape):
     points = made_up_points(shape)
