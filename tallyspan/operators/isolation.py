@@ -7,7 +7,7 @@ decides how much work there is, never the result.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyspan.functions.randomness import random_bucket
@@ -17,11 +17,13 @@ from tallyspan.operators.joins import join_for_work, join_lookup, shuffle_partit
 from tallyspan.operators.packing import pack
 from tallyspan.operators.points import dimension
 from tallyspan.operators.ranking import top_rows
-from tallyspan.settings import limits, require_at_least
+from tallyspan.settings import configured, limits, require_at_least
 from tallyspan.workspace import store
 
 _BOX_ROWS = 1024
 _SAMPLE_PER_BOX = 16
+# With more open files than a flag has values, Spark splits a table by it without sorting.
+_SPLIT_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": 4}
 
 
 def with_isolation(points: DataFrame, m: int) -> DataFrame:
@@ -29,9 +31,10 @@ def with_isolation(points: DataFrame, m: int) -> DataFrame:
     require_at_least(1, m=m)
     spark = points.sparkSession
     tallies = F.min("id").alias("id"), F.count("*").alias("n")
-    sites = store(points.groupBy("vec").agg(*tallies), "sites")
+    sites, written = points.groupBy("vec").agg(*tallies), Observation()
+    sites = store(sites.observe(written, F.count("*").alias("n_sites")), "sites")
     box_rows = max(2 * m, min(_BOX_ROWS, limits(spark).block_rows))
-    boxes = _fit_boxes(sites, box_rows)
+    boxes = _fit_boxes(sites, written.get["n_sites"], box_rows)
 
     @F.arrow_udf("bigint")
     def home(vecs: pa.Array) -> pa.Array:
@@ -59,9 +62,10 @@ def with_isolation(points: DataFrame, m: int) -> DataFrame:
     bounded = spread.withColumn("found", bounds).selectExpr(
         "n_blocks", "inline(arrays_zip(points.id, points.vec, points.n, found.d2, found.reached))"
     )
-    bounded = store(bounded.toDF("n_blocks", "id", "vec", "n", "d2", "reached"), "bounds")
+    bounded = bounded.toDF("n_blocks", "id", "vec", "n", "d2", "reached")
+    bounded = _store_split(bounded, "bounds", "unsure", F.expr("n_blocks > 1 or size(reached) > 1"))
 
-    unsure = bounded.where("n_blocks > 1 or size(reached) > 1")
+    unsure = bounded.where("unsure")
     visits = pack(unsure.selectExpr("id", "vec", "d2", "explode(reached) as box"), ["box"]).table
     hosts = blocks.selectExpr("group", "points as hosts")
     met = join_for_work(visits, hosts, ["group"], len(boxes.axes))
@@ -69,13 +73,33 @@ def with_isolation(points: DataFrame, m: int) -> DataFrame:
     nearer = met.select(found.alias("found")).selectExpr("inline(arrays_zip(found.id, found.d2))")
     better = top_rows(nearer.toDF("id", "better"), m + 1, ["better"], ["id"])
     revised = bounded.join(better.where(F.col("pos") == m + 1), "id", "left")
-    exact = revised.selectExpr("vec", "sqrt(ifnull(better, d2)) as isolation")
-    return join_lookup(points, store(exact, "isolation"), ["vec"], "id", sizes=sites.drop("id"))
+    exact = revised.selectExpr("id", "vec", "n", "sqrt(ifnull(better, d2)) as isolation")
+    return _hand_to_points(exact, points)
 
 
-def _fit_boxes(sites: DataFrame, box_rows: int) -> Boxes:
+def _hand_to_points(sites: DataFrame, points: DataFrame) -> DataFrame:
+    """Give each point its site's ``isolation``, by a join only where the two differ.
+
+    They do if the site has copies, if the points have further columns, or if a coordinate is zero,
+    whose sign was lost in grouping. Any other site is its point.
+    """
+    further = bool(points.drop("id", "vec").columns)
+    differs = F.expr("n > 1 or array_contains(vec, 0)") | F.lit(further)
+    sites = _store_split(sites, "isolation", "differs", differs)
+    shared = sites.where("differs")
+    lookup, sizes = shared.select("vec", "isolation"), shared.select("vec", "n")
+    joined = join_lookup(points, lookup, ["vec"], "id", sizes=sizes)
+    return joined if further else joined.union(sites.where("not differs").select(joined.columns))
+
+
+def _store_split(rows: DataFrame, purpose: str, name: str, flag: Column) -> DataFrame:
+    """Store ``rows`` with a ``flag``, so that a filter on it reads only the rows that pass."""
+    with configured(rows.sparkSession, _SPLIT_UNSORTED):
+        return store(rows.withColumn(name, flag), purpose, [name])
+
+
+def _fit_boxes(sites: DataFrame, n_sites: int, box_rows: int) -> Boxes:
     """Boxes of about ``box_rows`` sites, or larger ones where their sample would be too large."""
-    n_sites = sites.count()
     most = max(1 << 12, limits(sites.sparkSession).broadcast_bytes // (8 * dimension(sites)))
     depth = min(n_sites // box_rows, most // (2 * _SAMPLE_PER_BOX)).bit_length()
     stride = max(1, n_sites // (_SAMPLE_PER_BOX << depth))

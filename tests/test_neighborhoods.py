@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
+from tallyspan.operators import isolation
 from tallyspan.operators.density import density_clusters
 from tallyspan.operators.isolation import with_isolation
+from tallyspan.operators.joins import join_lookup
 from tests.support import brute_force as brute
-from tests.support.frames import points_frame
+from tests.support.frames import frame, points_frame
 from tests.support.tables import assert_same_rows
 
 
@@ -24,6 +26,38 @@ def test_isolation_across_boxes(spark, cramped):
     assert sorted(found.collect()) == sorted(brute.isolation(points, 8).items())
 
 
+def test_only_sites_with_copies_are_read_for_the_join_to_their_points(spark, monkeypatch):
+    lookups = []
+
+    def recording(facts, lookup, *arguments, **options):
+        lookups.append(lookup)
+        return join_lookup(facts, lookup, *arguments, **options)
+
+    monkeypatch.setattr(isolation, "join_lookup", recording)
+    points = dict(enumerate([[1.0 + x * x, 2.0] for x in range(20)] + [[5.0, 2.0]] * 3))
+    found = with_isolation(points_frame(spark, points), 2).select("id", "isolation")
+    assert sorted(found.collect()) == sorted(brute.isolation(points, 2).items())
+    (lookup,) = lookups
+    assert lookup.collect() == [([5.0, 2.0], 0.0)]
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1
+
+
+@pytest.mark.parametrize("columns", [["vec", "id"], ["id", "label", "vec"]])
+def test_isolation_leaves_odd_rows_as_they_are(spark, columns):
+    rows = [(1, [-0.0], "a"), (2, [3.0], None), (2, [3.0], None), (3, [7.0], "b")]
+    points = frame(spark, rows, "id bigint, vec array<double>, label string").select(columns)
+    distances = {1: 3.0, 2: 0.0, 3: 4.0}
+    expected = [repr((*row, distances[row.id])) for row in points.collect()]
+    found = with_isolation(points, 1)
+    assert found.columns == [*columns, "isolation"]
+    assert sorted(repr(tuple(row)) for row in found.collect()) == sorted(expected)
+
+
+def test_isolation_of_no_points(spark):
+    assert with_isolation(points_frame(spark, []), 1).collect() == []
+
+
 @pytest.mark.parametrize("dim, radius", [(2, 1.0), (3, 1.3)])
 def test_density_clusters_of_uneven_points(spark, dim, radius):
     points = uneven_points(dim)
