@@ -1,8 +1,9 @@
 """Count words and classes by every method, and check that the methods agree."""
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspan.jobs import class_count, word_count
@@ -17,30 +18,72 @@ def run(
     """Report what each ``method`` of each ``program`` finds. Fails if two differ on any item."""
     texts = read_lines(spark, documents, "text", file_format)
     lines = read_lines(spark, records, "line", file_format)
-    words = {name: word_count.count_words(texts, n_partitions, name) for name in word_count.METHODS}
-    classes = {
-        name: class_count.partial_counts(lines, n_partitions, name).groupBy("label").sum("n")
-        for name in class_count.METHODS
-    }
-    result = _compare("words", texts, words).union(_compare("classes", lines, classes))
-    return Report({"n_partitions": n_partitions}, {"result": result})
-
-
-def _compare(program: str, lines: DataFrame, by_method: dict[str, DataFrame]) -> DataFrame:
-    """One row per method, given each one's table of items and counts."""
-    named = [counts.select(F.lit(method), "*") for method, counts in by_method.items()]
-    counts = store(reduce(DataFrame.union, named).toDF("method", "item", "n"), f"{program}-counts")
-    votes = counts.groupBy("item", "n").count()
-    if disputed := votes.where(F.col("count") != len(by_method)).first():
-        raise RuntimeError(f"the methods that count {program} disagree on {disputed.item!r}")
-
-    # A method that found no items still gets its row.
-    methods = lines.sparkSession.range(1).select(F.explode(F.lit(list(by_method))).alias("method"))
-    totals = counts.unionByName(methods, allowMissingColumns=True).groupBy("method")
-    return totals.agg(
-        F.lit(lines.dropna().count()).cast("long").alias("n_lines"),
-        F.count("n").alias("n_items"),
-        F.expr("ifnull(sum(n), 0) as n_occurrences"),
-        F.expr("min_by(item, (-n, item)) filter (where n > 0) as top_item"),
-        F.expr("ifnull(max(n), 0) as top_n"),
-    ).select(F.lit(program).alias("program"), "*")
+
+    def count_words(rows: DataFrame, method: str) -> DataFrame:
+        return word_count.count_words(rows, n_partitions, method)
+
+    def count_classes(rows: DataFrame, method: str) -> DataFrame:
+        return class_count.partial_counts(rows, n_partitions, method).groupBy("label").sum("n")
+
+    words = _compare("words", texts, word_count.METHODS, count_words)
+    classes = _compare("classes", lines, class_count.METHODS, count_classes)
+    return Report({"n_partitions": n_partitions}, {"result": words.union(classes)})
+
+
+def _compare(
+    program: str,
+    lines: DataFrame,
+    methods: Sequence[str],
+    count: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    """One row per method. ``count`` makes a method's table of items and counts from the lines."""
+    seen = Observation()
+    inputs = dict.fromkeys(methods, lines) | {methods[0]: _counted_in_passing(lines, seen)}
+    # Each method votes with a bit of its own, so one pass both compares them and totals each.
+    bits = {method: 1 << place for place, method in enumerate(methods)}
+    named = [count(inputs[method], method).select(F.lit(bit), "*") for method, bit in bits.items()]
+    counts = store(reduce(DataFrame.union, named).toDF("vote", "item", "n"), f"{program}-counts")
+    votes = counts.groupBy("item", "n").agg(F.sum("vote").alias("votes"))
+    summary = votes.agg(
+        F.count("*").alias("n_items"),
+        F.min(F.when(F.col("votes") != sum(bits.values()), F.col("item"))).alias("disputed"),
+        F.array([_totals(method, bit) for method, bit in bits.items()]).alias("totals"),
+    )
+    summary = store(summary, f"{program}-summary")
+    n_items, disputed = summary.select("n_items", "disputed").first()
+    if disputed is not None:
+        raise RuntimeError(f"the methods that count {program} disagree on {disputed!r}")
+
+    # Spark drops a branch that found no items from the plan, and with it what was observed there.
+    n_lines = (n_items and seen.get["n_lines"]) or lines.dropna().count()
+    totals = summary.select(F.inline("totals"))
+    return totals.select(
+        F.lit(program).alias("program"),
+        "method",
+        F.lit(n_lines).cast("long").alias("n_lines"),
+        *totals.drop("method").columns,
+    )
+
+
+def _totals(method: str, bit: int) -> Column:
+    """Aggregate over the votes: the figures of the counts that ``method`` gave."""
+    n = F.when(F.col("votes").bitwiseAND(bit) != 0, F.col("n"))
+    return F.struct(
+        F.lit(method).alias("method"),
+        F.count(n).alias("n_items"),
+        F.coalesce(F.sum(n), F.lit(0)).alias("n_occurrences"),
+        F.min_by("item", F.when(n > 0, F.struct(-n, "item"))).alias("top_item"),
+        F.coalesce(F.max(n), F.lit(0)).alias("top_n"),
+    )
+
+
+def _counted_in_passing(lines: DataFrame, seen: Observation) -> DataFrame:
+    """The same ``lines``. Once they are read, ``seen`` has ``n_lines``, those that are not null.
+
+    A task that runs again, as after the loss of an executor, counts twice. Then that is null.
+    """
+    opens_task = F.monotonically_increasing_id() % (1 << 33) == 0
+    marked = lines.withColumn("task", F.when(opens_task, F.spark_partition_id()))
+    ran_once = F.count("task") == F.size(F.collect_set("task"))
+    n_lines = F.when(ran_once, F.count(*lines.columns)).alias("n_lines")
+    return marked.observe(seen, n_lines).drop("task")

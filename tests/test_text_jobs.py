@@ -10,6 +10,7 @@ import pytest
 from tallyspan.jobs import class_count, counting_methods, diameter, diversity, word_count
 from tallyspan.settings import configured
 from tallyspan.sources.tables import table_path
+from tallyspan.sources.text_files import read_lines
 from tests.support import brute_force as brute
 from tests.support.frames import plan_of
 from tests.support.tables import assert_same_rows
@@ -65,6 +66,56 @@ def test_methods_that_disagree_fail_the_comparison(spark, tmp_path, monkeypatch)
         counting_methods.run(spark, 2, str(tmp_path), str(tmp_path))
 
 
+def test_the_comparison_reads_the_files_once_per_method(spark, tmp_path, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def read_and_tally(*arguments):
+        lines = read_lines(*arguments)
+        return lines.mapInArrow(tally, lines.schema)
+
+    (tmp_path / "one.txt").write_text("1 a\n2 a\nb\n")
+    monkeypatch.setattr(counting_methods, "read_lines", read_and_tally)
+    rows = counting_methods.run(spark, 2, str(tmp_path), str(tmp_path)).result.collect()
+    assert [row.n_lines for row in rows] == [3] * 5
+    assert n_read.value == 3 * 5
+
+
+def test_lines_whose_task_runs_twice_are_counted_once(spark, tmp_path, monkeypatch):
+    count_words = word_count.count_words
+
+    def count_after_a_range_shuffle(documents, *arguments):
+        # Spark runs the tasks once to choose the ranges, and again to fill them.
+        return count_words(documents.repartitionByRange(2, "text"), *arguments)
+
+    (tmp_path / "one.txt").write_text("1 a\n2 a\nb\n")
+    monkeypatch.setattr(word_count, "count_words", count_after_a_range_shuffle)
+    rows = counting_methods.run(spark, 2, str(tmp_path), str(tmp_path)).result.collect()
+    assert [row.n_lines for row in rows] == [3] * 5
+
+
+@pytest.mark.parametrize(
+    "lines, words, classes",
+    [
+        ([], (0, 0, 0, None, 0), (0, 0, 0, None, 0)),
+        ([None, "  "], (1, 0, 0, None, 0), (1, 0, 0, None, 0)),
+        (["1 b", "1 b", None, "", " ", "2  x", "3  x"], (6, 6, 11, "", 3), (6, 2, 4, "", 2)),
+    ],
+    ids=["no lines", "no items", "odd lines"],
+)
+def test_the_comparison_of_empty_null_and_repeated_lines(spark, tmp_path, lines, words, classes):
+    column, path = pa.array(lines, pa.string()), str(tmp_path / "lines")
+    pq.write_table(pa.table({"text": column, "line": column}), path)
+    rows = counting_methods.run(spark, 2, path, path, file_format="parquet").result.collect()
+    expected = [("words", method, *words) for method in word_count.METHODS]
+    expected += [("classes", method, *classes) for method in class_count.METHODS]
+    assert sorted(rows) == sorted(expected)
+
+
 def test_an_unknown_method_is_refused(spark, tmp_path):
     for job in (word_count, class_count):
         with pytest.raises(ValueError, match="method must be one of"):
