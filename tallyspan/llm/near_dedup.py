Near dedup: shuffle sketches only where they are needed

Symptom: The shuffle of op3 (near_duplicate_documents) grew faster than the corpus: 181 MB for 0.10 GB and 997 MB for 0.51 GB.
Evidence: Trees deepen as the corpus grows, and each deeper level read all sketches twice (126 MB of shuffle for the second level). A sketch was also shuffled once per tree to mark crowds and again to compare leaves (153 and 107 MB), and these copies compressed worse over more partitions.
Fix: A deeper level reads only the sketches of the documents that reach it. Members of a small leaf that are close to no other stop at the first comparison, and small nodes with one leader share a partition. The same pairs are confirmed on their full texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 895 -> 786 s, shuffle 1.43 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.44 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4807 -> 3870 s, shuffle 27.59 -> 21.54 GB, spill 0.00 -> 0.00 GB, read 36.25 -> 25.57 GB, longest task 38 -> 31 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 1156 -> 1198 s, shuffle 1.65 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 1.29 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 76 -> 84 MB.

@@ -2,7 +2,8 @@
 
 1. Every text is sketched once, and equal shingle sets are represented by one document.
 2. In each of several independent trees, documents branch by minwise tokens that their node chooses,
-   until a node is small or holds little besides a crowd that resembles one member.
+   until a node is small or holds little besides a crowd that resembles one member. Members of a
+   small node whose sketches are close to no other there go no further.
 3. Such crowds are compared in a linear number of *trials*, which link most near copies.
 4. Within the leaves, all documents that are not yet connected are compared exhaustively: first by
    their sketches, and in a second set of trials where those are close.
@@ -12,10 +13,11 @@ forest, so pairs never become rows.
 """
 
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyspan.functions.randomness import DEFAULT_SEED, random_bucket
@@ -25,7 +27,12 @@ from tallyspan.llm.columns import cell_udf, exact_ratio, one_row_per_id, utf8
 from tallyspan.llm.minhash import MinHash
 from tallyspan.llm.tiling import gather, with_pieces, with_tiles
 from tallyspan.operators.components import connected_components
-from tallyspan.operators.joins import broadcast_if_small, join_lookup, join_salted
+from tallyspan.operators.joins import (
+    broadcast_if_small,
+    join_lookup,
+    join_salted,
+    shuffle_partitions,
+)
 from tallyspan.settings import require_at_least
 from tallyspan.workspace import store
 
@@ -33,6 +40,9 @@ from tallyspan.workspace import store
 _BLOCK_BYTES = 1 << 20
 # A text weighs at least this much, which bounds the number of texts in a block as well.
 _MIN_WEIGHT = 1 << 11
+# Most nodes are tiny, so they go to Python in lots of about this many members.
+_LOT_MEMBERS = 256
+_MIN_LOTS_PER_TASK = 32
 
 
 def near_duplicates(
@@ -110,7 +120,7 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
 
 
 def _grow_trees(sets: DataFrame, hasher: MinHash, leaf_size: int) -> DataFrame:
-    """The members of all trees' leaves, but for those that are alone in theirs.
+    """The members of all trees' leaves, but for those known to resemble no other in theirs.
 
     Each has its leaf's ``path`` and lowest id, the ``leader``, and tells if it is ``in_crowd``.
     """
@@ -118,19 +128,23 @@ def _grow_trees(sets: DataFrame, hasher: MinHash, leaf_size: int) -> DataFrame:
     sketches = sets.select("id", "weight", "sketch")
     while True:
         nodes = members.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("leader"))
-        nodes = store(nodes.where("n > 1"), "tree-nodes")
+        written, total = Observation(), F.expr("ifnull(sum(n), 0) as n_members")
+        nodes = store(nodes.where("n > 1").observe(written, total), "tree-nodes")
         members = join_salted(members, nodes, ["path"], "id", sizes=nodes.drop("leader"))
-        if not leaves:
-            # Most documents are alone after the first branching. Only the others fetch a sketch.
-            members = members.join(sketches, "id")
-        level = store(_mark_crowds(members, hasher, leaf_size), "tree-level")
+        # Most documents are alone after a branching. Only the others fetch a sketch.
+        members, n_members = members.join(sketches, "id"), written.get["n_members"]
+        level = store(_mark_crowds(members, n_members, hasher, leaf_size), "tree-level")
         strays = level.where("not in_crowd").groupBy("path").count()
         mixed = store(strays.where(F.col("count") > leaf_size).select("path"), "mixed-nodes")
         if mixed.isEmpty():
             return reduce(DataFrame.union, leaves, level)
         leaves.append(join_lookup(level, mixed, ["path"], "id", "left_anti"))
-        branching = join_lookup(level, mixed, ["path"], "id", "left_semi").select("id", "path")
-        members = branching.join(sketches, "id").withColumn("path", _children(hasher.threshold))
+        branching = join_lookup(level, mixed, ["path"], "id", "left_semi").groupBy("id")
+        branching = store(branching.agg(F.collect_list("path").alias("paths")), "branching")
+        # A deeper level reads only the sketches of the documents that reach it.
+        deeper = store(sketches.join(broadcast_if_small(branching), "id"), "deeper-sketches")
+        parents, sketches = deeper.withColumn("path", F.explode("paths")), deeper.drop("paths")
+        members = parents.select("id", _children(hasher.threshold).alias("path"))
 
 
 def _children(threshold: float) -> Column:
@@ -144,18 +158,53 @@ def _children(threshold: float) -> Column:
     return F.explode(F.transform(F.sequence(F.lit(1), n_tokens), child))
 
 
-def _mark_crowds(members: DataFrame, hasher: MinHash, leaf_size: int) -> DataFrame:
-    """Whether each member's sketch is close to the first in its random piece of the node."""
+def _mark_crowds(members: DataFrame, n_members: int, hasher: MinHash, leaf_size: int) -> DataFrame:
+    """Whether each member's sketch is close to the first in its random piece of the node.
 
-    @F.arrow_udf("boolean")
-    def close(a: pa.Array, b: pa.Array) -> pa.Array:
-        agreement = (minhash.sketch_matrix(a) == minhash.sketch_matrix(b)).sum(axis=1)
-        return pa.array(agreement >= hasher.min_agreement)
+    A node of one piece is a leaf. Its members that are close to no other are left out, since it
+    can send them to no trial.
+    """
 
+    def mark(lot: pa.Table) -> pa.Table:
+        lot = lot.sort_by([(name, "ascending") for name in ("path", "route", "id")])
+        paths, routes, sizes = (lot[name].to_numpy() for name in ("path", "route", "n"))
+        cuts = 1 + np.flatnonzero((paths[1:] != paths[:-1]) | (routes[1:] != routes[:-1]))
+        sketches, marks = minhash.sketch_matrix(lot["sketch"]), []
+        for start, end in pairwise([0, *cuts, len(lot)]):
+            whole = sizes[start] <= leaf_size
+            marks += _mark_piece(sketches[start:end], whole, hasher.min_agreement)
+        rows = lot.select(["path", "id", "weight", "leader"])
+        return rows.append_column("in_crowd", pa.array(marks, pa.bool_())).drop_null()
+
+    n_lots = 1 + n_members // _LOT_MEMBERS
+    tasks = min(shuffle_partitions(members.sparkSession), 1 + n_lots // _MIN_LOTS_PER_TASK)
     piece = random_bucket(F.ceil(F.col("n") / leaf_size), "id")
-    pivot = F.first("sketch").over(Window.partitionBy("path", piece).orderBy("id"))
-    marked = members.withColumn("pivot", pivot).withColumn("in_crowd", close("sketch", "pivot"))
-    return marked.select("path", "id", "weight", "leader", "in_crowd")
+    routed = members.withColumn("route", _route(hasher, leaf_size, piece))
+    lots = routed.withColumn("lot", random_bucket(n_lots, "route")).repartition(tasks, "lot")
+    schema = "path bigint, id bigint, weight int, leader bigint, in_crowd boolean"
+    return lots.groupBy("lot").applyInArrow(mark, schema)
+
+
+def _mark_piece(sketches: np.ndarray, whole: bool, min_agreement: int) -> list[bool | None]:
+    """Which sketches are close to the first. In a ``whole`` node, None marks a lone one."""
+    in_crowd = (sketches == sketches[0]).sum(axis=1) >= min_agreement
+    if not whole:
+        return in_crowd.tolist()
+    has_partner = in_crowd & (in_crowd.sum() > 1)
+    if len(sketches) > 2 and not in_crowd.all():
+        close = minhash.agreements(sketches[~in_crowd], sketches) >= min_agreement
+        has_partner[~in_crowd] = close.sum(axis=1) > 1
+    return np.where(has_partner, in_crowd, None).tolist()
+
+
+def _route(hasher: MinHash, leaf_size: int, *part: Column | str) -> Column:
+    """The shuffle key for a ``part`` of a node of ``n`` members.
+
+    Alike documents follow one leader in many trees. So small nodes go by their leader: the copies
+    of a sketch then travel side by side and compress, however many partitions there are.
+    """
+    fit_one_leaf = F.col("n") * hasher.n_trees <= leaf_size
+    return F.when(fit_one_leaf, F.col("leader")).otherwise(F.xxhash64("path", *part))
 
 
 def _crowd_trials(leaves: DataFrame) -> DataFrame:
@@ -180,17 +229,22 @@ def _leaf_trials(placed: DataFrame, sets: DataFrame, hasher: MinHash, leaf_size:
     def plan_trials(tile: pa.Scalar) -> list[np.ndarray]:
         return _plan_trials(tile.values, hasher.min_agreement)
 
-    shares = placed.groupBy("path", "component").count()
+    tallies = F.count("*").alias("count"), F.min("id").alias("leader")
+    shares = placed.groupBy("path", "component").agg(*tallies)
     main = F.max(F.struct("count", "component")).alias("main")
-    nodes = shares.groupBy("path").agg(F.sum("count").alias("n"), main)
+    leader = F.min("leader").alias("leader")
+    nodes = shares.groupBy("path").agg(F.sum("count").alias("n"), leader, main)
     nodes = store(nodes.where("main.count < n"), "divided-leaves")
     members = join_salted(placed, nodes, ["path"], "id")
     in_main = F.col("component") == F.col("main.component")
     pieces = with_pieces(members, in_main, F.col("main.count"), leaf_size)
-    tiled = with_tiles(pieces.join(sets.select("id", "weight", "sketch"), "id"))
+    wanted = broadcast_if_small(store(placed.select("id").distinct(), "leaf-ids"))
+    sketches = sets.select("id", "weight", "sketch").join(wanted, "id", "left_semi")
+    tiled = with_tiles(pieces.join(sketches, "id"))
     sides = tiled.selectExpr("*", "piece = low as is_low", "piece = high as is_high")
     fields = "id", "weight", "sketch", "component", "is_low", "is_high"
-    tiles = gather(sides, ["path", "low", "high"], *fields)
+    routed = sides.withColumn("route", _route(hasher, leaf_size, "low", "high"))
+    tiles = gather(routed, ["route", "path", "low", "high"], *fields, dealt_by="route")
     planned = cell_udf(plan_trials, "array<array<bigint>>")(F.col("members"))
     # Trees that plan the same trial give it the same name, and it is held once.
     trials = tiles.select(F.explode(planned).alias("ids")).distinct()

@@ -28,10 +28,12 @@ def with_tiles(members: DataFrame) -> DataFrame:
     return members.withColumn("partner", F.explode(partners)).withColumns(ends).drop("partner")
 
 
-def gather(rows: DataFrame, key: list[str], *fields: str) -> DataFrame:
+def gather(rows: DataFrame, key: list[str], *fields: str, dealt_by: str | None = None) -> DataFrame:
     """One row per bounded group, with its ``fields`` in the array of structs ``members``.
 
     The number of tasks is fixed, since Spark would merge them by their bytes and not their work.
+    Groups that agree in the key column ``dealt_by`` share a task.
     """
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+    shuffle_key = [dealt_by] if dealt_by else key
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *shuffle_key)
     return spread.groupBy(*key).agg(F.collect_list(F.struct(*fields)).alias("members"))

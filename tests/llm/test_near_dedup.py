@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -72,6 +73,50 @@ def test_crowds_chains_and_shared_passages_beyond_one_leaf(spark, cramped, monke
     assert set(result.collect()) == expected(dict(enumerate(texts)), 5)
 
 
+def first_arguments(monkeypatch, name):
+    """The first argument of each call to a function in ``near_dedup``, from now on."""
+    seen, function = [], getattr(near_dedup, name)
+
+    def recording(rows, *others):
+        seen.append(rows)
+        return function(rows, *others)
+
+    monkeypatch.setattr(near_dedup, name, recording)
+    return seen
+
+
+def test_texts_that_only_share_a_passage_reach_no_tile(spark, monkeypatch):
+    tiled = first_arguments(monkeypatch, "with_tiles")
+    chance = random.Random(3)
+    passage = prose(chance, 60)
+    texts = [f"{passage} {prose(chance, 80)}" for _ in range(40)]
+    texts.append(edited(chance, texts[-1], 1))
+    result = near_duplicates(documents(spark, texts))
+    assert set(result.collect()) == expected(dict(enumerate(texts)), 5)
+    assert {row.id for row in tiled[0].collect()} <= {39, 40}
+
+
+def test_a_pair_that_is_unlike_the_first_of_its_node_stays():
+    sketches = np.array([[1, 1, 1], [2, 2, 2], [2, 2, 3], [4, 4, 4], [1, 1, 5]])
+    assert near_dedup._mark_piece(sketches[:4], True, 2) == [None, False, False, None]
+    assert near_dedup._mark_piece(sketches, True, 2) == [True, False, False, None, True]
+    assert near_dedup._mark_piece(sketches[:4], False, 2) == [True, False, False, False]
+
+
+def test_deeper_levels_leave_the_full_table_of_sketches_alone(spark, monkeypatch):
+    levels = first_arguments(monkeypatch, "_mark_crowds")
+    chance = random.Random(4)
+    passage = prose(chance, 60)
+    texts = [f"{passage} {prose(chance, 80)}" for _ in range(60)]
+    texts += [edited(chance, text, 1) for text in texts[50:]] + [texts[7], None, "", " "]
+    rows = [*enumerate(texts), (55, texts[55]), (56, None), (None, passage)]
+    result = near_duplicates(documents(spark, rows), leaf_size=20).collect()
+    assert len(result) == len(texts) + 1
+    assert set(result) == expected(dict(enumerate(texts)), 5) | {(None, 56, None, True)}
+    first, *deeper = (any("shingle-sets" in path for path in rows.inputFiles()) for rows in levels)
+    assert first and deeper and not any(deeper)
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
